@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,9 +33,10 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def conformed(schema: StructType) -> list[Column]:
-    """The selection that gives a frame the names, types and order of ``schema``."""
-    return [F.col(field.name).cast(field.dataType.simpleString()) for field in schema]
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with exactly the column names, types and order of ``schema``."""
+    casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return rows.selectExpr(*casts)
 
 
 def is_holdout(sample_id: Column | str = "id", seed: int = 1, one_in: int = 5) -> Column:

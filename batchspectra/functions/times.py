@@ -1,4 +1,7 @@
-"""Time arithmetic on UTC instants. Nothing here reads the clock or the session's time zone."""
+"""Time arithmetic on UTC instants. Nothing here reads the clock or the session's time zone.
+
+A timestamp column ``ts`` is given by its name or by a SQL expression.
+"""
 
 from datetime import UTC, datetime, timedelta
 
@@ -34,26 +37,24 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+def utc_date(ts: str) -> Column:
+    """The UTC calendar date of a timestamp column."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({ts}) / 86400)))")
 
 
-def floor_to(ts: Column | str, step: timedelta) -> Column:
-    """The last multiple of ``step`` at or before the timestamp."""
-    instant = F.unix_micros(ts)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(step))))
+def floor_to(ts: str, step: timedelta) -> Column:
+    """The last multiple of ``step`` at or before a timestamp column."""
+    return F.expr(f"timestamp_micros(unix_micros({ts}) - pmod(unix_micros({ts}), {micros(step)}))")
 
 
-def ceil_to(ts: Column | str, step: timedelta) -> Column:
-    """The first multiple of ``step`` at or after the timestamp."""
-    instant = F.unix_micros(ts)
-    return F.timestamp_micros(instant + F.pmod(-instant, F.lit(micros(step))))
+def ceil_to(ts: str, step: timedelta) -> Column:
+    """The first multiple of ``step`` at or after a timestamp column."""
+    return F.expr(f"timestamp_micros(unix_micros({ts}) + pmod(-unix_micros({ts}), {micros(step)}))")
 
 
-def earlier_by(ts: Column | str, span: timedelta) -> Column:
-    """The instant ``span`` before the timestamp; a day is always 24 hours."""
-    return F.timestamp_micros(F.unix_micros(ts) - micros(span))
+def earlier_by(ts: str, span: timedelta) -> Column:
+    """The instant ``span`` before a timestamp column; a day is always 24 hours."""
+    return F.expr(f"timestamp_micros(unix_micros({ts}) - {micros(span)})")
 
 
 def within(value: Column | str, low: object | None, high: object | None) -> Column:

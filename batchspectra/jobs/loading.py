@@ -21,6 +21,7 @@ from batchspectra.functions.times import (
 )
 from batchspectra.operators.relational import IdSpan, stack_targets
 from batchspectra.operators.serving import serving_rows
+from batchspectra.session import side_by_side
 from batchspectra.sources.scratch import cached
 from batchspectra.sources.tables import Table
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
@@ -38,7 +39,7 @@ def high_water_marks(
     """
     start = None if lookback is None else as_utc(run_time) - lookback
     recent = {target: warehouse.tables[target].read_period(start, run_time) for target in targets}
-    mark = F.unix_micros(floor_to(F.max("sample_ts"), SECOND))
+    mark = F.unix_micros(floor_to("max(sample_ts)", SECOND))
     found = dict(stack_targets(recent).groupBy("target").agg(mark).collect())
     return {target: from_micros(found[target]) if target in found else start for target in targets}
 
@@ -51,18 +52,24 @@ def not_in(table: Table, rows: DataFrame, span: IdSpan) -> DataFrame:
 
 def append_context(
     warehouse: Warehouse, raw: DataFrame, context: DataFrame, marks: Marks, dedupe: bool = True
-) -> None:
-    """Append to each table named in ``marks`` the context's samples from its mark on."""
-    warehouse.recover()
+) -> IdSpan:
+    """Append to each table named in ``marks`` the context's samples from its mark on.
+
+    Returns the span of the context's ids.
+    """
+
+    def append_to(target: str) -> None:
+        table = warehouse.tables[target]
+        table.create()
+        table.recover()
+        if span.n_rows:
+            due = rows.where(within("sample_ts", marks[target], None))
+            table.append(not_in(table, due, span) if dedupe else due, at_most=span.n_rows)
+
     span = IdSpan.of(context)
-    if not span.n_rows:
-        for target in marks:
-            warehouse.tables[target].create()
-        return
     with cached(serving_rows(context, raw, span)) as rows:
-        for target, mark in marks.items():
-            table, due = warehouse.tables[target], rows.where(within("sample_ts", mark, None))
-            table.append(not_in(table, due, span) if dedupe else due)
+        side_by_side(warehouse.spark, append_to, marks)
+    return span
 
 
 def visible(context: DataFrame, since: datetime | None, run_time: datetime) -> DataFrame:

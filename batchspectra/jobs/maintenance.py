@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchspectra.functions.scalars import conformed
+from batchspectra.functions.scalars import conform
 from batchspectra.functions.times import as_utc
 from batchspectra.operators.prediction import predict
 from batchspectra.operators.relational import IdSpan, latest_per_id
@@ -25,7 +25,7 @@ def upsert_samples(warehouse: Warehouse, raw: DataFrame, context: DataFrame) ->
     table = warehouse.samples
     table.recover()
     span = IdSpan.of(context)
-    source = serving_rows(context, raw, span).select(conformed(table.schema))
+    source = conform(serving_rows(context, raw, span), table.schema)
     stored = table.read().where(span.covers())
 
     # Copies of a stored row are counted first, so that a much repeated id joins as one row.

@@ -10,11 +10,11 @@ from batchspectra.functions.times import LOAD_LOOKBACK, SCORE_LOOKBACK, as_utc,
 from batchspectra.jobs.loading import high_water_marks, load_increment, not_in
 from batchspectra.models.calibration import Calibration
 from batchspectra.operators.prediction import predict, predict_rescaled
-from batchspectra.operators.relational import IdSpan, fits_broadcast, latest_per_id
+from batchspectra.operators.relational import IdSpan, latest_per_id
 from batchspectra.operators.spectra import complete, pack_channels, recorded
 from batchspectra.schemas import MEASURED, PREDICTED
 from batchspectra.sources.model_store import newest_sound_model
-from batchspectra.sources.scratch import cached, transient_scratch
+from batchspectra.sources.scratch import stage, transient_scratch
 from batchspectra.sources.tables import Table
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
 
@@ -31,27 +31,22 @@ def append_estimates(
     """Append an estimate for each of ``samples`` that has a spectrum.
 
     ``samples`` holds one row per id, with every column of the table but the estimate. ``spectra``
-    is the wide raw table or an archive of packed spectra. It is never shuffled: a small set of ids
-    is broadcast to it, and for a large set only the estimates are joined.
+    holds complete spectra. Those in the samples' id range are scored where they are read, and only
+    the estimates are joined.
     """
-    with cached(samples) as due, transient_scratch(table.spark):
+    with transient_scratch(table.spark):
+        due = stage(samples)
         span = IdSpan.of(due)
         if not span.n_rows:
             return
         spectra = spectra.where(span.covers())
-        if is_small := fits_broadcast(span.n_rows):
-            due = F.broadcast(due)
-        if is_small or scaling == "increment":
-            spectra = spectra.join(due, "id", "left_semi")
-        is_packed = "intensities" in spectra.columns
-        spectra = complete(spectra) if is_packed else pack_channels(recorded(spectra), "id")
-
         if scaling == "increment":
-            both = predict_rescaled(spectra.withColumn("run", F.lit(0)), model, "run", ["id"])
+            increment = stage(spectra).join(due, "id", "left_semi").withColumn("run", F.lit(0))
+            both = predict_rescaled(increment, model, "run", ["id"])
             estimates = both.select("id", F.col("predicted_rescaled").alias(PREDICTED))
         else:
             estimates = predict(spectra, model, ["id"]).withColumnRenamed("predicted", PREDICTED)
-        table.append(estimates.join(due, "id"))
+        table.append(stage(estimates).join(due, "id"), at_most=span.n_rows)
 
 
 def unscored(table: Table, samples: DataFrame, span: IdSpan, scored_ts: Column) -> DataFrame:
@@ -81,7 +76,8 @@ def score_increment(
         recent = warehouse.samples.read_period(mark, None)
         in_window = latest_per_id(recent).where(within("sample_ts", None, run_time))
         due = unscored(warehouse.predictions, in_window, IdSpan.of(recent), F.lit(run_time))
-        append_estimates(warehouse.predictions, due, raw, model, scaling)
+        spectra = pack_channels(recorded(raw), "id")
+        append_estimates(warehouse.predictions, due, spectra, model, scaling)
 
 
 def score_backlog(
@@ -92,7 +88,7 @@ def score_backlog(
         warehouse.recover()
         archived = latest_per_id(warehouse.samples.read()).join(spectra, "id", "left_semi")
         due = unscored(warehouse.predictions, archived, IdSpan.of(spectra), F.lit(as_utc(run_time)))
-        append_estimates(warehouse.predictions, due, spectra, model)
+        append_estimates(warehouse.predictions, due, complete(spectra), model)
 
 
 def run_cycle(

@@ -1,6 +1,6 @@
 """Reports on pairs of ``measured`` and ``predicted`` concentration and their ``error``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from batchspectra.operators.ordered import CHUNK, before, so_far, with_chunks
 from batchspectra.schemas import CONTROL_MODE
 
-ERROR_SUMS = ("n", "error_sum", "absolute_sum", "square_sum")
+ERROR_SUMS = {
+    "n": "count(error)",
+    "error_sum": "sum(error)",
+    "absolute_sum": "sum(abs(error))",
+    "square_sum": "sum(error * error)",
+}
 CONDITIONS = ("fault_reference", CONTROL_MODE, "pat_control", "fault_flag")
 
 # Concentrations from here up, in g/L, share the last bin of the dashboard's plots.
@@ -17,23 +22,21 @@ PLOT_LIMIT = 40
 
 def error_sums() -> list[Column]:
     """Aggregates of ``error`` that can be added up again at a coarser level."""
-    error = F.col("error")
-    sums = [F.count(error), F.sum(error), F.sum(F.abs(error)), F.sum(error * error)]
-    return [total.alias(name) for total, name in zip(sums, ERROR_SUMS)]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in ERROR_SUMS.items()]
 
 
 def error_metrics() -> list[Column]:
     """``bias``, ``mae`` and ``rmse`` from the columns of ``error_sums``; null without errors."""
     return [
-        F.try_divide("error_sum", "n").alias("bias"),
-        F.try_divide("absolute_sum", "n").alias("mae"),
-        F.sqrt(F.try_divide("square_sum", "n")).alias("rmse"),
+        F.expr("try_divide(error_sum, n) AS bias"),
+        F.expr("try_divide(absolute_sum, n) AS mae"),
+        F.expr("sqrt(try_divide(square_sum, n)) AS rmse"),
     ]
 
 
-def added_up(names: Sequence[str]) -> list[Column]:
+def added_up(names: Iterable[str]) -> list[Column]:
     """The sum of each of these columns, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def _scope() -> Column:

@@ -31,16 +31,16 @@ def late_rows(
         "id",
         "batch_number",
         "sample_ts",
-        ceil_to(F.greatest("sample_ts", "arrived_ts"), period).alias("run_ts"),
+        ceil_to("greatest(sample_ts, arrived_ts)", period).alias("run_ts"),
     )
     sample_ts, lookback_start = F.col("sample_ts"), earlier_by("run_ts", lookback)
 
     # There is one row per run here, so this window grows with the calendar and not with the rows.
-    loaded_before = F.max("sample_ts").over(before(Window.orderBy("run_ts")))
+    loaded_before = F.max("reached").over(before(Window.orderBy("run_ts")))
     marks = (
         due.groupBy("run_ts")
-        .agg(F.max("sample_ts").alias("sample_ts"))
-        .select("run_ts", F.greatest(lookback_start, floor_to(loaded_before, SECOND)).alias("mark_ts"))
+        .agg(floor_to("max(sample_ts)", SECOND).alias("reached"))
+        .select("run_ts", F.greatest(lookback_start, loaded_before).alias("mark_ts"))
     )
 
     # A mark cannot be later than both the previous run and the start of the lookback.
@@ -84,7 +84,7 @@ def reconcile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         union_all(own_columns(*table) for table in tables.items())
         .groupBy("id")
         .agg(
-            utc_date(F.min("sample_ts")).alias("sample_date"),
+            utc_date("min(sample_ts)").alias("sample_date"),
             *(F.count(target).alias(f"{target}_rows") for target in tables),
             *((F.min(target) < F.max(target)).alias(f"{target}_differs") for target in tables),
         )

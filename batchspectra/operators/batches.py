@@ -105,14 +105,6 @@ class LeadingBatches:
         return condition
 
 
-def first_id_of_batch(rows: DataFrame, batch_number: int) -> int:
-    """The id at which a batch starts. It is an error if there are fewer batches."""
-    starts = LeadingBatches.find(rows, batch_number - 1).starts
-    if len(starts) < batch_number:
-        raise ValueError(f"there is no batch {batch_number}: the rows hold {len(starts)} batches")
-    return starts[-1].id
-
-
 def batch_context(
     raw: DataFrame,
     anchor_time: datetime,

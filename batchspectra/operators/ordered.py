@@ -36,7 +36,7 @@ def with_chunks(
     n_chunks = n_chunks or _chunk_count(rows)
     shares = [cut / n_chunks for cut in range(1, n_chunks)]
     source = rows if like is None else like
-    quantiles = source.select(order).approxQuantile(order, shares, min(0.01, 0.25 / n_chunks))
+    quantiles = shares and source.approxQuantile(order, shares, min(0.01, 0.25 / n_chunks))
     cuts = sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)})
     if not cuts:
         return rows.withColumn(CHUNK, F.lit(0))

@@ -24,17 +24,22 @@ def stack_targets(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("target", F.lit(name)) for name, rows in tables.items())
 
 
+def latest_values(version: str, names: Iterable[str]) -> list[Column]:
+    """Aggregates for a group's greatest ``version`` and the named values of the row that has it.
+
+    Rows of equal version must be copies. Rows with a null version are ignored.
+    """
+    values = (f"max_by({name}, {version}) AS {name}" for name in names)
+    return [F.expr(aggregate) for aggregate in (f"max({version}) AS {version}", *values)]
+
+
 def latest_per_id(rows: DataFrame, version: str = "sample_ts") -> DataFrame:
     """One row per id: the one with the greatest ``version``.
 
-    Rows equal in id and version must be copies. This is an aggregate, not a window, so the copies
-    of one id collapse before the shuffle.
+    This is an aggregate, not a window, so the copies of one id collapse before the shuffle.
     """
     values = [name for name in rows.columns if name not in ("id", version)]
-    latest = rows.groupBy("id").agg(
-        F.max(version).alias(version), *(F.max_by(name, version).alias(name) for name in values)
-    )
-    return latest.select(rows.columns)
+    return rows.groupBy("id").agg(*latest_values(version, values))
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class IdSpan:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "IdSpan":
-        return cls(*rows.agg(F.count("*"), F.min("id"), F.max("id")).first())
+        return cls(*rows.selectExpr("count(*)", "min(id)", "max(id)").first())
 
     def covers(self) -> Column:
         """A literal filter, with which a scan skips the files that cannot hold these ids."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.functions.scalars import is_finite
-from batchspectra.operators.relational import IdSpan, fits_broadcast, union_all
+from batchspectra.operators.relational import IdSpan, fits_broadcast, latest_values, union_all
 from batchspectra.schemas import CONTROL_MODE, MEASURED, PREDICTED, SERVING_NAMES
 
 # For each serving table, the column that orders an id's versions and the columns that it supplies.
@@ -30,7 +30,7 @@ FEATURE_COLUMNS = [
 
 def serving_values(raw: DataFrame) -> DataFrame:
     """The raw values that are served, under their serving names, with null and NaN as 0."""
-    return raw.select("id", *SERVING_NAMES).withColumnsRenamed(SERVING_NAMES).fillna(0)
+    return raw.selectExpr("id", *(" AS ".join(names) for names in SERVING_NAMES.items())).fillna(0)
 
 
 def serving_rows(context: DataFrame, raw: DataFrame, span: IdSpan | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def feature_parts(samples: DataFrame, raman: DataFrame, predictions: DataFrame)
     """The rows of the three tables, or streams, under one schema. Each fills its own columns."""
     tables = [samples, raman.withColumnRenamed("sample_ts", "raman_ts"), predictions]
     return union_all(
-        table.select("id", version, *supplied)
+        table.selectExpr("id", version, *supplied)
         for table, (version, supplied) in zip(tables, _SUPPLIED.items())
     )
 
@@ -61,16 +61,13 @@ def merge_feature_parts(parts: DataFrame) -> DataFrame:
 
     The result is again a table of parts, and merging a part a second time changes nothing.
     """
-    latest = []
-    for version, supplied in _SUPPLIED.items():
-        latest.append(F.max(version).alias(version))
-        latest.extend(F.max_by(name, version).alias(name) for name in supplied)
+    latest = (column for source in _SUPPLIED.items() for column in latest_values(*source))
     return parts.groupBy("id").agg(*latest)
 
 
 def whole_features(merged: DataFrame) -> DataFrame:
     """The merged parts to which all three tables have contributed."""
-    return merged.dropna(subset=list(_SUPPLIED)).select(FEATURE_COLUMNS)
+    return merged.dropna(subset=list(_SUPPLIED)).selectExpr(FEATURE_COLUMNS)
 
 
 def feature_rows(samples: DataFrame, raman: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -12,7 +12,12 @@ from batchspectra.operators.ordered import (
     trailing,
     with_chunks,
 )
-from batchspectra.operators.relational import join_group_facts, latest_per_id, union_all
+from batchspectra.operators.relational import (
+    join_group_facts,
+    latest_per_id,
+    latest_values,
+    union_all,
+)
 from batchspectra.schemas import MEASURED
 from batchspectra.sources.scratch import stage
 
@@ -97,11 +102,7 @@ def batch_summary(samples: DataFrame, predictions: DataFrame) -> DataFrame:
     latest = (
         union_all([samples, scored_ids])
         .groupBy("id")
-        .agg(
-            F.max("sample_ts").alias("sample_ts"),
-            *(F.max_by(name, "sample_ts").alias(name) for name in values),
-            F.max("scored").alias("scored"),
-        )
+        .agg(*latest_values("sample_ts", values), F.max("scored").alias("scored"))
         .where(F.col("sample_ts").isNotNull())
     )
 

@@ -55,7 +55,7 @@ def high_water_mark(
 ) -> DataFrame:
     """Show where the next load would resume in each serving table."""
     start = as_utc(run_time) - LOAD_LOOKBACK
-    mark = F.coalesce(floor_to(F.max("sample_ts"), SECOND), F.lit(start)).alias("mark_ts")
+    mark = F.coalesce(floor_to("max(sample_ts)", SECOND), F.lit(start)).alias("mark_ts")
     marks = {
         target: rows.where(within("sample_ts", start, as_utc(run_time))).agg(mark)
         for target, rows in Snapshot(spark, data_dir).serving().items()

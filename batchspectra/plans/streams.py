@@ -9,6 +9,7 @@ from batchspectra.operators.relational import union_all
 from batchspectra.operators.serving import whole_features
 from batchspectra.plans.calibration import parameters_by_channel
 from batchspectra.schemas import MEASURED, PREDICTED
+from batchspectra.session import side_by_side
 from batchspectra.sources.lake import Lake, read_folder
 from batchspectra.sources.model_store import newest_sound_model, next_model_id, read_models
 from batchspectra.sources.scratch import scratch_folder
@@ -39,7 +40,7 @@ def stream_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the batches of raw rows as they land, carrying the open batch between deliveries."""
-    inbox = Inbox.of_rows(Snapshot(spark, data_dir).process_values(), "id")
+    inbox = Inbox.of_rows(Snapshot(spark, data_dir).process_values(), "id", n_deliveries=3)
     folder = scratch_folder(spark, "context")
     replay(spark, [inbox], lambda run: ingest.start_segmenting(spark, inbox.folder, folder, run))
     return read_folder(spark, folder, ingest.BATCH_LABELS)
@@ -63,11 +64,12 @@ def stream_load_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's joined table current while the three serving tables grow."""
     snapshot = Snapshot(spark, data_dir)
-    inboxes = [
-        Inbox.of_rows(snapshot.samples(), "sample_ts"),
-        Inbox.of_rows(snapshot.raman(), "sample_ts"),
-        Inbox.of_rows(snapshot.predictions(), "scored_ts"),
+    feeds = [
+        (snapshot.samples(), "sample_ts"),
+        (snapshot.raman(), "sample_ts"),
+        (snapshot.predictions(), "scored_ts"),
     ]
+    inboxes = side_by_side(spark, lambda feed: Inbox.of_rows(*feed), feeds)
     folders = [inbox.folder for inbox in inboxes]
     table = serving.feature_table(spark, scratch_folder(spark, "features"))
     replay(spark, inboxes, lambda run: serving.start_feature_view(*folders, table, run))
@@ -100,7 +102,7 @@ def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the PLS calibration after each delivery of spectra, and read back the last version."""
-    inbox = Inbox.of_rows(Snapshot(spark, data_dir).spectra(), "sample_ts")
+    inbox = Inbox.of_rows(Snapshot(spark, data_dir).spectra(), "sample_ts", n_deliveries=3)
     store = scratch_folder(spark, "models")
     replay(spark, [inbox], lambda run: learning.start_model_updates(spark, inbox.folder, store, run))
     newest = read_models(spark, store).orderBy(F.desc("model_id")).limit(1)
@@ -112,7 +114,7 @@ def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving spectra with the live model, which better retrained models replace."""
     snapshot = Snapshot(spark, data_dir)
-    inbox = Inbox.of_rows(snapshot.spectra(), "sample_ts")
+    inbox = Inbox.of_rows(snapshot.spectra(), "sample_ts", n_deliveries=3)
     store, estimates = scratch_folder(spark, "models"), scratch_folder(spark, "estimates")
     deployed, first_id = newest_sound_model(snapshot.models()), next_model_id(snapshot.models())
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchspectra.functions.scalars import conformed
+from batchspectra.functions.scalars import conform
 from batchspectra.functions.times import BACKFILL_LOOKBACK, as_utc
 from batchspectra.jobs.ingest import ROWS_PER_FILE
 from batchspectra.jobs.loading import visible
@@ -98,7 +98,7 @@ def raw_rows_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the joined rows the declared names, types and order of the Raman table."""
-    return raw_rows_with_context(spark, data_dir).select(conformed(RAMAN_TABLE))
+    return conform(raw_rows_with_context(spark, data_dir), RAMAN_TABLE)
 
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The Spark session that the command line uses, and what jobs need to know about any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A hot key is split even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -24,3 +27,9 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep this cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
+    """Apply an action to a few independent items at once, so that their jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(action), items))

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on any file system that the cluster can reach."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,13 +9,16 @@ class Location:
     """A file or folder, addressed through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.uri = str(uri).rstrip("/")
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self.path = self._path_class(self.uri)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        child.path = self._path_class(child.uri)
+        return child
 
     def exists(self) -> bool:
         return self.file_system.exists(self.path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchspectra import schemas
-from batchspectra.functions.scalars import conformed
+from batchspectra.functions.scalars import conform
 from batchspectra.sources.files import Location
 from batchspectra.sources.frames import empty_frame
 
@@ -45,5 +45,4 @@ class Lake:
 
     def replace_context(self, rows: DataFrame) -> None:
         """Make these rows the whole context."""
-        typed = rows.select(conformed(schemas.BATCH_CONTEXT))
-        typed.write.mode("overwrite").parquet(self.context_dir)
+        conform(rows, schemas.BATCH_CONTEXT).write.mode("overwrite").parquet(self.context_dir)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from batchspectra.functions.filters import Preprocessing
-from batchspectra.functions.scalars import is_finite
 from batchspectra.models.calibration import Calibration
 from batchspectra.schemas import CHANNELS, MODELS, N_CHANNELS
 from batchspectra.sources.frames import small_frame
@@ -33,19 +32,17 @@ def read_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_model_id(models: DataFrame) -> int:
     """An id above all saved ones, sound or not."""
-    return (models.agg(F.max("model_id")).first()[0] or 0) + 1
+    highest = models.select("model_id").orderBy(F.desc("model_id")).first()
+    return highest.model_id + 1 if highest else 1
 
 
 def model_status() -> Column:
     """'sound', or why a saved model must not be used: 'wrong_channels' or 'bad_parameters'."""
-    expected = F.sequence(F.lit(CHANNELS[0]), F.lit(CHANNELS[-1]))
-    usable = is_finite("intercept")
-    for name in _VECTORS:
-        usable &= (F.size(name) == N_CHANNELS) & F.forall(name, lambda value: is_finite(value))
-    return (
-        F.when(~F.col("channels").eqNullSafe(expected), "wrong_channels")
-        .when(usable, "sound")
-        .otherwise("bad_parameters")
+    return F.expr(
+        f"""CASE WHEN NOT channels <=> sequence({CHANNELS[0]}, {CHANNELS[-1]}) THEN 'wrong_channels'
+            WHEN forall(array(means, stds, coefs), vector -> size(vector) = {N_CHANNELS})
+             AND forall(concat(array(intercept), means, stds, coefs), x -> abs(x) < double('inf'))
+            THEN 'sound' ELSE 'bad_parameters' END"""
     )
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
-from batchspectra.functions.scalars import conformed
+from batchspectra.functions.scalars import conform
 from batchspectra.functions.times import as_utc, utc_date, within
 from batchspectra.sources.files import Location
 from batchspectra.sources.frames import empty_frame
 
+_SMALL_INCREMENT = 200_000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -102,10 +104,13 @@ class Table:
         """The partitions into which these rows fall."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows under the declared schema and layout, creating the table if needed."""
+    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
+        """Append rows under the declared schema and layout, creating the table if needed.
+
+        ``at_most`` is a known bound on their number. A small increment is written without a shuffle.
+        """
         self.recover()
-        self._writer(self._laid_out(rows)).mode("append").save(self.path)
+        self._writer(self._laid_out(rows, at_most)).mode("append").save(self.path)
 
     def restore(self, rows: DataFrame) -> None:
         """Create the table from a copy of its rows, which keep their order and aren't shuffled."""
@@ -170,13 +175,15 @@ class Table:
         return [self.partitioning.name, *self.cluster_by, *self.sort_by]
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(conformed(self.schema))
+        typed = conform(rows, self.schema)
         return typed.withColumn(self.partitioning.name, self.partitioning.value())
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
         """Either shuffle splits a large partition over many tasks and merges small ones."""
         rows = self._partitioned(rows)
-        if self.cluster_by:
+        if at_most is not None and at_most <= _SMALL_INCREMENT:
+            rows = rows.coalesce(1)
+        elif self.cluster_by:
             rows = rows.repartitionByRange(*self._order())
         else:
             rows = rows.hint("rebalance", self.partitioning.name)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from batchspectra import schemas
+from batchspectra.session import side_by_side
 from batchspectra.sources.tables import Table
 
 CONTEXT_TARGETS = ("sample", "raman")
@@ -32,8 +33,7 @@ class Warehouse:
 
     def restore(self, copies: Mapping[str, DataFrame]) -> None:
         """Create tables from copies of their rows, given by target name."""
-        for target, rows in copies.items():
-            self.tables[target].restore(rows)
+        side_by_side(self.spark, lambda target: self.tables[target].restore(copies[target]), copies)
 
     def recover(self) -> None:
         """Finish any rewrite that was stopped."""

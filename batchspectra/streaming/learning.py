@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchspectra.functions.filters import STANDARD_PREPROCESSING
-from batchspectra.functions.scalars import conformed, finite_or_null, is_holdout
+from batchspectra.functions.scalars import conform, finite_or_null, is_holdout
 from batchspectra.models.calibration import Calibration
 from batchspectra.models.pls import PlsFit, best_candidate
 from batchspectra.operators.fitting import HOLDOUT, TRAINING, labelled_moments
@@ -64,7 +64,7 @@ def start_scoring_with_retraining(
         promoted = read_models(spark, model_dir).where(F.col("model_id") < own_id)
         live = newest_sound_model(promoted) or initial
         estimates = _estimates(spectra, live).withColumn("delivery", F.lit(epoch + 1))
-        writer = estimates.select(conformed(LIVE_ESTIMATES)).write.mode("overwrite")
+        writer = conform(estimates, LIVE_ESTIMATES).write.mode("overwrite")
         writer.parquet(f"{estimate_dir}/epoch-{epoch}")
 
         history = labelled_moments(spectra, side=is_holdout()).accumulate(*run.carry_paths(epoch))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from batchspectra import schemas
-from batchspectra.functions.scalars import conformed, finite_or_null
+from batchspectra.functions.scalars import conform, finite_or_null
 from batchspectra.functions.times import CYCLE, earlier_by, floor_to
 from batchspectra.operators.accuracy import added_up
 from batchspectra.operators.ordered import before, so_far
@@ -75,7 +75,7 @@ class Monitor:
             with cached(readings.distinct().join(seen, list(self.reading_key), "left_anti")) as new:
                 if summary.last_label() != str(epoch):
                     stored = summary.read_partitions(reach.partitions)
-                    merged = self.merge(stored.unionByName(new.select(conformed(self.schema))))
+                    merged = self.merge(stored.unionByName(conform(new, self.schema)))
                     summary.rewrite(reach.partitions, merged, label=str(epoch))
                 ledger.append(new)
 

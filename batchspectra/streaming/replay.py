@@ -17,37 +17,37 @@ from batchspectra.sources.files import Location
 from batchspectra.sources.scratch import scratch_folder
 from batchspectra.streaming.runner import StreamRun
 
-N_DELIVERIES = 3
-
 
 class Inbox:
     """A folder for a stream to watch, and the deliveries that are still held back from it."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, n_deliveries: int):
         root = Location(spark, scratch_folder(spark, "replay"))
         self._held, self._inbox = root / "held", root / "inbox"
         self._inbox.make_folder()
         self.folder = self._inbox.uri
+        self.n_deliveries = n_deliveries
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, order: str) -> Self:
+    def of_rows(cls, rows: DataFrame, order: str, n_deliveries: int = 2) -> Self:
         """Parquet deliveries of about equal size, each later in ``order`` than the one before."""
-        inbox = cls(rows.sparkSession)
+        inbox = cls(rows.sparkSession, n_deliveries)
         ordered = rows.withColumn("_order", F.col(order).cast("double"))
-        cut = with_chunks(ordered, "_order", n_chunks=N_DELIVERIES)
-        deliveries = cut.select(*rows.columns, F.col(CHUNK).alias("delivery"))
+        cut = with_chunks(ordered, "_order", n_chunks=n_deliveries).drop("_order")
+        deliveries = cut.withColumnRenamed(CHUNK, "delivery")
         deliveries.write.partitionBy("delivery").parquet(inbox._held.uri)
         return inbox
 
     @classmethod
-    def of_export(cls, lines: DataFrame) -> Self:
+    def of_export(cls, lines: DataFrame, n_deliveries: int = 2) -> Self:
         """Deliveries of whole CSV files, in name order."""
-        inbox = cls(lines.sparkSession)
-        share = F.ntile(N_DELIVERIES).over(Window.orderBy("file_name"))
+        inbox = cls(lines.sparkSession, n_deliveries)
+        share = F.ntile(n_deliveries).over(Window.orderBy("file_name"))
         files = lines.select("file_name").distinct().withColumn("share", share)
         first_names = files.groupBy("share").agg(F.min("file_name").alias("name")).collect()
         reached = ((F.col("file_name") >= row.name).cast("int") for row in first_names)
-        write_export(lines.withColumn("delivery", sum(reached, F.lit(-1))), inbox._held.uri, "delivery")
+        deliveries = lines.withColumn("delivery", sum(reached, F.lit(-1)))
+        write_export(deliveries, inbox._held.uri, subfolder="delivery")
         return inbox
 
     def release(self, number: int) -> None:
@@ -62,7 +62,7 @@ def replay(
 ) -> None:
     """Run a job once per delivery, always from the same checkpoint."""
     run = StreamRun(scratch_folder(spark, "checkpoint"))
-    for number in range(N_DELIVERIES):
+    for number in range(max(inbox.n_deliveries for inbox in inboxes)):
         for inbox in inboxes:
             inbox.release(number)
         start(run).awaitTermination()

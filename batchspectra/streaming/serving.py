@@ -11,6 +11,7 @@ from batchspectra.jobs.loading import append_context
 from batchspectra.jobs.scoring import append_estimates, unscored
 from batchspectra.operators.relational import IdSpan
 from batchspectra.operators.serving import feature_parts, merge_feature_parts, serving_values
+from batchspectra.operators.spectra import pack_channels, recorded
 from batchspectra.sources.model_store import newest_sound_model
 from batchspectra.sources.tables import Table, by_key_range
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
@@ -31,12 +32,12 @@ def start_load_and_score(
     """
 
     def load_and_score(context: DataFrame, _epoch: int) -> None:
-        raw, span = read_raw(), IdSpan.of(context)
-        append_context(warehouse, raw, context, dict.fromkeys(CONTEXT_TARGETS))
+        raw = read_raw()
+        span = append_context(warehouse, raw, context, dict.fromkeys(CONTEXT_TARGETS))
         if model := newest_sound_model(read_models()):
             samples = context.distinct().join(serving_values(raw).where(span.covers()), "id")
             due = unscored(warehouse.predictions, samples, span, F.col("arrived_ts"))
-            append_estimates(warehouse.predictions, due, raw, model)
+            append_estimates(warehouse.predictions, due, pack_channels(recorded(raw), "id"), model)
 
     feed = read_deliveries(warehouse.spark, context_dir, schemas.CONTEXT_FEED)
     return run.start(feed, load_and_score)
