@@ -29,6 +29,7 @@ from batchspectra.sources.model_store import (
     read_models,
     save_model,
 )
+from batchspectra.sources.scratch import stage, transient_scratch
 
 
 def publish(spark: SparkSession, model: Calibration, model_dir: str) -> Calibration:
@@ -78,6 +79,7 @@ def run_campaign(
     model, _ = train(recorded_spectra(raw.where(leading.inside())), model_dir)
     estimates = predict(recorded_spectra(raw.where(leading.later())), model, ["id", TARGET])
     batches = segment_batches(raw.select("id", "time_h")).drop("time_h")
-    predictions = estimates.withColumnRenamed(TARGET, "measured").join(batches, "id")
-    predictions.write.mode("overwrite").parquet(prediction_dir)
+    with transient_scratch(raw.sparkSession):
+        predictions = stage(estimates).withColumnRenamed(TARGET, "measured").join(batches, "id")
+        predictions.write.mode("overwrite").parquet(prediction_dir)
     return model

@@ -133,20 +133,29 @@ def recalibrate(pairs: DataFrame) -> DataFrame:
 
 
 def concentration_quantiles(
-    pairs: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1000
+    pairs: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), sketch_size: int = 2048
 ) -> DataFrame:
-    """Percentiles of the three series per batch and overall, within ``1 / accuracy`` in rank."""
+    """Percentiles of measured, predicted and absolute error, per batch and overall.
+
+    They come from one KLL sketch per batch, and the overall ones from merging those. A group of up
+    to ``sketch_size`` pairs is exact; beyond that the rank is off by about ``3 / sketch_size``.
+    """
     series = {"measured": "measured", "predicted": "predicted", "abs_error": F.abs("error")}
-    shares = [percent / 100 for percent in percents]
-    sketched = pairs.rollup("batch_number").agg(
-        F.count("*").alias("n"),
-        *(F.percentile_approx(value, shares, accuracy).alias(name) for name, value in series.items()),
+    sketches = (
+        pairs.groupBy("batch_number")
+        .agg(*(F.kll_sketch_agg_double(series[name], sketch_size).alias(name) for name in series))
+        .rollup("batch_number")
+        .agg(*(F.kll_merge_agg_double(name, sketch_size).alias(name) for name in series))
+        .unpivot("batch_number", list(series), "series", "sketch")
     )
-    pct = F.lit(list(percents))[F.col("position")].alias("pct")
-    return (
-        sketched.unpivot(["batch_number", "n"], list(series), "series", "values")
-        .select("*", F.posexplode("values").alias("position", "value"))
-        .select(_scope(), "batch_number", "series", pct, "n", "value")
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    return sketches.select("*", F.posexplode(values).alias("position", "value")).select(
+        _scope(),
+        "batch_number",
+        "series",
+        F.lit(list(percents))[F.col("position")].alias("pct"),
+        F.kll_sketch_get_n_double("sketch").alias("n"),
+        "value",
     )
 
 

@@ -33,7 +33,7 @@ _MAX_PASSES = 100
 
 
 def cluster_spectra(
-    spectra: DataFrame, k: int = 4, sample_size: int = 1024, tolerance: float = 0.01, seed: int = 1
+    spectra: DataFrame, k: int = 4, sample_size: int = 2048, tolerance: float = 0.015, seed: int = 1
 ) -> DataFrame:
     """Each complete spectrum's ``cluster_no`` and its ``distance`` from that cluster's mean.
 

@@ -27,13 +27,18 @@ _BLOCK_BITS = 10
 
 
 def _ordinary_line_pattern() -> str:
-    """Matches a line whose numbers are too short to overflow: nearly every good line."""
+    """Matches a line whose numbers are too short to overflow, which is nearly every good line."""
     integer = r"[+-]?+[0-9]{1,18}+"
     number = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
     *leading, last = (
         rf" *+(?:{integer if field.dataType == LONG else number}|NaN)?+ *+" for field in EXPORT
     )
-    runs = (rf"(?>,|[0-9]{{1,18}}+,|{cell},){{{len(list(run))}}}+" for cell, run in groupby(leading))
+
+    def repeated(cell: str, count: int) -> str:
+        # The usual cases come first: nothing but empty cells, or plain detector counts.
+        return rf"(?>,{{{count}}}+|(?>[0-9]{{0,18}}+,|{cell},){{{count}}}+)"
+
+    runs = (repeated(cell, len(list(run))) for cell, run in groupby(leading))
     return rf"\A{''.join(runs)}{last}\z"
 
 
@@ -143,7 +148,9 @@ def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
 def parse_samples(good: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of good lines, followed by every cell under the declared schema."""
     bare = F.replace(F.replace("line_text", F.lit(" ")), F.lit("NaN"))
-    return good.select(*keep, F.inline(F.array(F.from_csv(bare, EXPORT.simpleString()))))
+    cells = F.inline(F.array(F.from_csv("bare", EXPORT.simpleString())))
+    # With the kept columns already in place, each wide row is assembled only once.
+    return good.select(*keep, bare.alias("bare")).select(*keep, cells)
 
 
 def _typed(cell: Column, data_type: str) -> Column:
@@ -177,22 +184,19 @@ def column_profile(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode(filled_cells).alias("position", "cell"))
         .withColumn("cell", F.trim("cell"))
     )
-    # Detector counts repeat, so each distinct cell of a file and position is parsed only once.
-    distinct = cells.groupBy("file_name", "position", "cell").count()
-    cell, number, count = F.col("cell"), F.col("number"), F.col("count")
-    present = ~cell.isin(*_MISSING)
-
-    def cells_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
+    # Nearly all cells are plain integers, which are recognised without a pattern.
+    cell, whole, number = F.col("cell"), F.col("whole"), F.col("number")
+    present, is_plain = ~cell.isin(*_MISSING), F.col("is_plain")
     per_file = (
-        distinct.withColumn("number", _number(cell))
+        cells.withColumn("whole", F.when(present & ~cell.contains("."), cell.try_cast("long")))
+        .withColumn("is_plain", whole.cast("string") == cell)
+        .withColumn("number", F.when(is_plain, whole).when(present, _number(cell)))
         .groupBy("file_name", "position")
         .agg(
-            F.sum(count).alias("n_seen"),
-            cells_where(present).alias("n_present"),
-            cells_where(present & number.isNull()).alias("n_text"),
-            cells_where(_is_integer(cell)).alias("n_integers"),
+            F.count("*").alias("n_seen"),
+            F.count_if(present).alias("n_present"),
+            (F.count_if(present) - F.count(number)).alias("n_text"),
+            F.count_if(is_plain | (whole.isNotNull() & cell.rlike(_INTEGER))).alias("n_integers"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
         )

@@ -7,14 +7,21 @@ the table. Distances are always the true ones.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import values_of
 from batchspectra.functions.scalars import finite_or_null
 from batchspectra.models.curves import CURVE_BITS, Curves
 from batchspectra.models.kmeans import squared_distances
-from batchspectra.operators.ordered import group_sum, scan, sum_so_far, trailing, with_chunks
+from batchspectra.operators.ordered import (
+    group_sum,
+    scan,
+    so_far,
+    sum_so_far,
+    trailing,
+    with_chunks,
+)
 from batchspectra.operators.spectra import TARGET, complete, features_of, fetch_top, map_spectra
 from batchspectra.sources.frames import empty_frame
 from batchspectra.sources.scratch import stage
@@ -84,29 +91,39 @@ def _cells(keyed: DataFrame, k: int, cell_size: int) -> DataFrame:
     """
     order, run_limit = ["key", "id"], cell_size // k - 1
 
-    def near_another_batch(window):
-        frame = window.rowsBetween(-run_limit, 0)
-        mixed = F.min("batch_number").over(frame) < F.max("batch_number").over(frame)
-        return {"is_candidate": mixed | F.lag("id", run_limit).over(window).isNull()}
+    def near_another_batch(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        switches = F.col("batch_number") != F.lag("batch_number").over(window)
+        deep_in_run = F.col("run").eqNullSafe(F.lag("run", run_limit).over(window))
+        return (
+            rows.withColumn("switches", switches)
+            .withColumn("run", F.count_if("switches").over(so_far(window)))
+            .withColumn("is_candidate", ~deep_in_run)
+            .drop("switches", "run")
+        )
 
     flagged = trailing(with_chunks(keyed, "key"), order, ["curve"], run_limit, near_another_batch)
     candidate = F.col("is_candidate").cast("int")
-    placed = scan(
+    counted = scan(
         flagged,
         order,
         ["curve"],
         rank=sum_so_far(candidate),
         total=group_sum(candidate),
         passed_over=sum_so_far(1 - candidate),
-    ).withColumn(
-        "cell", F.expr(f"least((rank - 1) div {cell_size}, greatest(total div {cell_size} - 1, 0))")
     )
-
-    columns = ["id", "curve", "cell", "is_candidate"]
-    part = F.expr(f"passed_over div {cell_size}").alias("part")
-    searchers = placed.where(~F.col("is_candidate")).select(*columns, part)
+    # The last cell of a curve also takes the remainder, so that no cell is short of candidates.
+    placed = stage(
+        counted.selectExpr(
+            "id",
+            "is_candidate",
+            "curve",
+            f"least((rank - 1) div {cell_size}, greatest(total div {cell_size} - 1, 0)) AS cell",
+            f"passed_over div {cell_size} AS part",
+        )
+    )
+    searchers = placed.where(~F.col("is_candidate"))
     parts = searchers.select("curve", "cell", "part").distinct()
-    candidates = placed.where("is_candidate").select(columns).join(parts, ["curve", "cell"], "left")
+    candidates = placed.where("is_candidate").drop("part").join(parts, ["curve", "cell"], "left")
     return candidates.unionByName(searchers)
 
 

@@ -35,7 +35,7 @@ def with_chunks(
     """
     n_chunks = n_chunks or _chunk_count(rows)
     shares = [cut / n_chunks for cut in range(1, n_chunks)]
-    source = rows if like is None else like
+    source = (rows if like is None else like).coalesce(task_count(rows.sparkSession))
     quantiles = shares and source.approxQuantile(order, shares, min(0.01, 0.25 / n_chunks))
     cuts = sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)})
     if not cuts:
@@ -136,9 +136,9 @@ def trailing(
     order: Sequence[str],
     by: Sequence[str],
     reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    extend: Callable[[DataFrame, WindowSpec], DataFrame],
 ) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows back within each group of ``by``.
+    """Let ``extend`` add window columns that look at most ``reach`` rows back within each group.
 
     All but the first ``reach`` rows of a chunk are settled inside it. Those first rows can only
     look at each other and at the last ``reach`` rows of earlier chunks, so a second window over
@@ -152,9 +152,9 @@ def trailing(
             "_closes": F.lead(order[0], reach).over(in_chunk).isNull(),
         }
     )
-    inner = rows.withColumns(dict(columns(in_chunk))).where(~F.col("_opens"))
+    inner = extend(rows, in_chunk).where(~F.col("_opens"))
     edges = rows.where(F.col("_opens") | F.col("_closes"))
-    opening = edges.withColumns(dict(columns(Window.partitionBy(*by).orderBy(*order))))
+    opening = extend(edges, Window.partitionBy(*by).orderBy(*order))
     return inner.unionByName(opening.where("_opens")).drop("_opens", "_closes")
 
 

@@ -8,20 +8,18 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from batchspectra.functions.blocks import in_blocks, spectra_of, to_arrow, values_of
 from batchspectra.functions.filters import STANDARD_PREPROCESSING
 from batchspectra.functions.scalars import finite_or_zero, is_finite
-from batchspectra.operators.ordered import trailing, with_chunks
-from batchspectra.schemas import CHANNELS, N_CHANNELS, SATURATION_COUNT, channel_columns
+from batchspectra.schemas import CHANNELS, N_CHANNELS, channel_columns
 from batchspectra.session import task_count
 from batchspectra.sources.frames import as_schema, small_frame
 
 TARGET = "penicillin_g_l"
-SPIKE_HEIGHT = 50
 
 
 def recorded(raw: DataFrame) -> DataFrame:
@@ -50,8 +48,14 @@ def pack_channels(raw: DataFrame, *keep: str, channels: Sequence[int] = CHANNELS
 
 def fill_missing_channels(spectra: DataFrame) -> DataFrame:
     """Replace null and non-finite intensities by 0, and count them in ``n_filled``."""
+    # Lambdas are interpreted element by element, so whole-array checks let most spectra skip them.
+    # The search for a value gives null if the array holds a null.
+    is_intact = F.expr(
+        "array_max(intensities) < double('inf') AND NOT array_contains(intensities, double('-inf'))"
+    )
+    n_missing = F.size(F.filter("intensities", lambda value: ~is_finite(value)))
     filled = F.transform("intensities", lambda value: finite_or_zero(value))
-    return spectra.withColumn("n_filled", _count_missing()).withColumn(
+    return spectra.withColumn("n_filled", F.when(is_intact, 0).otherwise(n_missing)).withColumn(
         "intensities", F.when(F.col("n_filled") > 0, filled).otherwise(F.col("intensities"))
     )
 
@@ -139,69 +143,3 @@ def subtract_baseline(spectra: DataFrame) -> DataFrame:
     return by_channel(ends, ["id", "first", "last"], ["intensities"]).select(
         "id", "channel", (finite_or_zero("intensities") - line).alias("value")
     )
-
-
-def screen_spectra(spectra: DataFrame) -> DataFrame:
-    """Every spectrum's length, missing values, spikes and first defect."""
-    values = F.col("intensities")
-
-    def is_spike(value: Column, position: Column) -> Column:
-        left, right = F.get(values, position - 1), F.get(values, position + 1)
-        stands_out = (value - left > SPIKE_HEIGHT) & (value - right > SPIKE_HEIGHT)
-        return stands_out & is_finite(left) & is_finite(value) & is_finite(right)
-
-    counts = {
-        "n_values": F.size(values),
-        "n_missing": _count_missing(),
-        "n_spikes": F.size(F.filter(values, is_spike)),
-    }
-    status = (
-        F.when(F.col("n_values") == 0, "absent")
-        .when(F.col("n_values") != N_CHANNELS, "wrong_length")
-        .when(F.col("n_missing") > 0, "missing_channels")
-        .when(F.array_max(values) >= SATURATION_COUNT, "saturated")
-        .when(F.array_max(values) == F.array_min(values), "flat")
-        .when(F.col("n_spikes") > 0, "spiked")
-        .otherwise("ok")
-    )
-    return spectra.withColumns(
-        {name: F.when(values.isNull(), 0).otherwise(count) for name, count in counts.items()}
-    ).select("id", *counts, status.alias("status"))
-
-
-def spectral_change(spectra: DataFrame) -> DataFrame:
-    """How far each complete spectrum lies from the one before it in its batch."""
-    rows = complete(spectra).select("id", "batch_number", "intensities")
-    paired = trailing(
-        with_chunks(rows, "id", like=spectra),
-        order=["id"],
-        by=["batch_number"],
-        reach=1,
-        columns=lambda window: {
-            "previous_id": F.lag("id").over(window),
-            "previous": F.coalesce(F.lag("intensities").over(window), "intensities"),
-        },
-    )
-
-    def compare(block: pa.RecordBatch) -> list[np.ndarray]:
-        change = spectra_of(block) - spectra_of(block, "previous")
-        return [np.sqrt(np.square(change).mean(axis=1)), ~change.any(axis=1)]
-
-    compared = map_spectra(
-        paired,
-        ["id", "batch_number", "previous_id"],
-        "rms_change double, is_frozen boolean",
-        compare,
-        reads=["intensities", "previous"],
-    )
-    has_previous = F.col("previous_id").isNotNull()
-    return compared.withColumns(
-        {
-            "rms_change": F.when(has_previous, F.col("rms_change")),
-            "is_frozen": has_previous & F.col("is_frozen"),
-        }
-    )
-
-
-def _count_missing() -> Column:
-    return F.size(F.filter("intensities", lambda value: ~is_finite(value)))

@@ -1,6 +1,6 @@
 """How batches develop: their concentration curves, and the estimate's error along them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchspectra.functions.scalars import finite_or_null, is_finite
@@ -31,18 +31,25 @@ def rolling_error(pairs: DataFrame, size: int = 25, like: DataFrame | None = Non
     ``like`` is a cheaper frame with about the same ids.
     """
 
-    def figures(window):
-        frame = window.rowsBetween(1 - size, 0)
-        return {
-            "n_window": F.count("*").over(frame).cast("int"),
-            "mean_predicted": F.avg("predicted").over(frame),
-            "bias": F.avg("error").over(frame),
-            "rmse": F.sqrt(F.avg(F.col("error") * F.col("error")).over(frame)),
-        }
+    def window_sums(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        frame, error = window.rowsBetween(1 - size, 0), F.col("error")
+        return rows.withColumns(
+            {
+                "n_window": F.least(F.row_number().over(window), F.lit(size)),
+                "predicted_sum": F.sum("predicted").over(frame),
+                "error_sum": F.sum(error).over(frame),
+                "square_sum": F.sum(error * error).over(frame),
+            }
+        )
 
     rows = with_chunks(pairs.select("id", "batch_number", "predicted", "error"), "id", like)
-    return trailing(rows, ["id"], ["batch_number"], size - 1, figures).drop(
-        "predicted", "error", CHUNK
+    return trailing(rows, ["id"], ["batch_number"], size - 1, window_sums).selectExpr(
+        "id",
+        "batch_number",
+        "n_window",
+        "predicted_sum / n_window AS mean_predicted",
+        "error_sum / n_window AS bias",
+        "sqrt(square_sum / n_window) AS rmse",
     )
 
 
@@ -69,6 +76,7 @@ def residual_cusum(
 
     rows = (
         with_chunks(pairs.select("id", "batch_number", "error"), "id", like)
+        .repartition(*keys)
         .withColumns(each_side("sum", lambda side: F.sum(steps[side]).over(in_chunk)))
         .withColumns(each_side("floor", lambda side: F.min(of("sum", side)).over(in_chunk)))
     )

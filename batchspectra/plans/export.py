@@ -64,7 +64,9 @@ def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     keep = ["id", "time_h", "penicillin_g_l", "batch_id"]
     packed = pack_channels(lake.raw(), *keep, channels=EXPORT_CHANNELS)
-    return packed.withColumn("present", F.array_compact("intensities")).select(
+    has_any = F.array_max("intensities").isNotNull()
+    present = F.when(has_any, F.array_compact("intensities")).otherwise(F.array())
+    return packed.withColumn("present", present).select(
         *keep,
         F.size("present").alias("n_channels"),
         F.aggregate("present", F.lit(0.0), lambda total, value: total + value).alias("channel_sum"),

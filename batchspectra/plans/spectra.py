@@ -9,9 +9,8 @@ from batchspectra.functions.filters import (
     savgol_kernels,
 )
 from batchspectra.jobs.ingest import archive_spectra
-from batchspectra.operators import channels
-from batchspectra.operators import spectra as operators
-from batchspectra.operators.spectra import filter_spectra
+from batchspectra.operators import channels, screening
+from batchspectra.operators.spectra import filter_spectra, subtract_baseline
 from batchspectra.sources.model_store import newest_sound_model
 from batchspectra.sources.scratch import scratch_folder
 from batchspectra.sources.snapshot import Snapshot
@@ -31,17 +30,17 @@ def raw_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spectrum_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every archived spectrum for wrong length, gaps, saturation, dead readout or spikes."""
-    return operators.screen_spectra(Snapshot(spark, data_dir).spectra())
+    return screening.screen_spectra(Snapshot(spark, data_dir).spectra())
 
 
 def spectral_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each spectrum with the one before it in its batch, to find freezes and jumps."""
-    return operators.spectral_change(Snapshot(spark, data_dir).spectra())
+    return screening.spectral_change(Snapshot(spark, data_dir).spectra())
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each spectrum's sloping background: the line through its two end points."""
-    return operators.subtract_baseline(Snapshot(spark, data_dir).spectra())
+    return subtract_baseline(Snapshot(spark, data_dir).spectra())
 
 
 def savgol_smooth(

@@ -27,7 +27,7 @@ from batchspectra.streaming.runner import StreamRun, read_deliveries
 
 EPISODE_GAP = timedelta(minutes=5)
 
-_BY_BATCH = by_key_range("batch_number", bits=16, folders=256)
+_BY_BATCH = by_key_range("batch_number", bits=16, folders=32)
 
 
 @dataclass(frozen=True)

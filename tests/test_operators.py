@@ -62,11 +62,11 @@ def test_scan_equals_windows_over_whole_groups(skewed, n_chunks):
 
 @pytest.mark.parametrize("n_chunks", [1, 7, 300])
 def test_trailing_equals_a_window_over_whole_groups(skewed, n_chunks):
-    def columns(window):
-        return {"recent": F.sum("value").over(window.rowsBetween(-9, 0))}
+    def extend(rows, window):
+        return rows.withColumn("recent", F.sum("value").over(window.rowsBetween(-9, 0)))
 
-    actual = trailing(with_chunks(skewed, "id", n_chunks=n_chunks), ["id"], ["lot"], 9, columns)
-    expected = skewed.withColumns(columns(Window.partitionBy("lot").orderBy("id")))
+    actual = trailing(with_chunks(skewed, "id", n_chunks=n_chunks), ["id"], ["lot"], 9, extend)
+    expected = extend(skewed, Window.partitionBy("lot").orderBy("id"))
     assert rows_of(actual, "id", "recent") == rows_of(expected, "id", "recent")
 
 
