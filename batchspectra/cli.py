@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from batchspectra.jobs import ingest, loading, maintenance, scoring, training
 from batchspectra.operators.batches import LeadingBatches
@@ -21,16 +21,13 @@ from batchspectra.streaming.serving import start_load_and_score
 log = logging.getLogger(__name__)
 
 
-def _parquet(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder, recursiveFileLookup=True)
-
-
 def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
-    return Warehouse(spark, args.warehouse), _parquet(spark, args.raw), _parquet(spark, args.context)
+    context = spark.read.parquet(args.context, recursiveFileLookup=True)
+    return Warehouse(spark, args.warehouse), spark.read.parquet(args.raw), context
 
 
 def _archive_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
-    spectra, models = _parquet(spark, args.spectra), read_models(spark, args.models)
+    spectra, models = spark.read.parquet(args.spectra), read_models(spark, args.models)
     return Warehouse(spark, args.warehouse), spectra, models, args.run_time
 
 
@@ -47,7 +44,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Calibrate on the first 30 batches of the raw rows and save the best model."""
-    raw = _parquet(spark, args.raw)
+    raw = spark.read.parquet(args.raw)
     spectra = training.recorded_spectra(raw.where(LeadingBatches.find(raw).inside()))
     model, holdout_rmse = training.train(spectra, args.models)
     if model is None:
@@ -67,7 +64,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start_load_and_score(
         args.context,
         Warehouse(spark, args.warehouse),
-        lambda: _parquet(spark, args.raw),
+        lambda: spark.read.parquet(args.raw),
         lambda: read_models(spark, args.models),
         StreamRun(args.checkpoint, every),
     ).awaitTermination()

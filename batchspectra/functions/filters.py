@@ -28,7 +28,7 @@ def savgol_kernels(window: int = 15, polynomial_order: int = 2) -> list[np.ndarr
     """Savitzky-Golay smoothing: the centre value of a least-squares polynomial."""
     half = _half_width(window)
     if not 0 <= polynomial_order < window:
-        raise ValueError(f"a window of {window} cannot fit a polynomial of order {polynomial_order}")
+        raise ValueError(f"a window of {window} is too short for order {polynomial_order}")
     offsets = np.arange(-half, half + 1) / max(half, 1)
     return [np.linalg.pinv(np.vander(offsets, polynomial_order + 1, increasing=True))[0]]
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from batchspectra.jobs.loading import backfill
 from batchspectra.operators.batches import batch_context
@@ -14,6 +15,7 @@ from batchspectra.operators.export_lines import (
     with_status,
 )
 from batchspectra.operators.spectra import fill_missing_channels, pack_channels, recorded
+from batchspectra.schemas import ID_RANGE, ID_RANGE_BITS
 from batchspectra.sources.export_files import locate_lines, scan_export
 from batchspectra.sources.lake import Lake
 from batchspectra.sources.scratch import transient_scratch
@@ -23,10 +25,19 @@ ROWS_PER_FILE = 10_000
 
 
 def land_lines(checked: DataFrame, raw_dir: str, quarantine_dir: str, after_id: int = 0) -> None:
-    """Replace the two folders by the good lines, typed and numbered, and by the malformed ones."""
+    """Replace the two folders by the good lines, typed and numbered, and by the malformed ones.
+
+    Raw rows go into subfolders by id range, so a later load opens only those of its increment.
+    """
     malformed_lines(checked).write.mode("overwrite").parquet(quarantine_dir)
-    rows = parse_samples(assign_row_ids(good_lines(checked), after_id), "id", "file_name")
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").parquet(raw_dir)
+    # Lines are put in their final order while they are still text, which is cheaper to sort.
+    numbered = (
+        assign_row_ids(good_lines(checked), after_id)
+        .withColumn(ID_RANGE, F.shiftright("id", ID_RANGE_BITS))
+        .sortWithinPartitions(ID_RANGE, "id")
+    )
+    writer = parse_samples(numbered, "id", "file_name", ID_RANGE).write.partitionBy(ID_RANGE)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").parquet(raw_dir)
 
 
 def land_export(export_dir: str, lake: Lake, line_ending: str | None = None) -> None:

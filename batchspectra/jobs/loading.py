@@ -46,7 +46,7 @@ def high_water_marks(
 
 def not_in(table: Table, rows: DataFrame, span: IdSpan) -> DataFrame:
     """The rows whose id the table lacks under any date. Only the span's id range is read."""
-    present = table.read().where(span.covers()).select("id").distinct()
+    present = span.restrict(table.read()).select("id").distinct()
     return rows.join(present, "id", "left_anti")
 
 

@@ -26,7 +26,7 @@ def upsert_samples(warehouse: Warehouse, raw: DataFrame, context: DataFrame) ->
     table.recover()
     span = IdSpan.of(context)
     source = conform(serving_rows(context, raw, span), table.schema)
-    stored = table.read().where(span.covers())
+    stored = span.restrict(table.read())
 
     # Copies of a stored row are counted first, so that a much repeated id joins as one row.
     versions = stored.groupBy(*stored.columns).count()
@@ -42,7 +42,9 @@ def upsert_samples(warehouse: Warehouse, raw: DataFrame, context: DataFrame) ->
     table.rewrite(dates, others.unionByName(changes))
 
     action = (
-        F.when(F.count("old") == 0, "inserted").when(F.every(same), "unchanged").otherwise("updated")
+        F.when(F.count("old") == 0, "inserted")
+        .when(F.every(same), "unchanged")
+        .otherwise("updated")
     )
     return compared.groupBy("id").agg(action.alias("action"))
 

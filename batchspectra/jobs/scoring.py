@@ -31,15 +31,17 @@ def append_estimates(
     """Append an estimate for each of ``samples`` that has a spectrum.
 
     ``samples`` holds one row per id, with every column of the table but the estimate. ``spectra``
-    holds complete spectra. Those in the samples' id range are scored where they are read, and only
-    the estimates are joined.
+    is the wide raw table or an archive of packed spectra. Its rows in the samples' id range are
+    scored where they are read, and only the estimates are joined.
     """
     with transient_scratch(table.spark):
         due = stage(samples)
         span = IdSpan.of(due)
         if not span.n_rows:
             return
-        spectra = spectra.where(span.covers())
+        spectra = span.restrict(spectra)
+        is_packed = "intensities" in spectra.columns
+        spectra = complete(spectra) if is_packed else pack_channels(recorded(spectra), "id")
         if scaling == "increment":
             increment = stage(spectra).join(due, "id", "left_semi").withColumn("run", F.lit(0))
             both = predict_rescaled(increment, model, "run", ["id"])
@@ -76,8 +78,7 @@ def score_increment(
         recent = warehouse.samples.read_period(mark, None)
         in_window = latest_per_id(recent).where(within("sample_ts", None, run_time))
         due = unscored(warehouse.predictions, in_window, IdSpan.of(recent), F.lit(run_time))
-        spectra = pack_channels(recorded(raw), "id")
-        append_estimates(warehouse.predictions, due, spectra, model, scaling)
+        append_estimates(warehouse.predictions, due, raw, model, scaling)
 
 
 def score_backlog(
@@ -88,7 +89,7 @@ def score_backlog(
         warehouse.recover()
         archived = latest_per_id(warehouse.samples.read()).join(spectra, "id", "left_semi")
         due = unscored(warehouse.predictions, archived, IdSpan.of(spectra), F.lit(as_utc(run_time)))
-        append_estimates(warehouse.predictions, due, complete(spectra), model)
+        append_estimates(warehouse.predictions, due, spectra, model)
 
 
 def run_cycle(

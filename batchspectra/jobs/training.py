@@ -48,7 +48,9 @@ def train(spectra: DataFrame, model_dir: str) -> tuple[Calibration | None, float
     return model and publish(spectra.sparkSession, model, model_dir), holdout_rmse
 
 
-def calibration_set_of_export(checked: DataFrame, n_batches: int = CALIBRATION_BATCHES) -> DataFrame:
+def calibration_set_of_export(
+    checked: DataFrame, n_batches: int = CALIBRATION_BATCHES
+) -> DataFrame:
     """The recorded spectra of an export's first batches, under the ids that an ingest gives them.
 
     A missing lab value counts as 0.

@@ -24,7 +24,7 @@ class RawScorer(NamedTuple):
     offset: float
 
     def __call__(self, spectra: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this rounds a row the same way wherever it lies in the block.
+        # Unlike a matrix product, this gives a row the same result anywhere in a block.
         return np.einsum("ij,j->i", spectra, self.weights) + self.offset
 
 

@@ -15,7 +15,7 @@ def _shrink(values: np.ndarray, amount: float) -> np.ndarray:
 
 
 def fit_elastic_net(
-    moments: Moments, l1: float = 0.05, l2: float = 0.05, tolerance: float = 1e-3
+    moments: Moments, l1: float = 0.05, l2: float = 0.05, tolerance: float = 1e-5
 ) -> Calibration:
     """Minimize ``mse / 2 + l1 * sum(|coefs|) + l2 / 2 * sum(coefs ** 2)``, with ``l2 > 0``.
 

@@ -64,7 +64,7 @@ def batch_mean_spectra(spectra: DataFrame) -> DataFrame:
 
 
 def drift_from_model(spectra: DataFrame, model: Calibration | None) -> DataFrame:
-    """Per batch, how many of the model's deviations its mean features lie from the model's means."""
+    """Per batch, how far its mean features lie from the model's, in the model's deviations."""
     schema = "batch_number long, n long, rms_shift double, max_shift double, worst_channel int"
     if model is None:
         return empty_frame(spectra.sparkSession, schema)

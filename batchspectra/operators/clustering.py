@@ -70,7 +70,7 @@ def _weighted_sample(
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 1) / 2.0**53
     rated = map_spectra(rows, ["id"], "importance double", lambda b: [importance(points(b))])
-    drawn = fetch_top(rows, rated.select("id", (F.col("importance") / uniform).alias("score")), size)
+    drawn = fetch_top(rows, rated.withColumn("score", F.col("importance") / uniform), size)
     sample = points(drawn)
     threshold = values_of(drawn, "score").min() if len(sample) == size else 0.0
     return sample, np.maximum(1.0, threshold / importance(sample))

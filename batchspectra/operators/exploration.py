@@ -49,7 +49,7 @@ def _band_profile(block: pa.RecordBatch) -> np.ndarray:
 
 
 def score_probe_faults(spectra: DataFrame, ridge: float = 1e-3) -> DataFrame:
-    """Each complete spectrum's probability of a fouled probe, learned from the training flags."""
+    """A score from 0 to 1 that rises with the odds of a fouled probe, from the training flags."""
     rows = complete(spectra).withColumn("is_holdout", is_holdout())
     keep = ["id", "is_holdout", "fault_flag"]
     training = rows.where(~F.col("is_holdout") & F.col("fault_flag").isin(0, 1))
@@ -63,7 +63,7 @@ def score_probe_faults(spectra: DataFrame, ridge: float = 1e-3) -> DataFrame:
 
     def probability(block: pa.RecordBatch) -> list[np.ndarray]:
         log_odds = np.einsum("ij,j->i", _band_profile(block), weights) + offset
-        # Compressing the odds keeps confident scores apart, where they would round to 0 or 1.
+        # Compressing the odds keeps confident scores apart, which would otherwise all be 0 or 1.
         return [1 / (1 + np.exp(-np.arcsinh(log_odds)))]
 
     return map_spectra(rows, keep, "fault_score double", probability)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from batchspectra.functions.scalars import finite_or_null, sum_or_zero
 from batchspectra.operators.ordered import before, so_far
 from batchspectra.operators.relational import union_all
-from batchspectra.schemas import CHANNELS, EXPORT, EXPORT_HEADERS, LONG, channel_columns
+from batchspectra.schemas import CHANNELS, EXPORT, EXPORT_HEADERS, LONG, QUARANTINE, channel_columns
 from batchspectra.session import task_count
 
 FILE_ORDER = ("file_name", "line_no")
@@ -101,7 +101,7 @@ def good_lines(checked: DataFrame) -> DataFrame:
 
 def malformed_lines(checked: DataFrame) -> DataFrame:
     """The lines that ``with_status`` found to be malformed, as the quarantine keeps them."""
-    return checked.where(F.col("status").isin(*MALFORMED)).select(*FILE_ORDER, "status", "line_text")
+    return checked.where(F.col("status").isin(*MALFORMED)).select(QUARANTINE.names)
 
 
 def status_counts(checked: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.operators.ordered import max_so_far, scan, with_chunks
+from batchspectra.schemas import ID_RANGE, ID_RANGE_BITS
 from batchspectra.session import task_count
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -54,9 +55,14 @@ class IdSpan:
     def of(cls, rows: DataFrame) -> "IdSpan":
         return cls(*rows.selectExpr("count(*)", "min(id)", "max(id)").first())
 
-    def covers(self) -> Column:
-        """A literal filter, with which a scan skips the files that cannot hold these ids."""
-        return F.col("id").between(self.lowest, self.highest) if self.n_rows else F.lit(False)
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows inside this range. A scan skips the folders and row groups outside it."""
+        if not self.n_rows:
+            return rows.limit(0)
+        if ID_RANGE in rows.columns:
+            folders = self.lowest >> ID_RANGE_BITS, self.highest >> ID_RANGE_BITS
+            rows = rows.where(F.col(ID_RANGE).between(*folders))
+        return rows.where(F.col("id").between(self.lowest, self.highest))
 
 
 def fits_broadcast(n_rows: int, row_bytes: int = 64) -> bool:

@@ -83,7 +83,7 @@ def spectral_change(spectra: DataFrame) -> DataFrame:
     parts = [
         linked.where("previous_id IS NULL").select(*link, F.lit(False).alias("is_frozen")),
         linked.where("compared_id = previous_id"),
-        map_spectra(fetched, link, _CHANGE, lambda block: _change(*np.hsplit(spectra_of(block), 2))),
+        map_spectra(fetched, link, _CHANGE, _compare_halves),
     ]
     return union_all(parts).select(*link, "rms_change", "is_frozen")
 
@@ -93,6 +93,11 @@ def _change(spectra: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
     return [np.sqrt(np.einsum("ij,ij->i", gaps, gaps) / gaps.shape[1]), ~gaps.any(axis=1)]
 
 
+def _compare_halves(block: pa.RecordBatch) -> list[np.ndarray]:
+    """The change between two spectra that are joined end to end, in either order."""
+    return _change(*np.hsplit(spectra_of(block), 2))
+
+
 def _compare_within_block(block: pa.RecordBatch) -> list[np.ndarray]:
     ids, spectra = values_of(block, "id"), spectra_of(block)
     order = np.lexsort([ids, values_of(block, "batch_number")])

@@ -40,11 +40,10 @@ def serving_rows(context: DataFrame, raw: DataFrame, span: IdSpan | None = None)
     increment is broadcast so that the raw rows aren't shuffled.
     """
     stamps = context.select("id", "batch_number", "sample_ts").distinct()
-    values = serving_values(raw)
     if span is not None:
-        values = values.where(span.covers())
+        raw = span.restrict(raw)
         stamps = F.broadcast(stamps) if fits_broadcast(span.n_rows) else stamps
-    return stamps.join(values, "id")
+    return stamps.join(serving_values(raw), "id")
 
 
 def feature_parts(samples: DataFrame, raman: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def filter_spectra(spectra: DataFrame, transform: Callable[[np.ndarray], np.ndar
 
 
 def subtract_baseline(spectra: DataFrame) -> DataFrame:
-    """``id``, ``channel`` and ``value`` of the complete spectra, less the line through their ends."""
+    """``id``, ``channel`` and ``value`` of complete spectra, less the line through their ends."""
     ends = complete(spectra).withColumns(
         {
             "first": finite_or_zero(F.get("intensities", 0)),

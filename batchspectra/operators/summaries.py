@@ -79,7 +79,7 @@ class Summaries:
     lanes: int
 
     def accumulate(self, earlier_dir: str | None, folder: str) -> "Summaries":
-        """Merge these summaries with those saved in ``earlier_dir``, and save them in ``folder``."""
+        """Merge with the summaries saved in ``earlier_dir``, and save the result in ``folder``."""
         reader = self.partials.sparkSession.read.schema(self.partials.schema)
         partials = self.partials
         if earlier_dir is not None:
@@ -172,7 +172,9 @@ def _encode(entries: Entries, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), schema=schema)
 
 
-def _decode(batches: Iterable[pa.RecordBatch], kind: type[Summary], names: Sequence[str]) -> Entries:
+def _decode(
+    batches: Iterable[pa.RecordBatch], kind: type[Summary], names: Sequence[str]
+) -> Entries:
     for batch in batches:
         for summary, *key in zip(batch["summary"], *(batch[name].to_pylist() for name in names)):
             yield tuple(key), kind.from_bytes(summary.as_py())

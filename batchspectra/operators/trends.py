@@ -131,13 +131,17 @@ def batch_summary(samples: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def trajectory_envelope(samples: DataFrame) -> DataFrame:
-    """Per batch and day of its process, its concentrations against the band of fault-free batches."""
+    """Per batch and process day, its concentrations against the band of fault-free batches."""
     hours, concentration = F.col("time_hrs"), F.col(MEASURED)
     usable = is_finite(hours) & is_finite(concentration) & (hours > 0) & (concentration > 0)
     stage_no = F.floor(F.least(hours / STAGE_HOURS, F.lit(LAST_STAGE))).cast("int")
     rows = stage(
         latest_per_id(samples).select(
-            "id", "batch_number", "fault_reference", MEASURED, F.when(usable, stage_no).alias("stage")
+            "id",
+            "batch_number",
+            "fault_reference",
+            MEASURED,
+            F.when(usable, stage_no).alias("stage"),
         )
     )
     used = rows.where(F.col("stage").isNotNull())

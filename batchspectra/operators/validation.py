@@ -70,7 +70,9 @@ def walk_forward(spectra: DataFrame) -> DataFrame:
             history = history.merge(moments) if history else moments
 
     days = labelled_moments(spectra, day=F.unix_date(utc_date("sample_ts")))
-    schema = "sample_date date, n_train long, n_test long, retrained_rmse double, frozen_rmse double"
+    schema = (
+        "sample_date date, n_train long, n_test long, retrained_rmse double, frozen_rmse double"
+    )
     return days.narrowed().apply([], finish, schema)
 
 
@@ -80,7 +82,9 @@ def local_against_global(spectra: DataFrame) -> DataFrame:
     A first pass fits the plant-wide model. The local fits run on the executors, on summaries of
     bounded size, so the longest batch takes no more memory than a short one.
     """
-    schema = "batch_number long, n_train long, n_holdout long, local_rmse double, global_rmse double"
+    schema = (
+        "batch_number long, n_train long, n_holdout long, local_rmse double, global_rmse double"
+    )
     training = labelled_moments(spectra.where(~is_holdout())).total()
     if training is None:
         return empty_frame(spectra.sparkSession, schema)

@@ -17,7 +17,8 @@ WITH due AS (
 marked AS (
     SELECT *, greatest(
         run_ts - INTERVAL 7 MINUTE,
-        (SELECT {floor_to("max(e.sample_ts)", 1)} FROM due e WHERE e.run_ts < due.run_ts)) AS mark_ts
+        (SELECT {floor_to("max(e.sample_ts)", 1)} FROM due e WHERE e.run_ts < due.run_ts)
+    ) AS mark_ts
     FROM due)
 SELECT *, if(sample_ts < run_ts - INTERVAL 7 MINUTE, 'beyond_lookback', 'behind_mark') AS cause
 FROM marked WHERE sample_ts < mark_ts
@@ -46,7 +47,8 @@ FROM expected LEFT JOIN held USING (id, target) GROUP BY ALL
 """
 
 ROW_COUNT = f"""
-SELECT target, count(id) AS n_rows FROM {_TARGETS} LEFT JOIN {SERVED_ROWS} USING (target) GROUP BY ALL
+SELECT target, count(id) AS n_rows
+FROM {_TARGETS} LEFT JOIN {SERVED_ROWS} USING (target) GROUP BY ALL
 """
 
 HIGH_WATER_MARK = f"""
@@ -65,5 +67,6 @@ FROM (SELECT {ceil_to("arrived_ts", 300)} AS run_ts, count(*) AS n_arrived
 """
 
 TRUNCATE_TO_SECOND = f"""
-SELECT {floor_to("sample_ts", 1)} AS second_ts, count(*) AS n_rows FROM t_sample_context GROUP BY ALL
+SELECT {floor_to("sample_ts", 1)} AS second_ts, count(*) AS n_rows
+FROM t_sample_context GROUP BY ALL
 """

@@ -124,7 +124,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Develop a model from the first batches of the CSV export, and score them with the saved copy."""
+    """Develop a model from the export's first batches, and score those with its saved copy."""
     checked = with_status(Snapshot(spark, data_dir).export_lines())
     spectra = stage(training.calibration_set_of_export(checked))
     model, holdout_rmse = training.train(spectra, scratch_folder(spark, "models"))

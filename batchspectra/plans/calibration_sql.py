@@ -17,7 +17,7 @@ FROM spectra
 """
 
 PLS_PREDICT = f"""
-SELECT id, model_id, CASE WHEN isfinite(penicillin_g_l) THEN penicillin_g_l END AS measured, predicted
+SELECT id, model_id, if(isfinite(penicillin_g_l), penicillin_g_l, NULL) AS measured, predicted
 FROM {estimates(COMPLETE)} JOIN spectra USING (id)
 """
 

@@ -27,7 +27,7 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def overall_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the root mean squared error of the latest estimates, from their own table alone."""
     pairs = scored_pairs(latest_per_id(Snapshot(spark, data_dir).predictions(), "scored_ts"))
-    return pairs.agg(*accuracy.error_sums()).select("n", *accuracy.error_metrics()).select("n", "rmse")
+    return pairs.selectExpr("count(*) AS n", "sqrt(avg(error * error)) AS rmse")
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def parity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_concentration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate the box plots of measured, predicted and absolute error, per batch and overall."""
+    """Approximate box plots of measured, predicted and absolute error, per batch and overall."""
     return accuracy.concentration_quantiles(_pairs(spark, data_dir))
 
 
@@ -79,12 +79,14 @@ def recalibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the smoothed estimate and its error along each batch, over the last 25 samples."""
-    return trends.rolling_error(_pairs(spark, data_dir), like=Snapshot(spark, data_dir).predictions())
+    predictions = Snapshot(spark, data_dir).predictions()
+    return trends.rolling_error(_pairs(spark, data_dir), like=predictions)
 
 
 def residual_cusum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect slow drift within each batch with a two-sided cumulative sum chart."""
-    return trends.residual_cusum(_pairs(spark, data_dir), like=Snapshot(spark, data_dir).predictions())
+    predictions = Snapshot(spark, data_dir).predictions()
+    return trends.residual_cusum(_pairs(spark, data_dir), like=predictions)
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

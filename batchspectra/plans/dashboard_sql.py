@@ -43,7 +43,7 @@ FROM {_PAIRS} GROUP BY CUBE ({_CONDITIONS}) HAVING count(*) > 0
 
 CONCENTRATION_DISTRIBUTION = f"""
 SELECT series,
-       CAST(CASE WHEN value < 0 THEN 0 WHEN value >= 40 THEN 21 ELSE 1 + floor(value / 2) END AS INT)
+       CASE WHEN value < 0 THEN 0 WHEN value >= 40 THEN 21 ELSE 1 + floor(value / 2)::INT END
            AS bin,
        count(*) AS n, count(*) / (SELECT count(*) FROM {_PAIRS}) AS share
 FROM {_VALUES} GROUP BY series, bin

@@ -16,7 +16,8 @@ _PROCESS_VALUES = ", ".join(
 
 WITH_LANDED = f"""
 WITH split AS (
-    SELECT *, [nullif(nullif(trim(c, ' '), ''), 'NaN') FOR c IN string_split(line_text, ',')] AS cells
+    SELECT *,
+           [nullif(nullif(trim(c, ' '), ''), 'NaN') FOR c IN string_split(line_text, ',')] AS cells
     FROM export_lines),
 checked AS MATERIALIZED (
     SELECT *, CASE

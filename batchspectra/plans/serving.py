@@ -125,10 +125,13 @@ def repair_missed_rows(
     # Both tables hold every due id now, so an id that only one gained was already in the other.
     in_one_table = F.count("*").over(Window.partitionBy("id")) == 1
     cause = F.when(in_one_table, "half_written").otherwise("never_loaded")
-    return dry_run.appended(["target", "id", "batch_number", "sample_ts"]).withColumn("cause", cause)
+    appended = dry_run.appended(["target", "id", "batch_number", "sample_ts"])
+    return appended.withColumn("cause", cause)
 
 
-def score_backlog(spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN) -> DataFrame:
+def score_backlog(
+    spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN
+) -> DataFrame:
     """Score, from the archive of spectra, the samples that no five-minute run ever reached."""
     snapshot = Snapshot(spark, data_dir)
     dry_run = DryRun(snapshot, "sample", "prediction")

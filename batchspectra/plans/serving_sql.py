@@ -7,6 +7,7 @@ from batchspectra.plans.shared_sql import (
     SOURCE,
     estimates,
     features,
+    finite_or_zero,
     floor_to,
     latest,
     utc,
@@ -147,15 +148,15 @@ WITH earlier AS (
 kept AS (SELECT *, {utc_date("sample_ts")} AS sample_date FROM {latest("t_sample_context")})
 SELECT sample_date, batch_number, rows_before, count(id) AS rows_after,
        min(id) AS first_id, max(id) AS last_id,
-       coalesce(sum(penicillin_concentration_g_l) FILTER (isfinite(penicillin_concentration_g_l)), 0)
-           AS concentration_sum
+       sum({finite_or_zero("penicillin_concentration_g_l")}) AS concentration_sum
 FROM earlier LEFT JOIN kept USING (sample_date, batch_number)
 GROUP BY sample_date, batch_number, rows_before
 """
 
 RESCORE_AND_MERGE = f"""
 SELECT id, penicillin_concentration_g_l,
-       coalesce(predicted, predicted_penicillin_concentration) AS predicted_penicillin_concentration,
+       coalesce(predicted, predicted_penicillin_concentration)
+           AS predicted_penicillin_concentration,
        sample_ts, if(predicted IS NULL, scored_ts, {_NIGHTLY_RUN}) AS scored_ts,
        predicted IS NOT NULL AS rescored
 FROM {latest("t_raman_prediction", "scored_ts")} LEFT JOIN {estimates(COMPLETE)} USING (id)

@@ -51,8 +51,8 @@ def served(raw: str) -> str:
     """A subquery with the raw values under their serving names, null and NaN as 0."""
     return f"""(
         SELECT id,
-               coalesce(nullif(time_h, 'NaN'::DOUBLE), 0) AS time_hrs,
-               coalesce(nullif(penicillin_g_l, 'NaN'::DOUBLE), 0) AS penicillin_concentration_g_l,
+               if(NOT isnan(time_h), time_h, 0) AS time_hrs,
+               if(NOT isnan(penicillin_g_l), penicillin_g_l, 0) AS penicillin_concentration_g_l,
                coalesce(fault_ref, 0) AS fault_reference,
                coalesce(control_ref, 0) AS recipe_0_or_operator_1_controlled,
                coalesce(raman_recorded, 0) AS raman_spec_recorded,

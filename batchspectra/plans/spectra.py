@@ -51,7 +51,9 @@ def savgol_smooth(
     return filter_spectra(spectra, lambda raw: apply_kernels(raw, kernels))
 
 
-def norris_williams(spark: SparkSession, data_dir: str, window: int = 15, gap: int = 3) -> DataFrame:
+def norris_williams(
+    spark: SparkSession, data_dir: str, window: int = 15, gap: int = 3
+) -> DataFrame:
     """Take the first Norris-Williams gap derivative of each raw spectrum."""
     spectra, kernels = Snapshot(spark, data_dir).spectra(), norris_williams_kernels(window, gap)
     return filter_spectra(spectra, lambda raw: apply_kernels(raw, kernels))

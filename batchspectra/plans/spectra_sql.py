@@ -37,7 +37,8 @@ FROM range(689, 2090) channels(channel) LEFT JOIN readings USING (channel) GROUP
 SPECTRUM_QUALITY = """
 WITH finite AS (
     SELECT id, i, CASE WHEN isfinite(x) THEN x END AS value
-    FROM (SELECT id, generate_subscripts(intensities, 1) AS i, unnest(intensities) AS x FROM spectra)),
+    FROM (SELECT id, generate_subscripts(intensities, 1) AS i, unnest(intensities) AS x
+          FROM spectra)),
 marked AS (
     SELECT *, value - lag(value) OVER w > 50 AND value - lead(value) OVER w > 50 AS is_spike
     FROM finite WINDOW w AS (PARTITION BY id ORDER BY i))

@@ -1,5 +1,7 @@
 """Replays of a snapshot through the streaming jobs. Each returns the tables that its job leaves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def stream_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV files delivery by delivery, and report what each file contributed."""
     inbox = Inbox.of_export(Snapshot(spark, data_dir).export_lines())
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    replay(spark, [inbox], lambda run: ingest.start_ingest(inbox.folder, lake, run, "\n"))
+    replay(spark, [inbox], partial(ingest.start_ingest, inbox.folder, lake, line_ending="\n"))
     return (
         union_all([lake.process_values(), lake.quarantine()])
         .groupBy("file_name")
@@ -42,7 +44,7 @@ def stream_segment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the batches of raw rows as they land, carrying the open batch between deliveries."""
     inbox = Inbox.of_rows(Snapshot(spark, data_dir).process_values(), "id", n_deliveries=3)
     folder = scratch_folder(spark, "context")
-    replay(spark, [inbox], lambda run: ingest.start_segmenting(spark, inbox.folder, folder, run))
+    replay(spark, [inbox], partial(ingest.start_segmenting, spark, inbox.folder, folder))
     return read_folder(spark, folder, ingest.BATCH_LABELS)
 
 
@@ -52,7 +54,7 @@ def stream_load_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Inbox.of_rows(snapshot.context_feed(), "arrived_ts")
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     inputs = inbox.folder, warehouse, snapshot.raw_samples, snapshot.models
-    replay(spark, [inbox], lambda run: serving.start_load_and_score(*inputs, run))
+    replay(spark, [inbox], partial(serving.start_load_and_score, *inputs))
     return (
         warehouse.samples.read()
         .select("id", "batch_number", "sample_ts", MEASURED)
@@ -72,7 +74,7 @@ def stream_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     inboxes = side_by_side(spark, lambda feed: Inbox.of_rows(*feed), feeds)
     folders = [inbox.folder for inbox in inboxes]
     table = serving.feature_table(spark, scratch_folder(spark, "features"))
-    replay(spark, inboxes, lambda run: serving.start_feature_view(*folders, table, run))
+    replay(spark, inboxes, partial(serving.start_feature_view, *folders, table))
     return whole_features(table.read())
 
 
@@ -96,7 +98,7 @@ def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor how late samples arrive, and how many are already beyond the load's lookback."""
     inbox = Inbox.of_rows(Snapshot(spark, data_dir).context_feed(), "arrived_ts")
     table = lag.lag_table(spark, scratch_folder(spark, "lag"))
-    replay(spark, [inbox], lambda run: lag.start_lag_monitor(inbox.folder, table, run))
+    replay(spark, [inbox], partial(lag.start_lag_monitor, inbox.folder, table))
     return table.read()
 
 
@@ -104,7 +106,7 @@ def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the PLS calibration after each delivery of spectra, and read back the last version."""
     inbox = Inbox.of_rows(Snapshot(spark, data_dir).spectra(), "sample_ts", n_deliveries=3)
     store = scratch_folder(spark, "models")
-    replay(spark, [inbox], lambda run: learning.start_model_updates(spark, inbox.folder, store, run))
+    replay(spark, [inbox], partial(learning.start_model_updates, spark, inbox.folder, store))
     newest = read_models(spark, store).orderBy(F.desc("model_id")).limit(1)
     return parameters_by_channel(newest).select(
         "channel", F.col("n_rows").alias("n"), "mean", "std", "coef", "intercept"
@@ -130,5 +132,5 @@ def stream_score_with_retraining(spark: SparkSession, data_dir: str) -> DataFram
 def _monitored(monitor: monitors.Monitor, readings: DataFrame, order: str) -> DataFrame:
     spark = readings.sparkSession
     inbox, folder = Inbox.of_rows(readings, order), scratch_folder(spark, "monitor")
-    replay(spark, [inbox], lambda run: monitor.start(spark, inbox.folder, folder, run))
+    replay(spark, [inbox], partial(monitor.start, spark, inbox.folder, folder))
     return monitor.table(spark, folder).read()

@@ -60,7 +60,8 @@ WITH instants AS (
     FROM t_raman_context WHERE fault_flag = 1 GROUP BY batch_number, sample_ts),
 episodes AS (
     SELECT *,
-           count(*) FILTER (after_gap) OVER (PARTITION BY batch_number ORDER BY sample_ts) AS episode
+           count(*) FILTER (after_gap) OVER (PARTITION BY batch_number ORDER BY sample_ts)
+               AS episode
     FROM instants)
 SELECT batch_number, min(sample_ts) AS first_ts, max(sample_ts) AS last_ts,
        CAST(sum(n) AS BIGINT) AS n_readings

@@ -28,6 +28,10 @@ RAW_CHANNELS = range(2089, 688, -1)
 EXPORT_CHANNELS = range(2426, 676, -1)
 N_CHANNELS = len(CHANNELS)
 
+# Landed raw rows are partitioned into folders of 2 ** 22 consecutive ids.
+ID_RANGE = "id_range"
+ID_RANGE_BITS = 22
+
 SATURATION_COUNT = 4095.0
 BATCH_START_HOURS = 0.2
 

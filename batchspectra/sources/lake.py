@@ -18,7 +18,7 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 
 class Lake:
-    """The landed data under one folder, whether a batch job or a stream put it there."""
+    """The landed data under one folder, which either a batch job or a stream fills."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -27,13 +27,13 @@ class Lake:
         self.context_dir = f"{folder}/context"
 
     def raw(self) -> DataFrame:
-        """Every cell of the good lines, with their ids and file names."""
-        return read_folder(self.spark, self.raw_dir, schemas.LANDED)
+        """Every cell of the good lines, with their ids, file names and partition columns."""
+        return self._raw_columns(schemas.LANDED)
 
     def process_values(self) -> DataFrame:
-        """The raw rows without their channel columns."""
-        narrow = [field for field in schemas.LANDED if not field.name.startswith("ch_")]
-        return read_folder(self.spark, self.raw_dir, StructType(narrow))
+        """The ids, file names and process values of the raw rows."""
+        narrow = schemas.LANDED[: -len(schemas.EXPORT_CHANNELS)]
+        return self._raw_columns(narrow).selectExpr(narrow.names)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, with where they came from and what is wrong with them."""
@@ -46,3 +46,8 @@ class Lake:
     def replace_context(self, rows: DataFrame) -> None:
         """Make these rows the whole context."""
         conform(rows, schemas.BATCH_CONTEXT).write.mode("overwrite").parquet(self.context_dir)
+
+    def _raw_columns(self, schema: StructType) -> DataFrame:
+        if not Location(self.spark, self.raw_dir).exists():
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.raw_dir)

@@ -73,15 +73,16 @@ class Table:
         return self._scan(self.path).drop(self.partitioning.name)
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
-        wanted = F.col(self.partitioning.name).isin(list(partitions))
-        return self._scan(self.path).where(wanted).drop(self.partitioning.name)
+        """The rows of these partitions. No other folder is listed."""
+        present = sorted(set(map(str, partitions)).intersection(self.partitions()))
+        return self._load([f"{self.path}/{self._folder_name(value)}" for value in present])
 
     def read_period(self, since: datetime | None, until: datetime | None) -> DataFrame:
-        """Rows with ``since <= sample_ts <= until``. Only the dates concerned are opened."""
+        """The rows with ``since <= sample_ts <= until``, of a table partitioned by sample date."""
         since, until = since and as_utc(since), until and as_utc(until)
-        dates = within("sample_date", since and since.date(), until and until.date())
-        rows = self._scan(self.path).where(dates & within("sample_ts", since, until))
-        return rows.drop("sample_date")
+        first, last = str((since or datetime.min).date()), str((until or datetime.max).date())
+        dates = [date for date in self.partitions() if first <= date <= last]
+        return self.read_partitions(dates).where(within("sample_ts", since, until))
 
     def files(self) -> set[str]:
         """The data files as of now, for a later ``read_added``."""
@@ -89,14 +90,11 @@ class Table:
 
     def read_added(self, earlier_files: set[str]) -> DataFrame:
         """The rows that were appended after ``files`` returned ``earlier_files``."""
-        added = [unquote(uri) for uri in sorted(self.files() - earlier_files)]
-        if not added:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.format(self.file_format).schema(self.schema).load(added)
+        return self._load([unquote(uri) for uri in sorted(self.files() - earlier_files)])
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        prefix = f"{self.partitioning.name}="
+        prefix = self._folder_name("")
         names = self._folder().names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
@@ -107,7 +105,7 @@ class Table:
     def append(self, rows: DataFrame, at_most: int | None = None) -> None:
         """Append rows under the declared schema and layout, creating the table if needed.
 
-        ``at_most`` is a known bound on their number. A small increment is written without a shuffle.
+        ``at_most`` is a known bound on their number. A small increment needs no shuffle.
         """
         self.recover()
         self._writer(self._laid_out(rows, at_most)).mode("append").save(self.path)
@@ -152,7 +150,7 @@ class Table:
         writer.mode("overwrite").save(self.path)
 
         # A dynamic overwrite passes over the partitions that are left without any row.
-        folders = {f"{self.partitioning.name}={partition}" for partition in plan["partitions"]}
+        folders = set(map(self._folder_name, plan["partitions"]))
         for folder in folders - set((journal / "rows").names()):
             nothing = empty_frame(self.spark, self.schema).write.format(self.file_format)
             nothing.mode("overwrite").save(f"{self.path}/{folder}")
@@ -164,6 +162,14 @@ class Table:
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
+    def _folder_name(self, partition: str) -> str:
+        return f"{self.partitioning.name}={partition}"
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.format(self.file_format).schema(self.schema).load(paths)
+
     def _scan(self, path: str) -> DataFrame:
         partition = StructField(self.partitioning.name, self.partitioning.data_type)
         schema = StructType([*self.schema, partition])
@@ -184,7 +190,9 @@ class Table:
         if at_most is not None and at_most <= _SMALL_INCREMENT:
             rows = rows.coalesce(1)
         elif self.cluster_by:
-            rows = rows.repartitionByRange(*self._order())
+            # The task that a row comes from breaks ties, so even copies of one row are spread.
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(*self._order(), "_origin").drop("_origin")
         else:
             rows = rows.hint("rebalance", self.partitioning.name)
         return rows.sortWithinPartitions(*self._order())

@@ -31,9 +31,9 @@ def start_ingest(
     def land(scanned: DataFrame, epoch: int) -> None:
         earlier, own = run.carry_paths(epoch)
         last_id = int(Location(spark, earlier).read_text()) if earlier else 0
-        raw_dir = f"{lake.raw_dir}/epoch-{epoch}"
+        raw_dir = f"{lake.raw_dir}/epoch={epoch}"
         checked = locate_lines(with_status(scanned))
-        land_lines(checked, raw_dir, f"{lake.quarantine_dir}/epoch-{epoch}", last_id)
+        land_lines(checked, raw_dir, f"{lake.quarantine_dir}/epoch={epoch}", last_id)
         n_landed = read_folder(spark, raw_dir, "id long").count()
         Location(spark, own).write_text(str(last_id + n_landed))
 
@@ -48,7 +48,7 @@ def start_segmenting(
     def label(rows: DataFrame, epoch: int) -> None:
         earlier, own = run.carry_paths(epoch)
         open_batch = OpenBatch(*json.loads(Location(spark, earlier).read_text()) if earlier else ())
-        folder = f"{context_dir}/epoch-{epoch}"
+        folder = f"{context_dir}/epoch={epoch}"
         continue_batches(rows, open_batch).write.mode("overwrite").parquet(folder)
 
         written = read_folder(spark, folder, BATCH_LABELS)

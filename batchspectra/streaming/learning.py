@@ -65,7 +65,7 @@ def start_scoring_with_retraining(
         live = newest_sound_model(promoted) or initial
         estimates = _estimates(spectra, live).withColumn("delivery", F.lit(epoch + 1))
         writer = conform(estimates, LIVE_ESTIMATES).write.mode("overwrite")
-        writer.parquet(f"{estimate_dir}/epoch-{epoch}")
+        writer.parquet(f"{estimate_dir}/epoch={epoch}")
 
         history = labelled_moments(spectra, side=is_holdout()).accumulate(*run.carry_paths(epoch))
         sides = history.collect(max_groups=2)

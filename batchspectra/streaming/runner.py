@@ -50,5 +50,5 @@ class StreamRun:
 
         The two places alternate. A repeated epoch thus finds the same input, and nothing piles up.
         """
-        earlier, own = (f"{self.checkpoint_dir}/carry/{number % 2}" for number in (epoch - 1, epoch))
+        earlier, own = (f"{self.checkpoint_dir}/carry/{turn % 2}" for turn in (epoch - 1, epoch))
         return earlier if epoch else None, own

@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchspectra import schemas
 from batchspectra.jobs.loading import append_context
 from batchspectra.jobs.scoring import append_estimates, unscored
-from batchspectra.operators.relational import IdSpan
 from batchspectra.operators.serving import feature_parts, merge_feature_parts, serving_values
-from batchspectra.operators.spectra import pack_channels, recorded
 from batchspectra.sources.model_store import newest_sound_model
 from batchspectra.sources.tables import Table, by_key_range
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
@@ -35,9 +33,9 @@ def start_load_and_score(
         raw = read_raw()
         span = append_context(warehouse, raw, context, dict.fromkeys(CONTEXT_TARGETS))
         if model := newest_sound_model(read_models()):
-            samples = context.distinct().join(serving_values(raw).where(span.covers()), "id")
+            samples = context.distinct().join(serving_values(span.restrict(raw)), "id")
             due = unscored(warehouse.predictions, samples, span, F.col("arrived_ts"))
-            append_estimates(warehouse.predictions, due, pack_channels(recorded(raw), "id"), model)
+            append_estimates(warehouse.predictions, due, raw, model)
 
     feed = read_deliveries(warehouse.spark, context_dir, schemas.CONTEXT_FEED)
     return run.start(feed, load_and_score)
@@ -51,7 +49,7 @@ def feature_table(spark: SparkSession, folder: str) -> Table:
     served = [*schemas.SAMPLE_TABLE, *schemas.RAMAN_TABLE, *schemas.PREDICTION_TABLE]
     types = {field.name: field.dataType for field in served}
     schema = schemas.struct(**types, raman_ts=schemas.TIMESTAMP)
-    return Table(spark, folder, schema, by_key_range("id", bits=22), sort_by=["id"])
+    return Table(spark, folder, schema, by_key_range("id", schemas.ID_RANGE_BITS), sort_by=["id"])
 
 
 def start_feature_view(

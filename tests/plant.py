@@ -1,4 +1,4 @@
-"""Builders for small snapshots. All rows here, the corrupted ones too, are made up for the tests."""
+"""Builders for small snapshots. All rows, the corrupted ones too, are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -56,14 +56,14 @@ def at(minutes: float = 0, seconds: float = 0) -> datetime:
     return LAST_RUN + timedelta(minutes=minutes, seconds=seconds)
 
 
-def spectrum(concentration: float, seed: int, fouled: bool = False, size: int = 1400) -> list[float]:
+def spectrum(level: float, seed: int, fouled: bool = False, size: int = 1400) -> list[float]:
     """Detector counts: a sloping background, a product peak, two unrelated peaks and noise."""
     noise, x = np.random.default_rng(seed), np.linspace(0, 1, size)
 
     def peak(centre, width=0.012):
         return np.exp(-(((x - centre) / width) ** 2))
 
-    counts = 200 + noise.uniform(0, 40) * x + 5 * concentration * peak(0.3) + noise.normal(0, 1, size)
+    counts = 200 + noise.uniform(0, 40) * x + 5 * level * peak(0.3) + noise.normal(0, 1, size)
     counts += noise.uniform(20, 90) * peak(0.55) + noise.uniform(20, 60) * peak(0.8)
     return np.round(counts + 25 * fouled * peak(0.45, 0.2)).tolist()
 
@@ -105,7 +105,8 @@ def _odd_export() -> list[dict]:
         batches += [export_line(start, "NaN"), export_line("7", str(number or ""), counts, missing)]
     accepted = [{1: "5."}, {2: "1E+300"}, {3: "1e-999"}, {10: "-9223372036854775808"}, {6: " +1"}]
     rejected = [
-        *({3: text} for text in ("1e999", "inf", "nan", "−1", "1 2", "1d", "0x1", '"1"', "\t1", ".")),
+        *({3: text} for text in ("1e999", "inf", "nan", "−1", "1 2")),
+        *({3: text} for text in ("1d", "0x1", '"1"', "\t1", ".")),
         *({10: text} for text in ("1.0", "1e3", "9223372036854775808")),
         {1761: "7\r"},
         {20: "9" * 400},
@@ -139,7 +140,8 @@ def _odd_spectra(ids: list[int], pick: random.Random) -> list[dict]:
         )
     counts = rows[0]["intensities"]
     oddities = [
-        *({"intensities": odd} for odd in (None, [], [1.0, 99.0, 2.0], [*counts, 5.0], [0.0] * 1400)),
+        *({"intensities": odd} for odd in (None, [], [1.0, 99.0, 2.0], [*counts, 5.0])),
+        {"intensities": [0.0] * 1400},
         {"intensities": [None, nan, 900.0, *counts[3:-1], inf]},
         {"intensities": [*counts[:700], 4095.0, *counts[701:]]},
         {"intensities": [*counts[:90], 700.0, *counts[91:]]},
@@ -176,8 +178,10 @@ def odd_tables() -> dict[str, list[dict]]:
         row["fault_ref"] = flag() if lot % 3 == 0 else 0
 
         if sample_id > 800:
-            sample_ts = sometimes(at(pick.randint(-9, 12), pick.choice([0, 0, 0.25, 0.5])), sample_ts)
-            row |= {"batch_id": sometimes(lot, None, lot + 100), "raman_recorded": sometimes(1, 0, None)}
+            near_the_run = at(pick.randint(-9, 12), pick.choice([0, 0, 0.25, 0.5]))
+            sample_ts = sometimes(near_the_run, sample_ts)
+            row["batch_id"] = sometimes(lot, None, lot + 100)
+            row["raman_recorded"] = sometimes(1, 0, None)
             channels = dict(zip(RAW_COLUMNS, spectrum(number % 40, number, size=1401)))
             raw.append(row | sometimes(channels, {}, channels | {"ch_2088": nan, "ch_900": inf}))
             arrived_ts = sample_ts + timedelta(minutes=sometimes(0, 1, 5, 6, 50, 4000, -1))
@@ -199,7 +203,8 @@ def odd_tables() -> dict[str, list[dict]]:
             "scored_ts": sample_ts + timedelta(minutes=1),
         }
         later = {"sample_ts": at(pick.choice([-3, -60, 200])), "scored_ts": at(300)}
-        restated = stored | later | {MEASURED: 8.0, PREDICTED: sometimes(9.0, None), "fault_flag": 1}
+        restated = stored | later | {MEASURED: 8.0, PREDICTED: sometimes(9.0, None)}
+        restated["fault_flag"] = 1
         for table, until in ((samples, at(0, 0.3)), (raman, at(-3)), (predictions, at(-4, 0.3))):
             if sample_ts <= until:
                 table += sometimes([stored], [], [stored] * 3, [restated, stored])

@@ -18,7 +18,8 @@ def stated_queries():
         queries = importlib.import_module(f"{plans.__name__}.{name}")
         statements = importlib.import_module(f"{plans.__name__}.{name}_sql")
         for label, query in vars(queries).items():
-            if callable(query) and hasattr(statements, label.upper()):
+            is_own = getattr(query, "__module__", None) == queries.__name__
+            if is_own and not label.startswith("_") and hasattr(statements, label.upper()):
                 yield pytest.param(query, getattr(statements, label.upper()), id=label)
 
 

@@ -125,7 +125,8 @@ def test_clusters_are_settled_and_near_the_best(result_of, archive):
 
 def test_clusters_started_from_a_sample_do_not_depend_on_the_layout(spark, snapshots):
     rows = spark.read.parquet(f"{snapshots['plant']}/spectra.parquet")
-    one, other = (cluster_spectra(r, sample_size=120).toArrow() for r in (rows, rows.repartition(5)))
+    layouts = rows, rows.repartition(5)
+    one, other = (cluster_spectra(layout, sample_size=120).toArrow() for layout in layouts)
     assert_same_rows(one, other)
     assert_good_clusters(one.to_pandas(), Archive.read(snapshots["plant"]))
 
@@ -158,7 +159,7 @@ def test_holdout_flags_do_not_reach_the_classifier(spark):
 
 
 def assert_close_neighbours(result, archive):
-    points, ids, batches = archive.x, archive.rows.id.to_numpy(), archive.rows.batch_number.to_numpy()
+    points, (ids, batches) = archive.x, archive.rows[["id", "batch_number"]].to_numpy().T
     by_id, close = dict(list(result.sort_values("neighbor_rank").groupby("id"))), []
     for own_id, point, batch in zip(ids, points, batches):
         foreign, found = batches != batch, by_id[own_id]

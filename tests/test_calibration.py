@@ -199,7 +199,7 @@ def test_no_rows_give_no_rows_under_the_same_schema(submit, query):
 
 
 @pytest.mark.parametrize("snapshot", ["plant", "odd"])
-def test_elastic_net_is_sparse_and_coordinate_descent_cannot_improve_it(submit, snapshots, snapshot):
+def test_coordinate_descent_cannot_improve_the_elastic_net(submit, snapshots, snapshot):
     archive = Archive.read(snapshots[snapshot]).labelled()
     x, y = standardized(archive.x), archive.y - archive.y.mean()
     result = submit(calibration.elastic_net_fit, snapshot).result().to_pandas()

@@ -60,7 +60,7 @@ def histories(spark, snapshot, pool, tmp_path_factory):
             history.append(contents())
         return history
 
-    return {name: pool.submit(run_twice, JOBS[name], tmp_path_factory.mktemp(name)) for name in JOBS}
+    return {job: pool.submit(run_twice, JOBS[job], tmp_path_factory.mktemp(job)) for job in JOBS}
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -112,8 +112,9 @@ def test_from_csv_files_to_estimates_on_the_command_line(spark, tmp_path, monkey
 
     for _ in range(2):
         run("deploy", "export lake warehouse", "--run-time=2025-03-11T00:00")
-    files = [pq.ParquetFile(path) for path in Path(lake.raw_dir).glob("*.parquet")]
+    files = [pq.ParquetFile(path) for path in Path(lake.raw_dir).glob("id_range=0/*.parquet")]
     assert rows_of(lake.process_values(), "id", "penicillin_g_l") == list(enumerate(levels, 1))
+    assert sum(file.metadata.num_rows for file in files) == 70
     assert all(f.metadata.num_rows <= 25 and f.schema.names == LANDED.names for f in files)
     assert rows_of(lake.quarantine()) == [("1.csv", 43, "too_few_cells", lines[0][:50])]
     assert warehouse.samples.read().count() == warehouse.raman.read().count() == 61
@@ -121,7 +122,7 @@ def test_from_csv_files_to_estimates_on_the_command_line(spark, tmp_path, monkey
     run("train", "raw models")
     run("cycle", "raw context warehouse models", "--run-time=2025-03-11T00:05")
     labels = pd.DataFrame({"id": range(1, 71), "penicillin_g_l": levels})
-    samples = Archive(labels, np.array(counts)[:, 350:1750])
+    samples = Archive(labels, np.array(counts)[:, 2426 - 2088 : 2426 - 688])
     model, later = samples[labels.id <= 60].best_fit()[1], samples[labels.id > 60]
     np.testing.assert_allclose(
         rows_of(warehouse.predictions.read(), "id", MEASURED, PREDICTED),

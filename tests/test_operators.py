@@ -57,7 +57,8 @@ def test_scan_equals_windows_over_whole_groups(skewed, n_chunks):
         lowest=ordered.min_from_here("value"),
         overall=ordered.group_sum("value"),
     )
-    assert rows_of(actual, "id", *expected) == rows_of(skewed.withColumns(expected), "id", *expected)
+    columns = ["id", *expected]
+    assert rows_of(actual, *columns) == rows_of(skewed.withColumns(expected), *columns)
 
 
 @pytest.mark.parametrize("n_chunks", [1, 7, 300])
@@ -95,7 +96,8 @@ def test_summaries_survive_early_flushes_and_a_deep_merge_tree(spark, monkeypatc
     for (lot,), moments in by_lot.items():
         ids = np.arange(lot, 7000, 3)
         assert moments.n == len(ids)
-        np.testing.assert_allclose(moments.times(np.eye(2)) / (len(ids) - 1), np.cov(ids, np.sin(ids)))
+        scatter = (len(ids) - 1) * np.cov(ids, np.sin(ids))
+        np.testing.assert_allclose(moments.times(np.eye(2)), scatter)
 
 
 def test_row_ids_are_dense_across_blocks_gaps_and_files(spark):

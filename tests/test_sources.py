@@ -26,7 +26,7 @@ def table(spark, tmp_path):
     """Ids 0 to 5 on one UTC date and 6 to 11 on the next, in a folder with an awkward name."""
     rows = [{"id": n, "batch_number": -n % 3, "sample_ts": at(10 * n)} for n in range(12)]
     samples = Warehouse(spark, str(tmp_path / "plant 1%")).samples
-    shuffled = plant.frame(spark, "t_sample_context", rows).withColumn("id", F.col("id").cast("int"))
+    shuffled = plant.frame(spark, "t_sample_context", rows).withColumn("id", F.expr("int(id)"))
     samples.append(shuffled.select(sorted(shuffled.columns)).withColumn("extra", F.lit(1)))
     return samples
 
@@ -102,13 +102,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 def test_csv_types_are_inferred_and_header_text_is_kept(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Time (h), 1-Raman spec recorded,689\n0.2,1,7\n0.4,0,\n")
     rows = read_csv(spark, str(tmp_path))
-    assert rows.dtypes == [("Time (h)", "double"), (" 1-Raman spec recorded", "int"), ("689", "int")]
+    assert rows.columns == ["Time (h)", " 1-Raman spec recorded", "689"]
+    assert [data_type for _, data_type in rows.dtypes] == ["double", "int", "int"]
 
 
 def test_a_model_is_saved_and_read_back_exactly_with_its_filters(spark, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(3, 1400))
     model = Calibration(*vectors, 1 / 3, 4, 99, model_id=2, preprocessing=Preprocessing(7, 3, 9, 5))
-    for version in (replace(model, model_id=1), model, replace(model, model_id=3, intercept=np.nan)):
+    older, unsound = replace(model, model_id=1), replace(model, model_id=3, intercept=np.nan)
+    for version in (older, model, unsound):
         model_store.save_model(spark, version, str(tmp_path))
     loaded = model_store.newest_sound_model(model_store.read_models(spark, str(tmp_path)))
     np.testing.assert_equal(vars(loaded), vars(model))
