@@ -6,20 +6,28 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from batchspectra.jobs import ingest, loading, maintenance, scoring, training
 from batchspectra.operators.batches import LeadingBatches
 from batchspectra.session import build_session
+from batchspectra.sources.export_files import locate_lines, scan_export
 from batchspectra.sources.lake import Lake
 from batchspectra.sources.model_store import read_models
 from batchspectra.sources.scratch import transient_scratch
 from batchspectra.sources.warehouse import Warehouse
+from batchspectra.streaming import monitors
 from batchspectra.streaming.runner import StreamRun
 from batchspectra.streaming.serving import start_load_and_score
 
 log = logging.getLogger(__name__)
 
+_MONITORS = {
+    "window-accuracy": monitors.WINDOW_ACCURACY,
+    "batch-progress": monitors.BATCH_PROGRESS,
+    "fault-episodes": monitors.FAULT_EPISODES,
+}
+
 
 def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     context = spark.read.parquet(args.context, recursiveFileLookup=True)
@@ -31,6 +39,23 @@ def _archive_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     return Warehouse(spark, args.warehouse), spectra, models, args.run_time
 
 
+def _stream_run(args: argparse.Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, None if args.every is None else timedelta(seconds=args.every))
+
+
+def _report(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the good and malformed lines of a CSV export, and quarantine the malformed ones."""
+    counts = ingest.validate_lines(locate_lines(scan_export(spark, args.export)), args.quarantine)
+    _report(counts.orderBy("file_name", "status"), args)
+
+
 def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a CSV export, derive its batch context and backfill the serving tables."""
     folders = args.export, Lake(spark, args.lake), Warehouse(spark, args.warehouse)
@@ -60,16 +85,21 @@ def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load and score the context feed as its files arrive, in place of scheduled cycles."""
-    every = None if args.every is None else timedelta(seconds=args.every)
     start_load_and_score(
         args.context,
         Warehouse(spark, args.warehouse),
         lambda: spark.read.parquet(args.raw),
         lambda: read_models(spark, args.models),
-        StreamRun(args.checkpoint, every),
+        _stream_run(args),
     ).awaitTermination()
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live summary of a serving table as it grows."""
+    running = _MONITORS[args.kind].start(spark, args.source, args.target, _stream_run(args))
+    running.awaitTermination()
+
+
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the samples up to the run time that the cycles have missed."""
     loading.repair(*_load_inputs(spark, args), args.run_time)
@@ -85,6 +115,11 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_samples(Warehouse(spark, args.warehouse))
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the archive of spectra by those of the raw rows."""
+    ingest.archive_spectra(spark.read.parquet(args.raw), args.spectra)
+
+
 def backlog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score, from the archive of spectra, the samples without a prediction."""
     scoring.score_backlog(*_archive_inputs(spark, args))
@@ -99,15 +134,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a snapshot, and show or save its result."""
     module, _, name = args.name.rpartition(".")
     plan = getattr(importlib.import_module(f"batchspectra.plans.{module}"), name)
-    result = plan(spark, args.snapshot)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _report(plan(spark, args.snapshot), args)
 
 
 _OPTIONS = {
     "export": {"help": "folder of CSV files"},
+    "quarantine": {"help": "folder for the malformed lines"},
     "lake": {"help": "folder for the raw rows, the quarantine and the batch context"},
     "raw": {"help": "Parquet folder of wide raw rows"},
     "context": {"help": "Parquet folder of batch numbers and sample times"},
@@ -115,6 +147,9 @@ _OPTIONS = {
     "warehouse": {"help": "folder of the serving tables"},
     "models": {"help": "folder of the saved models"},
     "checkpoint": {"help": "folder for the stream's progress"},
+    "kind": {"choices": _MONITORS},
+    "source": {"help": "folder of the table to watch: predictions, samples or Raman flags"},
+    "target": {"help": "folder for the summary and its ledger"},
     "snapshot": {"help": "folder with each table as NAME.parquet"},
     "name": {"help": "module and function, such as dashboard.model_accuracy"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time; UTC unless it names a zone"},
@@ -129,14 +164,17 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
+    validate: "export quarantine output",
     deploy: "export lake warehouse run-time anchor-time",
     backfill: "raw context warehouse run-time",
     train: "raw models",
     cycle: "raw context warehouse models run-time catch-up",
     stream: "raw context warehouse models checkpoint every",
+    monitor: "kind source target checkpoint every",
     repair: "raw context warehouse run-time",
     upsert: "raw context warehouse",
     compact: "warehouse",
+    archive: "raw spectra",
     backlog: "spectra warehouse models run-time",
     rescore: "spectra warehouse models run-time",
     query: "name snapshot output",

@@ -12,18 +12,27 @@ from batchspectra.operators.export_lines import (
     good_lines,
     malformed_lines,
     parse_samples,
+    status_counts,
+    tally_lines,
     with_status,
 )
 from batchspectra.operators.spectra import fill_missing_channels, pack_channels, recorded
 from batchspectra.schemas import ID_RANGE, ID_RANGE_BITS
 from batchspectra.sources.export_files import locate_lines, scan_export
 from batchspectra.sources.lake import Lake
-from batchspectra.sources.scratch import transient_scratch
+from batchspectra.sources.scratch import stage, transient_scratch
 from batchspectra.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 10_000
 
 
+def validate_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Replace the quarantine by the malformed lines, and count all lines per file and status."""
+    tally = stage(tally_lines(with_status(lines)))
+    malformed_lines(tally).write.mode("overwrite").parquet(quarantine_dir)
+    return status_counts(tally)
+
+
 def land_lines(checked: DataFrame, raw_dir: str, quarantine_dir: str, after_id: int = 0) -> None:
     """Replace the two folders by the good lines, typed and numbered, and by the malformed ones.
 

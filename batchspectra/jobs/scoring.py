@@ -10,7 +10,7 @@ from batchspectra.functions.times import LOAD_LOOKBACK, SCORE_LOOKBACK, as_utc,
 from batchspectra.jobs.loading import high_water_marks, load_increment, not_in
 from batchspectra.models.calibration import Calibration
 from batchspectra.operators.prediction import predict, predict_rescaled
-from batchspectra.operators.relational import IdSpan, latest_per_id
+from batchspectra.operators.relational import IdSpan, fits_broadcast, latest_per_id
 from batchspectra.operators.spectra import complete, pack_channels, recorded
 from batchspectra.schemas import MEASURED, PREDICTED
 from batchspectra.sources.model_store import newest_sound_model
@@ -31,7 +31,7 @@ def append_estimates(
     """Append an estimate for each of ``samples`` that has a spectrum.
 
     ``samples`` holds one row per id, with every column of the table but the estimate. ``spectra``
-    is the wide raw table or an archive of packed spectra. Its rows in the samples' id range are
+    is the wide raw table or an archive of complete spectra. Its rows in the samples' id ranges are
     scored where they are read, and only the estimates are joined.
     """
     with transient_scratch(table.spark):
@@ -40,15 +40,18 @@ def append_estimates(
         if not span.n_rows:
             return
         spectra = span.restrict(spectra)
-        is_packed = "intensities" in spectra.columns
-        spectra = complete(spectra) if is_packed else pack_channels(recorded(spectra), "id")
+        if "intensities" not in spectra.columns:
+            spectra = pack_channels(recorded(spectra), "id")
+        elif fits_broadcast(span.n_rows):
+            spectra = spectra.join(F.broadcast(due), "id", "left_semi")
+
         if scaling == "increment":
             increment = stage(spectra).join(due, "id", "left_semi").withColumn("run", F.lit(0))
             both = predict_rescaled(increment, model, "run", ["id"])
             estimates = both.select("id", F.col("predicted_rescaled").alias(PREDICTED))
         else:
             estimates = predict(spectra, model, ["id"]).withColumnRenamed("predicted", PREDICTED)
-        table.append(stage(estimates).join(due, "id"), at_most=span.n_rows)
+        table.append(stage(estimates).join(due, "id"))
 
 
 def unscored(table: Table, samples: DataFrame, span: IdSpan, scored_ts: Column) -> DataFrame:
@@ -89,7 +92,7 @@ def score_backlog(
         warehouse.recover()
         archived = latest_per_id(warehouse.samples.read()).join(spectra, "id", "left_semi")
         due = unscored(warehouse.predictions, archived, IdSpan.of(spectra), F.lit(as_utc(run_time)))
-        append_estimates(warehouse.predictions, due, spectra, model)
+        append_estimates(warehouse.predictions, due, complete(spectra), model)
 
 
 def run_cycle(

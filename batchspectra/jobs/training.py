@@ -55,9 +55,10 @@ def calibration_set_of_export(
 
     A missing lab value counts as 0.
     """
-    good = good_lines(checked)
-    leading = LeadingBatches.find(good, n_batches, FILE_ORDER, starts_batch(cell_value("time_h")))
-    numbered = assign_row_ids(good.where(~leading.later()))
+    # The first cell is tested first, so that later batches are passed over without validation.
+    marker = starts_batch(cell_value("time_h")) & (F.col("status") == "good")
+    leading = LeadingBatches.find(checked, n_batches, FILE_ORDER, marker)
+    numbered = assign_row_ids(good_lines(checked.where(~leading.later())))
     return numbered.where(leading.inside() & (cell_value("raman_recorded") == 1)).select(
         "id",
         F.coalesce(cell_value(TARGET), F.lit(0.0)).alias(TARGET),

@@ -104,13 +104,25 @@ def malformed_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status").isin(*MALFORMED)).select(QUARANTINE.names)
 
 
-def status_counts(checked: DataFrame) -> DataFrame:
-    """Per file and status, the number of lines and the first of them."""
-    return checked.groupBy("file_name", "status").agg(
+def tally_lines(checked: DataFrame) -> DataFrame:
+    """The malformed lines as they are, and all others reduced to one row per file and status.
+
+    Both ``malformed_lines`` and ``status_counts`` can be taken from this, after one pass.
+    """
+    is_malformed = F.col("status").isin(*MALFORMED)
+    details = (F.when(is_malformed, F.col(name)).alias(name) for name in ("line_no", "line_text"))
+    return checked.groupBy("file_name", "status", *details).agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
 
 
+def status_counts(tally: DataFrame) -> DataFrame:
+    """Per file and status, the number of lines and the first of them."""
+    return tally.groupBy("file_name", "status").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("first_line_no").alias("first_line_no")
+    )
+
+
 def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
     """Add ``id``, which counts the lines in file order without gaps, from ``after_id + 1``.
 

@@ -1,9 +1,11 @@
 """Joins, unions and de-duplication that hold up when one key has a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from heapq import nlargest
+from itertools import accumulate, batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,24 +47,40 @@ def latest_per_id(rows: DataFrame, version: str = "sample_ts") -> DataFrame:
 
 @dataclass(frozen=True)
 class IdSpan:
-    """How many rows a frame has, and the range of their ids."""
+    """How many rows a frame has, and a few closed ranges that cover their ids.
+
+    An increment is mostly one run of recent ids. A late row gets a range of its own, so that it
+    doesn't pull in everything in between.
+    """
 
     n_rows: int
-    lowest: int | None
-    highest: int | None
+    ranges: Sequence[tuple[int, int]]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "IdSpan":
-        return cls(*rows.selectExpr("count(*)", "min(id)", "max(id)").first())
+    def of(cls, rows: DataFrame, max_ranges: int = 16) -> "IdSpan":
+        # Runs of 2 ** 16 ids are dealt to 4096 groups, which bounds what is collected.
+        groups = rows.groupBy(F.expr("pmod(id >> 16, 4096)")).agg(
+            F.expr("min(id) AS low"), F.expr("max(id) AS high"), F.expr("count(*) AS n")
+        )
+        found = sorted(groups.collect(), key=lambda group: group.low)
+        if not found:
+            return cls(0, [])
+        reached = list(accumulate((group.high for group in found), max))
+        gaps = [(end, group.low) for end, group in zip(reached, found[1:]) if group.low > end + 1]
+        widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        bounds = [found[0].low, *chain(*widest), reached[-1]]
+        return cls(sum(group.n for group in found), list(batched(bounds, 2)))
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows inside this range. A scan skips the folders and row groups outside it."""
-        if not self.n_rows:
-            return rows.limit(0)
+        """The rows inside the ranges. A scan skips the folders and row groups outside them."""
+
+        def inside(column: str, bits: int = 0) -> str:
+            tests = (f"{column} BETWEEN {lo >> bits} AND {hi >> bits}" for lo, hi in self.ranges)
+            return " OR ".join(tests) or "false"
+
         if ID_RANGE in rows.columns:
-            folders = self.lowest >> ID_RANGE_BITS, self.highest >> ID_RANGE_BITS
-            rows = rows.where(F.col(ID_RANGE).between(*folders))
-        return rows.where(F.col("id").between(self.lowest, self.highest))
+            rows = rows.where(inside(ID_RANGE, ID_RANGE_BITS))
+        return rows.where(inside("id"))
 
 
 def fits_broadcast(n_rows: int, row_bytes: int = 64) -> bool:

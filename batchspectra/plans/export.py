@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchspectra.functions.scalars import sum_or_zero
-from batchspectra.jobs.ingest import deploy, land_export, land_lines
+from batchspectra.jobs.ingest import deploy, land_export, land_lines, validate_lines
 from batchspectra.operators import export_lines
 from batchspectra.operators.export_lines import FILE_ORDER, good_lines, with_status
 from batchspectra.operators.relational import stack_targets
@@ -24,9 +24,8 @@ ANCHOR_TIME = datetime(2025, 3, 11, tzinfo=UTC)
 
 def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's good, skipped and malformed lines, and quarantine the malformed ones."""
-    checked = with_status(Snapshot(spark, data_dir).export_lines())
-    export_lines.malformed_lines(checked).write.parquet(scratch_folder(spark, "quarantine"))
-    return export_lines.status_counts(checked)
+    lines = Snapshot(spark, data_dir).export_lines()
+    return validate_lines(lines, scratch_folder(spark, "quarantine"))
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,4 +34,19 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply an action to a few independent items at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(action), items))
+        # Each thread gets its own copy of the caller's job properties and context variables.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+    return [future.result() for future in futures]
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which leaves the caller's own untouched."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session

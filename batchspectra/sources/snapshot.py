@@ -16,7 +16,8 @@ class Snapshot:
     folder: str
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return rows.drop("sample_date")
 
     def export_lines(self) -> DataFrame:
         """Lines of the CSV export that have not been ingested."""

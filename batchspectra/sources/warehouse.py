@@ -12,13 +12,16 @@ CONTEXT_TARGETS = ("sample", "raman")
 
 
 class Warehouse:
-    """The serving tables under one folder, each partitioned by sample date."""
+    """The serving tables under one folder, each partitioned by sample date.
+
+    They are named as in a snapshot, so the reports and audits also run on a live warehouse.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         def table(name, schema, cluster_by=()):
             return Table(
                 spark,
-                f"{folder}/{name}",
+                f"{folder}/{name}.{file_format}",
                 schema,
                 cluster_by=cluster_by,
                 sort_by=["id"],

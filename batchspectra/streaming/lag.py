@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchspectra.functions.times import CYCLE, LOAD_LOOKBACK
 from batchspectra.schemas import CONTEXT_FEED, DOUBLE, LONG, TIMESTAMP, struct
+from batchspectra.session import derived_session
 from batchspectra.sources.scratch import cached
 from batchspectra.sources.tables import Table, by_date
 from batchspectra.streaming.runner import StreamRun, read_deliveries
@@ -33,9 +34,11 @@ def start_lag_monitor(
     The feed is in arrival order to within ``disorder``, however old its samples are. A watermark on
     the arrival time therefore bounds the state without dropping the late samples.
     """
+    # Rows are aggregated before the shuffle and only a few windows are open, at any input rate.
+    session = derived_session(table.spark, {"spark.sql.shuffle.partitions": "2"})
     lag = (F.unix_micros("arrived_ts") - F.unix_micros("sample_ts")) / 1e6
     figures = (
-        read_deliveries(table.spark, context_dir, CONTEXT_FEED)
+        read_deliveries(session, context_dir, CONTEXT_FEED)
         .withWatermark("arrived_ts", f"{disorder.total_seconds()} seconds")
         .groupBy(F.window("arrived_ts", f"{CYCLE.total_seconds()} seconds"))
         .agg(

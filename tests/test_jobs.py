@@ -1,22 +1,14 @@
-"""The batch jobs can be repeated, restarted, and run from the command line."""
+"""The batch jobs can be repeated, and stop when they must."""
 
 from pathlib import Path
 
-import numpy as np
-import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
-from batchspectra import cli
-from batchspectra.jobs import ingest, loading, maintenance, scoring
-from batchspectra.schemas import LANDED, MEASURED, PREDICTED
-from batchspectra.sources.lake import Lake
+from batchspectra.jobs import loading, maintenance, scoring
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import Warehouse
-from tests import plant
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.plant import at
-from tests.textbook import Archive
 
 
 def feeds(snapshot):
@@ -91,45 +83,3 @@ def test_an_unreadable_table_stops_the_cycle_before_scoring(spark, snapshot, tmp
     with pytest.raises(Exception, match="damaged.parquet"):
         JOBS["cycle"](warehouse, snapshot)
     assert not warehouse.predictions.exists()
-
-
-def test_from_csv_files_to_estimates_on_the_command_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 25)
-    levels = [number * 7 % 40 for number in range(70)]
-    counts = [plant.spectrum(level, n, size=1750) for n, level in enumerate(levels)]
-    lines = [plant.export_line(("0.2", "9")[n % 2], str(levels[n]), counts[n]) for n in range(70)]
-    export = tmp_path / "export"
-    export.mkdir()
-    # The last line of the first file is cut short on purpose.
-    (export / "1.csv").write_text("\n".join([plant.HEADER, *lines[:41], lines[0][:50]]))
-    (export / "2.csv").write_text("\n".join([plant.HEADER, *lines[41:]]))
-    lake, warehouse = Lake(spark, f"{tmp_path}/lake"), Warehouse(spark, f"{tmp_path}/warehouse")
-    folders = {name: tmp_path / name for name in ("export", "lake", "warehouse", "models")}
-    folders |= {"raw": lake.raw_dir, "context": lake.context_dir}
-
-    def run(command, options, *more):
-        cli.main([command, *(f"--{name}={folders[name]}" for name in options.split()), *more])
-
-    for _ in range(2):
-        run("deploy", "export lake warehouse", "--run-time=2025-03-11T00:00")
-    files = [pq.ParquetFile(path) for path in Path(lake.raw_dir).glob("id_range=0/*.parquet")]
-    assert rows_of(lake.process_values(), "id", "penicillin_g_l") == list(enumerate(levels, 1))
-    assert sum(file.metadata.num_rows for file in files) == 70
-    assert all(f.metadata.num_rows <= 25 and f.schema.names == LANDED.names for f in files)
-    assert rows_of(lake.quarantine()) == [("1.csv", 43, "too_few_cells", lines[0][:50])]
-    assert warehouse.samples.read().count() == warehouse.raman.read().count() == 61
-
-    run("train", "raw models")
-    run("cycle", "raw context warehouse models", "--run-time=2025-03-11T00:05")
-    labels = pd.DataFrame({"id": range(1, 71), "penicillin_g_l": levels})
-    samples = Archive(labels, np.array(counts)[:, 2426 - 2088 : 2426 - 688])
-    model, later = samples[labels.id <= 60].best_fit()[1], samples[labels.id > 60]
-    np.testing.assert_allclose(
-        rows_of(warehouse.predictions.read(), "id", MEASURED, PREDICTED),
-        np.column_stack([later.rows.id, later.y, model.predict(later.x)]),
-    )
-
-
-def test_a_named_query_runs_on_the_command_line(spark, snapshots, capsys):
-    cli.main(["query", "--name=audits.row_count", f"--snapshot={snapshots['odd']}"])
-    assert "prediction" in capsys.readouterr().out

@@ -11,7 +11,9 @@ from batchspectra.operators.export_lines import with_status
 from batchspectra.operators.relational import IdSpan
 from batchspectra.plans import batches as batch_queries
 from batchspectra.plans import calibration, dashboard, spectra, tables
+from batchspectra.sources.frames import small_frame
 from batchspectra.sources.lake import Lake
+from batchspectra.sources.snapshot import Snapshot
 from tests import plant
 from tests.compare import rows_of
 
@@ -64,7 +66,15 @@ def test_an_increment_opens_only_its_own_folders_of_the_raw_table(spark, tmp_pat
     land_lines(with_status(lines), lake.raw_dir, lake.quarantine_dir, after_id=2**22 - 3)
     # Made-up damage, which a scan of the earlier ids would trip over.
     (tmp_path / "raw" / "id_range=0" / "damaged.parquet").write_text("not Parquet")
-    assert rows_of(IdSpan(1, 2**22, 2**22).restrict(lake.raw()), "id") == [(2**22,)]
+    assert rows_of(IdSpan(1, [(2**22, 2**22)]).restrict(lake.raw()), "id") == [(2**22,)]
+
+
+def test_late_ids_get_ranges_of_their_own_that_reach_the_scan(spark, snapshots, plan_of):
+    ids = [-5, 7, 7, 9, 2**17, 2**17 + 3, 2**25, 2**26]
+    span = IdSpan.of(small_frame(spark, "id long", zip(ids)), max_ranges=3)
+    assert span == IdSpan(8, [(-5, 2**17 + 3), (2**25, 2**25), (2**26, 2**26)])
+    restricted = span.restrict(Snapshot(spark, snapshots["odd"]).samples())
+    assert f"LessThanOrEqual(id,{2**25})" in plan_of(restricted)
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,7 @@ def test_a_period_includes_both_ends_and_opens_only_its_dates(table):
 def test_only_new_files_are_read_as_added(table):
     earlier = table.files()
     assert ids(table.read_added(earlier)) == []
-    table.append(table.read().where("id IN (5, 6)"), at_most=2)
+    table.append(table.read().where("id IN (5, 6)"))
     assert ids(table.read_added(earlier)) == [5, 6]
 
 
