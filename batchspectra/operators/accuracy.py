@@ -110,25 +110,25 @@ def worst_predictions(pairs: DataFrame, count: int = 5) -> DataFrame:
 def recalibrate(pairs: DataFrame) -> DataFrame:
     """Per batch, the least-squares line from predicted to measured, and the error it leaves.
 
-    The error is regressed on the estimate, which gives the same line with less rounding error.
+    A batch whose estimates are all equal is only shifted.
     """
     batches = pairs.groupBy("batch_number").agg(
         F.count("*").alias("n"),
-        F.avg("predicted").alias("centre"),
-        F.avg("error").alias("bias"),
-        F.var_pop("error").alias("variance"),
-        F.covar_pop("error", "predicted").alias("covariance"),
+        F.avg("measured").alias("mean_measured"),
+        F.avg("predicted").alias("mean_predicted"),
+        F.var_pop("measured").alias("variance"),
+        F.covar_pop("measured", "predicted").alias("covariance"),
         F.when(F.min("predicted") < F.max("predicted"), F.var_pop("predicted")).alias("spread"),
+        F.expr("sqrt(avg(error * error)) AS rmse_before"),
     )
-    bias, variance = F.col("bias"), F.col("variance")
-    trend = F.coalesce(F.try_divide("covariance", "spread"), F.lit(0.0))
-    return batches.select(
+    slope = F.coalesce(F.try_divide("covariance", "spread"), F.lit(1.0))
+    return batches.withColumn("slope", slope).selectExpr(
         "batch_number",
         "n",
-        (1 - trend).alias("slope"),
-        (trend * F.col("centre") - bias).alias("intercept"),
-        F.sqrt(variance + bias * bias).alias("rmse_before"),
-        F.sqrt(F.greatest(variance - trend * F.col("covariance"), F.lit(0.0))).alias("rmse_after"),
+        "slope",
+        "mean_measured - slope * mean_predicted AS intercept",
+        "rmse_before",
+        "least(sqrt(greatest(variance - slope * covariance, 0)), rmse_before) AS rmse_after",
     )
 
 

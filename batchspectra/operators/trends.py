@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from batchspectra.functions.scalars import finite_or_null, is_finite
 from batchspectra.operators.ordered import (
     CHUNK,
-    before,
     exact_percentiles,
     so_far,
     trailing,
@@ -24,6 +23,8 @@ from batchspectra.sources.scratch import stage
 STAGE_HOURS = 24
 LAST_STAGE = 12
 
+_SIDES = ("high", "low")
+
 
 def rolling_error(pairs: DataFrame, size: int = 25, like: DataFrame | None = None) -> DataFrame:
     """For each pair, the mean estimate and its error over the last ``size`` pairs of its batch.
@@ -58,49 +59,61 @@ def residual_cusum(
 ) -> DataFrame:
     """The two-sided cumulative sum chart of each batch's errors, in id order.
 
-    A sum that is reset at 0 equals the plain running sum less the lowest point that it has reached
-    so far. Both are taken inside chunks; the chunks' end points and lows then give the value with
-    which each chunk starts. ``like`` is a cheaper frame with about the same ids.
+    Each chunk is first charted as if it started at 0. On a chart that starts higher, the whole
+    chunk acts like two steps: down by its deepest fall, then up by its own last value. Charting
+    those steps gives every chunk its true start, which lasts until the chunk's first reset.
+    ``like`` is a cheaper frame with about the same ids.
     """
     keys = ["batch_number", CHUNK]
-    steps = {"high": F.col("error") - allowance, "low": -F.col("error") - allowance}
-    in_chunk = so_far(Window.partitionBy(*keys).orderBy("id"))
-    earlier_chunks = before(Window.partitionBy("batch_number").orderBy(CHUNK))
-    zero = F.lit(0.0)
-
-    def each_side(name, column):
-        return {f"{name}_{side}": column(side) for side in steps}
-
-    def of(name, side):
-        return F.col(f"{name}_{side}")
-
-    rows = (
+    in_chunk = Window.partitionBy(*keys).orderBy("id")
+    steps = (
         with_chunks(pairs.select("id", "batch_number", "error"), "id", like)
         .repartition(*keys)
-        .withColumns(each_side("sum", lambda side: F.sum(steps[side]).over(in_chunk)))
-        .withColumns(each_side("floor", lambda side: F.min(of("sum", side)).over(in_chunk)))
-    )
-    chunks = rows.groupBy(*keys).agg(
-        *(F.max_by(of("sum", side), "id").alias(f"sum_{side}") for side in steps),
-        *(F.min(of("sum", side)).alias(f"floor_{side}") for side in steps),
+        .withColumns({"high": F.col("error") - allowance, "low": -F.col("error") - allowance})
+        .withColumns({f"total_{side}": F.sum(side).over(so_far(in_chunk)) for side in _SIDES})
     )
+    rows = _charted(steps, in_chunk)
 
-    def level(side):
-        return F.coalesce(F.sum(of("sum", side)).over(earlier_chunks), zero)
+    ends = rows.groupBy(*keys).agg(
+        *latest_values("id", ["total_high", "total_low", "cusum_high", "cusum_low"])
+    )
+    chunk_steps = ends.selectExpr(
+        *keys,
+        """stack(3,
+            0, 0D, 0D,
+            1, total_high - cusum_high, total_low - cusum_low,
+            2, cusum_high, cusum_low
+        ) AS (turn, high, low)""",
+    )
+    starts = (
+        _charted(chunk_steps, Window.partitionBy("batch_number").orderBy(CHUNK, "turn"))
+        .where("turn = 0")
+        .selectExpr(*keys, *(f"cusum_{side} AS start_{side}" for side in _SIDES))
+    )
+    return rows.join(starts, keys).selectExpr(
+        "id",
+        "batch_number",
+        "error",
+        "greatest(cusum_high, start_high + total_high) AS cusum_high",
+        "greatest(cusum_low, start_low + total_low) AS cusum_low",
+    )
 
-    def start(side):
-        lowest = F.min(of("level", side) + of("floor", side)).over(earlier_chunks)
-        return of("level", side) - F.least(lowest, zero)
 
-    def cusum(side):
-        return of("sum", side) - F.least(of("floor", side), -of("start", side))
+def _charted(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``cusum_high`` and ``cusum_low``: running sums of ``high`` and ``low``, reset at 0.
 
-    starts = chunks.withColumns(each_side("level", level)).select(
-        *keys, *(start(side).alias(f"start_{side}") for side in steps)
-    )
-    return rows.join(starts, keys).select(
-        "id", "batch_number", "error", *(cusum(side).alias(f"cusum_{side}") for side in steps)
-    )
+    Such a sum is the plain running sum less its lowest point so far. A fall is first limited to
+    what has been climbed, which changes nothing but keeps a wild estimate from costing precision.
+    """
+    frame, zero = so_far(window), F.lit(0.0)
+    climbed, level, cusum = {}, {}, {}
+    for side in _SIDES:
+        limited = F.greatest(side, -F.col(f"climbed_{side}"))
+        lowest = F.least(F.min(f"level_{side}").over(frame), zero)
+        climbed[f"climbed_{side}"] = F.sum(F.greatest(side, zero)).over(frame)
+        level[f"level_{side}"] = F.sum(limited).over(frame)
+        cusum[f"cusum_{side}"] = F.col(f"level_{side}") - lowest
+    return steps.withColumns(climbed).withColumns(level).withColumns(cusum).drop(*climbed, *level)
 
 
 def batch_summary(samples: DataFrame, predictions: DataFrame) -> DataFrame:

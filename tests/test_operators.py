@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import to_matrix
 from batchspectra.models.moments import Moments
-from batchspectra.operators import batches, ordered, relational, summaries
+from batchspectra.operators import accuracy, batches, ordered, relational, summaries, trends
 from batchspectra.operators.export_lines import assign_row_ids
 from batchspectra.operators.ordered import CHUNK, scan, trailing, with_chunks
 from batchspectra.operators.spectra import pack_channels
@@ -71,6 +71,26 @@ def test_trailing_equals_a_window_over_whole_groups(skewed, n_chunks):
     assert rows_of(actual, "id", "recent") == rows_of(expected, "id", "recent")
 
 
+def test_the_control_chart_follows_its_recurrence_even_after_a_wild_estimate(spark):
+    errors = np.random.default_rng(0).normal(size=900) + 2 * np.sin(np.arange(900) / 40)
+    errors[[300, 301, 650]] = -1e15
+    expected, high, low = [], 0.0, 0.0
+    for error in errors:
+        high, low = max(0.0, high + error - 1), max(0.0, low - error - 1)
+        expected.append((len(expected), high, low))
+
+    pairs = small_frame(spark, "id long, error double", enumerate(errors))
+    chart = trends.residual_cusum(pairs.withColumn("batch_number", F.lit(1)))
+    np.testing.assert_allclose(rows_of(chart, "id", "cusum_high", "cusum_low"), expected, atol=1e-9)
+
+
+def test_recalibration_stays_accurate_beside_a_wild_estimate(spark):
+    pairs = small_frame(spark, "measured double, predicted double", [(1, 2), (3, 2), (9, 1e13)])
+    pairs = pairs.selectExpr("*", "1 AS batch_number", "predicted - measured AS error")
+    line = accuracy.recalibrate(pairs)
+    assert rows_of(line, "intercept", "rmse_after")[0] == pytest.approx((2, (2 / 3) ** 0.5))
+
+
 def test_facts_too_large_to_broadcast_are_joined_by_salt(skewed, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
     facts = skewed.groupBy("lot").count()
