@@ -1,7 +1,6 @@
 """Run one of the plant's jobs. A scheduler calls this once per run and supplies the run time."""
 
 import argparse
-import importlib
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchspectra.jobs import ingest, loading, maintenance, scoring, training
 from batchspectra.operators.batches import LeadingBatches
+from batchspectra.plans.catalog import named_queries
 from batchspectra.session import build_session
 from batchspectra.sources.export_files import locate_lines, scan_export
 from batchspectra.sources.lake import Lake
@@ -116,7 +116,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the archive of spectra by those of the raw rows."""
+    """Pack the spectra of the raw rows into a new archive."""
     ingest.archive_spectra(spark.read.parquet(args.raw), args.spectra)
 
 
@@ -132,14 +132,12 @@ def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a snapshot, and show or save its result."""
-    module, _, name = args.name.rpartition(".")
-    plan = getattr(importlib.import_module(f"batchspectra.plans.{module}"), name)
-    _report(plan(spark, args.snapshot), args)
+    _report(named_queries()[args.name](spark, args.snapshot), args)
 
 
 _OPTIONS = {
     "export": {"help": "folder of CSV files"},
-    "quarantine": {"help": "folder for the malformed lines"},
+    "quarantine": {"help": "new folder for the malformed lines"},
     "lake": {"help": "folder for the raw rows, the quarantine and the batch context"},
     "raw": {"help": "Parquet folder of wide raw rows"},
     "context": {"help": "Parquet folder of batch numbers and sample times"},
@@ -151,7 +149,7 @@ _OPTIONS = {
     "source": {"help": "folder of the table to watch: predictions, samples or Raman flags"},
     "target": {"help": "folder for the summary and its ledger"},
     "snapshot": {"help": "folder with each table as NAME.parquet"},
-    "name": {"help": "module and function, such as dashboard.model_accuracy"},
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time; UTC unless it names a zone"},
     "anchor-time": {
         "type": datetime.fromisoformat,
@@ -190,6 +188,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options.split():
             settings = _OPTIONS[option]
             own.add_argument(f"--{option}", required="default" not in settings, **settings)
+    listing = (f"{name}\n    {plan.__doc__}" for name, plan in named_queries().items())
+    commands.choices["query"].epilog = "\n".join(listing)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     args = parser.parse_args(argv)
 
     logging.basicConfig()

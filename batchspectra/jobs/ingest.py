@@ -27,18 +27,18 @@ ROWS_PER_FILE = 10_000
 
 
 def validate_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Replace the quarantine by the malformed lines, and count all lines per file and status."""
+    """Write the malformed lines to a new folder, and count all lines per file and status."""
     tally = stage(tally_lines(with_status(lines)))
-    malformed_lines(tally).write.mode("overwrite").parquet(quarantine_dir)
+    malformed_lines(tally).write.parquet(quarantine_dir)
     return status_counts(tally)
 
 
-def land_lines(checked: DataFrame, raw_dir: str, quarantine_dir: str, after_id: int = 0) -> None:
-    """Replace the two folders by the good lines, typed and numbered, and by the malformed ones.
+def land_lines(checked: DataFrame, lake: Lake, after_id: int = 0) -> None:
+    """Make the good lines, typed and numbered, the lake's raw rows, and quarantine the malformed.
 
     Raw rows go into subfolders by id range, so a later load opens only those of its increment.
     """
-    malformed_lines(checked).write.mode("overwrite").parquet(quarantine_dir)
+    malformed_lines(checked).write.mode("overwrite").parquet(lake.quarantine_dir)
     # Lines are put in their final order while they are still text, which is cheaper to sort.
     numbered = (
         assign_row_ids(good_lines(checked), after_id)
@@ -46,14 +46,14 @@ def land_lines(checked: DataFrame, raw_dir: str, quarantine_dir: str, after_id:
         .sortWithinPartitions(ID_RANGE, "id")
     )
     writer = parse_samples(numbered, "id", "file_name", ID_RANGE).write.partitionBy(ID_RANGE)
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").parquet(raw_dir)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").parquet(lake.raw_dir)
 
 
 def land_export(export_dir: str, lake: Lake, line_ending: str | None = None) -> None:
     """Land all CSV files under ``export_dir``. A rerun replaces the data and gives the same ids."""
     with transient_scratch(lake.spark):
         checked = locate_lines(with_status(scan_export(lake.spark, export_dir, line_ending)))
-        land_lines(checked, lake.raw_dir, lake.quarantine_dir)
+        land_lines(checked, lake)
 
 
 def write_batch_context(raw: DataFrame, lake: Lake, anchor_time: datetime) -> None:
@@ -62,9 +62,9 @@ def write_batch_context(raw: DataFrame, lake: Lake, anchor_time: datetime) -> No
 
 
 def archive_spectra(raw: DataFrame, folder: str) -> None:
-    """Replace the folder by the recorded spectra of wide raw rows, each packed into one array."""
+    """Write the recorded spectra of wide raw rows to a new folder, each packed into one array."""
     packed = fill_missing_channels(pack_channels(recorded(raw), "id", "batch_id"))
-    packed.write.mode("overwrite").parquet(folder)
+    packed.write.parquet(folder)
 
 
 def deploy(

@@ -74,7 +74,7 @@ def recorded_spectra(raw: DataFrame) -> DataFrame:
 def run_campaign(
     raw: DataFrame, model_dir: str, prediction_dir: str, n_batches: int = CALIBRATION_BATCHES
 ) -> Calibration | None:
-    """Calibrate on the first batches, and replace ``prediction_dir`` by estimates for the others.
+    """Calibrate on the first batches, and write estimates for the others to a new folder.
 
     Spectra are scored where they are read. Only the estimates are joined to their batch numbers.
     """
@@ -84,5 +84,5 @@ def run_campaign(
     batches = segment_batches(raw.select("id", "time_h")).drop("time_h")
     with transient_scratch(raw.sparkSession):
         predictions = stage(estimates).withColumnRenamed(TARGET, "measured").join(batches, "id")
-        predictions.write.mode("overwrite").parquet(prediction_dir)
+        predictions.write.parquet(prediction_dir)
     return model

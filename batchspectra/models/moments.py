@@ -4,6 +4,7 @@ Both kinds hold centred sums and merge by the pairwise update of Chan, Golub and
 they stay accurate over any number of rows, and a constant column has a spread of exactly 0.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar, Self
@@ -136,7 +137,7 @@ class Moments:
             return np.sqrt(np.square(self._factor).sum(axis=0) / self.n)
         return np.sqrt(self._scatter.diagonal() / self.n)
 
-    def mapped(self, linear_map) -> Self:
+    def mapped(self, linear_map: Callable[[np.ndarray], np.ndarray]) -> Self:
         """The moments that the rows would have after a linear map of blocks of rows."""
         mean = linear_map(self.mean[None])[0]
         if self.triangle is None:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchspectra.functions.scalars import finite_or_null, is_finite
@@ -20,6 +20,7 @@ from batchspectra.operators.ordered import (
     with_chunks,
 )
 from batchspectra.schemas import BATCH_START_HOURS
+from batchspectra.session import task_count
 
 # Batches that are complete at the first deployment, and on which the model is calibrated.
 CALIBRATION_BATCHES = 30
@@ -85,7 +86,8 @@ class LeadingBatches:
     ) -> "LeadingBatches":
         """Locate the first ``count`` batches by a top-k over the markers, without a shuffle."""
         markers = rows.where(starts_batch() if marker is None else marker).select(*order)
-        return cls(count, markers.orderBy(*order).limit(count + 1).collect())
+        first = markers.coalesce(task_count(rows.sparkSession)).orderBy(*order).limit(count + 1)
+        return cls(count, first.collect())
 
     def later(self) -> Column:
         """True for the rows of all later batches."""
@@ -174,7 +176,7 @@ def clock_audit(raw: DataFrame) -> DataFrame:
         "batch_id", "id", finite_or_null("time_h").alias("hours")
     )
 
-    def step_from(hours: str, previous: str, window) -> Column:
+    def step_from(hours: str, previous: str, window: WindowSpec) -> Column:
         return F.col(hours) - F.last(previous, ignorenulls=True).over(before(window))
 
     # Steps inside a chunk are counted there; the step into a chunk is added from its first hours.

@@ -24,7 +24,7 @@ from batchspectra.operators.spectra import (
     recorded,
     with_target,
 )
-from batchspectra.operators.summaries import summarize
+from batchspectra.operators.summaries import Summaries, summarize
 from batchspectra.schemas import CHANNELS, N_CHANNELS, RAW_CHANNELS, SATURATION_COUNT
 from batchspectra.sources.frames import empty_frame, small_frame
 from batchspectra.sources.scratch import stage
@@ -152,6 +152,6 @@ def channel_quantiles(spectra: DataFrame, resolution: int = 200) -> DataFrame:
     return exact_percentiles(stage(thinned), "channel", "value", percents, weight="weight")
 
 
-def _spread_by_batch(spectra: DataFrame):
+def _spread_by_batch(spectra: DataFrame) -> Summaries:
     rows = complete(spectra).select("batch_number", "intensities")
     return summarize(rows, Spread, spectra_of, ["batch_number"])

@@ -1,4 +1,4 @@
-"""Lines of the plant's CSV export: validation, dense ids, typed cells and a column profile.
+"""Lines of the plant's CSV export: validation, dense ids and typed cells.
 
 Cells are separated by commas and never quoted. Spaces around a cell don't count, and an empty or
 ``NaN`` cell is a missing value.
@@ -6,10 +6,10 @@ Cells are separated by commas and never quoted. Spaces around a cell don't count
 
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchspectra.functions.scalars import finite_or_null, sum_or_zero
+from batchspectra.functions.scalars import finite_or_null
 from batchspectra.operators.ordered import before, so_far
 from batchspectra.operators.relational import union_all
 from batchspectra.schemas import CHANNELS, EXPORT, EXPORT_HEADERS, LONG, QUARANTINE, channel_columns
@@ -20,7 +20,7 @@ MALFORMED = ("too_few_cells", "too_many_cells", "bad_value")
 N_CELLS = len(EXPORT)
 
 _HEADER_START = EXPORT_HEADERS["time_h"]
-_MISSING = ("", "NaN")
+MISSING = ("", "NaN")
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _BLOCK_BITS = 10
@@ -42,24 +42,24 @@ def _ordinary_line_pattern() -> str:
     return rf"\A{''.join(runs)}{last}\z"
 
 
-def _cells() -> Column:
+def split_cells() -> Column:
     return F.split("line_text", ",")
 
 
-def _cell_count() -> Column:
+def cell_count() -> Column:
     return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
 
 
-def _is_header() -> Column:
+def is_header() -> Column:
     return F.col("line_text").startswith(_HEADER_START)
 
 
-def _number(cell: Column) -> Column:
+def number_in(cell: Column) -> Column:
     """The value of a trimmed cell that is a finite ASCII decimal number, else null."""
     return F.when(cell.rlike(_NUMBER), finite_or_null(cell.try_cast("double")))
 
 
-def _is_integer(cell: Column) -> Column:
+def is_integer(cell: Column) -> Column:
     return cell.rlike(_INTEGER) & cell.try_cast("long").isNotNull()
 
 
@@ -69,12 +69,12 @@ def _all_cells_valid() -> Column:
     def is_bad(padded: Column, position: Column) -> Column:
         cell = F.trim(padded)
         return (
-            F.when(cell.isin(*_MISSING), False)
-            .when(position.isin(integer_positions), ~_is_integer(cell))
-            .otherwise(_number(cell).isNull())
+            F.when(cell.isin(*MISSING), False)
+            .when(position.isin(integer_positions), ~is_integer(cell))
+            .otherwise(number_in(cell).isNull())
         )
 
-    return F.size(F.filter(_cells(), is_bad)) == 0
+    return F.size(F.filter(split_cells(), is_bad)) == 0
 
 
 def with_status(lines: DataFrame) -> DataFrame:
@@ -85,9 +85,9 @@ def with_status(lines: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("line_text").rlike(_ordinary_line_pattern()), "good")
         .when(F.trim("line_text") == "", "blank")
-        .when(_is_header(), "header")
-        .when(_cell_count() < N_CELLS, "too_few_cells")
-        .when(_cell_count() > N_CELLS, "too_many_cells")
+        .when(is_header(), "header")
+        .when(cell_count() < N_CELLS, "too_few_cells")
+        .when(cell_count() > N_CELLS, "too_many_cells")
         .when(_all_cells_valid(), "good")
         .otherwise("bad_value")
     )
@@ -133,7 +133,7 @@ def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
     block_key = ["file_name", "block"]
     lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
 
-    def total_before(size: str, window) -> Column:
+    def total_before(size: str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(size).over(before(window)), F.lit(0))
 
     blocks = lines.groupBy(*block_key).count()
@@ -167,7 +167,7 @@ def parse_samples(good: DataFrame, *keep: str) -> DataFrame:
 
 def _typed(cell: Column, data_type: str) -> Column:
     cell = F.trim(cell)
-    return F.when(~cell.isin(*_MISSING), cell.try_cast(data_type))
+    return F.when(~cell.isin(*MISSING), cell.try_cast(data_type))
 
 
 def cell_value(name: str) -> Column:
@@ -180,85 +180,5 @@ def channel_values(channels: range = CHANNELS) -> Column:
     """A run of a good line's channel cells as an array, with missing cells as null."""
     first = EXPORT.names.index(channel_columns(channels)[0])
     return F.transform(
-        F.slice(_cells(), first + 1, len(channels)), lambda cell: _typed(cell, "double")
-    )
-
-
-def column_profile(lines: DataFrame) -> DataFrame:
-    """One row per cell position: header, inferred type and value range over the whole export.
-
-    ``n_file_types`` above 1 marks a column that would change type if each file were typed alone.
-    """
-    # Most lines end in a long run of empty cells. Those are counted by difference, not visited.
-    filled_cells = F.split(F.rtrim("line_text", F.lit(",")), ",")
-    cells = (
-        lines.where(~_is_header() & (_cell_count() == N_CELLS))
-        .select("file_name", F.posexplode(filled_cells).alias("position", "cell"))
-        .withColumn("cell", F.trim("cell"))
-    )
-    # Nearly all cells are plain integers, which are recognised without a pattern.
-    cell, whole, number = F.col("cell"), F.col("whole"), F.col("number")
-    present, is_plain = ~cell.isin(*_MISSING), F.col("is_plain")
-    per_file = (
-        cells.withColumn("whole", F.when(present & ~cell.contains("."), cell.try_cast("long")))
-        .withColumn("is_plain", whole.cast("string") == cell)
-        .withColumn("number", F.when(is_plain, whole).when(present, _number(cell)))
-        .groupBy("file_name", "position")
-        .agg(
-            F.count("*").alias("n_seen"),
-            F.count_if(present).alias("n_present"),
-            (F.count_if(present) - F.count(number)).alias("n_text"),
-            F.count_if(is_plain | (whole.isNotNull() & cell.rlike(_INTEGER))).alias("n_integers"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-        )
-    )
-    inferred_type = F.expr(
-        """CASE WHEN n_text > 0 THEN 'string'
-                WHEN n_integers > 0 AND n_integers = n_present THEN 'bigint'
-                ELSE 'double' END"""
-    )
-    header = (
-        lines.where(_is_header())
-        .orderBy(*FILE_ORDER)
-        .limit(1)
-        .select(F.posexplode(F.slice(_cells(), 1, N_CELLS)).alias("position", "column_name"))
-    )
-    positions = lines.sparkSession.range(N_CELLS, numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
-    )
-    counts = ("n_seen", "n_present", "n_text", "n_integers")
-    columns = (
-        union_all([per_file.withColumn("file_type", inferred_type), header, positions])
-        .groupBy("position")
-        .agg(
-            F.max("column_name").alias("column_name"),
-            *(sum_or_zero(name).alias(name) for name in counts),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.count("file_type").alias("n_files"),
-            F.count_if(F.col("file_type") == "string").alias("string_files"),
-            F.count_if(F.col("file_type") == "bigint").alias("bigint_files"),
-        )
-    )
-
-    # Every used line was seen at position 0, so the greatest of these few rows are the totals.
-    all_positions = Window.partitionBy()
-    totals = {name: F.max(name).over(all_positions) for name in ("n_seen", "n_files")}
-    n_file_types = F.expr(
-        "int(string_files > 0) + int(bigint_files > 0) + int(n_files > string_files + bigint_files)"
-    )
-    return (
-        columns.withColumns(totals)
-        .where(F.col("n_seen") > 0)
-        .select(
-            "position",
-            "column_name",
-            inferred_type.alias("inferred_type"),
-            (F.col("n_seen") - F.col("n_present")).alias("n_missing"),
-            "n_text",
-            "min_value",
-            "max_value",
-            n_file_types.alias("n_file_types"),
-        )
+        F.slice(split_cells(), first + 1, len(channels)), lambda cell: _typed(cell, "double")
     )

@@ -25,7 +25,7 @@ from batchspectra.operators.spectra import (
     map_spectra,
     with_target,
 )
-from batchspectra.operators.summaries import Summaries, summarize
+from batchspectra.operators.summaries import Summaries, Vectors, summarize
 from batchspectra.schemas import CHANNELS, N_CHANNELS
 from batchspectra.sources.frames import empty_frame, small_frame
 
@@ -39,7 +39,9 @@ def features_and_target(block: pa.RecordBatch) -> np.ndarray:
     return with_target(features_of(block), block)
 
 
-def labelled_moments(spectra: DataFrame, vectors=features_and_target, **keys: Column) -> Summaries:
+def labelled_moments(
+    spectra: DataFrame, vectors: Vectors = features_and_target, **keys: Column
+) -> Summaries:
     """The moments of the labelled spectra, for each combination of the given key expressions."""
     key_columns = (key.cast("long").alias(name) for name, key in keys.items())
     rows = labelled(spectra).select("intensities", TARGET, *key_columns)
@@ -47,7 +49,7 @@ def labelled_moments(spectra: DataFrame, vectors=features_and_target, **keys: Co
 
 
 def split_moments(
-    spectra: DataFrame, vectors=features_and_target
+    spectra: DataFrame, vectors: Vectors = features_and_target
 ) -> tuple[Moments | None, Moments | None]:
     """The moments of the training rows and of the holdout rows, from one pass."""
     sides = labelled_moments(spectra, vectors, side=is_holdout()).collect(max_groups=2)

@@ -19,12 +19,33 @@ from batchspectra.session import task_count
 CHUNK = "_chunk"
 _CHUNKS_PER_TASK = 8
 _MAX_CHUNKS = 32768
+_MAX_SKETCH_SIZE = 65535
+_SKETCH_MERGERS = 256
 
 
 def _chunk_count(rows: DataFrame) -> int:
     return min(_CHUNKS_PER_TASK * task_count(rows.sparkSession), _MAX_CHUNKS)
 
 
+def _quantile_cuts(rows: DataFrame, order: str, n_chunks: int) -> list[float]:
+    """The distinct inner quantiles of a column, from a KLL sketch."""
+    tasks, size = task_count(rows.sparkSession), min(16 * n_chunks + 1024, _MAX_SKETCH_SIZE)
+    rows, sketch = rows.coalesce(tasks), f"kll_sketch_agg_double(double({order}), {size}) AS sketch"
+    if tasks > _SKETCH_MERGERS:
+        rows = rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(F.expr(sketch))
+        sketch = f"kll_merge_agg_double(sketch, {size}) AS sketch"
+
+    shares = ", ".join(f"{cut / n_chunks}D" for cut in range(n_chunks))
+    found = (
+        rows.selectExpr(sketch)
+        .where("kll_sketch_get_n_double(sketch) > 0")
+        .selectExpr(f"kll_sketch_get_quantile_double(sketch, array({shares}))")
+        .first()
+    )
+    # Adding 0 turns -0.0, which the bucketizer would tell from 0.0, into 0.0.
+    return sorted({cut + 0.0 for cut in found[0][1:] if math.isfinite(cut)}) if found else []
+
+
 def with_chunks(
     rows: DataFrame, order: str, like: DataFrame | None = None, n_chunks: int | None = None
 ) -> DataFrame:
@@ -33,11 +54,7 @@ def with_chunks(
     The cuts are approximate quantiles, so gaps and outliers don't unbalance the chunks. They are
     taken from ``like`` if given: a frame that is cheaper to scan and has a similar ``order``.
     """
-    n_chunks = n_chunks or _chunk_count(rows)
-    shares = [cut / n_chunks for cut in range(1, n_chunks)]
-    source = (rows if like is None else like).coalesce(task_count(rows.sparkSession))
-    quantiles = shares and source.approxQuantile(order, shares, min(0.01, 0.25 / n_chunks))
-    cuts = sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)})
+    cuts = _quantile_cuts(rows if like is None else like, order, n_chunks or _chunk_count(rows))
     if not cuts:
         return rows.withColumn(CHUNK, F.lit(0))
     bucketizer = Bucketizer(

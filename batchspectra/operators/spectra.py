@@ -17,7 +17,8 @@ from batchspectra.functions.filters import STANDARD_PREPROCESSING
 from batchspectra.functions.scalars import finite_or_zero, is_finite
 from batchspectra.schemas import CHANNELS, N_CHANNELS, channel_columns
 from batchspectra.session import task_count
-from batchspectra.sources.frames import as_schema, small_frame
+from batchspectra.sources.frames import as_schema
+from batchspectra.sources.scratch import stage
 
 TARGET = "penicillin_g_l"
 
@@ -101,8 +102,7 @@ def fetch_top(spectra: DataFrame, scores: DataFrame, count: int) -> pa.Table:
     The choice is made on the narrow scores, so only the chosen spectra leave their tasks.
     """
     narrow = scores.select("id", "score").coalesce(task_count(scores.sparkSession))
-    top = narrow.orderBy(F.desc("score"), "id").limit(count).collect()
-    chosen = small_frame(spectra.sparkSession, narrow.schema, top)
+    chosen = stage(narrow.orderBy(F.desc("score"), "id").limit(count))
     found = spectra.select("id", "intensities").join(F.broadcast(chosen), "id")
     return found.toArrow().sort_by("id")
 

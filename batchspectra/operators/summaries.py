@@ -26,6 +26,7 @@ from batchspectra.sources.frames import as_schema
 Key = tuple[int, ...]
 Summary = Moments | Spread
 Entries = Iterable[tuple[Key, Summary]]
+Vectors = Callable[[pa.RecordBatch], np.ndarray]
 
 _TASK_BYTES = 256 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
@@ -34,14 +35,15 @@ _BATCH_BYTES = 16 * 1024 * 1024
 def summarize(
     rows: DataFrame,
     kind: type[Summary],
-    vectors: Callable[[pa.RecordBatch], np.ndarray],
+    vectors: Vectors,
     keys: Sequence[str] = (),
     label: Callable[[np.ndarray], Sequence[np.ndarray]] | None = None,
 ) -> "Summaries":
     """Summarize ``vectors(block)`` for each combination of the integer columns ``keys``.
 
-    With ``label``, the keys are not columns but are computed from the vectors. Every column of
-    ``rows`` is sent to Python, so select only those that are needed.
+    With ``label``, the keys are not columns but are computed from the vectors. Without key columns,
+    ``vectors`` may leave rows out. Every column of ``rows`` is sent to Python, so select only those
+    that are needed.
     """
     names = [*keys, "lane"]
 

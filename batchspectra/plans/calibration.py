@@ -1,6 +1,6 @@
 """Queries that fit, validate and apply calibrations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchspectra.functions.scalars import finite_or_null, is_holdout
@@ -161,7 +161,7 @@ def train_then_score_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _n_components(model: Calibration | None):
+def _n_components(model: Calibration | None) -> Column:
     return F.lit(model and model.n_components).cast("int").alias("n_components")
 
 

@@ -9,6 +9,7 @@ from batchspectra.functions.scalars import sum_or_zero
 from batchspectra.jobs.ingest import deploy, land_export, land_lines, validate_lines
 from batchspectra.operators import export_lines
 from batchspectra.operators.export_lines import FILE_ORDER, good_lines, with_status
+from batchspectra.operators.export_profile import column_profile
 from batchspectra.operators.relational import stack_targets
 from batchspectra.operators.spectra import fill_missing_channels, pack_channels
 from batchspectra.schemas import EXPORT_CHANNELS, MEASURED
@@ -30,7 +31,7 @@ def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer one type per CSV column, and show where separate files would be typed differently."""
-    return export_lines.column_profile(Snapshot(spark, data_dir).export_lines())
+    return column_profile(Snapshot(spark, data_dir).export_lines())
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,7 @@ def range_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land archived lines straight from their table, and read back the typed process values."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    checked = with_status(Snapshot(spark, data_dir).export_lines())
-    land_lines(checked, lake.raw_dir, lake.quarantine_dir)
+    land_lines(with_status(Snapshot(spark, data_dir).export_lines()), lake)
     return lake.process_values()
 
 

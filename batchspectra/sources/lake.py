@@ -20,11 +20,16 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
 class Lake:
     """The landed data under one folder, which either a batch job or a stream fills."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, part: str = ""):
         self.spark = spark
-        self.raw_dir = f"{folder}/raw"
-        self.quarantine_dir = f"{folder}/quarantine"
-        self.context_dir = f"{folder}/context"
+        self.folder = folder
+        self.raw_dir = f"{folder}/raw/{part}"
+        self.quarantine_dir = f"{folder}/quarantine/{part}"
+        self.context_dir = f"{folder}/context/{part}"
+
+    def of_epoch(self, epoch: int) -> "Lake":
+        """The part of this lake that belongs to one micro-batch of a stream."""
+        return Lake(self.spark, self.folder, f"epoch={epoch}")
 
     def raw(self) -> DataFrame:
         """Every cell of the good lines, with their ids, file names and partition columns."""

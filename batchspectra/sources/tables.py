@@ -103,7 +103,10 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Append rows under the declared schema and layout, creating the table if needed."""
         self.recover()
-        self._writer(self._laid_out(rows)).mode("append").save(self.path)
+        # Hadoop commits all finished tasks that it finds under the attempt's number. With the usual
+        # number 0 that would include those of a killed run, whose rows this run writes again.
+        attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+        self._writer(self._laid_out(rows)).options(**attempt).mode("append").save(self.path)
 
     def restore(self, rows: DataFrame) -> None:
         """Create the table from a copy of its rows, which keep their order and aren't shuffled."""

@@ -31,11 +31,9 @@ def start_ingest(
     def land(scanned: DataFrame, epoch: int) -> None:
         earlier, own = run.carry_paths(epoch)
         last_id = int(Location(spark, earlier).read_text()) if earlier else 0
-        raw_dir = f"{lake.raw_dir}/epoch={epoch}"
-        checked = locate_lines(with_status(scanned))
-        land_lines(checked, raw_dir, f"{lake.quarantine_dir}/epoch={epoch}", last_id)
-        n_landed = read_folder(spark, raw_dir, "id long").count()
-        Location(spark, own).write_text(str(last_id + n_landed))
+        part = lake.of_epoch(epoch)
+        land_lines(locate_lines(with_status(scanned)), part, last_id)
+        Location(spark, own).write_text(str(last_id + part.process_values().count()))
 
     return run.start(scan_export(spark, export_dir, line_ending, streaming=True), land)
 

@@ -7,17 +7,20 @@ checkpoint for the next.
 from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchspectra.operators.ordered import CHUNK, with_chunks
 from batchspectra.sources.export_files import write_export
 from batchspectra.sources.files import Location
 from batchspectra.sources.scratch import scratch_folder
 from batchspectra.streaming.runner import StreamRun
 
 
+def _cuts_reached(position: Column, cuts: Sequence) -> Column:
+    return sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+
+
 class Inbox:
     """A folder for a stream to watch, and the deliveries that are still held back from it."""
 
@@ -32,9 +35,10 @@ class Inbox:
     def of_rows(cls, rows: DataFrame, order: str, n_deliveries: int = 2) -> Self:
         """Parquet deliveries of about equal size, each later in ``order`` than the one before."""
         inbox = cls(rows.sparkSession, n_deliveries)
-        ordered = rows.withColumn("_order", F.col(order).cast("double"))
-        cut = with_chunks(ordered, "_order", n_chunks=n_deliveries).drop("_order")
-        deliveries = cut.withColumnRenamed(CHUNK, "delivery")
+        position = F.col(order).cast("double")
+        shares = [cut / n_deliveries for cut in range(1, n_deliveries)]
+        cuts = rows.select(position.alias(order)).approxQuantile(order, shares, 0.01)
+        deliveries = rows.withColumn("delivery", _cuts_reached(position, cuts))
         deliveries.write.partitionBy("delivery").parquet(inbox._held.uri)
         return inbox
 
@@ -44,9 +48,9 @@ class Inbox:
         inbox = cls(lines.sparkSession, n_deliveries)
         share = F.ntile(n_deliveries).over(Window.orderBy("file_name"))
         files = lines.select("file_name").distinct().withColumn("share", share)
-        first_names = files.groupBy("share").agg(F.min("file_name").alias("name")).collect()
-        reached = ((F.col("file_name") >= row.name).cast("int") for row in first_names)
-        deliveries = lines.withColumn("delivery", sum(reached, F.lit(-1)))
+        firsts = files.where(F.col("share") > 1).groupBy("share").agg(F.min("file_name"))
+        cuts = [name for _, name in firsts.collect()]
+        deliveries = lines.withColumn("delivery", _cuts_reached(F.col("file_name"), cuts))
         write_export(deliveries, inbox._held.uri, subfolder="delivery")
         return inbox
 

@@ -1,11 +1,11 @@
 """Every query that has SQL returns what its SQL does."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from batchspectra import plans
+from batchspectra.plans.catalog import named_queries
 from tests.compare import assert_same_rows, run_sql
 
 # These take square roots or differences of sums that can cancel.
@@ -13,14 +13,10 @@ LOOSER = {"recalibrate_predictions": 1e-6, "residual_cusum": 1e-6}
 
 
 def stated_queries():
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        queries = importlib.import_module(f"{plans.__name__}.{name}")
-        statements = importlib.import_module(f"{plans.__name__}.{name}_sql")
-        for label, query in vars(queries).items():
-            is_own = getattr(query, "__module__", None) == queries.__name__
-            if is_own and not label.startswith("_") and hasattr(statements, label.upper()):
-                yield pytest.param(query, getattr(statements, label.upper()), id=label)
+    for name, query in named_queries().items():
+        sql_module = f"{query.__module__}_sql"
+        if find_spec(sql_module) and (sql := getattr(import_module(sql_module), name.upper(), "")):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module", autouse=True)

@@ -86,7 +86,7 @@ def test_a_cycle_scores_the_new_batches_for_the_dashboard(spark, root, feeds, ex
     run("cycle", **feeds, warehouse=folder, models=root / "models", run_time=NEXT_RUN)
     np.testing.assert_allclose(estimates(spark, folder), expected[60:])
 
-    run("query", name="dashboard.model_accuracy", snapshot=folder, output=tmp_path / "accuracy")
+    run("query", name="model_accuracy", snapshot=folder, output=tmp_path / "accuracy")
     overall = pd.read_parquet(tmp_path / "accuracy").set_index("scope").loc["all"]
     assert overall.rmse == pytest.approx(rms(expected[60:, 2] - expected[60:, 1]))
 

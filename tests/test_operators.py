@@ -32,7 +32,9 @@ def clock(spark, hours):
     return small_frame(spark, "id long, time_h double", enumerate(hours, 1))
 
 
-def test_chunks_follow_the_order_and_are_balanced_despite_outliers(skewed):
+@pytest.mark.parametrize("mergers", [2, 256])
+def test_chunks_follow_the_order_and_are_balanced_despite_outliers(skewed, mergers, monkeypatch):
+    monkeypatch.setattr(ordered, "_SKETCH_MERGERS", mergers)
     chunks = [chunk for _, chunk in rows_of(with_chunks(skewed, "id", n_chunks=10), "id", CHUNK)]
     assert chunks == sorted(chunks)
     assert max(np.bincount(chunks)) < 80

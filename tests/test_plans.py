@@ -63,7 +63,7 @@ def test_the_worst_estimates_are_limited_before_the_shuffle(spark, snapshots, pl
 def test_an_increment_opens_only_its_own_folders_of_the_raw_table(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lines = plant.frame(spark, "export_lines", plant.export_file("a", [plant.export_line()] * 4))
-    land_lines(with_status(lines), lake.raw_dir, lake.quarantine_dir, after_id=2**22 - 3)
+    land_lines(with_status(lines), lake, after_id=2**22 - 3)
     # Made-up damage, which a scan of the earlier ids would trip over.
     (tmp_path / "raw" / "id_range=0" / "damaged.parquet").write_text("not Parquet")
     assert rows_of(IdSpan(1, [(2**22, 2**22)]).restrict(lake.raw()), "id") == [(2**22,)]

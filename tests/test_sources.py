@@ -58,6 +58,15 @@ def test_only_new_files_are_read_as_added(table):
     assert ids(table.read_added(earlier)) == [5, 6]
 
 
+def test_the_output_of_a_killed_append_is_not_committed_by_the_next(table):
+    finished_task = Path(table.path) / "_temporary/0/task_202503102300_0001_m_000000"
+    leftover = finished_task / "sample_date=2025-03-10" / "part-killed.parquet"
+    row = {"id": 99, "sample_ts": at()}
+    plant.write_rows(leftover, "t_sample_context", [row])
+    table.append(plant.frame(table.spark, "t_sample_context", [row]))
+    assert ids(table.read()) == [*range(12), 99]
+
+
 def test_an_absent_table_is_empty_and_any_file_format_works(table, tmp_path):
     other = replace(table, path=str(tmp_path / "orc"), file_format="orc")
     assert (other.exists(), other.read().schema, ids(other.read())) == (False, table.schema, [])
