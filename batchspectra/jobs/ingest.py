@@ -46,7 +46,8 @@ def land_lines(checked: DataFrame, lake: Lake, after_id: int = 0) -> None:
         .sortWithinPartitions(ID_RANGE, "id")
     )
     writer = parse_samples(numbered, "id", "file_name", ID_RANGE).write.partitionBy(ID_RANGE)
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("overwrite").parquet(lake.raw_dir)
+    writer = writer.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer.mode("overwrite").parquet(lake.raw_dir)
 
 
 def land_export(export_dir: str, lake: Lake, line_ending: str | None = None) -> None:

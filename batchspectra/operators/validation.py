@@ -1,7 +1,7 @@
 """Judging calibrations on rows that they were not fitted to.
 
-A linear model's error on a set of rows follows from the moments of that set. Every study here is
-therefore a single pass over the spectra, however many models it fits and compares.
+A linear model's error on a set of rows follows from the moments of that set. The number of passes
+over the spectra therefore doesn't grow with the number of models that are fitted and compared.
 """
 
 from collections.abc import Sequence

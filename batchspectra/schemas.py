@@ -32,9 +32,11 @@ N_CHANNELS = len(CHANNELS)
 ID_RANGE = "id_range"
 ID_RANGE_BITS = 22
 
+# The detector's greatest count, and the process time of a batch's first sample.
 SATURATION_COUNT = 4095.0
 BATCH_START_HOURS = 0.2
 
+# Short names for the longest columns of the serving tables.
 MEASURED = "penicillin_concentration_g_l"
 PREDICTED = "predicted_penicillin_concentration"
 CONTROL_MODE = "recipe_0_or_operator_1_controlled"

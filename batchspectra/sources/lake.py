@@ -48,9 +48,12 @@ class Lake:
         """The batch number and sample time of each raw row."""
         return read_folder(self.spark, self.context_dir, schemas.BATCH_CONTEXT)
 
-    def replace_context(self, rows: DataFrame) -> None:
-        """Make these rows the whole context."""
-        conform(rows, schemas.BATCH_CONTEXT).write.mode("overwrite").parquet(self.context_dir)
+    def replace_context(self, rows: DataFrame, n_files: int | None = None) -> None:
+        """Make these rows the whole context: in ``n_files`` files, or else one per task."""
+        rows = conform(rows, schemas.BATCH_CONTEXT)
+        if n_files:
+            rows = rows.repartitionByRange(n_files, "sample_ts", "id")
+        rows.write.mode("overwrite").parquet(self.context_dir)
 
     def _raw_columns(self, schema: StructType) -> DataFrame:
         if not Location(self.spark, self.raw_dir).exists():

@@ -1,8 +1,10 @@
 """The three serving tables that the dashboard reads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from batchspectra import schemas
 from batchspectra.session import side_by_side
@@ -18,7 +20,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        def table(name, schema, cluster_by=()):
+        def table(name: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
             return Table(
                 spark,
                 f"{folder}/{name}.{file_format}",
@@ -38,6 +40,11 @@ class Warehouse:
         """Create tables from copies of their rows, given by target name."""
         side_by_side(self.spark, lambda target: self.tables[target].restore(copies[target]), copies)
 
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to SQL under their own names."""
+        for table in self.tables.values():
+            table.read().createOrReplaceTempView(PurePosixPath(table.path).stem)
+
     def recover(self) -> None:
         """Finish any rewrite that was stopped."""
         for table in self.tables.values():

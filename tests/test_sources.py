@@ -13,6 +13,7 @@ from batchspectra.functions.filters import Preprocessing
 from batchspectra.models.calibration import Calibration
 from batchspectra.sources import model_store
 from batchspectra.sources.export_files import locate_lines, read_csv, scan_export
+from batchspectra.sources.lake import Lake
 from batchspectra.sources.scratch import scratch_folder, stage, transient_scratch
 from batchspectra.sources.tables import Table
 from batchspectra.sources.warehouse import Warehouse
@@ -95,6 +96,21 @@ def test_a_rewrite_stopped_after_dropping_the_old_rows_is_finished_once(table, m
     assert ids(table.read()) == [0, 5, 10, 99]
 
 
+def test_a_warehouse_can_be_queried_by_name(table):
+    session = table.spark.newSession()
+    Warehouse(session, str(Path(table.path).parent)).create_views()
+    unscored = "SELECT id FROM t_sample_context ANTI JOIN t_raman_prediction USING (id)"
+    assert ids(session.sql(unscored)) == list(range(12))
+
+
+def test_the_context_is_replaced_whole(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for count in (20, 8):
+        rows = [{"id": n, "sample_ts": at(n)} for n in range(count)]
+        lake.replace_context(plant.frame(spark, "sample_context", rows), n_files=4)
+    assert (ids(lake.context()), len(lake.context().inputFiles())) == (list(range(8)), 4)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = {"a+b c.csv": [f"line {n}" for n in range(1, 3001)], "z.csv": ["one", "", "three"]}
     for name, texts in lines.items():
