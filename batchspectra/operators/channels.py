@@ -1,18 +1,15 @@
 """Statistics per detector channel, over a whole table or per batch."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchspectra.functions.blocks import spectra_of, to_matrix
+from batchspectra.functions.blocks import spectra_of
 from batchspectra.functions.filters import STANDARD_PREPROCESSING
 from batchspectra.functions.scalars import finite_or_null
 from batchspectra.models.calibration import Calibration
 from batchspectra.models.moments import Spread, TargetSpread, scaling_stds
-from batchspectra.operators.ordered import exact_percentiles
 from batchspectra.operators.spectra import (
     TARGET,
     by_channel,
@@ -26,8 +23,10 @@ from batchspectra.operators.spectra import (
 )
 from batchspectra.operators.summaries import Summaries, summarize
 from batchspectra.schemas import CHANNELS, N_CHANNELS, RAW_CHANNELS, SATURATION_COUNT
+from batchspectra.session import task_count
 from batchspectra.sources.frames import empty_frame, small_frame
-from batchspectra.sources.scratch import stage
+
+_STRIP_LENGTH = 100
 
 
 def fit_scaler(spectra: DataFrame) -> Spread | None:
@@ -116,40 +115,35 @@ def channel_health(raw: DataFrame) -> DataFrame:
     return channels.join(profile, "channel", "left").fillna(0, list(counts))
 
 
-def channel_quantiles(spectra: DataFrame, resolution: int = 200) -> DataFrame:
+def channel_quantiles(spectra: DataFrame, sketch_size: int = 1024) -> DataFrame:
     """Each channel's count and its 5th, 50th and 95th percentile of finite intensities.
 
-    Every Arrow batch is thinned to at most ``resolution`` of its own values per channel, each
-    weighted by the run of ranks that it stands for. Exact weighted percentiles of those are off by
-    at most ``0.5 / resolution`` in rank, however many batches there are.
+    They come from KLL sketches, whose ranks are off by about ``3 / sketch_size`` at most.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            values = to_matrix(batch["intensities"]).T.copy()
-            finite = np.isfinite(values)
-            values[~finite] = np.inf
-            values.sort(axis=1)
-            edges = finite.sum(axis=1)[:, None] * np.arange(resolution + 1) // resolution
-            position, run = np.nonzero(np.diff(edges))
-            low, high = edges[position, run], edges[position, run + 1]
-            yield pa.record_batch(
-                {
-                    "channel": np.asarray(CHANNELS, np.int32)[position],
-                    "value": values[position, (low + high) // 2],
-                    "weight": high - low,
-                }
-            )
-
-    thinned = (
+    # Spark sorts its input once a task holds more than 128 groups of sketches. The spectrum is
+    # therefore folded into a few strips, and a group holds one channel of each strip.
+    starts = range(0, N_CHANNELS, _STRIP_LENGTH)
+    strips = F.arrays_zip(*(F.slice("intensities", start + 1, _STRIP_LENGTH) for start in starts))
+    sketches = (
+        F.kll_sketch_agg_double(finite_or_null(f"strips.{strip}"), sketch_size)
+        for strip in range(len(starts))
+    )
+    sketched = (
         complete(spectra)
-        .select("intensities")
-        .mapInArrow(thin, "channel int, value double, weight long")
-        .groupBy("channel", "value")
-        .agg(F.sum("weight").alias("weight"))
+        .coalesce(task_count(spectra.sparkSession))
+        .select(F.posexplode(strips).alias("offset", "strips"))
+        .groupBy("offset")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("offset", F.posexplode("sketches").alias("strip", "sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+    )
+    return sketched.where(F.col("n") > 0).selectExpr(
+        f"{CHANNELS[0]} - strip * {_STRIP_LENGTH} - offset AS channel",
+        "n",
+        "kll_sketch_get_quantile_double(sketch, 0.05D) AS p05",
+        "kll_sketch_get_quantile_double(sketch, 0.50D) AS p50",
+        "kll_sketch_get_quantile_double(sketch, 0.95D) AS p95",
     )
-    percents = {"p05": 5, "p50": 50, "p95": 95}
-    return exact_percentiles(stage(thinned), "channel", "value", percents, weight="weight")
 
 
 def _spread_by_batch(spectra: DataFrame) -> Summaries:

@@ -176,25 +176,18 @@ def trailing(
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    by: str,
-    value: str,
-    percents: Mapping[str, int],
-    weight: Column | str | None = None,
-    like: DataFrame | None = None,
+    rows: DataFrame, by: str, value: str, percents: Mapping[str, int], like: DataFrame | None = None
 ) -> DataFrame:
-    """Per group, its total weight ``n`` and one column for each of ``percents``.
+    """Per group, one column for each of ``percents``. ``like`` is as for ``with_chunks``.
 
-    A percentile is the smallest value with at least that share of the weight at or below it.
+    A percentile is the smallest value with at least that share of the rows at or below it.
     """
-    weights = F.count("*") if weight is None else F.sum(weight)
-    distinct = rows.groupBy(by, value).agg(weights.alias("_weight"))
+    distinct = rows.groupBy(by, value).agg(F.count("*").alias("_weight"))
     chunked = with_chunks(distinct, value, like=rows if like is None else like)
     ranked = scan(chunked, [value], [by], _rank=sum_so_far("_weight"), n=group_sum("_weight"))
     return ranked.groupBy(by).agg(
-        F.max("n").alias("n"),
         *(
             F.min(F.when(F.col("_rank") * 100 >= F.col("n") * percent, F.col(value))).alias(name)
             for name, percent in percents.items()
-        ),
+        )
     )

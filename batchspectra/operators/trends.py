@@ -166,7 +166,7 @@ def trajectory_envelope(samples: DataFrame) -> DataFrame:
     )
     normal = join_group_facts(used, stage(normal_batches), "batch_number", "size")
     percents = {"band_low": 5, "band_median": 50, "band_high": 95}
-    bands = exact_percentiles(normal, "stage", MEASURED, percents, like=used).drop("n")
+    bands = exact_percentiles(normal, "stage", MEASURED, percents, like=used)
 
     # There is one band per stage, so at most 13.
     return (

@@ -218,12 +218,12 @@ def test_channel_quantiles_are_near_their_ranks(result_of, archive):
     assert_channel_quantiles(result_of(spectra.approx_channel_quantiles), archive)
 
 
-def test_channel_quantiles_hold_for_sparse_channels_and_several_thinned_blocks(spark):
+def test_channel_quantiles_hold_for_sparse_channels_and_more_rows_than_a_sketch_keeps(spark):
     random = np.random.default_rng(3)
     values = random.lognormal(size=(700, 1400))
     values[random.random(values.shape) < np.linspace(0, 1.1, 1400)] = np.nan
     rows, archive = archived(spark, [(1, row) for row in values])
-    result = channel_quantiles(rows.repartition(3), resolution=100)
+    result = channel_quantiles(rows.repartition(3), sketch_size=400)
     assert_channel_quantiles(result.toArrow().to_pandas(), archive)
 
 

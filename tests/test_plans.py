@@ -15,7 +15,7 @@ from batchspectra.sources.frames import small_frame
 from batchspectra.sources.lake import Lake
 from batchspectra.sources.snapshot import Snapshot
 from tests import plant
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -69,6 +69,15 @@ def test_an_increment_opens_only_its_own_folders_of_the_raw_table(spark, tmp_pat
     assert rows_of(IdSpan(1, [(2**22, 2**22)]).restrict(lake.raw()), "id") == [(2**22,)]
 
 
+@pytest.mark.parametrize("query", [dashboard.residual_cusum, spectra.spectral_change])
+def test_a_result_is_computed_again_after_all_shuffle_output_is_lost(spark, snapshots, query):
+    result = query(spark, snapshots["odd"])
+    first = result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.toArrow(), first)
+
+
 def test_late_ids_get_ranges_of_their_own_that_reach_the_scan(spark, snapshots, plan_of):
     ids = [-5, 7, 7, 9, 2**17, 2**17 + 3, 2**25, 2**26]
     span = IdSpan.of(small_frame(spark, "id long", zip(ids)), max_ranges=3)
