@@ -4,7 +4,7 @@ Each table has its own mark and takes only the ids that it lacks. A job that sto
 its two writes, is therefore run again as it is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from batchspectra.sources.scratch import cached
 from batchspectra.sources.tables import Table
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
 
-Marks = Mapping[str, datetime | None]
+Marks = dict[str, datetime | None]
 
 
 def high_water_marks(
@@ -37,15 +37,25 @@ def high_water_marks(
     A table without a row in the lookback resumes at the start of the lookback. With no lookback,
     such a table gets None, which means no lower bound.
     """
-    start = None if lookback is None else as_utc(run_time) - lookback
-    recent = {target: warehouse.tables[target].read_period(start, run_time) for target in targets}
-    mark = F.unix_micros(floor_to("max(sample_ts)", SECOND))
-    found = dict(stack_targets(recent).groupBy("target").agg(mark).collect())
-    return {target: from_micros(found[target]) if target in found else start for target in targets}
+
+    def marks_since(starts: Marks) -> Marks:
+        tables = {t: warehouse.tables[t].read_period(starts[t], run_time) for t in starts}
+        mark = F.unix_micros(floor_to("max(sample_ts)", SECOND))
+        found = stack_targets(tables).groupBy("target").agg(mark).collect() if tables else []
+        return {target: from_micros(value) for target, value in found}
+
+    if lookback is not None:
+        starts = dict.fromkeys(targets, as_utc(run_time) - lookback)
+        return starts | marks_since(starts)
+
+    # The mark is nearly always in the newest partitions. Only otherwise is the history scanned.
+    marks = marks_since({t: warehouse.tables[t].last_day_before(run_time) for t in targets})
+    unbounded = {target: None for target in targets if target not in marks}
+    return marks | unbounded | marks_since(unbounded)
 
 
 def not_in(table: Table, rows: DataFrame, span: IdSpan) -> DataFrame:
-    """The rows whose id the table lacks under any date. Only the span's id range is read."""
+    """The rows whose id the table lacks under any date. Only the span's id ranges are read."""
     present = span.restrict(table.read()).select("id").distinct()
     return rows.join(present, "id", "left_anti")
 

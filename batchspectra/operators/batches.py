@@ -21,6 +21,7 @@ from batchspectra.operators.ordered import (
 )
 from batchspectra.schemas import BATCH_START_HOURS
 from batchspectra.session import task_count
+from batchspectra.sources.scratch import stage
 
 # Batches that are complete at the first deployment, and on which the model is calibrated.
 CALIBRATION_BATCHES = 30
@@ -149,7 +150,7 @@ def batch_intervals(raw: DataFrame) -> DataFrame:
 
 def reconcile_batch_ids(raw: DataFrame) -> DataFrame:
     """One row per marker-derived batch and plant lot that share rows, and whether they agree."""
-    overlaps = (
+    overlaps = stage(
         number_batches(raw.select("id", "time_h", "batch_id"))
         .where(F.col("batch_id").isNotNull())
         .groupBy("batch_number", "batch_id")
@@ -159,14 +160,15 @@ def reconcile_batch_ids(raw: DataFrame) -> DataFrame:
             F.max("id").alias("last_id"),
         )
     )
-    counted = overlaps.withColumns(
-        {
-            "lots_in_batch": F.count("*").over(Window.partitionBy("batch_number")),
-            "batches_in_lot": F.count("*").over(Window.partitionBy("batch_id")),
-        }
-    )
-    return counted.withColumn(
-        "agrees", F.expr("lots_in_batch = 1 AND batches_in_lot = 1 AND batch_number != 0")
+    # One lot can overlap every batch, so the counts are aggregates that are joined back.
+    counted = overlaps
+    for key, count in (("batch_number", "lots_in_batch"), ("batch_id", "batches_in_lot")):
+        counted = counted.join(overlaps.groupBy(key).agg(F.count("*").alias(count)), key)
+    return counted.selectExpr(
+        *overlaps.columns,
+        "lots_in_batch",
+        "batches_in_lot",
+        "lots_in_batch = 1 AND batches_in_lot = 1 AND batch_number != 0 AS agrees",
     )
 
 

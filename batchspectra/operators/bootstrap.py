@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import values_of
@@ -54,13 +54,16 @@ def bootstrap_accuracy(
         .unpivot(["resample", "draws"], None, "metric", "value")
     )
 
-    is_data, tail = F.col("resample") == 0, (1 - confidence) / 2
-    limits = F.percentile_approx(F.when(~is_data, F.col("value")), [tail, 1 - tail], n_resamples)
+    def limit(share: float) -> Column:
+        return F.expr(
+            f"percentile_disc({share}D) WITHIN GROUP (ORDER BY value) FILTER (WHERE resample > 0)"
+        )
+
     return metrics.groupBy("metric").agg(
         F.max("draws").cast("long").alias("n_batches"),
-        F.max(F.when(is_data, F.col("value"))).alias("estimate"),
-        limits[0].alias("ci_low"),
-        limits[1].alias("ci_high"),
+        F.min_by("value", "resample").alias("estimate"),
+        limit((1 - confidence) / 2).alias("ci_low"),
+        limit((1 + confidence) / 2).alias("ci_high"),
     )
 
 

@@ -17,10 +17,10 @@ from batchspectra.session import task_count
 
 FILE_ORDER = ("file_name", "line_no")
 MALFORMED = ("too_few_cells", "too_many_cells", "bad_value")
+MISSING = ("", "NaN")
 N_CELLS = len(EXPORT)
 
 _HEADER_START = EXPORT_HEADERS["time_h"]
-MISSING = ("", "NaN")
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _BLOCK_BITS = 10
@@ -43,14 +43,17 @@ def _ordinary_line_pattern() -> str:
 
 
 def split_cells() -> Column:
+    """A line's cells, untrimmed."""
     return F.split("line_text", ",")
 
 
 def cell_count() -> Column:
+    """The number of a line's cells, found without splitting it."""
     return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(","))) + 1
 
 
 def is_header() -> Column:
+    """True for a line that starts like the header, wherever it is in its file."""
     return F.col("line_text").startswith(_HEADER_START)
 
 
@@ -60,6 +63,7 @@ def number_in(cell: Column) -> Column:
 
 
 def is_integer(cell: Column) -> Column:
+    """True for a trimmed cell that is a 64-bit integer without point or exponent."""
     return cell.rlike(_INTEGER) & cell.try_cast("long").isNotNull()
 
 
@@ -143,7 +147,9 @@ def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
         total_before("count", Window.orderBy("file_name")).alias("file_offset"),
     )
     in_file = total_before("count", Window.partitionBy("file_name").orderBy("block"))
-    lead_ins = blocks.join(file_offsets, F.col("file_name").eqNullSafe(F.col("file"))).select(
+    # A null-safe condition adds no filter to one side only, so both share one pass over the lines.
+    same_file = F.col("file_name").eqNullSafe(F.col("file"))
+    lead_ins = blocks.join(file_offsets, same_file).select(
         *block_key, (F.col("file_offset") + in_file + after_id).alias("id")
     )
 

@@ -48,12 +48,12 @@ def similar_spectra(
     sample = fetch_top(rows, lottery, _SAMPLE_SIZE)
     matches = empty_frame(spectra.sparkSession, _MATCHES)
     if len(sample):
-        sorted_rows = _sort_keys(rows, Curves.through(features_of(sample)), n_curves, seed)
+        keyed = _sort_keys(rows, Curves.through(features_of(sample)), n_curves, seed)
         members = rows.select(
             "id", "batch_number", "intensities", finite_or_null(TARGET).alias("concentration")
         )
         matches = (
-            members.join(stage(_cells(stage(sorted_rows), k, cell_size)), "id")
+            members.join(stage(_cells(stage(keyed), k, cell_size)), "id")
             .groupBy("curve", "cell", "part")
             .applyInArrow(lambda cell: _search_cell(cell, k), _MATCHES)
         )

@@ -60,6 +60,7 @@ def with_chunks(
     bucketizer = Bucketizer(
         splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=CHUNK, handleInvalid="keep"
     )
+    # A join on a nullable chunk would add a filter, and so keep its sides from sharing a shuffle.
     return bucketizer.transform(rows).withColumn(
         CHUNK, F.coalesce(F.col(CHUNK).cast("int"), F.lit(0))
     )

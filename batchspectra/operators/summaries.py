@@ -73,7 +73,10 @@ def summarize(
 
 @dataclass(frozen=True)
 class Summaries:
-    """Partial summaries that are spread over at most ``lanes`` lanes per group."""
+    """Partial summaries, not yet computed.
+
+    A lane is the output of one task. Each level of the merge tree joins up to ``FAN_IN`` lanes.
+    """
 
     partials: DataFrame
     kind: type[Summary]

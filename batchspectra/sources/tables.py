@@ -82,6 +82,11 @@ class Table:
         dates = [date for date in self.partitions() if first <= date <= last]
         return self.read_partitions(dates).where(within("sample_ts", since, until))
 
+    def last_day_before(self, moment: datetime) -> datetime | None:
+        """The start of the latest sample date with a partition, before the date of ``moment``."""
+        earlier = [date for date in self.partitions() if date < str(as_utc(moment).date())]
+        return as_utc(datetime.fromisoformat(max(earlier))) if earlier else None
+
     def files(self) -> set[str]:
         """The data files as of now, for a later ``read_added``."""
         return set(self.read().inputFiles())

@@ -256,9 +256,12 @@ def test_bootstrap_limits_match_a_plain_bootstrap(result_of, pairs):
     assert_bootstrap_limits(result_of(dashboard.bootstrap_accuracy), pairs)
 
 
-def test_blocks_of_batches_draw_one_bootstrap_between_them(spark, pairs):
+def test_blocks_of_batches_draw_one_bootstrap_whatever_the_layout(spark, pairs):
     rows = spark.createDataFrame(pairs[["batch_number", "error"]])
-    assert_bootstrap_limits(bootstrap_accuracy(rows, block_size=3).toArrow().to_pandas(), pairs)
+    layouts = rows, rows.repartition(5)
+    one, other = (bootstrap_accuracy(layout, block_size=3).toArrow() for layout in layouts)
+    assert_same_rows(one, other)
+    assert_bootstrap_limits(one.to_pandas(), pairs)
 
 
 def test_loaded_counts_are_close(result_of, snapshots, snapshot):

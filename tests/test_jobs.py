@@ -1,5 +1,6 @@
 """The batch jobs can be repeated, and stop when they must."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from batchspectra.jobs import loading, maintenance, scoring
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import Warehouse
+from tests import plant
 from tests.compare import assert_same_rows
 from tests.plant import at
 
@@ -63,6 +65,22 @@ def test_a_second_run_changes_nothing(histories, job):
         assert_same_rows(*tables)
 
 
+def test_each_table_has_its_own_mark_in_whole_seconds_and_never_after_the_run(spark, tmp_path):
+    def rows(table, *times):
+        return plant.frame(spark, table, [{"id": 1, "sample_ts": time} for time in times])
+
+    warehouse, day = Warehouse(spark, str(tmp_path)), 24 * 60
+    warehouse.samples.append(rows("t_sample_context", at(-2 * day), at(-3, 0.75), at(1)))
+    warehouse.raman.append(rows("t_raman_context", at(-5 * day), at(-day)))
+    warehouse.raman.rewrite(["2025-03-09"], rows("t_raman_context"))
+
+    def marks(lookback):
+        return loading.high_water_marks(warehouse, list(warehouse.tables), at(), lookback)
+
+    assert marks(timedelta(minutes=7)) == {"sample": at(-3), "raman": at(-7), "prediction": at(-7)}
+    assert marks(None) == {"sample": at(-3), "raman": at(-5 * day), "prediction": None}
+
+
 def test_a_cycle_refuses_to_run_before_a_backfill(spark, snapshot, tmp_path):
     with pytest.raises(RuntimeError, match="backfill"):
         JOBS["cycle"](Warehouse(spark, str(tmp_path)), snapshot)
