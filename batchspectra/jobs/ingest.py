@@ -9,6 +9,7 @@ from batchspectra.jobs.loading import backfill
 from batchspectra.operators.batches import batch_context
 from batchspectra.operators.export_lines import (
     assign_row_ids,
+    cell_value,
     good_lines,
     malformed_lines,
     parse_samples,
@@ -36,14 +37,16 @@ def validate_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
 def land_lines(checked: DataFrame, lake: Lake, after_id: int = 0) -> None:
     """Make the good lines, typed and numbered, the lake's raw rows, and quarantine the malformed.
 
-    Raw rows go into subfolders by id range, so a later load opens only those of its increment.
+    Raw rows go into subfolders by id range, so a later load opens only those of its increment. The
+    minority that has a spectrum is stored together, so scoring and training skip the other rows.
     """
     malformed_lines(checked).write.mode("overwrite").parquet(lake.quarantine_dir)
     # Lines are put in their final order while they are still text, which is cheaper to sort.
     numbered = (
         assign_row_ids(good_lines(checked), after_id)
         .withColumn(ID_RANGE, F.shiftright("id", ID_RANGE_BITS))
-        .sortWithinPartitions(ID_RANGE, "id")
+        .withColumn("recorded", cell_value("raman_recorded"))
+        .sortWithinPartitions(ID_RANGE, "recorded", "id")
     )
     writer = parse_samples(numbered, "id", "file_name", ID_RANGE).write.partitionBy(ID_RANGE)
     writer = writer.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")

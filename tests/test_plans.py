@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,13 @@ def test_an_increment_opens_only_its_own_folders_of_the_raw_table(spark, tmp_pat
     assert rows_of(IdSpan(1, [(2**22, 2**22)]).restrict(lake.raw()), "id") == [(2**22,)]
 
 
+def test_rows_with_a_spectrum_are_landed_together(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    texts = [plant.export_line(counts=[7] * 1750), plant.export_line()] * 3
+    land_lines(with_status(plant.frame(spark, "export_lines", plant.export_file("a", texts))), lake)
+    assert pq.read_table(lake.raw_dir, columns=["id"])["id"].to_pylist() == [2, 4, 6, 1, 3, 5]
+
+
 @pytest.mark.parametrize("query", [dashboard.residual_cusum, spectra.spectral_change])
 def test_a_result_is_computed_again_after_all_shuffle_output_is_lost(spark, snapshots, query):
     result = query(spark, snapshots["odd"])
