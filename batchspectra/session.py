@@ -47,6 +47,7 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
+        is_fixed = key.startswith("spark.") and not session.conf.isModifiable(key)
+        if initial.get(key) != value and not is_fixed:
             session.conf.set(key, value)
     return session

@@ -5,7 +5,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from batchspectra.plans import calibration, export_sql, spectra_sql, streams
+from batchspectra.operators import prediction, relational
+from batchspectra.plans import calibration, calibration_sql, export_sql, spectra_sql, streams
 from batchspectra.schemas import CHANNELS
 from tests.compare import assert_same_rows, run_sql
 from tests.textbook import Archive, Nipals, is_holdout, preprocess, rms, standardized, zero_filled
@@ -221,6 +222,18 @@ def test_coordinate_descent_cannot_improve_the_elastic_net(submit, snapshots, sn
     assert result.intercept.to_numpy() == pytest.approx(archive.y.mean())
 
 
+def test_models_beyond_one_pass_are_compared_in_further_passes(spark, snapshots, monkeypatch):
+    monkeypatch.setattr(prediction, "_MODELS_PER_PASS", 1)
+    result = calibration.compare_saved_models(spark, snapshots["odd"]).toArrow()
+    assert_same_rows(result, run_sql(calibration_sql.COMPARE_SAVED_MODELS, snapshots["odd"]))
+
+
+def test_cycle_scalers_too_large_to_broadcast_give_the_same_result(spark, snapshots, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    result = calibration.pls_predict_cycle_scaled(spark, snapshots["odd"]).toArrow()
+    assert_same_rows(result, run_sql(calibration_sql.PLS_PREDICT_CYCLE_SCALED, snapshots["odd"]))
+
+
 @pytest.mark.parametrize("snapshot", ["plant", "odd"])
 def test_retraining_scores_every_spectrum_once_and_starts_from_the_deployed_model(submit, snapshot):
     result = submit(streams.stream_score_with_retraining, snapshot).result().to_pandas()

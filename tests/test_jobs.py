@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from batchspectra.jobs import loading, maintenance, scoring
+from batchspectra.operators import relational
+from batchspectra.plans import serving, serving_sql
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import Warehouse
 from tests import plant
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.plant import at
 
 
@@ -65,6 +67,13 @@ def test_a_second_run_changes_nothing(histories, job):
         assert_same_rows(*tables)
 
 
+@pytest.mark.parametrize("query", [serving.backfill_serving_tables, serving.score_backlog])
+def test_increments_too_large_to_broadcast_give_the_same_rows(spark, snapshots, monkeypatch, query):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    expected = run_sql(getattr(serving_sql, query.__name__.upper()), snapshots["odd"])
+    assert_same_rows(query(spark, snapshots["odd"]).toArrow(), expected)
+
+
 def test_each_table_has_its_own_mark_in_whole_seconds_and_never_after_the_run(spark, tmp_path):
     def rows(table, *times):
         return plant.frame(spark, table, [{"id": 1, "sample_ts": time} for time in times])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from batchspectra.functions.filters import Preprocessing
 from batchspectra.models.calibration import Calibration
+from batchspectra.session import derived_session
 from batchspectra.sources import model_store
 from batchspectra.sources.export_files import locate_lines, read_csv, scan_export
 from batchspectra.sources.lake import Lake
@@ -150,6 +151,14 @@ def test_transient_scratch_lies_in_the_shared_folder_and_removes_only_its_own_ta
     assert (file.exists(), lasting.count()) == (False, 3)
 
 
+def test_a_derived_session_keeps_the_callers_settings_and_does_not_change_them(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    derived = derived_session(own, {"spark.sql.shuffle.partitions": "2"})
+    assert derived.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (own, derived)] == ["3", "2"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,14 +10,14 @@ import pytest
 
 from batchspectra.operators.serving import whole_features
 from batchspectra.plans import export_sql, streams_sql
-from batchspectra.schemas import PREDICTED
+from batchspectra.schemas import PREDICTED, RAMAN_TABLE
 from batchspectra.sources.lake import Lake, read_folder
 from batchspectra.sources.model_store import newest_sound_model, read_models
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.tables import Table
 from batchspectra.sources.warehouse import Warehouse
 from batchspectra.streaming import ingest, lag, learning, monitors, serving
-from batchspectra.streaming.runner import StreamRun
+from batchspectra.streaming.runner import StreamRun, read_deliveries
 from tests import plant
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.plant import at
@@ -169,6 +170,22 @@ def test_a_monitor_stopped_between_summary_and_ledger_counts_nothing_twice(
     assert episodes == [(1, at(0), at(10), 3), (1, at(16), at(16), 1)]
 
 
+def test_a_stream_with_an_interval_keeps_running_between_deliveries(spark, tmp_path):
+    inbox, sizes = tmp_path / "inbox", {}
+    inbox.mkdir()
+    run = StreamRun(f"{tmp_path}/checkpoint", every=timedelta(milliseconds=200))
+    stream = read_deliveries(spark, str(inbox), RAMAN_TABLE)
+    query = run.start(stream, lambda batch, epoch: sizes.update({epoch: batch.count()}))
+    try:
+        for size in (2, 3):
+            plant.write_rows(tmp_path / "upload", "t_raman_context", [{}] * size)
+            (tmp_path / "upload").rename(inbox / f"{size}.parquet")
+            query.processAllAvailable()
+        assert (query.isActive, sum(sizes.values())) == (True, 5)
+    finally:
+        query.stop()
+
+
 def test_each_saved_version_is_the_model_of_the_rows_so_far(spark, snapshots, tmp_path):
     rows, folders = TABLES["spectra"], (f"{tmp_path}/spectra", f"{tmp_path}/models")
     cuts = [[], rows[:50], rows[50:]]
