@@ -1 +1 @@
-"""Batch jobs that write tables. Each takes its folders and run time, and can be rerun."""
+"""Batch jobs that write tables. Each takes its folders and its run time as arguments."""
