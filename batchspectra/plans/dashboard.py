@@ -12,8 +12,9 @@ from batchspectra.sources.snapshot import Snapshot
 
 def feature_view(spark: SparkSession, data_dir: str, name: str = "feature_view") -> DataFrame:
     """Join the three serving tables, one row per id, and publish the result as a named view."""
-    _features(spark, data_dir).createOrReplaceTempView(name)
-    return spark.table(name)
+    features = _features(spark, data_dir)
+    features.createOrReplaceTempView(name)
+    return features
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
