@@ -20,6 +20,10 @@ class Location:
         child.path = self._path_class(child.uri)
         return child
 
+    def qualified_uri(self) -> str:
+        """The full address with its scheme, which means the same on every machine."""
+        return self.file_system.makeQualified(self.path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
@@ -44,9 +48,12 @@ class Location:
         finally:
             stream.close()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
