@@ -45,10 +45,17 @@ def _phase_settings(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def phases(spark: SparkSession) -> Iterator[None]:
+    """Free each phase's shuffle files when it ends, and the block's staged tables afterwards."""
+    with _phase_settings(spark), transient_scratch(spark):
+        yield
+
+
 def run_phases(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run a job that stages tables, keep its result as a table, and remove all its other ones."""
     folder = scratch_folder(spark, "result")
-    with _phase_settings(spark), transient_scratch(spark):
+    with phases(spark):
         result = job()
         result.write.parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)

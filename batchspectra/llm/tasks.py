@@ -48,10 +48,16 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
     return np.full(len(column), 8)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``SLICE_BYTES``. A row is never divided, however long."""
+def _input_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    return sum(map(_row_bytes, batch.columns))
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], sizes: Callable = _input_bytes
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices whose sizes add up to about ``SLICE_BYTES``. A row is never divided."""
     for batch in batches:
-        starts = arrays.offsets_of(sum(map(_row_bytes, batch.columns)))[:-1]
+        starts = arrays.offsets_of(sizes(batch))[:-1]
         for first, last in pairwise(arrays.run_offsets(starts // SLICE_BYTES)):
             yield batch.slice(first, last - first)
 
