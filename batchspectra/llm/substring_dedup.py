@@ -135,7 +135,8 @@ def shared_walks(edges: DataFrame) -> DataFrame:
     heads = edges.select(*walk, (F.col("position") + 1).alias("node"), F.lit(True).alias("arrives"))
     turns = tails.join(heads, [*walk, "node"], "full").where("goes_on IS NULL OR arrives IS NULL")
     exit_node = F.lead("node").over(Window.partitionBy(*walk).orderBy("node"))
-    entries = turns.withColumn("end", exit_node).where("goes_on")
+    # The use that heads a salted group is sent twice, and can meet the same source both times.
+    entries = turns.distinct().withColumn("end", exit_node).where("goes_on")
     return entries.select(*walk, F.col("node").alias("start"), "end")
 
 
