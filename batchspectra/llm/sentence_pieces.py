@@ -67,7 +67,9 @@ class PieceCodec:
     def __init__(self, serialized: bytes):
         model = PieceModel.parse(serialized)
         self.normalize = SentencePieceProcessor(model_proto=serialized).normalize
-        self.adds_space = self.normalize("a").startswith(SPACE_MARK)
+        self.trims_spaces = self.normalize(" a") == self.normalize("a")
+        self.drops_space = self.trims_spaces or self.normalize("a").startswith(SPACE_MARK)
+        self.space_id = model.ids_of(Kind.NORMAL).get(SPACE_MARK)
         self.segmenter = Segmenter(model)
         self.cache = WordCache(self._encode_words)
         # A text can be cut before any character whose first byte follows the last in no piece.
@@ -95,10 +97,14 @@ class PieceCodec:
         """The texts that the ids between the offsets spell."""
         ids = np.where((ids >= 0) & (ids < len(self.spellings)), ids, self.unknown_id)
         data, ends = arrays.byte_view(self.spellings.take(ids))
-        added = b" " * self.adds_space
-        spelled = arrays.binary_array(data, ends[offsets]).to_pylist()
-        texts = [text.removeprefix(added).decode(errors="replace") for text in spelled]
-        return pa.array(texts, pa.string())
+        # The first piece loses its space, and if the model trims, so does each after a lone one.
+        n_dropped = np.full(len(offsets) - 1, int(self.drops_space))
+        if self.trims_spaces:
+            others = np.append(np.flatnonzero(ids != self.space_id), len(ids))
+            n_dropped += others[np.searchsorted(others, offsets[:-1])] - offsets[:-1]
+        spelled = zip(arrays.binary_array(data, ends[offsets]).to_pylist(), n_dropped)
+        texts = (text[:n].lstrip(b" ") + text[n:] for text, n in spelled)
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """An unknown character becomes its bytes if the model has pieces for them."""
