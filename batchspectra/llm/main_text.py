@@ -35,6 +35,8 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Blocks that hold running text rather than other blocks.
 PARAGRAPHS = HEADINGS | {"p", "pre"}
+# Without this, a short article would lose to a long discussion that no name gives away.
+HEADLINE_WEIGHT = 16
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -115,6 +117,9 @@ class _Node:
         texts = (child for child in element.children if isinstance(child, str))
         self.own_chars = len(_collapse(" ".join(texts)))
 
+    def is_container(self) -> bool:
+        return self.tag not in PARAGRAPHS and (self.tag in BLOCKS or self.has_blocks)
+
     def path(self) -> Iterator["_Node"]:
         """This node and its ancestors, up to the body."""
         node = self
@@ -175,15 +180,28 @@ class _Page:
                 node.parent.density_sum += node.density
 
     def _article(self) -> _Node:
-        """The container with the greatest density sum, or the ``<article>`` that holds it."""
-        containers = (
-            node
-            for node in self.nodes
-            if node.tag not in PARAGRAPHS and (node.tag in BLOCKS or node.has_blocks)
-        )
-        densest = max(containers, key=lambda node: node.density_sum)
+        """The container with the greatest density sum, or the ``<article>`` that holds it.
+
+        A container without paragraphs of its own only lays the page out. It gives way to its
+        densest part if that part has the headline.
+        """
+        densest = max(filter(_Node.is_container, self.nodes), key=self._weighted_sum)
+        while not any(node.tag == "p" and node.density for node in self._parts(densest)):
+            part = max(self._parts(densest), key=self._weighted_sum, default=None)
+            if densest.own_chars or not (part and part.is_container() and part.has_headline):
+                break
+            densest = part
         return next((node for node in densest.path() if node.tag == "article"), densest)
 
+    def _weighted_sum(self, node: _Node) -> float:
+        """The density sum, raised where the headline stands right beside running text."""
+        tags = {part.tag for part in self._parts(node) if part.density} if node.has_headline else ()
+        is_headed = node.parent and "p" in tags and ("h1" in tags or "header" in tags)
+        return node.density_sum * (HEADLINE_WEIGHT if is_headed else 1)
+
+    def _parts(self, node: _Node) -> list[_Node]:
+        return [child for child in self._children(node) if not isinstance(child, str)]
+
     def _children(self, node: _Node) -> list["_Node | str"]:
         children = node.element.children
         return [child if isinstance(child, str) else self.nodes[child.number] for child in children]
@@ -198,8 +216,8 @@ class _Page:
         for inner in article.path():
             if not inner.parent or inner.tag in ("article", "main"):
                 break
-            for node in self._children(inner.parent):
-                if isinstance(node, str) or node is inner or node.is_furniture:
+            for node in self._parts(inner.parent):
+                if node is inner or node.is_furniture:
                     continue
                 is_dense = node.density >= threshold
                 is_twin = inner.style_class and node.style_class == inner.style_class
