@@ -37,7 +37,9 @@ class Graph:
 
     def __init__(self, points: np.ndarray, edges: np.ndarray):
         self.blank = len(points)
-        self.points = np.vstack([points, np.zeros_like(points[:1])]).astype(np.float32)
+        scaled, directions = _shrunk(points), _shrunk(points, axis=1)
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        self.points, self.directions = np.pad([scaled, directions], [(0, 0), (0, 1), (0, 0)])
         self.edges = np.vstack([edges, np.full_like(edges[:1], self.blank)])
         self.batch_size = int(np.clip(_VALUES_AT_ONCE // edges[0].size // points[0].size, 16, 512))
 
@@ -46,7 +48,7 @@ class Graph:
 
         A beam entry is one integer: the order of its score, its node, and an "expanded" bit.
         """
-        queries, rows = queries.astype(np.float32), np.arange(len(queries))
+        queries, rows = _shrunk(queries, axis=1), np.arange(len(queries))
         empty = np.int64(0x7FFFFFFF << 32 | self.blank << 1 | 1)
         beams = np.full((len(queries), width), empty)
         is_seen = np.zeros((len(queries), self.blank + 1), bool)
@@ -77,12 +79,12 @@ class Graph:
         strictly, which reserves room for long edges; the second relaxes that by ``alpha``.
         """
         rows = np.arange(len(nodes))
-        own = self._distances(self.points[candidates], self.points[nodes, None])[..., 0]
+        own = self._distances(self.directions[candidates], self.directions[nodes, None])[..., 0]
         own[(candidates == self.blank) | (candidates == nodes[:, None])] = np.inf
         order = own.argsort(axis=1, kind="stable")
         candidates, own = candidates[rows[:, None], order], own[rows[:, None], order]
-        points = self.points[candidates]
-        mutual = self._distances(points, points)
+        directions = self.directions[candidates]
+        mutual = self._distances(directions, directions)
 
         self.edges[nodes] = self.blank
         n_taken, cover = np.zeros(len(nodes), np.int64), np.full(own.shape, np.inf, np.float32)
@@ -133,26 +135,23 @@ def _descending(scores: np.ndarray) -> np.ndarray:
 
 def _shrunk(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     """Vectors scaled to fit single precision, which leaves the order of inner products alone."""
-    return vectors / np.abs(vectors).max(axis=axis, keepdims=True)
+    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
 def build_edges(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """The out-edges of each vector, for searches by inner product.
 
-    One more coordinate gives all vectors the same length; the nearest by distance is then the one
-    with the largest inner product. A last edge leads to the next node, so all can be reached.
+    An inner product is no distance, so the candidates that it proposes are pruned by the distances
+    between their directions. A last edge leads to the next node, so that all can be reached.
     """
-    vectors = _shrunk(vectors)
-    squares = np.square(vectors).sum(axis=1)
-    lifted = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
     n = len(vectors)
-    graph = Graph(lifted, np.full((n, settings.degree), n, np.int32))
+    graph = Graph(vectors, np.full((n, settings.degree), n, np.int32))
     # Pruning leaves room, so that not every later back link needs a pruning of its own.
     limit = max(settings.degree * 3 // 4, 1)
     n_known = 1
     while n_known < n:
         nodes = np.arange(n_known, min(n_known + min(n_known // 4 + 1, graph.batch_size), n))
-        _, visited = graph.search(lifted[nodes], settings.beam, n_known)
+        _, visited = graph.search(vectors[nodes], settings.beam, n_known)
         graph.prune(nodes, visited, limit, settings.alpha)
         graph.link_back(nodes, limit, settings.alpha)
         n_known += len(nodes)
@@ -163,6 +162,6 @@ def build_edges(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
 
 def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query, ``width`` nodes, best first; ``len(vectors)`` fills the unused places."""
-    graph, queries = Graph(_shrunk(vectors), edges), _shrunk(queries, axis=1)
+    graph = Graph(vectors, edges)
     batches = np.split(queries, range(graph.batch_size, len(queries), graph.batch_size))
     return np.vstack([graph.search(batch, width, len(vectors))[0] for batch in batches])
