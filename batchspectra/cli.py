@@ -4,15 +4,18 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchspectra.functions.filters import Preprocessing
 from batchspectra.jobs import ingest, loading, maintenance, scoring, training
 from batchspectra.operators.batches import LeadingBatches
 from batchspectra.plans.catalog import named_queries
+from batchspectra.schemas import CHANNELS
 from batchspectra.session import build_session
 from batchspectra.sources.export_files import locate_lines, scan_export
-from batchspectra.sources.lake import Lake
+from batchspectra.sources.lake import Lake, UnlistedFolder
 from batchspectra.sources.model_store import read_models
 from batchspectra.sources.scratch import transient_scratch
 from batchspectra.sources.warehouse import Warehouse
@@ -29,14 +32,32 @@ _MONITORS = {
 }
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, dataset=args.dataset)
+
+
 def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    folders = (UnlistedFolder(spark, path) for path in (args.raw, args.context))
+    return _warehouse(spark, args), *folders
+
+
+def _whole_context_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     context = spark.read.parquet(args.context, recursiveFileLookup=True)
-    return Warehouse(spark, args.warehouse), spark.read.parquet(args.raw), context
+    return _warehouse(spark, args), UnlistedFolder(spark, args.raw), context
+
+
+def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_models(spark, args.models, required=True)
 
 
 def _archive_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
-    spectra, models = spark.read.parquet(args.spectra), read_models(spark, args.models)
-    return Warehouse(spark, args.warehouse), spectra, models, args.run_time
+    spectra = spark.read.parquet(args.spectra)
+    return _warehouse(spark, args), spectra, _models(spark, args), args.run_time
+
+
+def _channel_range(text: str) -> range:
+    low, high = sorted(map(int, text.split(":")))
+    return range(high, low - 1, -1)
 
 
 def _stream_run(args: argparse.Namespace) -> StreamRun:
@@ -58,8 +79,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a CSV export, derive its batch context and backfill the serving tables."""
-    folders = args.export, Lake(spark, args.lake), Warehouse(spark, args.warehouse)
-    ingest.deploy(*folders, args.anchor_time or args.run_time, args.run_time)
+    folders = args.export, Lake(spark, args.lake), _warehouse(spark, args)
+    ingest.deploy(*folders, args.anchor_time or args.run_time, args.run_time, matching=args.match)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,10 +89,19 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Calibrate on the first 30 batches of the raw rows and save the best model."""
-    raw = spark.read.parquet(args.raw)
-    spectra = training.recorded_spectra(raw.where(LeadingBatches.find(raw).inside()))
-    model, holdout_rmse = training.train(spectra, args.models)
+    """Calibrate on the first 30 batches of a CSV export or of raw rows, and save the best model."""
+    if bool(args.raw) == bool(args.export):
+        raise SystemExit("give either --raw or --export")
+    if args.raw:
+        raw = spark.read.parquet(args.raw)
+        leading = raw.where(LeadingBatches.find(raw).inside())
+        spectra = training.recorded_spectra(leading, args.channels)
+    else:
+        scanned = scan_export(spark, args.export)
+        ingest.require_declared_headers(scanned)
+        spectra = training.calibration_set_of_export(scanned, args.channels)
+    filters = Preprocessing(smooth_window=args.window, derivative_window=args.window)
+    model, holdout_rmse = training.train(spectra, args.models, args.channels, filters)
     if model is None:
         raise SystemExit("there are no spectra to train on")
     log.info("saved model %d with a holdout error of %s", model.model_id, holdout_rmse)
@@ -79,7 +109,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new samples, then score them. Run this every five minutes."""
-    models = read_models(spark, args.models)
+    models = _models(spark, args)
     scoring.run_cycle(*_load_inputs(spark, args), models, args.run_time, args.catch_up)
 
 
@@ -87,32 +117,39 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load and score the context feed as its files arrive, in place of scheduled cycles."""
     start_load_and_score(
         args.context,
-        Warehouse(spark, args.warehouse),
-        lambda: spark.read.parquet(args.raw),
-        lambda: read_models(spark, args.models),
+        _warehouse(spark, args),
+        lambda: UnlistedFolder(spark, args.raw),
+        lambda: _models(spark, args),
         _stream_run(args),
     ).awaitTermination()
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live summary of a serving table as it grows."""
-    running = _MONITORS[args.kind].start(spark, args.source, args.target, _stream_run(args))
-    running.awaitTermination()
+    chosen = _MONITORS[args.kind]
+    if args.compact:
+        chosen.compact(spark, args.target)
+    chosen.start(spark, args.source, args.target, _stream_run(args)).awaitTermination()
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the samples up to the run time that the cycles have missed."""
-    loading.repair(*_load_inputs(spark, args), args.run_time)
+    loading.repair(*_whole_context_inputs(spark, args), args.run_time)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace stored samples by the current raw rows."""
-    maintenance.upsert_samples(*_load_inputs(spark, args))
+    maintenance.upsert_samples(*_whole_context_inputs(spark, args))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the sample table with one row per id."""
-    maintenance.compact_samples(Warehouse(spark, args.warehouse))
+    """Rewrite the three serving tables with one row per id."""
+    maintenance.compact(_warehouse(spark, args))
+
+
+def view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register the serving tables in a dataset, under a result view that stays current."""
+    log.info("defined %s", loading.create_feature_view(_warehouse(spark, args)))
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +184,7 @@ _OPTIONS = {
     "checkpoint": {"help": "folder for the stream's progress"},
     "kind": {"choices": _MONITORS},
     "source": {"help": "folder of the table to watch: predictions, samples or Raman flags"},
-    "target": {"help": "folder for the summary and its ledger"},
+    "target": {"help": "folder for the summary and its working tables"},
     "snapshot": {"help": "folder with each table as NAME.parquet"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time; UTC unless it names a zone"},
@@ -156,25 +193,36 @@ _OPTIONS = {
         "default": None,
         "help": "when batch 31 starts; by default the run time",
     },
+    "dataset": {"default": None, "help": "catalog database in which the serving tables are named"},
+    "match": {
+        "choices": get_args(ingest.Matching),
+        "default": "checked",
+        "help": "match cells by position, by position under the declared header, or by name",
+    },
+    "channels": {"type": _channel_range, "default": CHANNELS, "help": "labels, as in 2088:689"},
+    "window": {"type": int, "default": 15, "help": "width of the smoothing and averaging filters"},
+    "compact": {"action": "store_true", "default": False, "help": "first merge small files"},
     "catch-up": {"action": "store_true", "default": False, "help": "resume after an outage"},
     "every": {"type": float, "default": None, "help": "seconds between looks; else stop when idle"},
     "output": {"default": None, "help": "new Parquet folder for the result"},
 }
 
+# An option is required unless it has a default or is followed by a question mark.
 _COMMANDS = {
     validate: "export quarantine output",
-    deploy: "export lake warehouse run-time anchor-time",
-    backfill: "raw context warehouse run-time",
-    train: "raw models",
-    cycle: "raw context warehouse models run-time catch-up",
-    stream: "raw context warehouse models checkpoint every",
-    monitor: "kind source target checkpoint every",
-    repair: "raw context warehouse run-time",
-    upsert: "raw context warehouse",
-    compact: "warehouse",
+    deploy: "export lake warehouse dataset run-time anchor-time match",
+    backfill: "raw context warehouse dataset run-time",
+    train: "raw? export? models channels window",
+    cycle: "raw context warehouse dataset models run-time catch-up",
+    stream: "raw context warehouse dataset models checkpoint every",
+    monitor: "kind source target checkpoint every compact",
+    repair: "raw context warehouse dataset run-time",
+    upsert: "raw context warehouse dataset",
+    compact: "warehouse dataset",
+    view: "warehouse dataset",
     archive: "raw spectra",
-    backlog: "spectra warehouse models run-time",
-    rescore: "spectra warehouse models run-time",
+    backlog: "spectra warehouse dataset models run-time",
+    rescore: "spectra warehouse dataset models run-time",
     query: "name snapshot output",
 }
 
@@ -186,8 +234,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         own = commands.add_parser(command.__name__, help=command.__doc__)
         own.set_defaults(command=command)
         for option in options.split():
-            settings = _OPTIONS[option]
-            own.add_argument(f"--{option}", required="default" not in settings, **settings)
+            name = option.removesuffix("?")
+            is_required = name == option and "default" not in _OPTIONS[name]
+            own.add_argument(f"--{name}", required=is_required, **_OPTIONS[name])
     listing = (f"{name}\n    {plan.__doc__}" for name, plan in named_queries().items())
     commands.choices["query"].epilog = "\n".join(listing)
     commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter

@@ -67,6 +67,12 @@ def within(value: Column | str, low: object | None, high: object | None) -> Colu
     return condition
 
 
+def date_within(date: str, since: datetime | None, until: datetime | None) -> bool:
+    """Whether an ISO date is that of any instant between the bounds. None is no bound."""
+    first, last = (str(as_utc(bound).date()) if bound else date for bound in (since, until))
+    return first <= date <= last
+
+
 def cadence_time(
     sample_id: Column | str, anchor_id: int, anchor_time: datetime, step: timedelta = SAMPLE_PERIOD
 ) -> Column:

@@ -1,29 +1,46 @@
 """The first deployment: CSV export to raw Parquet, to batch context, to serving tables."""
 
+import logging
 from datetime import datetime
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchspectra.jobs.loading import backfill
 from batchspectra.operators.batches import batch_context
+from batchspectra.operators.export_layouts import Layouts
 from batchspectra.operators.export_lines import (
-    assign_row_ids,
     cell_value,
-    good_lines,
     malformed_lines,
     parse_samples,
     status_counts,
     tally_lines,
     with_status,
 )
+from batchspectra.operators.export_splits import CountedExport, first_lines
 from batchspectra.operators.spectra import fill_missing_channels, pack_channels, recorded
-from batchspectra.schemas import ID_RANGE, ID_RANGE_BITS
-from batchspectra.sources.export_files import locate_lines, scan_export
+from batchspectra.schemas import (
+    DOUBLE,
+    EXPORT,
+    ID_RANGE,
+    ID_RANGE_BITS,
+    LONG,
+    PROCESS_TYPES,
+    RAW_NAMES,
+    struct,
+)
+from batchspectra.sources.export_files import scan_export
 from batchspectra.sources.lake import Lake
 from batchspectra.sources.scratch import stage, transient_scratch
 from batchspectra.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# How cells are matched to columns: by position, by position after a check of the headers, by name.
+Matching = Literal["position", "checked", "name"]
+
 ROWS_PER_FILE = 10_000
 
 
@@ -34,30 +51,71 @@ def validate_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     return status_counts(tally)
 
 
-def land_lines(checked: DataFrame, lake: Lake, after_id: int = 0) -> None:
-    """Make the good lines, typed and numbered, the lake's raw rows, and quarantine the malformed.
+def land_lines(
+    checked: DataFrame,
+    lake: Lake,
+    after_id: int = 0,
+    schema: StructType = EXPORT,
+    cells: Column | None = None,
+) -> int:
+    """Make the good lines the lake's raw rows, quarantine the malformed, and count the landed.
+
+    ``checked`` is a ``scan_export`` with statuses. Lines are numbered, typed and written by the
+    task that reads them; ``cells`` is their text in the order of ``schema``, if that differs.
 
     Raw rows go into subfolders by id range, so a later load opens only those of its increment. The
     minority that has a spectrum is stored together, so scoring and training skip the other rows.
     """
-    malformed_lines(checked).write.mode("overwrite").parquet(lake.quarantine_dir)
+    export = CountedExport(checked)
+    export.malformed_lines().write.mode("overwrite").parquet(lake.quarantine_dir)
+
+    text = F.col("line_text") if cells is None else cells.alias("line_text")
+    id_range = F.shiftright("id", ID_RANGE_BITS).alias(ID_RANGE)
+    has_spectrum = [cell_value("raman_recorded", schema)] if "raman_recorded" in schema.names else []
     # Lines are put in their final order while they are still text, which is cheaper to sort.
-    numbered = (
-        assign_row_ids(good_lines(checked), after_id)
-        .withColumn(ID_RANGE, F.shiftright("id", ID_RANGE_BITS))
-        .withColumn("recorded", cell_value("raman_recorded"))
-        .sortWithinPartitions(ID_RANGE, "recorded", "id")
-    )
-    writer = parse_samples(numbered, "id", "file_name", ID_RANGE).write.partitionBy(ID_RANGE)
+    lines = export.good_lines(after_id).select("id", "file_name", id_range, text)
+    lines = lines.sortWithinPartitions(ID_RANGE, *has_spectrum, "id")
+    writer = parse_samples(lines, "id", "file_name", ID_RANGE, schema=schema).write
     writer = writer.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.mode("overwrite").parquet(lake.raw_dir)
+    writer.partitionBy(ID_RANGE).mode("overwrite").parquet(lake.raw_dir)
+    return export.n_good
+
+
+def land_export(
+    export_dir: str, lake: Lake, line_ending: str | None = None, check_headers: bool = False
+) -> None:
+    """Land all CSV files under ``export_dir``. A rerun replaces the data and gives the same ids.
+
+    Cells are matched to columns by position. With ``check_headers``, nothing is landed unless
+    every file starts with the declared header.
+    """
+    with transient_scratch(lake.spark):
+        scanned = scan_export(lake.spark, export_dir, line_ending)
+        if check_headers:
+            require_declared_headers(scanned)
+        land_lines(with_status(scanned), lake)
 
 
-def land_export(export_dir: str, lake: Lake, line_ending: str | None = None) -> None:
-    """Land all CSV files under ``export_dir``. A rerun replaces the data and gives the same ids."""
+def require_declared_headers(scanned: DataFrame) -> None:
+    """Raise if any file's first line is not the declared header."""
+    if other := first_lines(scanned).where(F.col("header") != ",".join(RAW_NAMES)).first():
+        raise ValueError(f"{other.file_name} lacks the declared header; match its columns by name")
+
+
+def land_by_header(export_dir: str, lake: Lake, line_ending: str | None = None) -> Layouts:
+    """Land CSV files with added, missing or reordered columns, each under its own header.
+
+    Refused files are listed in the lake with their reasons. A rerun replaces the data and gives
+    the same ids. Returns the layouts, whose ``headers`` and ``schema`` describe the raw table.
+    """
     with transient_scratch(lake.spark):
-        checked = locate_lines(with_status(scan_export(lake.spark, export_dir, line_ending)))
-        land_lines(checked, lake)
+        scanned = scan_export(lake.spark, export_dir, line_ending)
+        layouts = Layouts(first_lines(scanned))
+        layouts.refusals.write.mode("overwrite").parquet(lake.refusal_dir)
+        if n_refused := lake.refusals().count():
+            log.warning("%d files were refused; see %s", n_refused, lake.refusal_dir)
+        land_lines(layouts.with_status(scanned), lake, 0, layouts.schema, layouts.in_table_order())
+    return layouts
 
 
 def write_batch_context(raw: DataFrame, lake: Lake, anchor_time: datetime) -> None:
@@ -78,12 +136,19 @@ def deploy(
     anchor_time: datetime,
     run_time: datetime,
     line_ending: str | None = None,
+    matching: Matching = "checked",
 ) -> None:
     """Land an export, derive its context and backfill the serving tables.
 
     Each stage reads what the one before wrote and can be repeated, so after a stop at any point
     the whole job is simply run again.
     """
-    land_export(export_dir, lake, line_ending)
-    write_batch_context(lake.process_values(), lake, anchor_time)
-    backfill(warehouse, lake.process_values(), lake.context(), run_time)
+    if matching == "name":
+        land_by_header(export_dir, lake, line_ending)
+        # A served column that no file has reads as null.
+        raw = lake.raw(struct(id=LONG, **dict.fromkeys(PROCESS_TYPES, DOUBLE)))
+    else:
+        land_export(export_dir, lake, line_ending, check_headers=matching == "checked")
+        raw = lake.process_values()
+    write_batch_context(raw, lake, anchor_time)
+    backfill(warehouse, raw, lake.context(), run_time)

@@ -4,7 +4,8 @@ Each table has its own mark and takes only the ids that it lacks. A job that sto
 its two writes, is therefore run again as it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,57 +16,82 @@ from batchspectra.functions.times import (
     LOAD_LOOKBACK,
     SECOND,
     as_utc,
+    date_within,
     floor_to,
     from_micros,
     within,
 )
 from batchspectra.operators.relational import IdSpan, stack_targets
-from batchspectra.operators.serving import serving_rows
+from batchspectra.operators.serving import feature_query, serving_rows
 from batchspectra.session import side_by_side
+from batchspectra.sources.lake import Source, open_partitions
+from batchspectra.sources.named_tables import identifier
 from batchspectra.sources.scratch import cached
-from batchspectra.sources.tables import Table
+from batchspectra.sources.tables import INDEX_BITS, Table
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
 
 Marks = dict[str, datetime | None]
 
 
+def latest_seconds(tables: Mapping[str, DataFrame]) -> Marks:
+    """The latest sample time, cut to whole seconds, of each table that has a row."""
+    mark = F.unix_micros(floor_to("max(sample_ts)", SECOND))
+    found = stack_targets(tables).groupBy("target").agg(mark).collect() if tables else []
+    return {target: from_micros(value) for target, value in found}
+
+
 def high_water_marks(
     warehouse: Warehouse, targets: Sequence[str], run_time: datetime, lookback: timedelta | None
 ) -> Marks:
     """Where each table resumes: its latest sample time up to the run, cut to whole seconds.
 
     A table without a row in the lookback resumes at the start of the lookback. With no lookback,
-    such a table gets None, which means no lower bound.
+    such a table gets None, which means no lower bound. After an append that never ended, a table
+    resumes no later than that append began.
     """
+    tables = warehouse.tables
 
     def marks_since(starts: Marks) -> Marks:
-        tables = {t: warehouse.tables[t].read_period(starts[t], run_time) for t in starts}
-        mark = F.unix_micros(floor_to("max(sample_ts)", SECOND))
-        found = stack_targets(tables).groupBy("target").agg(mark).collect() if tables else []
-        return {target: from_micros(value) for target, value in found}
+        return latest_seconds({t: tables[t].read_period(starts[t], run_time) for t in starts})
 
     if lookback is not None:
         starts = dict.fromkeys(targets, as_utc(run_time) - lookback)
-        return starts | marks_since(starts)
+        marks = starts | marks_since(starts)
+    else:
+        # The mark is nearly always in the newest partitions. Only otherwise is the history scanned.
+        marks = marks_since({t: tables[t].last_day_before(run_time) for t in targets})
+        unbounded = {target: None for target in targets if target not in marks}
+        marks |= unbounded | marks_since(unbounded)
+    return {target: tables[target].resume_point(mark) for target, mark in marks.items()}
+
+
+def stored_versions(table: Table, rows: DataFrame, span: IdSpan) -> DataFrame:
+    """A part of the table that holds all it has, under any date, for the ids of ``rows``.
 
-    # The mark is nearly always in the newest partitions. Only otherwise is the history scanned.
-    marks = marks_since({t: warehouse.tables[t].last_day_before(run_time) for t in targets})
-    unbounded = {target: None for target in targets if target not in marks}
-    return marks | unbounded | marks_since(unbounded)
+    The table's id index names the dates to open, so the cost doesn't grow with the history.
+    """
+    index = table.id_index()
+    blocks = [block for block in index.partitions() if span.reaches(block, INDEX_BITS)]
+    entries = span.restrict(index.read_partitions(blocks)).join(rows, "id", "left_semi")
+    dates = [date for (date,) in entries.select("stored_in").distinct().collect()]
+    return span.restrict(table.read_partitions(dates))
 
 
 def not_in(table: Table, rows: DataFrame, span: IdSpan) -> DataFrame:
-    """The rows whose id the table lacks under any date. Only the span's id ranges are read."""
-    present = span.restrict(table.read()).select("id").distinct()
-    return rows.join(present, "id", "left_anti")
+    """The rows, all inside ``span``, whose id the table lacks under any date."""
+    return rows.join(stored_versions(table, rows, span).select("id").distinct(), "id", "left_anti")
 
 
 def append_context(
-    warehouse: Warehouse, raw: DataFrame, context: DataFrame, marks: Marks, dedupe: bool = True
+    warehouse: Warehouse,
+    raw: Source,
+    context: DataFrame,
+    marks: Marks | None = None,
+    dedupe: bool = True,
 ) -> IdSpan:
-    """Append to each table named in ``marks`` the context's samples from its mark on.
+    """Append the context's samples to both context tables, and return the span of its ids.
 
-    Returns the span of the context's ids.
+    With ``marks``, this is an increment: each table named there gets the samples from its mark on.
     """
 
     def append_to(target: str) -> None:
@@ -73,40 +99,55 @@ def append_context(
         table.create()
         table.recover()
         if span.n_rows:
-            due = rows.where(within("sample_ts", marks[target], None))
-            table.append(not_in(table, due, span) if dedupe else due)
+            due = rows.where(within("sample_ts", marks and marks[target], None))
+            with table.filling_from(marks[target]) if marks else nullcontext():
+                table.append(not_in(table, due, span) if dedupe else due)
 
     span = IdSpan.of(context)
     with cached(serving_rows(context, raw, span)) as rows:
-        side_by_side(warehouse.spark, append_to, marks)
+        side_by_side(warehouse.spark, append_to, marks or CONTEXT_TARGETS)
     return span
 
 
-def visible(context: DataFrame, since: datetime | None, run_time: datetime) -> DataFrame:
+def visible(context: Source, since: datetime | None, run_time: datetime) -> DataFrame:
     """The context rows sampled from ``since`` to the run that had arrived by the run."""
-    rows = context.where(within("sample_ts", since, as_utc(run_time)))
-    if "arrived_ts" in context.columns:
+    rows = open_partitions(context, "sample_date", lambda date: date_within(date, since, run_time))
+    rows = rows.where(within("sample_ts", since, as_utc(run_time)))
+    if "arrived_ts" in rows.columns:
         rows = rows.where(within("arrived_ts", None, as_utc(run_time)))
     return rows
 
 
+def create_feature_view(warehouse: Warehouse, name: str = "feature_view") -> str:
+    """Define the dashboard's view in a named warehouse's dataset, and return its full name.
+
+    The view is defined once, and shows the tables as they are whenever it is read.
+    """
+    if warehouse.dataset is None:
+        raise ValueError("a lasting view needs a warehouse of named tables")
+    for table in warehouse.tables.values():
+        table.create()
+    view = identifier(warehouse.dataset, name)
+    query = feature_query(*(table.name for table in warehouse.tables.values()))
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    return view
+
+
 def backfill(
     warehouse: Warehouse,
-    raw: DataFrame,
-    context: DataFrame,
+    raw: Source,
+    context: Source,
     run_time: datetime,
     lookback: timedelta = BACKFILL_LOOKBACK,
 ) -> None:
     """Create the context tables if needed, and fill in every sample of the lookback."""
-    start = as_utc(run_time) - lookback
-    marks = dict.fromkeys(CONTEXT_TARGETS, start)
-    append_context(warehouse, raw, visible(context, start, run_time), marks)
+    append_context(warehouse, raw, visible(context, as_utc(run_time) - lookback, run_time))
 
 
 def load_increment(
     warehouse: Warehouse,
-    raw: DataFrame,
-    context: DataFrame,
+    raw: Source,
+    context: Source,
     run_time: datetime,
     lookback: timedelta | None = LOAD_LOOKBACK,
     targets: Sequence[str] = CONTEXT_TARGETS,
@@ -126,4 +167,4 @@ def load_increment(
 def repair(warehouse: Warehouse, raw: DataFrame, context: DataFrame, last_run: datetime) -> None:
     """Append every sample up to the last run that a table lacks, however old or late it is."""
     due = context.where(within("sample_ts", None, as_utc(last_run)))
-    append_context(warehouse, raw, due, dict.fromkeys(CONTEXT_TARGETS))
+    append_context(warehouse, raw, due)

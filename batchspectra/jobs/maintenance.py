@@ -1,18 +1,20 @@
 """Jobs that replace stored rows. One that was stopped is run again, and loses nothing."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.functions.scalars import conform
 from batchspectra.functions.times import as_utc
+from batchspectra.jobs.loading import stored_versions
 from batchspectra.operators.prediction import predict
 from batchspectra.operators.relational import IdSpan, latest_per_id
 from batchspectra.operators.serving import serving_rows
-from batchspectra.operators.spectra import complete
-from batchspectra.schemas import PREDICTED
-from batchspectra.sources.model_store import newest_sound_model
+from batchspectra.operators.spectra import model_input
+from batchspectra.schemas import CHANNELS, PREDICTED
+from batchspectra.sources.model_store import deployed_model
 from batchspectra.sources.scratch import stage
 from batchspectra.sources.warehouse import Warehouse
 
@@ -26,7 +28,7 @@ def upsert_samples(warehouse: Warehouse, raw: DataFrame, context: DataFrame) ->
     table.recover()
     span = IdSpan.of(context)
     source = conform(serving_rows(context, raw, span), table.schema)
-    stored = span.restrict(table.read())
+    stored = stored_versions(table, context, span)
 
     # Copies of a stored row are counted first, so that a much repeated id joins as one row.
     versions = stored.groupBy(*stored.columns).count()
@@ -49,11 +51,11 @@ def upsert_samples(warehouse: Warehouse, raw: DataFrame, context: DataFrame) ->
     return compared.groupBy("id").agg(action.alias("action"))
 
 
-def compact_samples(warehouse: Warehouse) -> None:
-    """Keep only each id's latest row, and store each batch's rows together again."""
-    table = warehouse.samples
-    table.recover()
-    table.rewrite(table.partitions(), latest_per_id(table.read()))
+def compact(warehouse: Warehouse, *targets: str) -> None:
+    """Keep only each id's latest row in the named tables, or in all, and lay them out afresh."""
+    for target in targets or warehouse.tables:
+        version = "scored_ts" if target == "prediction" else "sample_ts"
+        warehouse.tables[target].compact(partial(latest_per_id, version=version))
 
 
 def rescore(
@@ -65,7 +67,9 @@ def rescore(
     """
     table = warehouse.predictions
     table.recover()
-    estimates = stage(predict(complete(spectra), newest_sound_model(models), ["id"]))
+    model = deployed_model(models)
+    inputs = model_input(spectra, model.channels if model else CHANNELS, "id")
+    estimates = stage(predict(inputs, model, ["id"]))
     replaced = F.col("predicted").isNotNull()
     merged = (
         latest_per_id(table.read(), "scored_ts")

@@ -1,5 +1,7 @@
 """Estimating the concentration of loaded samples and appending it to the prediction table."""
 
+from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime, timedelta
 from typing import Literal
 
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 
 from batchspectra.functions.times import LOAD_LOOKBACK, SCORE_LOOKBACK, as_utc, within
 from batchspectra.jobs.loading import high_water_marks, load_increment, not_in
-from batchspectra.models.calibration import Calibration
-from batchspectra.operators.prediction import predict, predict_rescaled
+from batchspectra.models.calibration import Estimator
+from batchspectra.operators.prediction import predict, predict_each, predict_rescaled
 from batchspectra.operators.relational import IdSpan, fits_broadcast, latest_per_id
-from batchspectra.operators.spectra import complete, pack_channels, recorded
+from batchspectra.operators.spectra import TARGET, model_input
 from batchspectra.schemas import MEASURED, PREDICTED
-from batchspectra.sources.model_store import newest_sound_model
+from batchspectra.sources.lake import Source
+from batchspectra.sources.model_store import deployed_model
 from batchspectra.sources.scratch import stage, transient_scratch
 from batchspectra.sources.tables import Table
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
@@ -24,34 +27,51 @@ Scaling = Literal["model", "increment"]
 def append_estimates(
     table: Table,
     samples: DataFrame,
-    spectra: DataFrame,
-    model: Calibration,
+    spectra: Source,
+    model: Estimator,
     scaling: Scaling = "model",
+    writing: AbstractContextManager | None = None,
 ) -> None:
     """Append an estimate for each of ``samples`` that has a spectrum.
 
     ``samples`` holds one row per id, with every column of the table but the estimate. ``spectra``
-    is the wide raw table or an archive of complete spectra. Its rows in the samples' id ranges are
-    scored where they are read, and only the estimates are joined.
+    is the wide raw table or an archive. Only the samples' id ranges are read from it, and only
+    their own spectra are scored. A backlog too large to broadcast fills its ranges densely; those
+    are scored whole where they are read, which is cheaper than shuffling spectra. The append, if
+    there is one, runs inside ``writing``.
     """
     with transient_scratch(table.spark):
         due = stage(samples)
         span = IdSpan.of(due)
         if not span.n_rows:
             return
-        spectra = span.restrict(spectra)
-        if "intensities" not in spectra.columns:
-            spectra = pack_channels(recorded(spectra), "id")
-        elif fits_broadcast(span.n_rows):
-            spectra = spectra.join(F.broadcast(due), "id", "left_semi")
-
-        if scaling == "increment":
-            increment = stage(spectra).join(due, "id", "left_semi").withColumn("run", F.lit(0))
-            both = predict_rescaled(increment, model, "run", ["id"])
-            estimates = both.select("id", F.col("predicted_rescaled").alias(PREDICTED))
+        spectra = model_input(span.restrict(spectra), model.channels, "id")
+        if fits_broadcast(span.n_rows):
+            estimates = _estimates(spectra.join(F.broadcast(due), "id"), model, scaling)
+        elif scaling == "increment":
+            estimates = _estimates(spectra.join(due, "id"), model, scaling)
         else:
-            estimates = predict(spectra, model, ["id"]).withColumnRenamed("predicted", PREDICTED)
-        table.append(stage(estimates).join(due, "id"))
+            estimates = _estimates(spectra, model, scaling).join(due, "id")
+        with writing or nullcontext():
+            table.append(estimates)
+
+
+def _estimates(spectra: DataFrame, model: Estimator, scaling: Scaling) -> DataFrame:
+    keep = [name for name in spectra.columns if name != "intensities"]
+    if scaling == "increment":
+        both = predict_rescaled(stage(spectra).withColumn("run", F.lit(0)), model, "run", keep)
+        return stage(both.withColumnRenamed("predicted_rescaled", PREDICTED))
+    return stage(predict(spectra, model, keep).withColumnRenamed("predicted", PREDICTED))
+
+
+def write_estimates(
+    raw: DataFrame, estimators: Mapping[str, Estimator | None], folder: str
+) -> None:
+    """Score every recorded raw row with each estimator, in one pass, into a new table.
+
+    The table has ``id``, the lab's value, and one column per estimator; a missing one gives nulls.
+    """
+    predict_each(raw, estimators, ["id", TARGET]).write.parquet(folder)
 
 
 def unscored(table: Table, samples: DataFrame, span: IdSpan, scored_ts: Column) -> DataFrame:
@@ -62,7 +82,7 @@ def unscored(table: Table, samples: DataFrame, span: IdSpan, scored_ts: Column)
 
 def score_increment(
     warehouse: Warehouse,
-    raw: DataFrame,
+    raw: Source,
     models: DataFrame,
     run_time: datetime,
     lookback: timedelta | None = SCORE_LOOKBACK,
@@ -74,31 +94,34 @@ def score_increment(
     on each other, which is why the model's training statistics are the default.
     """
     run_time = as_utc(run_time)
-    if model := newest_sound_model(models):
+    if model := deployed_model(models):
         warehouse.recover()
         mark = high_water_marks(warehouse, ["prediction"], run_time, lookback)["prediction"]
         # Rows after the run are read too: an id that was stamped again then is not due yet.
         recent = warehouse.samples.read_period(mark, None)
         in_window = latest_per_id(recent).where(within("sample_ts", None, run_time))
         due = unscored(warehouse.predictions, in_window, IdSpan.of(recent), F.lit(run_time))
-        append_estimates(warehouse.predictions, due, raw, model, scaling)
+        writing = warehouse.predictions.filling_from(mark)
+        append_estimates(warehouse.predictions, due, raw, model, scaling, writing)
 
 
 def score_backlog(
     warehouse: Warehouse, spectra: DataFrame, models: DataFrame, run_time: datetime
 ) -> None:
     """Score every loaded sample, however old, that has an archived spectrum and no prediction."""
-    if model := newest_sound_model(models):
+    if model := deployed_model(models):
         warehouse.recover()
-        archived = latest_per_id(warehouse.samples.read()).join(spectra, "id", "left_semi")
-        due = unscored(warehouse.predictions, archived, IdSpan.of(spectra), F.lit(as_utc(run_time)))
-        append_estimates(warehouse.predictions, due, complete(spectra), model)
+        with transient_scratch(warehouse.spark):
+            loaded = latest_per_id(warehouse.samples.read())
+            archived, scored_ts = stage(loaded.join(spectra, "id", "left_semi")), as_utc(run_time)
+            due = unscored(warehouse.predictions, archived, IdSpan.of(archived), F.lit(scored_ts))
+            append_estimates(warehouse.predictions, due, spectra, model)
 
 
 def run_cycle(
     warehouse: Warehouse,
-    raw: DataFrame,
-    context: DataFrame,
+    raw: Source,
+    context: Source,
     models: DataFrame,
     run_time: datetime,
     catch_up: bool = False,

@@ -1,10 +1,12 @@
 """Model development: from labelled spectra, raw rows or the CSV export to a saved calibration."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchspectra.functions.filters import STANDARD_PREPROCESSING, Preprocessing
 from batchspectra.functions.scalars import finite_or_zero
 from batchspectra.models.calibration import Calibration
 from batchspectra.operators.batches import (
@@ -13,22 +15,13 @@ from batchspectra.operators.batches import (
     segment_batches,
     starts_batch,
 )
-from batchspectra.operators.export_lines import (
-    FILE_ORDER,
-    assign_row_ids,
-    cell_value,
-    channel_values,
-    good_lines,
-)
+from batchspectra.operators.export_lines import cell_value, channel_values, with_status
+from batchspectra.operators.export_splits import CountedExport
 from batchspectra.operators.fitting import choose_pls
 from batchspectra.operators.prediction import predict
-from batchspectra.operators.spectra import TARGET, pack_channels, recorded
-from batchspectra.sources.model_store import (
-    newest_sound_model,
-    next_model_id,
-    read_models,
-    save_model,
-)
+from batchspectra.operators.spectra import TARGET, model_input
+from batchspectra.schemas import CHANNELS
+from batchspectra.sources.model_store import deployed_model, next_model_id, read_models, save_model
 from batchspectra.sources.scratch import stage, transient_scratch
 
 
@@ -37,38 +30,44 @@ def publish(spark: SparkSession, model: Calibration, model_dir: str) -> Calibrat
     model = replace(model, model_id=next_model_id(read_models(spark, model_dir)))
     save_model(spark, model, model_dir)
     version = read_models(spark, model_dir).where(F.col("model_id") == model.model_id)
-    if saved := newest_sound_model(version):
+    if saved := deployed_model(version):
         return saved
     raise ArithmeticError(f"model {model.model_id} has parameters that aren't finite")
 
 
-def train(spectra: DataFrame, model_dir: str) -> tuple[Calibration | None, float | None]:
-    """Publish the best of the PLS candidates, and return its saved copy and its holdout error."""
-    model, holdout_rmse = choose_pls(spectra)
+def train(
+    spectra: DataFrame,
+    model_dir: str,
+    channels: Sequence[int] = CHANNELS,
+    preprocessing: Preprocessing = STANDARD_PREPROCESSING,
+) -> tuple[Calibration | None, float | None]:
+    """Publish the best of the PLS candidates, and return its saved copy and its holdout error.
+
+    The spectra hold just ``channels``. Those labels and the filters are saved with the model, so
+    scoring needs nothing else.
+    """
+    model, holdout_rmse = choose_pls(spectra, channels=channels, preprocessing=preprocessing)
     return model and publish(spectra.sparkSession, model, model_dir), holdout_rmse
 
 
 def calibration_set_of_export(
-    checked: DataFrame, n_batches: int = CALIBRATION_BATCHES
+    scanned: DataFrame, channels: range = CHANNELS, n_batches: int = CALIBRATION_BATCHES
 ) -> DataFrame:
-    """The recorded spectra of an export's first batches, under the ids that an ingest gives them.
+    """The recorded spectra of a ``scan_export``'s first batches, under the ids of an ingest.
 
     A missing lab value counts as 0.
     """
-    # The first cell is tested first, so that later batches are passed over without validation.
-    marker = starts_batch(cell_value("time_h")) & (F.col("status") == "good")
-    leading = LeadingBatches.find(checked, n_batches, FILE_ORDER, marker)
-    numbered = assign_row_ids(good_lines(checked.where(~leading.later())))
-    return numbered.where(leading.inside() & (cell_value("raman_recorded") == 1)).select(
-        "id",
-        F.coalesce(cell_value(TARGET), F.lit(0.0)).alias(TARGET),
-        channel_values().alias("intensities"),
+    intensities = channel_values(channels).alias("intensities")
+    lines = CountedExport(with_status(scanned)).good_lines()
+    leading = LeadingBatches.find(lines, n_batches, marker=starts_batch(cell_value("time_h")))
+    return lines.where(leading.inside() & (cell_value("raman_recorded") == 1)).select(
+        "id", F.coalesce(cell_value(TARGET), F.lit(0.0)).alias(TARGET), intensities
     )
 
 
-def recorded_spectra(raw: DataFrame) -> DataFrame:
+def recorded_spectra(raw: DataFrame, channels: Sequence[int] = CHANNELS) -> DataFrame:
     """The recorded spectra of wide raw rows. A missing lab value counts as 0."""
-    return pack_channels(recorded(raw), "id", TARGET).withColumn(TARGET, finite_or_zero(TARGET))
+    return model_input(raw, channels, "id", TARGET).withColumn(TARGET, finite_or_zero(TARGET))
 
 
 def run_campaign(

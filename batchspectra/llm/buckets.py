@@ -7,48 +7,56 @@ their frequent keys.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchspectra.llm import arrays
 from batchspectra.llm.corpus import Corpus
 from batchspectra.llm.tasks import flat_map
 
-TEXT_BYTES_PER_BUCKET = 4 << 20
+TEXT_BYTES_PER_BUCKET = 5 << 20
 
 
-def reduce_by_bucket(
-    corpus: Corpus, emit: Callable, dtypes: Sequence[str], reduce: Callable, fields: str
-) -> DataFrame:
-    """Bring together the records that have the same routing hash, and reduce them.
+class Buckets:
+    """The buckets for a corpus's records, whose fields have the given NumPy types."""
 
-    ``emit(doc_ids, texts)`` returns the routing hashes and then one array for each of ``dtypes``.
-    ``reduce`` gets those arrays for a whole bucket, and returns the columns named in ``fields``.
-    """
-    n_buckets = max(math.ceil(corpus.n_bytes / TEXT_BYTES_PER_BUCKET), 4 * corpus.n_partitions)
-    packed_names = [f"field_{number}" for number in range(len(dtypes))]
-    result_names = StructType.fromDDL(fields).names
+    def __init__(self, corpus: Corpus, *dtypes: str):
+        self.n_partitions = corpus.n_partitions
+        per_partition = math.ceil(corpus.n_bytes / self.n_partitions / TEXT_BYTES_PER_BUCKET)
+        self.count = self.n_partitions * max(per_partition, 1)
+        self.dtypes = {f"field_{number}": dtype for number, dtype in enumerate(dtypes)}
+        self.fields = ", ".join(["bucket long", *(f"{name} binary" for name in self.dtypes)])
 
-    def pack(doc_ids, texts):
-        routes, *columns = emit(doc_ids.to_numpy(), texts)
-        buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
+    def pack(self, routes: np.ndarray, *columns: np.ndarray) -> Iterator:
+        """The columns of ``fields`` for some records. Equal routing hashes share a bucket."""
+        buckets = (routes % self.count).astype(np.min_scalar_type(self.count))
         order = np.argsort(buckets, kind="stable")
         offsets = arrays.run_offsets(buckets[order])
-        yield buckets[order[offsets[:-1]]]
-        for column, dtype in zip(columns, dtypes, strict=True):
+        yield buckets[order[offsets[:-1]]].astype(np.int64)
+        for column, dtype in zip(columns, self.dtypes.values(), strict=True):
             yield arrays.binary_array(column.astype(dtype, copy=False)[order], offsets)
 
-    def unpack(bucket: pa.Table) -> pa.Table:
-        columns = (
-            arrays.byte_view(bucket[name].combine_chunks())[0].view(dtype)
-            for name, dtype in zip(packed_names, dtypes)
-        )
-        return pa.table(list(reduce(*columns)), result_names)
-
-    packed_fields = ", ".join(["bucket long", *(f"{name} binary" for name in packed_names)])
-    packed = flat_map(corpus.texts, pack, packed_fields).repartition(corpus.n_partitions, "bucket")
-    return packed.groupBy("bucket").applyInArrow(unpack, fields)
+    def fill(self, texts: DataFrame, emit: Callable) -> DataFrame:
+        """Pack the routing hashes and the records that ``emit(doc_ids, texts)`` returns."""
+        return flat_map(texts, lambda ids, own: self.pack(*emit(ids.to_numpy(), own)), self.fields)
+
+    def reduce(self, packed: DataFrame, kernel: Callable, fields: str) -> DataFrame:
+        """Call ``kernel`` with each bucket's records; it returns the columns named in ``fields``."""
+        names = StructType.fromDDL(fields).names
+
+        def unpack(bucket: pa.Table) -> pa.Table:
+            columns = (
+                arrays.byte_view(bucket[name].combine_chunks())[0].view(dtype)
+                for name, dtype in self.dtypes.items()
+            )
+            return pa.table(list(kernel(*columns)), names)
+
+        # Hashing so few buckets again would give some tasks twice the share of others.
+        dealt = packed.withColumn("task", (F.col("bucket") % self.n_partitions).cast("int"))
+        dealt = dealt.repartitionById(self.n_partitions, "task")
+        return dealt.groupBy("task", "bucket").applyInArrow(unpack, fields)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchspectra.llm import arrays
-from batchspectra.llm.buckets import reduce_by_bucket
+from batchspectra.llm.buckets import Buckets
 from batchspectra.llm.components import smallest_reachable
 from batchspectra.llm.corpus import Corpus
 from batchspectra.llm.metric_join import MetricJoin
@@ -109,10 +109,13 @@ class _Search:
 
     def _not_isolated(self, copies: DataFrame) -> DataFrame:
         """The representatives that share enough shingles with the whole corpus to have a link."""
-        emit = partial(_first_holders, size=self.shingle_words)
-        fields = "doc_id long, n_private long"
-        private = reduce_by_bucket(self.corpus, emit, ["u4", "i8"], _count_private, fields)
-        private = private.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
+        by_shingle = Buckets(self.corpus, "u4", "i8")
+        by_document = Buckets(self.corpus, "i8", "u4")
+        holders = by_shingle.fill(self.corpus.texts, partial(_first_holders, size=self.shingle_words))
+        sole_holders = by_shingle.reduce(
+            holders, lambda *records: by_document.pack(*_sole_holders(*records)), by_document.fields
+        )
+        private = by_document.reduce(sole_holders, _add_counts, "doc_id long, n_private long")
         rows = copies.where("doc_id = representative_id AND n_shingles > 0")
         rows = rows.join(private, "doc_id", "left").fillna({"n_private": 0})
         least, whole = self.threshold.as_integer_ratio()
@@ -189,7 +192,14 @@ def _first_holders(doc_ids: np.ndarray, texts: pa.Array, size: int) -> tuple[np.
     return hashes, hashes >> 32, np.delete(np.repeat(doc_ids, np.diff(offsets)), surplus)
 
 
-def _count_private(fingerprints: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sole_holders(fingerprints: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How many of a bucket's shingles each document has to itself, routed by document."""
     order = arrays.hash_order(fingerprints.astype(np.uint64) << 32)
     offsets = arrays.run_offsets(fingerprints[order])
-    return np.unique(doc_ids[order[offsets[:-1][np.diff(offsets) == 1]]], return_counts=True)
+    doc_ids, counts = np.unique_counts(doc_ids[order[offsets[:-1][np.diff(offsets) == 1]]])
+    return arrays.mix(doc_ids), doc_ids, counts
+
+
+def _add_counts(doc_ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    doc_ids, numbers = np.unique_inverse(doc_ids)
+    return doc_ids, np.bincount(numbers, counts).astype(np.int64)

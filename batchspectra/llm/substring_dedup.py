@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchspectra.llm import arrays
-from batchspectra.llm.buckets import reduce_by_bucket
+from batchspectra.llm.buckets import Buckets
 from batchspectra.llm.corpus import Corpus
 from batchspectra.llm.phases import run_phases
 from batchspectra.llm.tasks import flat_map, free_name, map_rows
@@ -77,9 +77,9 @@ def repeated_edges(corpus: Corpus, k: int) -> DataFrame:
     An edge is identified by its bucket and an independent 64-bit fingerprint, so the chance that
     it meets a false twin stays near 1e-13 however large the corpus is.
     """
-    emit = partial(_first_uses, k=k)
-    fields = "doc_id long, source_id long, position long"
-    return reduce_by_bucket(corpus, emit, ["u8", "i8", "u2", "u2"], _later_uses, fields)
+    buckets = Buckets(corpus, "u8", "i8", "u2", "u2")
+    uses = buckets.fill(corpus.texts, partial(_first_uses, k=k))
+    return buckets.reduce(uses, _later_uses, "doc_id long, source_id long, position long")
 
 
 def _first_uses(doc_ids: np.ndarray, texts: pa.Array, k: int) -> tuple[np.ndarray, ...]:

@@ -3,12 +3,12 @@
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 
 from batchspectra.llm import arrays
 
-CACHE_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 110
+# A cache takes 16 bytes for each slot, and as much again for the ids.
+N_SLOTS = 1 << 21
+_WORDS_PER_SLOT, _IDS_PER_SLOT = 0.65, 4
 
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -17,15 +17,18 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Remembers the ids of words until ``CACHE_BYTES`` are used; frequent words come early.
+    """An open-addressed table of words' ids. Once full it takes no more; frequent words come early.
 
     ``encode_words`` takes distinct words, and returns their int32 ids end to end, with offsets.
+    A word is known by its 64-bit hash, so a new one passes for a known one with a chance of 1e-13.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode_words = encode_words
-        self.known: dict[bytes, bytes] = {}
-        self.room = CACHE_BYTES
+        self.keys = np.zeros(N_SLOTS, np.uint64)
+        self.starts, self.lengths = np.zeros((2, N_SLOTS), np.int32)
+        self.ids = np.zeros(_IDS_PER_SLOT * N_SLOTS, np.int32)
+        self.n_words = self.n_ids = 0
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, divides: np.ndarray
@@ -35,19 +38,43 @@ class WordCache:
         is_cut[1:-1] = divides
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = arrays.binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = arrays.byte_view(packed.take(words.indices))
-        return ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self.known.get, words))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        if missing:
-            encoded = self.encode_words([words[n].decode(errors="replace") for n in missing])
-            for number, ids in zip(missing, arrays.binary_array(*encoded).to_pylist()):
-                packed[number] = ids
-                if self.room > 0:
-                    self.known[words[number]] = ids
-                    self.room -= _BYTES_PER_ENTRY + len(words[number]) + len(ids)
-        return packed
+        keys = np.maximum(arrays.span_hashes(data, cuts[:-1], cuts[1:]), 1)
+        slots = self._probe(keys)
+        starts, lengths = self.starts[slots], self.lengths[slots]
+
+        missing = np.flatnonzero(self.keys[slots] == 0)
+        if len(missing):
+            _, firsts, numbers = np.unique(keys[missing], return_index=True, return_inverse=True)
+            new, text = missing[firsts], data.tobytes()
+            bounds = zip(cuts[new].tolist(), cuts[new + 1].tolist())
+            encoded = self.encode_words([text[a:b].decode(errors="replace") for a, b in bounds])
+            places = self._add(keys[new], slots[new], *encoded)
+            starts[missing], lengths[missing] = places[numbers], np.diff(places)[numbers]
+        ids = self.ids[arrays.ranges(starts, lengths)]
+        return ids, arrays.offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
+        """The slot that holds each key, or else the free one where it belongs."""
+        slots = (keys % len(self.keys)).view(np.int64)
+        found = self.keys[slots]
+        seeking, step = np.flatnonzero((found != keys) & (found != 0)), 1
+        while len(seeking):
+            slots[seeking] = (slots[seeking] + step) % len(self.keys)
+            found = self.keys[slots[seeking]]
+            seeking, step = seeking[(found != keys[seeking]) & (found != 0)], step + 1
+        return slots
+
+    def _add(self, keys, slots, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Put new words' ids behind the known ones, for good if there is room, and say where."""
+        places = self.n_ids + offsets
+        if places[-1] > len(self.ids):
+            self.ids = np.pad(self.ids, (0, len(ids)))
+        self.ids[self.n_ids : places[-1]] = ids
+        fill = max((self.n_words + len(keys)) / _WORDS_PER_SLOT, places[-1] / _IDS_PER_SLOT)
+        if fill <= len(self.keys):
+            # Of two new words that want one slot, the second waits for its next occurrence.
+            slots, winners = np.unique(slots, return_index=True)
+            self.n_words, self.n_ids = self.n_words + len(slots), places[-1]
+            self.starts[slots], self.lengths[slots] = places[winners], np.diff(places)[winners]
+            self.keys[slots] = keys[winners]
+        return places

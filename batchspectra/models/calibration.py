@@ -1,13 +1,24 @@
 """A linear calibration, and the standardized regression problem that one is fitted to."""
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from batchspectra.functions.filters import STANDARD_PREPROCESSING, Preprocessing
 from batchspectra.models.moments import MIN_DEVIATION, Moments, scaling_stds
+from batchspectra.schemas import CHANNELS
+
+
+class Estimator(Protocol):
+    """What scoring needs of a fitted model, of whatever kind."""
+
+    channels: Sequence[int]
+
+    def raw_scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from a block of raw spectra of ``channels`` to one estimate for each."""
 
 
 class Errors(NamedTuple):
@@ -40,6 +51,7 @@ class Calibration:
     n_rows: int | None = None
     model_id: int = 1
     preprocessing: Preprocessing = STANDARD_PREPROCESSING
+    channels: Sequence[int] = tuple(CHANNELS)
 
     def standardize(self, features: np.ndarray) -> np.ndarray:
         return (features - self.means) / self._divisors()

@@ -5,13 +5,11 @@ from typing import Self
 
 import numpy as np
 
-from batchspectra.models.moments import scaling_stds
-from batchspectra.models.projection import sample_axes
+from batchspectra.models.moments import Moments, scaling_stds
 
 CURVE_BITS = 40
 
 _N_AXES = 16
-_ORDINARY_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -27,13 +25,10 @@ class Curves:
     spreads: np.ndarray
 
     @classmethod
-    def through(cls, sample: np.ndarray) -> Self:
-        """Curves for data like the sample. Its farthest rows are ignored, as faulty readouts."""
-        remoteness = np.linalg.norm(sample - np.median(sample, axis=0), axis=1)
-        ordinary = sample[remoteness <= np.quantile(remoteness, _ORDINARY_SHARE)]
-        centre = ordinary.mean(axis=0)
-        axes = sample_axes(ordinary - centre, _N_AXES)
-        return cls(centre, axes, ((ordinary - centre) @ axes).std(axis=0))
+    def through(cls, moments: Moments) -> Self:
+        """Curves along the principal axes of the rows that have these moments."""
+        variances, axes = np.linalg.eigh(moments.times(np.eye(len(moments.mean))) / moments.n)
+        return cls(moments.mean, axes[:, -_N_AXES:], np.sqrt(variances[-_N_AXES:].clip(0)))
 
     def positions(self, points: np.ndarray, n_curves: int, seed: int) -> np.ndarray:
         """Each point's position on each curve."""

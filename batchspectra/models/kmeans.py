@@ -1,13 +1,10 @@
-"""Starting centres for k-means, found on a small weighted sample."""
+"""Starting centres for k-means, found by grouping a few weighted points."""
 
 import numpy as np
 
-from batchspectra.models.projection import sample_axes
-
 # Squared distance below which two rows differ only by rounding.
 SAME_POINT = 1e-12
 
-_SEARCH_DIMENSIONS = 24
 _RESTARTS = 40
 _MAX_STEPS = 30
 
@@ -49,9 +46,9 @@ def _one_search(
 
 
 def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` centres: the best of many searches among the sample's leading dimensions."""
-    centred = points - np.average(points, axis=0, weights=weights)
-    reduced = centred @ sample_axes(centred * np.sqrt(weights)[:, None], _SEARCH_DIMENSIONS, seed)
+    """Up to ``k`` centres: those of the cheapest of many searches."""
+    # Coordinates within the points' own span keep every distance, and are far fewer.
+    reduced = np.linalg.qr(points.T, mode="r").T
     random = np.random.default_rng(seed)
     searches = (_one_search(reduced, weights, k, random) for _ in range(_RESTARTS))
     return _means(points, weights, min(searches, key=lambda search: search[0])[1])

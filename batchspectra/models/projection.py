@@ -27,18 +27,6 @@ def principal_axes(moments: Moments, count: int) -> np.ndarray:
     return axes * signs * (variances > _NEGLIGIBLE_SHARE * variances[0])
 
 
-def sample_axes(centred: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """Approximate leading principal axes of a few centred rows, as columns.
-
-    This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011).
-    """
-    basis = np.random.default_rng(seed).standard_normal((centred.shape[1], count + 8))
-    for _ in range(3):
-        basis = np.linalg.qr(centred.T @ (centred @ basis)).Q
-    scores = centred @ basis
-    return basis @ np.linalg.eigh(scores.T @ scores).eigenvectors[:, ::-1][:, :count]
-
-
 def discriminant(negative: Moments, positive: Moments, ridge: float) -> tuple[np.ndarray, float]:
     """Weights and offset of the log odds of the positive class, by linear discriminant analysis.
 

@@ -20,7 +20,6 @@ from batchspectra.operators.ordered import (
     with_chunks,
 )
 from batchspectra.schemas import BATCH_START_HOURS
-from batchspectra.session import task_count
 from batchspectra.sources.scratch import stage
 
 # Batches that are complete at the first deployment, and on which the model is calibrated.
@@ -79,16 +78,11 @@ class LeadingBatches:
 
     @classmethod
     def find(
-        cls,
-        rows: DataFrame,
-        count: int = CALIBRATION_BATCHES,
-        order: Sequence[str] = ("id",),
-        marker: Column | None = None,
+        cls, rows: DataFrame, count: int = CALIBRATION_BATCHES, marker: Column | None = None
     ) -> "LeadingBatches":
         """Locate the first ``count`` batches by a top-k over the markers, without a shuffle."""
-        markers = rows.where(starts_batch() if marker is None else marker).select(*order)
-        first = markers.coalesce(task_count(rows.sparkSession)).orderBy(*order).limit(count + 1)
-        return cls(count, first.collect())
+        markers = rows.where(starts_batch() if marker is None else marker).select("id")
+        return cls(count, markers.orderBy("id").limit(count + 1).collect())
 
     def later(self) -> Column:
         """True for the rows of all later batches."""
@@ -99,13 +93,7 @@ class LeadingBatches:
         return self._from_start(0) & ~self.later()
 
     def _from_start(self, index: int) -> Column:
-        if index >= len(self.starts):
-            return F.lit(False)
-        *major, (name, value) = self.starts[index].asDict().items()
-        condition = F.col(name) >= value
-        for name, value in reversed(major):
-            condition = (F.col(name) > value) | ((F.col(name) == value) & condition)
-        return condition
+        return F.col("id") >= self.starts[index].id if index < len(self.starts) else F.lit(False)
 
 
 def batch_context(

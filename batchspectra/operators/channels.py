@@ -23,7 +23,6 @@ from batchspectra.operators.spectra import (
 )
 from batchspectra.operators.summaries import Summaries, summarize
 from batchspectra.schemas import CHANNELS, N_CHANNELS, RAW_CHANNELS, SATURATION_COUNT
-from batchspectra.session import task_count
 from batchspectra.sources.frames import empty_frame, small_frame
 
 _STRIP_LENGTH = 100
@@ -130,7 +129,6 @@ def channel_quantiles(spectra: DataFrame, sketch_size: int = 1024) -> DataFrame:
     )
     sketched = (
         complete(spectra)
-        .coalesce(task_count(spectra.sparkSession))
         .select(F.posexplode(strips).alias("offset", "strips"))
         .groupBy("offset")
         .agg(F.array(*sketches).alias("sketches"))

@@ -1,8 +1,10 @@
 """K-means over standardized spectra, with the same result however the rows are stored.
 
 A few faulty readouts can hold most of the variance, and one random start then often ends far from
-the best division. Many starts are therefore tried on a small sample that is drawn to include such
-rows, and the best is refined by Lloyd's algorithm over the whole table.
+the best division. So k-means|| (Bahmani et al., 2012) draws many seeds from the whole table, and
+every row joins the cell of its nearest seed. A grouping of those cells has a cost over all rows
+that follows from the cells' means and sizes alone. Many starts are compared by that cost, and the
+best is refined by Lloyd's algorithm.
 """
 
 from collections.abc import Callable
@@ -29,16 +31,17 @@ from batchspectra.sources.scratch import stage
 
 Points = Callable[[pa.RecordBatch | pa.Table], np.ndarray]
 
+_SEEDING_ROUNDS = 3
 _MAX_PASSES = 100
 
 
 def cluster_spectra(
-    spectra: DataFrame, k: int = 4, sample_size: int = 2048, tolerance: float = 0.015, seed: int = 1
+    spectra: DataFrame, k: int = 4, oversampling: int = 64, tolerance: float = 0.015, seed: int = 1
 ) -> DataFrame:
     """Each complete spectrum's ``cluster_no`` and its ``distance`` from that cluster's mean.
 
     Clusters are numbered by their lowest id. At most the share ``tolerance`` of the rows is nearer
-    to another cluster's mean.
+    to another cluster's mean. Each round of seeding draws ``oversampling`` rows.
     """
     rows = complete(spectra)
     scaler = fit_scaler(rows)
@@ -50,7 +53,9 @@ def cluster_spectra(
     def points(block: pa.RecordBatch | pa.Table) -> np.ndarray:
         return (features_of(block) - mean) / stds
 
-    start = starting_centres(*_weighted_sample(rows, points, sample_size, seed), k, seed)
+    cells = _cells(rows, points, _draw_seeds(rows, points, oversampling, seed))
+    sizes = np.array([cell.n for cell in cells], float)
+    start = starting_centres(np.array([cell.mean for cell in cells]), sizes, k, seed)
     centres, means = _refine(rows, points, start, k, tolerance * scaler.n)
 
     assigned = stage(_assign(rows, points, centres, means))
@@ -60,20 +65,26 @@ def cluster_spectra(
     return assigned.select("id", "batch_number", cluster_no.alias("cluster_no"), "distance")
 
 
-def _weighted_sample(
-    rows: DataFrame, points: Points, size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup, 2007) that favours rows far from the mean."""
+def _draw_seeds(rows: DataFrame, points: Points, per_round: int, seed: int) -> np.ndarray:
+    """The mean, and rounds of rows drawn by their squared distance from the seeds so far."""
+    seeds = np.zeros((1, N_CHANNELS))
+    for turn in range(_SEEDING_ROUNDS):
+        draw = F.xxhash64(F.lit(seed), F.lit(turn), "id")
+        uniform = (F.shiftrightunsigned(draw, 11) + 1) / 2.0**53
+        rated = _assign(rows, points, seeds, seeds)
+        drawn = fetch_top(rows, rated.withColumn("score", F.col("distance") ** 2 / uniform), per_round)
+        seeds = np.vstack([seeds, points(drawn)])
+    return seeds
+
 
-    def importance(matrix: np.ndarray) -> np.ndarray:
-        return N_CHANNELS + squared_distances(matrix, 0.0)
+def _cells(rows: DataFrame, points: Points, seeds: np.ndarray) -> list[Spread]:
+    """The size and mean of the rows that are nearest to each seed."""
+
+    def label(matrix: np.ndarray) -> list[np.ndarray]:
+        return [nearest_centre(matrix, seeds)]
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 1) / 2.0**53
-    rated = map_spectra(rows, ["id"], "importance double", lambda b: [importance(points(b))])
-    drawn = fetch_top(rows, rated.withColumn("score", F.col("importance") / uniform), size)
-    sample = points(drawn)
-    threshold = values_of(drawn, "score").min() if len(sample) == size else 0.0
-    return sample, np.maximum(1.0, threshold / importance(sample))
+    cells = summarize(rows.select("intensities"), Spread, points, ["cell"], label)
+    return list(cells.collect(max_groups=len(seeds)).values())
 
 
 def _assign(rows: DataFrame, points: Points, centres: np.ndarray, means: np.ndarray) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchspectra.functions.scalars import finite_or_null
 from batchspectra.operators.ordered import before, so_far
@@ -19,6 +20,7 @@ FILE_ORDER = ("file_name", "line_no")
 MALFORMED = ("too_few_cells", "too_many_cells", "bad_value")
 MISSING = ("", "NaN")
 N_CELLS = len(EXPORT)
+ORDINARY_NUMBER = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 _HEADER_START = EXPORT_HEADERS["time_h"]
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
@@ -29,9 +31,9 @@ _BLOCK_BITS = 10
 def _ordinary_line_pattern() -> str:
     """Matches a line whose numbers are too short to overflow, which is nearly every good line."""
     integer = r"[+-]?+[0-9]{1,18}+"
-    number = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
     *leading, last = (
-        rf" *+(?:{integer if field.dataType == LONG else number}|NaN)?+ *+" for field in EXPORT
+        rf" *+(?:{integer if field.dataType == LONG else ORDINARY_NUMBER}|NaN)?+ *+"
+        for field in EXPORT
     )
 
     def repeated(cell: str, count: int) -> str:
@@ -128,11 +130,11 @@ def status_counts(tally: DataFrame) -> DataFrame:
 
 
 def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
-    """Add ``id``, which counts the lines in file order without gaps, from ``after_id + 1``.
+    """Add ``id``, which counts archived lines in file order without gaps, from ``after_id + 1``.
 
     Lines are counted per block of line numbers. Running totals over a file's blocks, and over the
     files, give each block the id before its first line, which goes in front of the block as an
-    extra row. The text is shuffled once, into balanced ranges of consecutive ids.
+    extra row. The rows are shuffled once, so leave their text behind.
     """
     block_key = ["file_name", "block"]
     lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
@@ -163,10 +165,10 @@ def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
     )
 
 
-def parse_samples(good: DataFrame, *keep: str) -> DataFrame:
+def parse_samples(good: DataFrame, *keep: str, schema: StructType = EXPORT) -> DataFrame:
     """The ``keep`` columns of good lines, followed by every cell under the declared schema."""
     bare = F.replace(F.replace("line_text", F.lit(" ")), F.lit("NaN"))
-    cells = F.inline(F.array(F.from_csv("bare", EXPORT.simpleString())))
+    cells = F.inline(F.array(F.from_csv("bare", schema.json())))
     # With the kept columns already in place, each wide row is assembled only once.
     return good.select(*keep, bare.alias("bare")).select(*keep, cells)
 
@@ -176,14 +178,16 @@ def _typed(cell: Column, data_type: str) -> Column:
     return F.when(~cell.isin(*MISSING), cell.try_cast(data_type))
 
 
-def cell_value(name: str) -> Column:
+def cell_value(name: str, schema: StructType = EXPORT) -> Column:
     """One column of the declared schema, read from a good line without splitting all of it."""
-    leading = F.substring_index("line_text", ",", EXPORT.names.index(name) + 1)
-    return _typed(F.substring_index(leading, ",", -1), EXPORT[name].dataType.simpleString())
+    leading = F.substring_index("line_text", ",", schema.names.index(name) + 1)
+    return _typed(F.substring_index(leading, ",", -1), schema[name].dataType.simpleString())
 
 
 def channel_values(channels: range = CHANNELS) -> Column:
     """A run of a good line's channel cells as an array, with missing cells as null."""
+    if not (channels and channels.step == -1 and set(channels) <= set(EXPORT_CHANNELS)):
+        raise ValueError(f"{channels} is no falling run of the export's channels")
     first = EXPORT.names.index(channel_columns(channels)[0])
     return F.transform(
         F.slice(split_cells(), first + 1, len(channels)), lambda cell: _typed(cell, "double")

@@ -5,6 +5,7 @@ depend on the number of rows.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import spectra_of, values_of
-from batchspectra.functions.filters import STANDARD_PREPROCESSING
+from batchspectra.functions.filters import STANDARD_PREPROCESSING, Preprocessing
 from batchspectra.functions.scalars import is_finite, is_holdout
 from batchspectra.models.calibration import Calibration
 from batchspectra.models.moments import Moments
+from batchspectra.models.network import Network
 from batchspectra.models.pls import MAX_COMPONENTS, PlsFit, best_candidate
 from batchspectra.operators.spectra import (
     TARGET,
@@ -40,19 +42,22 @@ def features_and_target(block: pa.RecordBatch) -> np.ndarray:
 
 
 def labelled_moments(
-    spectra: DataFrame, vectors: Vectors = features_and_target, **keys: Column
+    spectra: DataFrame,
+    vectors: Vectors = features_and_target,
+    n_channels: int = N_CHANNELS,
+    **keys: Column,
 ) -> Summaries:
     """The moments of the labelled spectra, for each combination of the given key expressions."""
     key_columns = (key.cast("long").alias(name) for name, key in keys.items())
-    rows = labelled(spectra).select("intensities", TARGET, *key_columns)
+    rows = labelled(spectra, n_channels).select("intensities", TARGET, *key_columns)
     return summarize(rows, Moments, vectors, list(keys))
 
 
 def split_moments(
-    spectra: DataFrame, vectors: Vectors = features_and_target
+    spectra: DataFrame, vectors: Vectors = features_and_target, n_channels: int = N_CHANNELS
 ) -> tuple[Moments | None, Moments | None]:
     """The moments of the training rows and of the holdout rows, from one pass."""
-    sides = labelled_moments(spectra, vectors, side=is_holdout()).collect(max_groups=2)
+    sides = labelled_moments(spectra, vectors, n_channels, side=is_holdout()).collect(max_groups=2)
     return sides.get(TRAINING), sides.get(HOLDOUT)
 
 
@@ -63,16 +68,36 @@ def fit_pls(spectra: DataFrame, n_components: int = MAX_COMPONENTS) -> PlsFit |
 
 
 def choose_pls(
-    spectra: DataFrame, max_components: int = MAX_COMPONENTS
+    spectra: DataFrame,
+    max_components: int = MAX_COMPONENTS,
+    channels: Sequence[int] = CHANNELS,
+    preprocessing: Preprocessing = STANDARD_PREPROCESSING,
 ) -> tuple[Calibration | None, float | None]:
-    """The model, fitted on the training rows, with the lowest holdout error, and that error."""
-    training, holdout = split_moments(spectra)
+    """The model, fitted on the training rows, with the lowest holdout error, and that error.
+
+    ``channels`` are the labels of the spectra's intensities; the model keeps them and its filters.
+    """
+    training, holdout = split_moments(
+        spectra, lambda block: with_target(preprocessing(spectra_of(block)), block), len(channels)
+    )
     if training is None:
         return None, None
     model = best_candidate(PlsFit(training, max_components).candidates(), holdout)
+    model = replace(model, channels=tuple(channels), preprocessing=preprocessing)
     return model, holdout and model.errors(holdout).rmse
 
 
+def fit_network(
+    spectra: DataFrame, n_components: int = 8, n_units: int = 48, ridge: float = 1e-3, seed: int = 1
+) -> Network | None:
+    """A non-linear regressor of all labelled spectra; None if there are none."""
+    if not (fit := fit_pls(spectra, n_components)):
+        return None
+    network = Network.over(fit, n_units, seed)
+    units = labelled_moments(spectra, lambda b: with_target(network.units(features_of(b)), b))
+    return network.trained(units.total(), ridge)
+
+
 def channel_importance(spectra: DataFrame) -> DataFrame:
     """Each channel's variable importance in projection, in the fit to all labelled spectra."""
     rows = []

@@ -2,18 +2,24 @@
 
 Spectra are sorted along a few space-filling curves and each curve is cut into cells of a fixed
 number of candidates. A spectrum searches its cell on every curve, so the work grows linearly with
-the table. Distances are always the true ones.
+the table. Distances are always the true ones. The true neighbours of a few probe spectra are found
+in one pass, and curves are added until the search does well enough on those.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchspectra.functions.blocks import values_of
+from batchspectra.functions.blocks import in_blocks, values_of
 from batchspectra.functions.scalars import finite_or_null
 from batchspectra.models.curves import CURVE_BITS, Curves
-from batchspectra.models.kmeans import squared_distances
+from batchspectra.models.kmeans import SAME_POINT, squared_distances
+from batchspectra.models.moments import Moments
+from batchspectra.operators.channels import fit_scaler
 from batchspectra.operators.ordered import (
     group_sum,
     scan,
@@ -23,11 +29,16 @@ from batchspectra.operators.ordered import (
     with_chunks,
 )
 from batchspectra.operators.spectra import TARGET, complete, features_of, fetch_top, map_spectra
+from batchspectra.operators.summaries import summarize
 from batchspectra.sources.frames import empty_frame
 from batchspectra.sources.scratch import stage
 
 _MATCHES = "id long, neighbor_id long, distance double, neighbor_concentration double"
-_SAMPLE_SIZE = 1024
+# A neighbour is close enough within this multiple of the true distance at its rank.
+CLOSE_ENOUGH = 1.2
+_MAX_ROUNDS = 16
+# The rows farthest from the mean are mostly faulty readouts, and don't shape the curves.
+_ORDINARY_SHARE = 0.9
 
 # Low bits of the sort key that spread equal spectra over many chunks. The key stays exact as a
 # double, which is how chunks are cut.
@@ -35,29 +46,46 @@ _SPREAD_BITS = 53 - CURVE_BITS
 
 
 def similar_spectra(
-    spectra: DataFrame, k: int = 5, n_curves: int = 3, cell_size: int = 1536, seed: int = 1
+    spectra: DataFrame,
+    k: int = 5,
+    min_share: float = 0.98,
+    n_probes: int = 512,
+    n_curves: int = 3,
+    cell_size: int = 1536,
+    seed: int = 1,
 ) -> DataFrame:
     """For each complete spectrum, ``k`` close ones from other batches, or all if there are fewer.
 
-    More curves or larger cells find closer neighbours, at a proportional cost.
+    Rounds of ``n_curves`` curves are searched until ``min_share`` of the neighbours of
+    ``n_probes`` random spectra are close enough. The defaults leave the whole table's share
+    several standard errors above 95%, at any size. Raises if no number of rounds will do.
     """
     if cell_size < k * (k + 1):
         raise ValueError(f"cells of {cell_size} cannot be sure to hold {k} neighbours")
-    rows = complete(spectra)
-    lottery = rows.select("id", F.xxhash64(F.lit(seed), "id").alias("score"))
-    sample = fetch_top(rows, lottery, _SAMPLE_SIZE)
-    matches = empty_frame(spectra.sparkSession, _MATCHES)
-    if len(sample):
-        keyed = _sort_keys(rows, Curves.through(features_of(sample)), n_curves, seed)
-        members = rows.select(
-            "id", "batch_number", "intensities", finite_or_null(TARGET).alias("concentration")
-        )
+    rows = complete(spectra).select(
+        "id", "batch_number", "intensities", finite_or_null(TARGET).alias("concentration")
+    )
+    best = _nearest(empty_frame(spectra.sparkSession, _MATCHES), k)
+    if not (spread := fit_scaler(rows)):
+        return best
+    curves, truth = _fit_curves(rows, spread.mean), _true_distances(rows, n_probes, k, seed)
+    for turn in range(_MAX_ROUNDS):
+        keyed = stage(_sort_keys(rows, curves, n_curves, seed + turn))
         matches = (
-            members.join(stage(_cells(stage(keyed), k, cell_size)), "id")
+            rows.join(stage(_cells(keyed, spread.n, k, cell_size)), "id")
             .groupBy("curve", "cell", "part")
             .applyInArrow(lambda cell: _search_cell(cell, k), _MATCHES)
         )
+        best = stage(_nearest(matches.unionByName(best.drop("neighbor_rank")), k))
+        is_close = F.col("distance") <= CLOSE_ENOUGH * F.col("true_distance") + 1e-9
+        probed = best.join(F.broadcast(truth), ["id", "neighbor_rank"])
+        (share,) = probed.agg(F.avg(is_close.cast("int"))).first()
+        if share is None or share >= min_share:
+            return best
+    raise ArithmeticError(f"only {share:.1%} of the neighbours are close enough; use larger cells")
+
 
+def _nearest(matches: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     return (
         matches.dropDuplicates(["id", "neighbor_id"])
@@ -67,6 +95,44 @@ def similar_spectra(
     )
 
 
+def _fit_curves(rows: DataFrame, mean: np.ndarray) -> Curves:
+    """Curves from the moments of all ordinary rows."""
+
+    def remoteness(block: pa.RecordBatch) -> list[np.ndarray]:
+        return [squared_distances(features_of(block), mean)]
+
+    rated = map_spectra(rows, [], "remoteness double", remoteness)
+    (limit,) = rated.approxQuantile("remoteness", [_ORDINARY_SHARE], 0.001)
+
+    def ordinary(block: pa.RecordBatch) -> np.ndarray:
+        points = features_of(block)
+        return points[squared_distances(points, mean) <= limit * (1 + 1e-9) + SAME_POINT]
+
+    return Curves.through(summarize(rows.select("intensities"), Moments, ordinary).total())
+
+
+def _true_distances(rows: DataFrame, n_probes: int, k: int, seed: int) -> DataFrame:
+    """``id, neighbor_rank, true_distance`` for random probes, each measured against every row."""
+    chosen = fetch_top(rows, rows.select("id", F.xxhash64(F.lit(seed), "id").alias("score")), n_probes)
+    probes, probe_ids = features_of(chosen), values_of(chosen, "id")
+    probe_batches = values_of(chosen, "batch_number")[:, None]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full((len(probes), k), np.inf)
+        for block in in_blocks(batches):
+            points, is_own = features_of(block), probe_batches == values_of(block, "batch_number")
+            remoteness = squared_distances(points, 0.0) - 2 * (probes @ points.T)
+            found = np.argsort(np.where(is_own, np.inf, remoteness))[:, :k]
+            squares = np.column_stack([squared_distances(probes, points[at]) for at in found.T])
+            squares[np.take_along_axis(is_own, found, axis=1)] = np.inf
+            least = np.sort(np.hstack([least, squares]))[:, :k]
+        yield pa.record_batch([probe_ids.repeat(k), np.sqrt(least).ravel()], ["id", "true_distance"])
+
+    measured = rows.mapInArrow(measure, "id long, true_distance double")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("true_distance"))
+    return stage(measured.withColumn("neighbor_rank", rank).where(F.col("neighbor_rank") <= k))
+
+
 def _sort_keys(rows: DataFrame, curves: Curves, n_curves: int, seed: int) -> DataFrame:
     located = map_spectra(
         rows,
@@ -81,7 +147,7 @@ def _sort_keys(rows: DataFrame, curves: Curves, n_curves: int, seed: int) -> Dat
     ).select("id", "batch_number", "curve", key.alias("key"))
 
 
-def _cells(keyed: DataFrame, k: int, cell_size: int) -> DataFrame:
+def _cells(keyed: DataFrame, n_rows: int, k: int, cell_size: int) -> DataFrame:
     """Where each id searches on each curve, and whether others there can find it.
 
     A long batch can fill a stretch of a curve on its own. Rows deep inside such a run don't count
@@ -101,7 +167,9 @@ def _cells(keyed: DataFrame, k: int, cell_size: int) -> DataFrame:
             .drop("switches", "run")
         )
 
-    flagged = trailing(with_chunks(keyed, "key"), order, ["curve"], run_limit, near_another_batch)
+    # With this many chunks, a chunk and all chunks' edges both grow only as the root of the rows.
+    chunked = with_chunks(keyed, "key", n_chunks=math.isqrt(n_rows // (2 * run_limit)) + 1)
+    flagged = trailing(chunked, order, ["curve"], run_limit, near_another_batch)
     candidate = F.col("is_candidate").cast("int")
     counted = scan(
         flagged,

@@ -30,7 +30,7 @@ def _chunk_count(rows: DataFrame) -> int:
 def _quantile_cuts(rows: DataFrame, order: str, n_chunks: int) -> list[float]:
     """The distinct inner quantiles of a column, from a KLL sketch."""
     tasks, size = task_count(rows.sparkSession), min(16 * n_chunks + 1024, _MAX_SKETCH_SIZE)
-    rows, sketch = rows.coalesce(tasks), f"kll_sketch_agg_double(double({order}), {size}) AS sketch"
+    sketch = f"kll_sketch_agg_double(double({order}), {size}) AS sketch"
     if tasks > _SKETCH_MERGERS:
         rows = rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(F.expr(sketch))
         sketch = f"kll_merge_agg_double(sketch, {size}) AS sketch"

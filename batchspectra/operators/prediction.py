@@ -1,6 +1,6 @@
 """Applying calibrations to spectra."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import spectra_of, to_matrix, values_of
 from batchspectra.functions.times import CYCLE, ceil_to
-from batchspectra.models.calibration import Calibration
+from batchspectra.models.calibration import Calibration, Estimator
 from batchspectra.models.moments import Spread, scaling_stds
 from batchspectra.operators.accuracy import error_metrics, error_sums
 from batchspectra.operators.relational import join_group_facts, union_all
-from batchspectra.operators.spectra import TARGET, complete, labelled, map_spectra
+from batchspectra.operators.spectra import TARGET, complete, labelled, map_spectra, model_input
 from batchspectra.operators.summaries import summarize
 from batchspectra.sources.frames import empty_frame
 from batchspectra.sources.model_store import model_status, sound_models, to_calibration
@@ -22,8 +22,8 @@ from batchspectra.sources.scratch import stage
 _MODELS_PER_PASS = 256
 
 
-def predict(spectra: DataFrame, model: Calibration | None, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of complete spectra and ``predicted``; no rows without a model.
+def predict(spectra: DataFrame, model: Estimator | None, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``predicted`` for spectra of the model's channels; no rows without a model.
 
     An estimate depends on its own spectrum and the model's training statistics only.
     """
@@ -33,6 +33,28 @@ def predict(spectra: DataFrame, model: Calibration | None, keep: Sequence[str])
     return map_spectra(spectra, keep, "predicted double", lambda block: [score(spectra_of(block))])
 
 
+def predict_each(
+    rows: DataFrame, estimators: Mapping[str, Estimator | None], keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns of raw rows or spectra, and each estimator's estimate under its name.
+
+    Each estimator gets its own channels by label, and a missing channel raises before any work.
+    """
+    given = {name: estimator for name, estimator in estimators.items() if estimator is not None}
+    labels = sorted({channel for estimator in given.values() for channel in estimator.channels})
+    scorers = [(own.raw_scorer(), np.searchsorted(labels, own.channels)) for own in given.values()]
+
+    def estimates(block: pa.RecordBatch) -> list[np.ndarray]:
+        spectra = spectra_of(block)
+        return [score(spectra.take(positions, axis=1)) for score, positions in scorers]
+
+    scored = model_input(rows, labels, *keep)
+    if given:
+        scored = map_spectra(scored, keep, ", ".join(f"{name} double" for name in given), estimates)
+    nulls = {name: F.lit(None).cast("double") for name in estimators if name not in given}
+    return scored.withColumns(nulls).select(*keep, *estimators)
+
+
 def predict_rescaled(
     spectra: DataFrame, model: Calibration, group: str, keep: Sequence[str]
 ) -> DataFrame:

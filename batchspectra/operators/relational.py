@@ -5,17 +5,22 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from heapq import nlargest
-from itertools import accumulate, batched, chain
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.operators.ordered import max_so_far, scan, with_chunks
 from batchspectra.schemas import ID_RANGE, ID_RANGE_BITS
 from batchspectra.session import task_count
+from batchspectra.sources.lake import Source, open_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_MAX_BLOCKS = 16_384
+# A shorter gap between ids lets no scan skip anything.
+_LEAST_GAP = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -27,13 +32,12 @@ def stack_targets(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("target", F.lit(name)) for name, rows in tables.items())
 
 
-def latest_values(version: str, names: Iterable[str]) -> list[Column]:
-    """Aggregates for a group's greatest ``version`` and the named values of the row that has it.
+def latest_values(version: str, names: Iterable[str]) -> list[str]:
+    """SQL for a group's greatest ``version`` and the named values of the row that has it.
 
     Rows of equal version must be copies. Rows with a null version are ignored.
     """
-    values = (f"max_by({name}, {version}) AS {name}" for name in names)
-    return [F.expr(aggregate) for aggregate in (f"max({version}) AS {version}", *values)]
+    return [f"max({version}) AS {version}", *(f"max_by({n}, {version}) AS {n}" for n in names)]
 
 
 def latest_per_id(rows: DataFrame, version: str = "sample_ts") -> DataFrame:
@@ -42,42 +46,49 @@ def latest_per_id(rows: DataFrame, version: str = "sample_ts") -> DataFrame:
     This is an aggregate, not a window, so the copies of one id collapse before the shuffle.
     """
     values = [name for name in rows.columns if name not in ("id", version)]
-    return rows.groupBy("id").agg(*latest_values(version, values))
+    return rows.groupBy("id").agg(*map(F.expr, latest_values(version, values)))
 
 
 @dataclass(frozen=True)
 class IdSpan:
-    """How many rows a frame has, and a few closed ranges that cover their ids.
+    """How many rows a frame has, and a bounded number of closed ranges that cover their ids.
 
-    An increment is mostly one run of recent ids. A late row gets a range of its own, so that it
-    doesn't pull in everything in between.
+    An increment holds a short run of ids from each open batch. Each run, and each late row, gets a
+    range of its own, so that it doesn't pull in everything in between.
     """
 
     n_rows: int
     ranges: Sequence[tuple[int, int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, max_ranges: int = 16) -> "IdSpan":
-        # Runs of 2 ** 16 ids are dealt to 4096 groups, which bounds what is collected.
-        groups = rows.groupBy(F.expr("pmod(id >> 16, 4096)")).agg(
-            F.expr("min(id) AS low"), F.expr("max(id) AS high"), F.expr("count(*) AS n")
-        )
-        found = sorted(groups.collect(), key=lambda group: group.low)
+    def of(cls, rows: DataFrame, max_ranges: int = 256) -> "IdSpan":
+        # Ids are grouped into ever longer blocks until few enough are left to collect.
+        for bits in range(8, 64, 6):
+            blocks = rows.groupBy(F.shiftright("id", bits)).agg(
+                F.expr("min(id) AS low"), F.expr("max(id) AS high"), F.expr("count(*) AS n")
+            )
+            found = blocks.orderBy("low").limit(_MAX_BLOCKS + 1).collect()
+            if len(found) <= _MAX_BLOCKS:
+                break
         if not found:
             return cls(0, [])
-        reached = list(accumulate((group.high for group in found), max))
-        gaps = [(end, group.low) for end, group in zip(reached, found[1:]) if group.low > end + 1]
+        gaps = [(a.high, b.low) for a, b in pairwise(found) if b.low - a.high > _LEAST_GAP]
         widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-        bounds = [found[0].low, *chain(*widest), reached[-1]]
-        return cls(sum(group.n for group in found), list(batched(bounds, 2)))
+        bounds = [found[0].low, *chain(*widest), found[-1].high]
+        return cls(sum(block.n for block in found), list(batched(bounds, 2)))
+
+    def reaches(self, block: str, bits: int = ID_RANGE_BITS) -> bool:
+        """Whether any range has an id of the folder ``id >> bits == block``."""
+        return any(low >> bits <= int(block) <= high >> bits for low, high in self.ranges)
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
+    def restrict(self, source: Source) -> DataFrame:
         """The rows inside the ranges. A scan skips the folders and row groups outside them."""
 
         def inside(column: str, bits: int = 0) -> str:
-            tests = (f"{column} BETWEEN {lo >> bits} AND {hi >> bits}" for lo, hi in self.ranges)
-            return " OR ".join(tests) or "false"
+            tests = (f"{column} >= {a >> bits} AND {column} <= {b >> bits}" for a, b in self.ranges)
+            return " OR ".join(dict.fromkeys(tests)) or "false"
 
+        rows = open_partitions(source, ID_RANGE, self.reaches)
         if ID_RANGE in rows.columns:
             rows = rows.where(inside(ID_RANGE, ID_RANGE_BITS))
         return rows.where(inside("id"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from batchspectra.functions.scalars import is_finite
 from batchspectra.operators.relational import IdSpan, fits_broadcast, latest_values, union_all
 from batchspectra.schemas import CONTROL_MODE, MEASURED, PREDICTED, SERVING_NAMES
+from batchspectra.sources.lake import Source
 
 # For each serving table, the column that orders an id's versions and the columns that it supplies.
 _SUPPLIED = {
@@ -13,6 +14,7 @@ _SUPPLIED = {
     "raman_ts": ["raman_spec_recorded", "pat_control", "fault_flag"],
     "scored_ts": [PREDICTED],
 }
+_LATEST = [aggregate for source in _SUPPLIED.items() for aggregate in latest_values(*source)]
 FEATURE_COLUMNS = [
     "id",
     "batch_number",
@@ -33,7 +35,7 @@ def serving_values(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("id", *(" AS ".join(names) for names in SERVING_NAMES.items())).fillna(0)
 
 
-def serving_rows(context: DataFrame, raw: DataFrame, span: IdSpan | None = None) -> DataFrame:
+def serving_rows(context: DataFrame, raw: Source, span: IdSpan | None = None) -> DataFrame:
     """One row, with the columns of both context tables, per context id that has a raw row.
 
     ``span`` describes ``context``. Given it, only that range of the raw table is read, and a small
@@ -60,8 +62,7 @@ def merge_feature_parts(parts: DataFrame) -> DataFrame:
 
     The result is again a table of parts, and merging a part a second time changes nothing.
     """
-    latest = (column for source in _SUPPLIED.items() for column in latest_values(*source))
-    return parts.groupBy("id").agg(*latest)
+    return parts.groupBy("id").agg(*map(F.expr, _LATEST))
 
 
 def whole_features(merged: DataFrame) -> DataFrame:
@@ -74,6 +75,22 @@ def feature_rows(samples: DataFrame, raman: DataFrame, predictions: DataFrame) -
     return whole_features(merge_feature_parts(feature_parts(samples, raman, predictions)))
 
 
+def feature_query(samples: str, raman: str, predictions: str) -> str:
+    """``feature_rows`` of three named tables as SQL text, which a view resolves at every read."""
+
+    def part(table: str, own_version: str) -> str:
+        own = {own_version: own_version.replace("raman_ts", "sample_ts")}
+        own |= {name: name for name in _SUPPLIED[own_version]}
+        names = (name for version, supplied in _SUPPLIED.items() for name in (version, *supplied))
+        return f"SELECT id, {', '.join(f'{own.get(n, 'NULL')} AS {n}' for n in names)} FROM {table}"
+
+    parts = " UNION ALL ".join(map(part, (samples, raman, predictions), _SUPPLIED))
+    return f"""
+        SELECT {", ".join(FEATURE_COLUMNS)}
+        FROM (SELECT id, {", ".join(_LATEST)} FROM ({parts}) GROUP BY id)
+        WHERE {" AND ".join(f"{version} IS NOT NULL" for version in _SUPPLIED)}"""
+
+
 def scored_pairs(features: DataFrame) -> DataFrame:
     """The feature rows with a finite ``measured`` and ``predicted`` value, and their ``error``."""
     pairs = features.withColumnsRenamed({MEASURED: "measured", PREDICTED: "predicted"})

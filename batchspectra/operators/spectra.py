@@ -16,7 +16,6 @@ from batchspectra.functions.blocks import in_blocks, spectra_of, to_arrow, value
 from batchspectra.functions.filters import STANDARD_PREPROCESSING
 from batchspectra.functions.scalars import finite_or_zero, is_finite
 from batchspectra.schemas import CHANNELS, N_CHANNELS, channel_columns
-from batchspectra.session import task_count
 from batchspectra.sources.frames import as_schema
 from batchspectra.sources.scratch import stage
 
@@ -28,14 +27,14 @@ def recorded(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("raman_recorded") == 1)
 
 
-def complete(spectra: DataFrame) -> DataFrame:
+def complete(spectra: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:
     """The rows with one intensity for every channel."""
-    return spectra.where(F.size("intensities") == N_CHANNELS)
+    return spectra.where(F.size("intensities") == n_channels)
 
 
-def labelled(spectra: DataFrame) -> DataFrame:
+def labelled(spectra: DataFrame, n_channels: int = N_CHANNELS) -> DataFrame:
     """The complete spectra that have a finite lab concentration."""
-    return complete(spectra).where(is_finite(TARGET))
+    return complete(spectra, n_channels).where(is_finite(TARGET))
 
 
 def pack_channels(raw: DataFrame, *keep: str, channels: Sequence[int] = CHANNELS) -> DataFrame:
@@ -47,6 +46,24 @@ def pack_channels(raw: DataFrame, *keep: str, channels: Sequence[int] = CHANNELS
     return raw.select(*keep, packed.alias("intensities"))
 
 
+def select_channels(spectra: DataFrame, channels: Sequence[int]) -> DataFrame:
+    """Reduce complete spectra to the channels with these labels, in this order."""
+    if list(channels) == list(CHANNELS):
+        return spectra
+    if absent := [channel for channel in channels if channel not in CHANNELS]:
+        raise ValueError(f"the spectra lack {len(absent)} channels, first {absent[0]}")
+    positions = ", ".join(str(CHANNELS.index(channel)) for channel in channels)
+    chosen = F.expr(f"transform(array({positions}), position -> intensities[position])")
+    return spectra.withColumn("intensities", chosen)
+
+
+def model_input(rows: DataFrame, channels: Sequence[int], *keep: str) -> DataFrame:
+    """The ``keep`` columns and a model's channels, of recorded raw rows or complete spectra."""
+    if "intensities" in rows.columns:
+        return select_channels(complete(rows), channels).select(*keep, "intensities")
+    return pack_channels(recorded(rows), *keep, channels=channels)
+
+
 def fill_missing_channels(spectra: DataFrame) -> DataFrame:
     """Replace null and non-finite intensities by 0, and count them in ``n_filled``."""
     # Lambdas are interpreted element by element, so whole-array checks let most spectra skip them.
@@ -97,14 +114,12 @@ def map_spectra(
 
 
 def fetch_top(spectra: DataFrame, scores: DataFrame, count: int) -> pa.Table:
-    """``id``, ``score`` and ``intensities`` of the ``count`` ids with the highest score, by id.
+    """The rows of the ``count`` ids with the highest ``score``, with that score, in order of id.
 
     The choice is made on the narrow scores, so only the chosen spectra leave their tasks.
     """
-    narrow = scores.select("id", "score").coalesce(task_count(scores.sparkSession))
-    chosen = stage(narrow.orderBy(F.desc("score"), "id").limit(count))
-    found = spectra.select("id", "intensities").join(F.broadcast(chosen), "id")
-    return found.toArrow().sort_by("id")
+    chosen = stage(scores.select("id", "score").orderBy(F.desc("score"), "id").limit(count))
+    return spectra.join(F.broadcast(chosen), "id").toArrow().sort_by("id")
 
 
 def by_channel(

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from batchspectra.functions.blocks import in_blocks, values_of
 from batchspectra.models.moments import Moments, Spread
-from batchspectra.session import task_count
+from batchspectra.session import partition_count
 from batchspectra.sources.frames import as_schema
 
 Key = tuple[int, ...]
@@ -63,12 +63,22 @@ def summarize(
                 held = {}
         yield from held.items()
 
-    lanes = task_count(rows.sparkSession)
     schema = ", ".join([*(f"{name} long" for name in names), "summary binary"])
-    partials = rows.coalesce(lanes).mapInArrow(
-        lambda batches: _encode(reduce_partition(batches), names), schema
-    )
-    return Summaries(partials, kind, tuple(keys), lanes)
+    partials = rows.mapInArrow(lambda batches: _encode(reduce_partition(batches), names), schema)
+    return Summaries(partials, kind, tuple(keys), partition_count(rows))
+
+
+def heavy_groups(rows: DataFrame, key: str, kind: type[Summary]) -> list[int]:
+    """The groups with more rows than ``kind.FAN_IN`` tasks read, which only a tree can merge.
+
+    There are fewer of them than tasks.
+    """
+    lanes = partition_count(rows)
+    if lanes <= kind.FAN_IN:
+        return []
+    sizes = rows.groupBy(key).count()
+    heavy = sizes.where(F.col("count") * lanes > rows.count() * kind.FAN_IN)
+    return [row[key] for row in heavy.collect()]
 
 
 @dataclass(frozen=True)
@@ -110,6 +120,10 @@ class Summaries:
         )
         return replace(self, partials=merged, lanes=fewer).narrowed(lanes)
 
+    def of_light_groups(self) -> "Summaries":
+        """The same summaries, of groups that are not ``heavy_groups`` and so need no tree."""
+        return replace(self, lanes=min(self.lanes, self.kind.FAN_IN))
+
     def collect(self, max_groups: int) -> dict[Key, Summary]:
         """Each group's summary, for keys that cannot have more than ``max_groups`` combinations."""
         partials = self.narrowed(max(self.kind.FAN_IN // max_groups, 1)).partials

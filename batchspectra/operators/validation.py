@@ -18,7 +18,9 @@ from batchspectra.functions.times import utc_date
 from batchspectra.models.moments import Moments
 from batchspectra.models.pls import PlsFit, best_candidate
 from batchspectra.operators.fitting import HOLDOUT, TRAINING, labelled_moments, split_moments
+from batchspectra.operators.relational import union_all
 from batchspectra.operators.spectra import with_target
+from batchspectra.operators.summaries import Summaries, heavy_groups
 from batchspectra.sources.frames import empty_frame, small_frame
 
 
@@ -97,8 +99,16 @@ def local_against_global(spectra: DataFrame) -> DataFrame:
             errors = local.errors(holdout).rmse, plant_wide.errors(holdout).rmse
             yield *batch, local.n_rows, holdout.n, *errors
 
-    sides = labelled_moments(spectra, batch_number=F.col("batch_number"), side=is_holdout())
-    return sides.apply(["batch_number"], finish, schema)
+    def sides_of(rows: DataFrame) -> Summaries:
+        return labelled_moments(rows, batch_number=F.col("batch_number"), side=is_holdout())
+
+    # A short batch's summary is no smaller than its rows, so it goes straight to its task.
+    long_batches = heavy_groups(spectra.select("batch_number"), "batch_number", Moments)
+    is_long = F.col("batch_number").isin(long_batches)
+    parts = [sides_of(spectra.where(~is_long)).of_light_groups()]
+    if long_batches:
+        parts.append(sides_of(spectra.where(is_long)))
+    return union_all(part.apply(["batch_number"], finish, schema) for part in parts)
 
 
 def search_preprocessing(

@@ -17,9 +17,11 @@ from batchspectra.functions.times import (
     floor_to,
     within,
 )
+from batchspectra.jobs.loading import latest_seconds
 from batchspectra.operators import audits
 from batchspectra.operators.relational import stack_targets
 from batchspectra.plans.serving import LAST_RUN
+from batchspectra.sources.frames import small_frame
 from batchspectra.sources.snapshot import Snapshot
 
 
@@ -53,14 +55,13 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_water_mark(
     spark: SparkSession, data_dir: str, run_time: datetime = LAST_RUN + CYCLE
 ) -> DataFrame:
-    """Show where the next load would resume in each serving table."""
-    start = as_utc(run_time) - LOAD_LOOKBACK
-    mark = F.coalesce(floor_to("max(sample_ts)", SECOND), F.lit(start)).alias("mark_ts")
-    marks = {
-        target: rows.where(within("sample_ts", start, as_utc(run_time))).agg(mark)
-        for target, rows in Snapshot(spark, data_dir).serving().items()
-    }
-    return stack_targets(marks).select("target", "mark_ts")
+    """Show where the next cycle would resume in each serving table, under its job's lookback."""
+    tables, until = Snapshot(spark, data_dir).serving(), as_utc(run_time)
+    lookbacks = {"sample": LOAD_LOOKBACK, "raman": LOAD_LOOKBACK, "prediction": SCORE_LOOKBACK}
+    starts = {target: until - lookback for target, lookback in lookbacks.items()}
+    recent = {t: rows.where(within("sample_ts", starts[t], until)) for t, rows in tables.items()}
+    marks = starts | latest_seconds(recent)
+    return small_frame(spark, "target string, mark_ts timestamp", marks.items())
 
 
 def lookback_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,15 @@ FROM {_TARGETS} LEFT JOIN {SERVED_ROWS} USING (target) GROUP BY ALL
 """
 
 HIGH_WATER_MARK = f"""
-WITH recent AS (
-    FROM {SERVED_ROWS}
-    WHERE sample_ts BETWEEN {utc("2025-03-10 22:58:00")} AND {utc("2025-03-10 23:05:00")})
-SELECT target, coalesce({floor_to("max(sample_ts)", 1)}, {utc("2025-03-10 22:58:00")}) AS mark_ts
-FROM {_TARGETS} LEFT JOIN recent USING (target) GROUP BY target
+WITH starts AS (
+    SELECT target,
+           {utc("2025-03-10 23:05:00")} - to_minutes(if(target = 'prediction', 5, 7)) AS since
+    FROM {_TARGETS}),
+recent AS (
+    SELECT target, sample_ts FROM {SERVED_ROWS} JOIN starts USING (target)
+    WHERE sample_ts BETWEEN since AND {utc("2025-03-10 23:05:00")})
+SELECT target, coalesce({floor_to("max(sample_ts)", 1)}, since) AS mark_ts
+FROM starts LEFT JOIN recent USING (target) GROUP BY target, since
 """
 
 LOOKBACK_BOUNDS = f"""

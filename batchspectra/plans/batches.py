@@ -70,8 +70,8 @@ def cadence_timestamps(
 
 
 def calibration_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the process values of the batches on which the model is calibrated."""
-    raw = Snapshot(spark, data_dir).process_values()
+    """Pick the raw rows, with all their channels, of the batches that calibrate the model."""
+    raw = Snapshot(spark, data_dir).raw_samples()
     return raw.where(LeadingBatches.find(raw).inside())
 
 

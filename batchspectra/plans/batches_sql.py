@@ -1,7 +1,6 @@
 """DuckDB SQL for the queries on the landed raw rows."""
 
 from batchspectra.plans.shared_sql import batch_context, numbered, utc
-from batchspectra.schemas import RAW_PROCESS
 
 _NUMBERED = numbered("raw_samples")
 
@@ -34,7 +33,7 @@ FROM raw_samples
 """
 
 CALIBRATION_ROWS = f"""
-SELECT {", ".join(RAW_PROCESS.names)} FROM {_NUMBERED} WHERE batch_number BETWEEN 1 AND 30
+FROM raw_samples WHERE id IN (SELECT id FROM {_NUMBERED} WHERE batch_number BETWEEN 1 AND 30)
 """
 
 RECONCILE_BATCH_IDS = f"""

@@ -1,23 +1,37 @@
 """Queries that fit, validate and apply calibrations."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchspectra.functions.scalars import finite_or_null, is_holdout
-from batchspectra.jobs import training
+from batchspectra.functions.filters import Preprocessing
+from batchspectra.functions.scalars import finite_or_null, finite_or_zero, is_holdout
+from batchspectra.jobs import scoring, training
 from batchspectra.models.calibration import Calibration
 from batchspectra.models.elastic_net import fit_elastic_net
 from batchspectra.operators import fitting, prediction, validation
 from batchspectra.operators.accuracy import error_metrics, error_sums
 from batchspectra.operators.batches import LeadingBatches
-from batchspectra.operators.export_lines import with_status
 from batchspectra.operators.prediction import predict
-from batchspectra.operators.spectra import TARGET, by_channel, complete
-from batchspectra.sources.model_store import newest_sound_model, read_models, save_model
+from batchspectra.operators.spectra import TARGET, by_channel, complete, select_channels
+from batchspectra.plans.export import export_as_files
+from batchspectra.schemas import CHANNELS
+from batchspectra.sources.export_files import scan_export
+from batchspectra.sources.frames import small_frame
+from batchspectra.sources.model_store import (
+    newest_sound_model,
+    read_models,
+    read_network,
+    save_model,
+    save_network,
+)
 from batchspectra.sources.scratch import scratch_folder, stage
 from batchspectra.sources.snapshot import Snapshot
 
 PARAMETERS = ("channel", "mean", "std", "coef", "intercept")
+# Channel labels and filter window of the models that are deployed side by side.
+SETTINGS = {"standard": (CHANNELS, 15), "narrow": (range(1388, 688, -1), 31)}
 
 
 def parameters_by_channel(models: DataFrame) -> DataFrame:
@@ -125,8 +139,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Develop a model from the export's first batches, and score those with its saved copy."""
-    checked = with_status(Snapshot(spark, data_dir).export_lines())
-    spectra = stage(training.calibration_set_of_export(checked))
+    spectra = _calibration_set(spark, data_dir)
     model, holdout_rmse = training.train(spectra, scratch_folder(spark, "models"))
     return predict(spectra, model, ["id", TARGET]).select(
         "id",
@@ -138,6 +151,47 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_and_deploy_settings(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, tuple[range, int]] = SETTINGS
+) -> DataFrame:
+    """Train a model per channel range and filter window, and score the raw table with each."""
+    spectra, folder = _calibration_set(spark, data_dir), scratch_folder(spark, "settings")
+    models, facts = {}, []
+    for name, (channels, window) in settings.items():
+        filters = Preprocessing(smooth_window=window, derivative_window=window)
+        chosen = select_channels(spectra, channels)
+        model, holdout_rmse = training.train(chosen, f"{folder}/{name}", channels, filters)
+        models[name] = model
+        if model:
+            sizes = len(model.channels), model.preprocessing.smooth_window, model.n_components
+            facts.append((name, *sizes, holdout_rmse))
+
+    scoring.write_estimates(Snapshot(spark, data_dir).raw_samples(), models, f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates")
+    fields = "setting string, n_channels int, window_size int, n_components int, holdout_rmse double"
+    described = small_frame(spark, fields, facts)
+    return (
+        estimates.withColumn("measured", finite_or_zero(TARGET))
+        .unpivot(["id", "measured"], list(settings), "setting", "predicted")
+        .join(F.broadcast(described), "setting")
+        .select("setting", "id", *described.columns[1:], "measured", "predicted")
+    )
+
+
+def score_with_any_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a non-linear regressor, and score the raw table beside the deployed model."""
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "estimators")
+    if network := fitting.fit_network(snapshot.spectra()):
+        save_network(spark, network, f"{folder}/network")
+    estimators = {
+        "predicted_linear": newest_sound_model(snapshot.models()),
+        "predicted_nonlinear": network and read_network(spark, f"{folder}/network"),
+    }
+    scoring.write_estimates(snapshot.raw_samples(), estimators, f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates")
+    return estimates.select("id", finite_or_null(TARGET).alias("measured"), *estimators)
+
+
 def train_from_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Develop a model from the first batches of the raw table, and read back its parameters."""
     raw, store = Snapshot(spark, data_dir).raw_samples(), scratch_folder(spark, "models")
@@ -161,6 +215,11 @@ def train_then_score_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _calibration_set(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    scanned = scan_export(spark, export_as_files(spark, snapshot_dir), line_ending="\n")
+    return stage(training.calibration_set_of_export(scanned))
+
+
 def _n_components(model: Calibration | None) -> Column:
     return F.lit(model and model.n_components).cast("int").alias("n_components")
 

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchspectra.operators import accuracy, bootstrap, trends
+from batchspectra.operators import accuracy, bootstrap, lab_sampling, trends
 from batchspectra.operators.relational import latest_per_id
-from batchspectra.operators.serving import feature_rows, scored_pairs
+from batchspectra.operators.serving import feature_query, feature_rows, scored_pairs
 from batchspectra.schemas import MEASURED, PREDICTED
+from batchspectra.sources.named_tables import identifier
 from batchspectra.sources.snapshot import Snapshot
+from batchspectra.sources.warehouse import TABLE_NAMES
 
 
 def feature_view(spark: SparkSession, data_dir: str, name: str = "feature_view") -> DataFrame:
-    """Join the three serving tables, one row per id, and publish the result as a named view."""
-    features = _features(spark, data_dir)
-    features.createOrReplaceTempView(name)
-    return features
+    """Join the three serving tables, one row per id, under a named view that stays current."""
+    tables = (identifier("parquet", f"{data_dir}/{table}.parquet") for table in TABLE_NAMES.values())
+    query = feature_query(*tables)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(name)} AS {query}")
+    # Another thread may give the name to other tables at any time.
+    return spark.sql(query)
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,11 @@ def trajectory_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trajectory_envelope(Snapshot(spark, data_dir).samples())
 
 
+def lab_sampling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each batch's accuracy with rarer lab samples alone, estimates alone, and both."""
+    return lab_sampling.backtest(_pairs(spark, data_dir))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     return feature_rows(snapshot.samples(), snapshot.raman(), snapshot.predictions())

@@ -140,3 +140,19 @@ SELECT batch_number, stage, count(*) AS n, avg(y) AS mean_concentration,
        CAST(sum(CAST(y > band_high AS INT)) AS BIGINT) AS n_above
 FROM used LEFT JOIN bands USING (stage) GROUP BY ALL
 """
+
+LAB_SAMPLING_BACKTEST = f"""
+WITH compared AS (
+    SELECT *, row_number() OVER period > 1 AS is_test, first(measured) OVER period AS lab_measured,
+           first(error) OVER period AS lab_error
+    FROM {_PAIRS}, (VALUES (12), (24), (48)) intervals(interval_hrs)
+    WHERE measured > 0 AND isfinite(time_hrs) AND time_hrs > 0
+    WINDOW period AS (PARTITION BY interval_hrs, batch_number, floor(time_hrs / interval_hrs)
+                      ORDER BY time_hrs, id))
+SELECT interval_hrs, batch_number, count(*) FILTER (NOT is_test) AS n_lab,
+       count(*) FILTER (is_test) AS n_test,
+       sqrt(avg((lab_measured - measured) ** 2) FILTER (is_test)) AS lab_only_rmse,
+       sqrt(avg(error ** 2) FILTER (is_test)) AS spectrum_only_rmse,
+       sqrt(avg((error - lab_error) ** 2) FILTER (is_test)) AS corrected_rmse
+FROM compared GROUP BY ALL
+"""

@@ -1,19 +1,23 @@
 """Queries on the CSV export: checking it, landing it, and the first deployment."""
 
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchspectra.functions.scalars import sum_or_zero
-from batchspectra.jobs.ingest import deploy, land_export, land_lines, validate_lines
+from batchspectra.jobs.ingest import deploy, land_by_header, land_export, validate_lines
 from batchspectra.operators import export_lines
+from batchspectra.operators.export_layouts import column_totals
 from batchspectra.operators.export_lines import FILE_ORDER, good_lines, with_status
 from batchspectra.operators.export_profile import column_profile
 from batchspectra.operators.relational import stack_targets
 from batchspectra.operators.spectra import fill_missing_channels, pack_channels
-from batchspectra.schemas import EXPORT_CHANNELS, MEASURED
+from batchspectra.schemas import EXPORT_CHANNELS, ID_RANGE, LANDED, MEASURED, PROCESS_TYPES
 from batchspectra.sources.export_files import write_export
+from batchspectra.sources.frames import small_frame
 from batchspectra.sources.lake import Lake
 from batchspectra.sources.scratch import scratch_folder, stage
 from batchspectra.sources.snapshot import Snapshot
@@ -50,19 +54,27 @@ def range_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land archived lines straight from their table, and read back the typed process values."""
+    """Land the CSV files as raw Parquet, and read back every cell, the channels as one array."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    land_lines(with_status(Snapshot(spark, data_dir).export_lines()), lake)
-    return lake.process_values()
+    land_export(export_as_files(spark, data_dir), lake, line_ending="\n")
+    return pack_channels(lake.raw(), "id", "file_name", *PROCESS_TYPES, channels=EXPORT_CHANNELS)
 
 
-def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the CSV files as raw Parquet with dense ids, and read back a digest of every row."""
+def ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land CSV files of any layout by their header names, and account for every landed column."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    land_export(_as_files(spark, data_dir), lake, line_ending="\n")
+    layouts = land_by_header(export_as_files(spark, data_dir), lake, line_ending="\n")
+    landed = lake.raw(StructType([LANDED["id"], *layouts.schema])).drop(ID_RANGE)
+    named = zip(count(), layouts.headers, layouts.n_files)
+    columns = small_frame(spark, "position long, column_name string, n_files long", named)
+    totals = columns.join(column_totals(landed), "position", "left").drop("position")
+    return totals.fillna(0, ["n_values", "value_sum"])
+
 
+def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV files as raw Parquet with dense ids, and read back a digest of every row."""
     keep = ["id", "time_h", "penicillin_g_l", "batch_id"]
-    packed = pack_channels(lake.raw(), *keep, channels=EXPORT_CHANNELS)
+    packed = csv_to_parquet(spark, data_dir)
     has_any = F.array_max("intensities").isNotNull()
     present = F.when(has_any, F.array_compact("intensities")).otherwise(F.array())
     return packed.withColumn("present", present).select(
@@ -78,7 +90,8 @@ def ingest_and_backfill(
     """Run the first deployment at the anchor time, and report what it loaded of each batch."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    deploy(_as_files(spark, data_dir), lake, warehouse, anchor_time, anchor_time, line_ending="\n")
+    files = export_as_files(spark, data_dir)
+    deploy(files, lake, warehouse, anchor_time, anchor_time, line_ending="\n", matching="position")
 
     written = stack_targets(
         {
@@ -99,8 +112,8 @@ def ingest_and_backfill(
     )
 
 
-def _as_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the snapshot's export as CSV files."""
+def export_as_files(spark: SparkSession, snapshot_dir: str) -> str:
+    """A new folder with a snapshot's export as CSV files."""
     folder = scratch_folder(spark, "export")
-    write_export(Snapshot(spark, data_dir).export_lines(), folder)
+    write_export(Snapshot(spark, snapshot_dir).export_lines(), folder)
     return folder

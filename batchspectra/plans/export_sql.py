@@ -67,7 +67,37 @@ FROM profile p WHERE file_name IS NULL
 
 ASSIGN_ROW_IDS = f"{WITH_LANDED} SELECT id, file_name, line_no FROM landed"
 
-CSV_TO_PARQUET = f"{WITH_LANDED} SELECT * EXCLUDE (line_no, numbers) FROM landed"
+CSV_TO_PARQUET = f"""{WITH_LANDED}
+SELECT * EXCLUDE (line_no, numbers), numbers[13:] AS intensities FROM landed
+"""
+
+INGEST_BY_HEADER = f"""
+WITH lines AS (FROM export_lines WHERE trim(line_text, ' ') <> ''),
+headers AS (
+    SELECT file_name, arg_min(line_text, line_no) AS header, string_split(header, ',') AS names
+    FROM lines GROUP BY file_name),
+accepted AS MATERIALIZED (
+    FROM headers WHERE list_contains(names, 'Time (h)') AND NOT list_contains(names, '')
+                   AND list_unique(names) = len(names)),
+split AS (
+    SELECT *,
+           [nullif(nullif(trim(c, ' '), ''), 'NaN') FOR c IN string_split(line_text, ',')] AS cells
+    FROM lines JOIN accepted USING (file_name) WHERE line_text <> header),
+landed AS (
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS id, names, cells FROM split
+    WHERE len(cells) = len(names)
+      AND len([cell FOR cell IN cells IF cell IS NOT NULL AND NOT {_IS_NUMBER}]) = 0),
+totals AS (
+    SELECT column_name, count(*) AS n_values, sum(value) AS value_sum,
+           first(id ORDER BY value DESC, id) AS peak_id
+    FROM (SELECT id, unnest(names) AS column_name, unnest(TRY_CAST(cells AS DOUBLE[])) AS value
+          FROM landed)
+    WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, count(*) AS n_files, coalesce(n_values, 0) AS n_values,
+       coalesce(value_sum, 0) AS value_sum, peak_id
+FROM (SELECT unnest(names) AS column_name FROM accepted) LEFT JOIN totals USING (column_name)
+GROUP BY ALL
+"""
 
 RANGE_CUT = f"""{WITH_LANDED}
 SELECT file_name, line_no, [coalesce(x, 0) FOR x IN numbers[351:1750]] AS intensities,

@@ -3,6 +3,7 @@
 Each runs its job on a scratch copy of the snapshot's tables and returns what the job wrote there.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -15,7 +16,7 @@ from batchspectra.jobs import loading, maintenance, scoring
 from batchspectra.operators.relational import stack_targets, union_all
 from batchspectra.operators.serving import FEATURE_COLUMNS
 from batchspectra.schemas import MEASURED, PREDICTED, PREDICTION_TABLE
-from batchspectra.sources.scratch import scratch_folder
+from batchspectra.sources.scratch import scratch_folder, stage
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
 
@@ -42,6 +43,14 @@ class DryRun:
         return stack_targets(added).select(*columns)
 
 
+def named_copy(snapshot: Snapshot, *targets: str) -> Warehouse:
+    """A scratch warehouse of named tables, in a dataset of its own, with copies of some tables."""
+    folder = scratch_folder(snapshot.spark, "warehouse")
+    warehouse = Warehouse(snapshot.spark, folder, dataset=f"dry_run_{uuid.uuid4().hex}")
+    warehouse.restore(snapshot.serving(*targets))
+    return warehouse
+
+
 def backfill_serving_tables(
     spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN
 ) -> DataFrame:
@@ -114,6 +123,29 @@ def resume_after_outage(
     return dry_run.appended(["target", "id", "sample_ts", PREDICTED])
 
 
+def serve_named_tables(
+    spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN
+) -> DataFrame:
+    """Summarize one view over named tables per batch, before and after a catch-up appends to them."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = named_copy(snapshot)
+    view = loading.create_feature_view(warehouse)
+
+    def summary(stage_name: str) -> DataFrame:
+        return spark.table(view).groupBy(F.lit(stage_name).alias("stage"), "batch_number").agg(
+            F.count("*").alias("n_samples"),
+            F.max("sample_ts").alias("last_ts"),
+            F.count_if(F.col("fault_flag") == 1).alias("n_flagged"),
+            sum_or_zero(finite_or_null(MEASURED)).alias("measured_sum"),
+            sum_or_zero(finite_or_null(PREDICTED)).alias("predicted_sum"),
+        )
+
+    before = stage(summary("before"))
+    inputs = snapshot.raw_samples(), snapshot.context_feed(), snapshot.models()
+    scoring.run_cycle(warehouse, *inputs, run_time, catch_up=True)
+    return before.union(summary("after"))
+
+
 def repair_missed_rows(
     spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN
 ) -> DataFrame:
@@ -162,7 +194,7 @@ def compact_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the sample table with one row per id, and compare it before and after."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = DryRun(snapshot, "sample").warehouse
-    maintenance.compact_samples(warehouse)
+    maintenance.compact(warehouse, "sample")
 
     before = snapshot.samples().select("sample_ts", "batch_number")
     return (

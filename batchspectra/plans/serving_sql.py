@@ -110,6 +110,16 @@ RESUME_AFTER_OUTAGE = f"""{_after_cycles([_NIGHTLY_RUN], _NO_LOOKBACK, _NO_LOOKB
 SELECT target, id, sample_ts, predicted_penicillin_concentration FROM added
 """
 
+SERVE_NAMED_TABLES = _after_cycles([_NIGHTLY_RUN], _NO_LOOKBACK, _NO_LOOKBACK) + " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, s.batch_number, count(*) AS n_samples,
+               max(s.sample_ts) AS last_ts, count(*) FILTER (fault_flag = 1) AS n_flagged,
+               sum({finite_or_zero("s.penicillin_concentration_g_l")}) AS measured_sum,
+               sum({finite_or_zero("predicted_penicillin_concentration")}) AS predicted_sum
+        FROM {latest(f"sample_{n}")} s JOIN {latest(f"raman_{n}")} r USING (id)
+        JOIN {latest(f"prediction_{n}", "scored_ts")} p USING (id) GROUP BY s.batch_number"""
+    for n, stage in enumerate(["before", "after"])
+)
+
 REPAIR_MISSED_ROWS = " UNION ALL ".join(
     f"""SELECT '{target}' AS target, id, batch_number, sample_ts,
                if(id IN (SELECT id FROM {other}), 'half_written', 'never_loaded') AS cause

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from batchspectra.functions.scalars import sum_or_zero
 from batchspectra.operators.batches import starts_batch
 from batchspectra.operators.relational import union_all
-from batchspectra.operators.serving import whole_features
 from batchspectra.plans.calibration import parameters_by_channel
 from batchspectra.schemas import MEASURED, PREDICTED
 from batchspectra.session import side_by_side
@@ -75,7 +74,7 @@ def stream_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = [inbox.folder for inbox in inboxes]
     table = serving.feature_table(spark, scratch_folder(spark, "features"))
     replay(spark, inboxes, partial(serving.start_feature_view, *folders, table))
-    return whole_features(table.read())
+    return serving.current_features(table)
 
 
 def stream_window_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

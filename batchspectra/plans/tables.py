@@ -10,8 +10,8 @@ from batchspectra.jobs.ingest import ROWS_PER_FILE
 from batchspectra.jobs.loading import visible
 from batchspectra.operators.batches import starts_batch
 from batchspectra.operators.serving import serving_rows, serving_values
-from batchspectra.plans.serving import LAST_RUN, DryRun
-from batchspectra.schemas import EXPORT_HEADERS, RAMAN_TABLE, SERVING_NAMES
+from batchspectra.plans.serving import LAST_RUN, named_copy
+from batchspectra.schemas import RAMAN_TABLE, RAW_NAMES, SERVING_NAMES
 from batchspectra.sources.export_files import read_csv, write_csv
 from batchspectra.sources.lake import Lake, read_folder
 from batchspectra.sources.scratch import scratch_folder
@@ -19,19 +19,20 @@ from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import Warehouse
 
 
-def process_values_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the process values as CSV under the plant's headers, and read them back typed."""
-    raw = Snapshot(spark, data_dir).process_values()
-    headed, folder = raw.withColumnsRenamed(EXPORT_HEADERS), scratch_folder(spark, "csv")
+def raw_rows_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide raw rows as CSV under the plant's headers, and read every column back typed."""
+    raw, folder = Snapshot(spark, data_dir).raw_samples(), scratch_folder(spark, "csv")
+    headers = {name: header for header, name in RAW_NAMES.items()}
+    headed = raw.toDF(*(headers.get(name, name) for name in raw.columns))
     write_csv(headed, folder)
     return read_csv(spark, folder, headed.schema).toDF(*raw.columns)
 
 
-def process_values_from_many_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the process values in files of bounded size, and read all of those as one table."""
-    raw, folder = Snapshot(spark, data_dir).process_values(), scratch_folder(spark, "raw")
+def raw_rows_from_many_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide raw rows in files of bounded size, and read all that match a glob as one."""
+    raw, folder = Snapshot(spark, data_dir).raw_samples(), scratch_folder(spark, "raw")
     raw.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
-    return read_folder(spark, folder, raw.schema)
+    return read_folder(spark, f"{folder}/part-*.parquet", raw.schema, required=True)
 
 
 def replace_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def replace_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_samples(spark: SparkSession, data_dir: str, run_time: datetime = LAST_RUN) -> DataFrame:
-    """Read the last two days of the sample table, opening only their partitions."""
-    table = DryRun(Snapshot(spark, data_dir), "sample").warehouse.samples
+    """Read the last two days of the sample table by its name, opening only their partitions."""
+    table = named_copy(Snapshot(spark, data_dir), "sample").samples
     return table.read_period(run_time - BACKFILL_LOOKBACK, run_time)
 
 

@@ -7,9 +7,9 @@ _PROCESS_VALUES = f"SELECT {', '.join(RAW_PROCESS.names)} FROM raw_samples"
 _LAST_RUN = utc("2025-03-10 23:00:00")
 _LAST_TWO_DAYS = f"sample_ts BETWEEN {utc('2025-03-08 23:00:00')} AND {_LAST_RUN}"
 
-PROCESS_VALUES_THROUGH_CSV = _PROCESS_VALUES
+RAW_ROWS_THROUGH_CSV = "SELECT * FROM raw_samples"
 
-PROCESS_VALUES_FROM_MANY_FILES = _PROCESS_VALUES
+RAW_ROWS_FROM_MANY_FILES = "SELECT * FROM raw_samples"
 
 REPLACE_CONTEXT = "SELECT DISTINCT id, time_h, batch_number, sample_ts FROM sample_context"
 

@@ -83,6 +83,8 @@ def channel_columns(channels: Iterable[int]) -> list[str]:
 
 EXPORT_LINES = struct(file_name=STRING, line_no=LONG, line_text=STRING)
 EXPORT = struct(**PROCESS_TYPES, **dict.fromkeys(channel_columns(EXPORT_CHANNELS), DOUBLE))
+# The raw table's name for each header text of the export, in the export's order.
+RAW_NAMES = dict(zip([*EXPORT_HEADERS.values(), *map(str, EXPORT_CHANNELS)], EXPORT.names))
 LANDED = StructType([*struct(id=LONG, file_name=STRING), *EXPORT])
 QUARANTINE = struct(file_name=STRING, line_no=LONG, status=STRING, line_text=STRING)
 RAW_PROCESS = struct(id=LONG, **PROCESS_TYPES)
@@ -135,3 +137,10 @@ MODELS = struct(
     derivative_window=INT,
     gap=INT,
 )
+NETWORK = StructType(
+    [
+        *struct(channels=ArrayType(INT), weights=DOUBLES, offsets=DOUBLES, coefs=DOUBLES),
+        MODELS["intercept"],
+        *MODELS[-4:],
+    ]
+)

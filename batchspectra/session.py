@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +31,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many tasks read a frame that has no shuffle, which follows the size of its files."""
+    return max(rows.rdd.getNumPartitions(), 1)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply an action to a few independent items at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

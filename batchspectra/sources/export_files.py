@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from batchspectra.sources.scratch import stage
 
 _PARTS_FOLDER = r"/file=([^/]*)\.parts/[^/]+$"
-_SPLIT = ["file_path", "split_start"]
+SPLIT = ["file_path", "split_start"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -54,16 +54,16 @@ def locate_lines(scanned: DataFrame) -> DataFrame:
     offset in its file. Only that table of splits passes through a window.
     """
     lines = stage(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    so_far = Window.partitionBy("file_name").orderBy(F.length("file_path"), *_SPLIT)
-    offsets = splits.withColumn("file_name", _file_name(F.col("file_path"))).select(
-        *_SPLIT, "file_name", (F.sum("size").over(so_far) - F.col("last")).alias("offset")
+    splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    so_far = Window.partitionBy("file_name").orderBy(F.length("file_path"), *SPLIT)
+    offsets = splits.withColumn("file_name", file_name_of(F.col("file_path"))).select(
+        *SPLIT, "file_name", (F.sum("size").over(so_far) - F.col("last")).alias("offset")
     )
     # Once staged, the offsets have a known size, by which Spark decides whether to broadcast them.
     return (
-        lines.join(stage(offsets), _SPLIT)
+        lines.join(stage(offsets), SPLIT)
         .withColumn("line_no", F.col("serial") + F.col("offset"))
-        .drop(*_SPLIT, "serial", "offset")
+        .drop(*SPLIT, "serial", "offset")
     )
 
 
@@ -86,7 +86,7 @@ def write_export(lines: DataFrame, folder: str, subfolder: str | None = None) ->
     )
 
 
-def _file_name(uri: Column) -> Column:
+def file_name_of(uri: Column) -> Column:
     """The name of the file at this URI, or of the file that it is a part of."""
     whole = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     in_parts = F.translate(F.regexp_extract(uri, _PARTS_FOLDER, 1), "~", "%")

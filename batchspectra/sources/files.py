@@ -27,6 +27,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def matches_anything(self) -> bool:
+        """Like ``exists``, but the address may also be a glob pattern."""
+        return self.exists() or bool(self.file_system.globStatus(self.path))
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
         if not self.exists():

@@ -1,20 +1,57 @@
 """The folders that an ingest fills: raw rows, quarantined lines and batch context."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchspectra import schemas
 from batchspectra.functions.scalars import conform
+from batchspectra.functions.times import utc_date
 from batchspectra.sources.files import Location
 from batchspectra.sources.frames import empty_frame
 
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """All Parquet files under a folder, at any depth, as one table; no rows if it is absent."""
-    if not Location(spark, folder).exists():
-        return empty_frame(spark, schema)
-    reader = spark.read.schema(schema)
-    return reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+def read_folder(
+    spark: SparkSession, pattern: str, schema: StructType | str, required: bool = False
+) -> DataFrame:
+    """All Parquet files under a folder at any depth, or all that match a glob, as one table.
+
+    If there is nothing at that address, the table has no rows, unless it is ``required``.
+    """
+    if Location(spark, pattern).matches_anything():
+        reader = spark.read.schema(schema)
+        return reader.parquet(pattern, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    if required:
+        raise FileNotFoundError(f"there is nothing at {pattern}")
+    return empty_frame(spark, schema)
+
+
+@dataclass(frozen=True)
+class UnlistedFolder:
+    """A Parquet folder that a job opens itself, once it knows which partitions it needs.
+
+    A DataFrame lists all files of its folder when it is made, which a recurring job cannot afford.
+    """
+
+    spark: SparkSession
+    path: str
+
+
+Source = DataFrame | UnlistedFolder
+
+
+def open_partitions(source: Source, column: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+    """At least the wanted partitions of a source. The caller still has to filter the rows."""
+    if isinstance(source, DataFrame):
+        return source
+    names = Location(source.spark, source.path).names()
+    values = [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+    # If none is wanted, one is still opened for its schema.
+    chosen = list(filter(is_wanted, values)) or values[-1:]
+    paths = [f"{source.path}/{column}={value}" for value in chosen] or [source.path]
+    return source.spark.read.parquet(*paths, recursiveFileLookup=True)
 
 
 class Lake:
@@ -25,37 +62,43 @@ class Lake:
         self.folder = folder
         self.raw_dir = f"{folder}/raw/{part}"
         self.quarantine_dir = f"{folder}/quarantine/{part}"
+        self.refusal_dir = f"{folder}/refused/{part}"
         self.context_dir = f"{folder}/context/{part}"
 
     def of_epoch(self, epoch: int) -> "Lake":
         """The part of this lake that belongs to one micro-batch of a stream."""
         return Lake(self.spark, self.folder, f"epoch={epoch}")
 
-    def raw(self) -> DataFrame:
+    def raw(self, schema: StructType = schemas.LANDED) -> DataFrame:
         """Every cell of the good lines, with their ids, file names and partition columns."""
-        return self._raw_columns(schemas.LANDED)
+        if not Location(self.spark, self.raw_dir).exists():
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.raw_dir)
 
     def process_values(self) -> DataFrame:
         """The ids, file names and process values of the raw rows."""
         narrow = schemas.LANDED[: -len(schemas.EXPORT_CHANNELS)]
-        return self._raw_columns(narrow).selectExpr(narrow.names)
+        return self.raw(narrow).selectExpr(narrow.names)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, with where they came from and what is wrong with them."""
         return read_folder(self.spark, self.quarantine_dir, schemas.QUARANTINE)
 
+    def refusals(self) -> DataFrame:
+        """The files that were refused whole because of their header, each with the reason."""
+        return read_folder(self.spark, self.refusal_dir, "file_name string, reason string")
+
     def context(self) -> DataFrame:
         """The batch number and sample time of each raw row."""
         return read_folder(self.spark, self.context_dir, schemas.BATCH_CONTEXT)
 
     def replace_context(self, rows: DataFrame, n_files: int | None = None) -> None:
-        """Make these rows the whole context: in ``n_files`` files, or else one per task."""
-        rows = conform(rows, schemas.BATCH_CONTEXT)
+        """Make these rows the whole context, partitioned by sample date.
+
+        Each date gets one file per task; ``n_files`` sets the number of tasks.
+        """
+        rows = conform(rows, schemas.BATCH_CONTEXT).withColumn("sample_date", utc_date("sample_ts"))
         if n_files:
             rows = rows.repartitionByRange(n_files, "sample_ts", "id")
-        rows.write.mode("overwrite").parquet(self.context_dir)
-
-    def _raw_columns(self, schema: StructType) -> DataFrame:
-        if not Location(self.spark, self.raw_dir).exists():
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.raw_dir)
+        writer = rows.write.partitionBy("sample_date").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.context_dir)

@@ -1,15 +1,17 @@
-"""Calibrations as rows of a Parquet table: weights, scaling, channel labels and filter settings."""
+"""Models as rows of a Parquet table: weights, scaling, channel labels and filter settings."""
 
 import logging
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchspectra.functions.filters import Preprocessing
 from batchspectra.models.calibration import Calibration
-from batchspectra.schemas import CHANNELS, MODELS, N_CHANNELS
+from batchspectra.models.network import Network
+from batchspectra.schemas import CHANNELS, MODELS, NETWORK
 from batchspectra.sources.frames import small_frame
 from batchspectra.sources.lake import read_folder
 
@@ -20,14 +22,32 @@ _VECTORS = ("means", "stds", "coefs")
 
 def save_model(spark: SparkSession, model: Calibration, folder: str) -> None:
     """Add a model to the store. Saving the same ``model_id`` again replaces that version."""
-    values = {**vars(model), **asdict(model.preprocessing), "channels": list(CHANNELS)}
-    row = small_frame(spark, MODELS, [[values[name] for name in MODELS.names]])
+    row = _as_row(spark, model, MODELS)
     row.coalesce(1).write.mode("overwrite").parquet(f"{folder}/model-{model.model_id}")
 
 
-def read_models(spark: SparkSession, folder: str) -> DataFrame:
-    """All saved models; none if the store is absent."""
-    return read_folder(spark, folder, MODELS)
+def read_models(spark: SparkSession, folder: str, required: bool = False) -> DataFrame:
+    """All saved models. An absent store has none, or raises if it is ``required``."""
+    return read_folder(spark, folder, MODELS, required)
+
+
+def save_network(spark: SparkSession, network: Network, folder: str) -> None:
+    """Write a network, with its channel labels and filter settings, to a new folder."""
+    flat = replace(network, weights=network.weights.ravel())
+    _as_row(spark, flat, NETWORK).coalesce(1).write.parquet(folder)
+
+
+def read_network(spark: SparkSession, folder: str) -> Network:
+    """The network that ``save_network`` wrote."""
+    saved = read_folder(spark, folder, NETWORK, required=True).first()
+    return Network(
+        weights=np.reshape(saved.weights, (len(saved.channels), len(saved.offsets))),
+        offsets=np.array(saved.offsets),
+        coefs=np.array(saved.coefs),
+        intercept=saved.intercept,
+        preprocessing=_preprocessing(saved.asDict()),
+        channels=tuple(saved.channels),
+    )
 
 
 def next_model_id(models: DataFrame) -> int:
@@ -36,39 +56,62 @@ def next_model_id(models: DataFrame) -> int:
     return highest.model_id + 1 if highest else 1
 
 
-def model_status() -> Column:
-    """'sound', or why a saved model must not be used: 'wrong_channels' or 'bad_parameters'."""
+def model_status(own_channels: bool = False) -> Column:
+    """'sound', or why a saved model must not be used: 'wrong_channels' or 'bad_parameters'.
+
+    The labels must be the standard ones. With ``own_channels``, a model that was saved with its
+    settings may have any; in an older one, other labels can only be a mistake.
+    """
+    has_labels = f"channels <=> sequence({CHANNELS[0]}, {CHANNELS[-1]})"
+    if own_channels:
+        has_labels += " OR (smooth_window IS NOT NULL AND size(channels) > 0)"
     return F.expr(
-        f"""CASE WHEN NOT channels <=> sequence({CHANNELS[0]}, {CHANNELS[-1]}) THEN 'wrong_channels'
-            WHEN forall(array(means, stds, coefs), vector -> size(vector) = {N_CHANNELS})
+        f"""CASE WHEN NOT ({has_labels}) THEN 'wrong_channels'
+            WHEN forall(array(means, stds, coefs), vector -> size(vector) = size(channels))
              AND forall(concat(array(intercept), means, stds, coefs), x -> abs(x) < double('inf'))
             THEN 'sound' ELSE 'bad_parameters' END"""
     )
 
 
-def sound_models(models: DataFrame) -> DataFrame:
+def sound_models(models: DataFrame, own_channels: bool = False) -> DataFrame:
     """The saved models whose channel labels and parameters pass the checks."""
-    return models.where(model_status() == "sound")
+    return models.where(model_status(own_channels) == "sound")
 
 
-def newest_sound_model(models: DataFrame) -> Calibration | None:
+def newest_sound_model(models: DataFrame, own_channels: bool = False) -> Calibration | None:
     """The sound model with the highest id, if there is one."""
-    newest = sound_models(models).orderBy(F.desc("model_id")).first()
+    newest = sound_models(models, own_channels).orderBy(F.desc("model_id")).first()
     if newest is None:
         log.warning("there is no sound model, so nothing can be scored")
         return None
     return to_calibration(newest)
 
 
+def deployed_model(models: DataFrame) -> Calibration | None:
+    """The model that the scoring jobs use: the newest sound one, of whatever channels."""
+    return newest_sound_model(models, own_channels="smooth_window" in models.columns)
+
+
 def to_calibration(row: Row) -> Calibration:
-    """A saved row as a model. Filter settings that it doesn't record are the standard ones."""
+    """A saved row as a model."""
     saved = row.asDict()
-    settings = {field.name: saved.get(field.name) for field in fields(Preprocessing)}
     return Calibration(
         **{name: np.array(saved[name]) for name in _VECTORS},
         intercept=saved["intercept"],
         n_components=saved["n_components"],
         n_rows=saved.get("n_rows"),
         model_id=saved["model_id"],
-        preprocessing=Preprocessing(**{k: v for k, v in settings.items() if v is not None}),
+        preprocessing=_preprocessing(saved),
+        channels=tuple(saved["channels"]),
     )
+
+
+def _preprocessing(saved: dict) -> Preprocessing:
+    """A saved model's filters. Settings that it doesn't record are the standard ones."""
+    settings = {field.name: saved.get(field.name) for field in fields(Preprocessing)}
+    return Preprocessing(**{name: value for name, value in settings.items() if value is not None})
+
+
+def _as_row(spark: SparkSession, model: Calibration | Network, schema: StructType) -> DataFrame:
+    values = {**vars(model), **asdict(model.preprocessing), "channels": list(model.channels)}
+    return small_frame(spark, schema, [[values[name] for name in schema.names]])

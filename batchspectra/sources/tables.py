@@ -5,19 +5,26 @@ Plain files have no transactions, so a table must have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
 from batchspectra.functions.scalars import conform
-from batchspectra.functions.times import as_utc, utc_date, within
+from batchspectra.functions.times import as_utc, date_within, utc_date, within
+from batchspectra.schemas import LONG, STRING, struct
 from batchspectra.sources.files import Location
 from batchspectra.sources.frames import empty_frame
+from batchspectra.sources.scratch import cached
+
+# An id index has one folder for each 2 ** 26 consecutive ids.
+INDEX_BITS = 26
+_INDEX_SCHEMA = struct(id=LONG, stored_in=STRING)
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,8 @@ class Table:
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         return self._folder().exists()
@@ -78,8 +87,7 @@ class Table:
     def read_period(self, since: datetime | None, until: datetime | None) -> DataFrame:
         """The rows with ``since <= sample_ts <= until``, of a table partitioned by sample date."""
         since, until = since and as_utc(since), until and as_utc(until)
-        first, last = str((since or datetime.min).date()), str((until or datetime.max).date())
-        dates = [date for date in self.partitions() if first <= date <= last]
+        dates = [date for date in self.partitions() if date_within(date, since, until)]
         return self.read_partitions(dates).where(within("sample_ts", since, until))
 
     def last_day_before(self, moment: datetime) -> datetime | None:
@@ -105,62 +113,124 @@ class Table:
         """The partitions into which these rows fall."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
+    def id_index(self) -> "Table":
+        """A table of ``id`` and ``stored_in``, by id range: the partitions where an id may be.
+
+        It is built when first asked for. From then on every write adds to it before it adds to
+        this table, so after a stop it can name a partition too many, but never one too few.
+        """
+        index, built = self._index()
+        if not built.exists():
+            if self.partitions():
+                index.append(self._index_entries(self.read()))
+            built.write_text()
+        index.recover()
+        return index
+
     def append(self, rows: DataFrame) -> None:
         """Append rows under the declared schema and layout, creating the table if needed."""
         self.recover()
         # Hadoop commits all finished tasks that it finds under the attempt's number. With the usual
         # number 0 that would include those of a killed run, whose rows this run writes again.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
-        self._writer(self._laid_out(rows)).options(**attempt).mode("append").save(self.path)
+        index, built = self._index()
+        if built.exists():
+            with cached(conform(rows, self.schema)) as rows:
+                index.append(self._index_entries(rows))
+                self._add(self._laid_out(rows), attempt)
+        else:
+            self._add(self._laid_out(rows), attempt)
 
     def restore(self, rows: DataFrame) -> None:
         """Create the table from a copy of its rows, which keep their order and aren't shuffled."""
         self._writer(self._partitioned(rows)).save(self.path)
 
-    def rewrite(self, partitions: Collection, rows: DataFrame, label: str | None = None) -> None:
+    def rewrite(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``. They may be read from this table.
 
         The rows are first written to a journal inside the table's folder. If the job stops while
-        they replace the old ones, ``recover`` finishes from the journal, so no row is lost.
-        ``label`` is recorded with the change, and ``last_label`` tells whether it took place.
+        they replace the old ones, ``recover`` finishes from the journal, so no row is lost. There
+        is only one journal, so what a stop leaves behind lasts until the next rewrite at most.
         """
         if not partitions:
             return
-        journal = self._folder() / f"_journal/{uuid.uuid4().hex}"
-        plan = {"partitions": sorted(map(str, partitions)), "label": label}
-        (journal / "plan.json").write_text(json.dumps(plan))
-        self._writer(self._laid_out(rows)).save(f"{journal.uri}/rows")
-        (journal / "ready").write_text()
+        self.recover()
+        journal = self._journal()
+        self._overwrite(self._laid_out(rows), journal.uri, "static")
+        (journal / "_partitions").write_text(json.dumps(sorted(map(str, partitions))))
+        (journal / "_ready").write_text()
         self._apply(journal)
         journal.file_system.delete(journal.path, True)
 
+    def compact(
+        self, merge: Callable[[DataFrame], DataFrame] = DataFrame.distinct, min_files: int = 0
+    ) -> None:
+        """Rewrite, through ``merge``, the partitions that have at least ``min_files`` files."""
+        self.recover()
+        folders = {value: self._folder() / self._folder_name(value) for value in self.partitions()}
+        due = [value for value in folders if not min_files or len(folders[value].names()) >= min_files]
+        self.rewrite(due, merge(self.read_partitions(due)))
+        index, built = self._index()
+        if built.exists():
+            index.compact(min_files=min_files)
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Jobs call this before they read what they change."""
-        journals = self._folder() / "_journal"
-        for name in journals.names():
-            if (journals / name / "ready").exists():
-                self._apply(journals / name)
+        if (self._journal() / "_ready").exists():
+            self._apply(self._journal())
 
-    def last_label(self) -> str | None:
-        """The label of the latest labelled rewrite."""
-        marker = self._folder() / "_label"
-        return marker.read_text() if marker.exists() else None
+    @contextmanager
+    def filling_from(self, mark: datetime | None) -> Iterator[None]:
+        """Record an increment's lower bound until its append has ended. None is no bound.
+
+        An append that stops while it commits leaves some of its rows. They move the table's
+        high-water mark past the others, which only this record then leads back to.
+        """
+        record = self._folder() / "_filling_from"
+        record.write_text(json.dumps(mark and mark.isoformat()))
+        yield
+        record.write_text()
+
+    def resume_point(self, mark: datetime | None) -> datetime | None:
+        """The mark, or the bound of an increment that never ended if that is earlier."""
+        record = self._folder() / "_filling_from"
+        if not (text := record.exists() and record.read_text()):
+            return mark
+        bound = json.loads(text)
+        return mark and bound and min(mark, datetime.fromisoformat(bound))
+
+    def _add(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        self._writer(rows).options(**options).mode("append").save(self.path)
+
+    def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", mode).mode("overwrite").save(path)
 
     def _apply(self, journal: Location) -> None:
-        plan = json.loads((journal / "plan.json").read_text())
-        rows = self._scan(f"{journal.uri}/rows").sortWithinPartitions(*self._order())
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        rows = self._scan(journal.uri)
+        index, built = self._index()
+        if built.exists():
+            index.append(self._index_entries(rows))
+        self._overwrite(rows.sortWithinPartitions(*self._order()), self.path, "dynamic")
 
         # A dynamic overwrite passes over the partitions that are left without any row.
-        folders = set(map(self._folder_name, plan["partitions"]))
-        for folder in folders - set((journal / "rows").names()):
+        partitions = json.loads((journal / "_partitions").read_text())
+        for folder in set(map(self._folder_name, partitions)) - set(journal.names()):
             nothing = empty_frame(self.spark, self.schema).write.format(self.file_format)
-            nothing.mode("overwrite").save(f"{self.path}/{folder}")
+            nothing.options(**self.write_options).mode("overwrite").save(f"{self.path}/{folder}")
+        (journal / "_ready").move_to(journal / "_applied")
+
+    def _index(self) -> tuple["Table", Location]:
+        """The id index, and the file whose presence says that it has been built."""
+        folder = self._folder() / "_index"
+        ranges = Partitioning("id_range", LongType(), lambda: F.shiftright("id", INDEX_BITS))
+        index = Table(self.spark, f"{folder.uri}/ids", _INDEX_SCHEMA, ranges, sort_by=["id"])
+        return index, folder / "built"
+
+    def _index_entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select("id", self.partitioning.value().alias("stored_in"))
 
-        if plan["label"] is not None:
-            (self._folder() / "_label").write_text(plan["label"])
-        (journal / "ready").move_to(journal / "applied")
+    def _journal(self) -> Location:
+        return self._folder() / "_journal/rows"
 
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
@@ -168,17 +238,22 @@ class Table:
     def _folder_name(self, partition: str) -> str:
         return f"{self.partitioning.name}={partition}"
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**self.read_options)
+
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.format(self.file_format).schema(self.schema).load(paths)
+        return self._reader().schema(self.schema).load(paths)
 
-    def _scan(self, path: str) -> DataFrame:
+    def _stored_schema(self) -> StructType:
         partition = StructField(self.partitioning.name, self.partitioning.data_type)
-        schema = StructType([*self.schema, partition])
+        return StructType([*self.schema, partition])
+
+    def _scan(self, path: str) -> DataFrame:
         if not Location(self.spark, path).exists():
-            return empty_frame(self.spark, schema)
-        return self.spark.read.format(self.file_format).schema(schema).load(path)
+            return empty_frame(self.spark, self._stored_schema())
+        return self._reader().schema(self._stored_schema()).load(path)
 
     def _order(self) -> list[str]:
         return [self.partitioning.name, *self.cluster_by, *self.sort_by]
@@ -199,4 +274,5 @@ class Table:
         return rows.sortWithinPartitions(*self._order())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).partitionBy(self.partitioning.name)
+        writer = rows.write.format(self.file_format).options(**self.write_options)
+        return writer.partitionBy(self.partitioning.name)

@@ -1,39 +1,60 @@
 """The three serving tables that the dashboard reads."""
 
 from collections.abc import Mapping, Sequence
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchspectra import schemas
 from batchspectra.session import side_by_side
+from batchspectra.sources.files import Location
+from batchspectra.sources.named_tables import NamedTable, identifier, literal
 from batchspectra.sources.tables import Table
 
 CONTEXT_TARGETS = ("sample", "raman")
+TABLE_NAMES = {
+    "sample": "t_sample_context",
+    "raman": "t_raman_context",
+    "prediction": "t_raman_prediction",
+}
 
 
 class Warehouse:
     """The serving tables under one folder, each partitioned by sample date.
 
-    They are named as in a snapshot, so the reports and audits also run on a live warehouse.
+    By default they are named as in a snapshot, so the reports and audits also run on a live
+    warehouse. With ``dataset``, they are tables of that database in the session's catalog, which is
+    created if it is absent, and all jobs read and append to them by name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
-        def table(name: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
-            return Table(
-                spark,
-                f"{folder}/{name}.{file_format}",
-                schema,
-                cluster_by=cluster_by,
-                sort_by=["id"],
-                file_format=file_format,
-            )
-
-        self.spark = spark
-        self.samples = table("t_sample_context", schemas.SAMPLE_TABLE, ["batch_number"])
-        self.raman = table("t_raman_context", schemas.RAMAN_TABLE)
-        self.predictions = table("t_raman_prediction", schemas.PREDICTION_TABLE)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        dataset: str | None = None,
+        names: Mapping[str, str] = TABLE_NAMES,
+        read_options: Mapping[str, str] | None = None,
+        write_options: Mapping[str, str] | None = None,
+    ):
+        def table(target: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
+            path = f"{folder}/{names[target]}.{file_format}"
+            layout = {"cluster_by": cluster_by, "sort_by": ["id"], "file_format": file_format}
+            layout |= {"read_options": read_options or {}, "write_options": write_options or {}}
+            if dataset is None:
+                return Table(spark, path, schema, **layout)
+            named = NamedTable(spark, path, schema, name=identifier(dataset, names[target]), **layout)
+            if Location(spark, path).exists():
+                named.create()
+            return named
+
+        if dataset is not None:
+            database = f"{identifier(dataset)} LOCATION {literal(folder)}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark, self.folder, self.dataset, self.names = spark, folder, dataset, names
+        self.samples = table("sample", schemas.SAMPLE_TABLE, ["batch_number"])
+        self.raman = table("raman", schemas.RAMAN_TABLE)
+        self.predictions = table("prediction", schemas.PREDICTION_TABLE)
         self.tables = {"sample": self.samples, "raman": self.raman, "prediction": self.predictions}
 
     def restore(self, copies: Mapping[str, DataFrame]) -> None:
@@ -42,8 +63,8 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make the tables, as they are now, available to SQL under their own names."""
-        for table in self.tables.values():
-            table.read().createOrReplaceTempView(PurePosixPath(table.path).stem)
+        for target, table in self.tables.items():
+            table.read().createOrReplaceTempView(self.names[target])
 
     def recover(self) -> None:
         """Finish any rewrite that was stopped."""

@@ -1,7 +1,8 @@
 """Landing and segmenting rows as they are delivered.
 
 Each micro-batch replaces a subfolder of its own, so repeating it adds nothing. What it hands to the
-next one is a few numbers, however much has been landed.
+next one is a few numbers, however much has been landed. These streams depend on the order of their
+rows, which files' arrival times don't tell, so a micro-batch takes all that has arrived.
 """
 
 import json
@@ -14,7 +15,7 @@ from batchspectra.jobs.ingest import land_lines
 from batchspectra.operators.batches import OpenBatch, continue_batches
 from batchspectra.operators.export_lines import with_status
 from batchspectra.schemas import DOUBLE, LONG, struct
-from batchspectra.sources.export_files import locate_lines, scan_export
+from batchspectra.sources.export_files import scan_export
 from batchspectra.sources.files import Location
 from batchspectra.sources.lake import Lake, read_folder
 from batchspectra.streaming.runner import StreamRun, read_deliveries
@@ -31,9 +32,8 @@ def start_ingest(
     def land(scanned: DataFrame, epoch: int) -> None:
         earlier, own = run.carry_paths(epoch)
         last_id = int(Location(spark, earlier).read_text()) if earlier else 0
-        part = lake.of_epoch(epoch)
-        land_lines(locate_lines(with_status(scanned)), part, last_id)
-        Location(spark, own).write_text(str(last_id + part.process_values().count()))
+        n_landed = land_lines(with_status(scanned), lake.of_epoch(epoch), last_id)
+        Location(spark, own).write_text(str(last_id + n_landed))
 
     return run.start(scan_export(spark, export_dir, line_ending, streaming=True), land)
 

@@ -1,7 +1,5 @@
 """Watching how long samples take to reach the loads."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,20 +24,17 @@ def lag_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, schema, by_date("window_start"))
 
 
-def start_lag_monitor(
-    context_dir: str, table: Table, run: StreamRun, disorder: timedelta = timedelta(hours=1)
-) -> StreamingQuery:
+def start_lag_monitor(context_dir: str, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep a ``lag_table`` of the context feed, in which a row delivered twice counts twice.
 
-    The feed is in arrival order to within ``disorder``, however old its samples are. A watermark on
-    the arrival time therefore bounds the state without dropping the late samples.
+    There is no watermark, so every row counts in whatever order the files come. The state is one
+    small row per five minutes, about a hundred thousand a year, at any input rate.
     """
-    # Rows are aggregated before the shuffle and only a few windows are open, at any input rate.
+    # Rows are aggregated before the shuffle, so little ever reaches the state's partitions.
     session = derived_session(table.spark, {"spark.sql.shuffle.partitions": "2"})
     lag = (F.unix_micros("arrived_ts") - F.unix_micros("sample_ts")) / 1e6
     figures = (
-        read_deliveries(session, context_dir, CONTEXT_FEED)
-        .withWatermark("arrived_ts", f"{disorder.total_seconds()} seconds")
+        read_deliveries(session, context_dir, CONTEXT_FEED, run.batch_bytes)
         .groupBy(F.window("arrived_ts", f"{CYCLE.total_seconds()} seconds"))
         .agg(
             F.count("*").alias("n_rows"),

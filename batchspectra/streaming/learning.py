@@ -36,7 +36,7 @@ def start_model_updates(
             model = replace(PlsFit(moments).calibration(), model_id=first_model_id + epoch)
             save_model(spark, model, model_dir)
 
-    return run.start(read_deliveries(spark, spectra_dir, SPECTRA), update)
+    return run.start(read_deliveries(spark, spectra_dir, SPECTRA, run.batch_bytes), update)
 
 
 def start_scoring_with_retraining(
@@ -77,7 +77,7 @@ def start_scoring_with_retraining(
         if not live or (can_judge and best_candidate([live, challenger], holdout) is challenger):
             save_model(spark, replace(challenger, model_id=own_id), model_dir)
 
-    return run.start(read_deliveries(spark, spectra_dir, SPECTRA), score_and_learn)
+    return run.start(read_deliveries(spark, spectra_dir, SPECTRA, run.batch_bytes), score_and_learn)
 
 
 def _estimates(spectra: DataFrame, model: Calibration | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Live summaries of the serving tables, in which every reading counts once and none is too late.
 
-Without a limit on lateness, a state store would have to hold every reading for good. The readings
-seen so far are kept in a ledger table instead. A repeat always has the sample date of its original,
-so a micro-batch opens only its own dates and id range there.
+A micro-batch stores the readings that are new, recomputes the five-minute slots that it touches
+from the stored readings, and recomputes the summary from the slots. Nothing is ever added onto a
+total, so any step can be repeated: after a stop, or under a new checkpoint.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,23 +19,26 @@ from batchspectra.functions.scalars import conform, finite_or_null
 from batchspectra.functions.times import CYCLE, earlier_by, floor_to
 from batchspectra.operators.accuracy import added_up
 from batchspectra.operators.ordered import before, so_far
+from batchspectra.operators.relational import latest_values
 from batchspectra.operators.serving import scored_pairs
 from batchspectra.schemas import DOUBLE, LONG, MEASURED, TIMESTAMP, struct
-from batchspectra.sources.scratch import cached
 from batchspectra.sources.tables import Partitioning, Table, by_date, by_key_range
 from batchspectra.streaming.runner import StreamRun, read_deliveries
 
 EPISODE_GAP = timedelta(minutes=5)
+# Within one slot, a group's readings must merge into a single row.
+SLOT = min(CYCLE, EPISODE_GAP)
 
 _BY_BATCH = by_key_range("batch_number", bits=16, folders=32)
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A summary table that a stream of readings is folded into.
+    """A summary table, by the column ``group``, that a stream of readings keeps up to date.
 
     ``summarize`` picks the readings that count and adds the table's columns, as if each reading
-    were the only one. ``merge`` reduces any such rows, new or stored, to the table's rows.
+    were the only one. ``merge`` reduces any such rows, apart for each value of the given keys.
+    ``size`` is the column that counts a row's readings.
     """
 
     source_schema: StructType
@@ -43,7 +46,9 @@ class Monitor:
     schema: StructType
     partitioning: Partitioning
     summarize: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame]
+    group: str = "batch_number"
+    size: str = "n_readings"
 
     def table(self, spark: SparkSession, folder: str) -> Table:
         """The summary that ``start`` maintains under ``folder``."""
@@ -53,34 +58,50 @@ class Monitor:
         self, spark: SparkSession, source_dir: str, folder: str, run: StreamRun
     ) -> StreamingQuery:
         """Fold the files that arrive in ``source_dir`` into the tables under ``folder``."""
-        summary = self.table(spark, folder)
-        key_schema = StructType([self.source_schema[name] for name in self.reading_key])
-        ledger = Table(spark, f"{folder}/ledger", key_schema, sort_by=["id"])
-
-        def fold(readings: DataFrame, epoch: int) -> None:
-            summary.recover()
-            reach = readings.agg(
-                F.collect_set(ledger.partitioning.value()).alias("dates"),
-                F.collect_set(summary.partitioning.value()).alias("partitions"),
-                F.min("id").alias("lowest"),
-                F.max("id").alias("highest"),
+        summary, (readings, slots) = self.table(spark, folder), self._working_tables(spark, folder)
+        cell = [self.group, "slot"]
+
+        def fold(arrived: DataFrame, _epoch: int) -> None:
+            reach = arrived.agg(
+                F.collect_set(readings.partitioning.value()).alias("dates"),
+                F.collect_set(self.partitioning.value()).alias("partitions"),
+                F.collect_set("slot").alias("slots"),
             ).first()
             if not reach.dates:
                 return
-            in_range = F.col("id").between(reach.lowest, reach.highest)
-            seen = ledger.read_partitions(reach.dates).where(in_range)
 
-            # The ledger is written last. If the epoch is repeated before that is complete, the
-            # label shows whether the summary already holds its readings.
-            with cached(readings.distinct().join(seen, list(self.reading_key), "left_anti")) as new:
-                if summary.last_label() != str(epoch):
-                    stored = summary.read_partitions(reach.partitions)
-                    merged = self.merge(stored.unionByName(conform(new, self.schema)))
-                    summary.rewrite(reach.partitions, merged, label=str(epoch))
-                ledger.append(new)
+            def in_touched_slots() -> DataFrame:
+                return readings.read_partitions(reach.dates).where(F.col("slot").isin(reach.slots))
 
-        stream = self.summarize(read_deliveries(spark, source_dir, self.source_schema))
-        return run.start(stream.select(*self.reading_key, *self.schema.names), fold)
+            readings.recover()
+            known = in_touched_slots()
+            readings.append(arrived.distinct().join(known, list(self.reading_key), "left_anti"))
+            slots.append(self.merge(in_touched_slots().join(arrived, cell, "left_semi"), cell))
+            current = self._fullest(slots.read_partitions(reach.partitions))
+            summary.rewrite(reach.partitions, self.merge(current, [self.group]))
+
+        stream = read_deliveries(spark, source_dir, self.source_schema, run.batch_bytes)
+        slot = F.unix_seconds(floor_to("sample_ts", SLOT))
+        return run.start(conform(self.summarize(stream).withColumn("slot", slot), readings.schema), fold)
+
+    def compact(self, spark: SparkSession, folder: str) -> None:
+        """Merge the small files of the working tables, while the stream is not running."""
+        readings, slots = self._working_tables(spark, folder)
+        readings.compact()
+        slots.compact(self._fullest)
+
+    def _working_tables(self, spark: SparkSession, folder: str) -> tuple[Table, Table]:
+        of_slot = StructType([*struct(slot=LONG), *self.schema])
+        of_reading = StructType([*(self.source_schema[name] for name in self.reading_key), *of_slot])
+        return (
+            Table(spark, f"{folder}/readings", of_reading, sort_by=["slot"]),
+            Table(spark, f"{folder}/slots", of_slot, self.partitioning),
+        )
+
+    def _fullest(self, slots: DataFrame) -> DataFrame:
+        """The current version of each group's slot, which is the one with the most readings."""
+        figures = [name for name in self.schema.names if name not in (self.group, self.size)]
+        return slots.groupBy(self.group, "slot").agg(*map(F.expr, latest_values(self.size, figures)))
 
 
 def _window_errors(predictions: DataFrame) -> DataFrame:
@@ -95,8 +116,8 @@ def _window_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _merge_windows(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("window_start").agg(
+def _merge_windows(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return figures.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.expr("sum(n * bias) / sum(n)").alias("bias"),
         F.expr("sqrt(sum(n * rmse * rmse) / sum(n))").alias("rmse"),
@@ -112,6 +133,8 @@ WINDOW_ACCURACY = Monitor(
     by_date("window_start"),
     _window_errors,
     _merge_windows,
+    group="window_start",
+    size="n",
 )
 
 # In the order that decides which of two readings is the later one.
@@ -134,9 +157,9 @@ def _status_lines(samples: DataFrame) -> DataFrame:
     )
 
 
-def _merge_status_lines(lines: DataFrame) -> DataFrame:
+def _merge_status_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = F.max(F.struct(*_LATEST))
-    return lines.groupBy("batch_number").agg(
+    return lines.groupBy(*keys).agg(
         *added_up(["n_readings", "n_faulty"]),
         F.max("peak_concentration").alias("peak_concentration"),
         *(latest[name].alias(name) for name in _LATEST),
@@ -169,7 +192,7 @@ def _flagged_instants(raman: DataFrame) -> DataFrame:
     return flagged.withColumns({"first_ts": instant, "last_ts": instant, "n_readings": F.lit(1)})
 
 
-def _merge_episodes(spans: DataFrame) -> DataFrame:
+def _merge_episodes(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     extent = [
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
@@ -177,13 +200,13 @@ def _merge_episodes(spans: DataFrame) -> DataFrame:
     ]
     # Spans that start in one slot of the gap's length belong together. Merging them first leaves
     # the window one row per slot, however many readings a batch has.
-    slots = spans.groupBy("batch_number", floor_to("first_ts", EPISODE_GAP)).agg(*extent)
-    in_batch = Window.partitionBy("batch_number").orderBy("first_ts")
+    slots = spans.groupBy(*keys, floor_to("first_ts", EPISODE_GAP)).agg(*extent)
+    in_batch = Window.partitionBy(*keys).orderBy("first_ts")
     after_gap = earlier_by("first_ts", EPISODE_GAP) > F.max("last_ts").over(before(in_batch))
     return (
         slots.withColumn("after_gap", after_gap)
         .withColumn("episode", F.count_if("after_gap").over(so_far(in_batch)))
-        .groupBy("batch_number", "episode")
+        .groupBy(*keys, "episode")
         .agg(*extent)
     )
 

@@ -11,20 +11,30 @@ from pyspark.sql.types import StructType
 from batchspectra.sources.scratch import transient_scratch
 
 
-def read_deliveries(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear under a folder, at any depth, as a stream."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+def read_deliveries(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear under a folder, at any depth, as a stream.
+
+    With ``batch_bytes``, a micro-batch takes files up to that size, but always at least one.
+    """
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a stream keeps its progress, and how often it looks for new files.
+    """Where a stream keeps its progress, how often it looks for new files, and how many it takes.
 
-    Without ``every``, the stream handles what has arrived so far and then stops.
+    Without ``every``, the stream handles all that has arrived so far and then stops. A backlog of
+    more than ``batch_bytes`` is drained over several micro-batches.
     """
 
     checkpoint_dir: str
     every: timedelta | None = None
+    batch_bytes: int = 8 << 30
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

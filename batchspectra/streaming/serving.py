@@ -9,66 +9,105 @@ from pyspark.sql.streaming import StreamingQuery
 from batchspectra import schemas
 from batchspectra.jobs.loading import append_context
 from batchspectra.jobs.scoring import append_estimates, unscored
-from batchspectra.operators.serving import feature_parts, merge_feature_parts, serving_values
-from batchspectra.sources.model_store import newest_sound_model
+from batchspectra.operators.relational import IdSpan
+from batchspectra.operators.serving import (
+    feature_parts,
+    merge_feature_parts,
+    serving_values,
+    whole_features,
+)
+from batchspectra.sources.frames import empty_frame
+from batchspectra.sources.lake import Source
+from batchspectra.sources.model_store import deployed_model
+from batchspectra.sources.scratch import transient_scratch
 from batchspectra.sources.tables import Table, by_key_range
-from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
+from batchspectra.sources.warehouse import Warehouse
 from batchspectra.streaming.runner import StreamRun, read_deliveries
 
+# Every so many micro-batches, the feature table's folders with as many files are compacted.
+COMPACTION_INTERVAL = 64
+
+
+def pending_table(warehouse: Warehouse) -> Table:
+    """The context rows whose raw row or model had not come when the stream last tried them."""
+    return Table(warehouse.spark, f"{warehouse.folder}/pending_context", schemas.CONTEXT_FEED)
+
 
 def start_load_and_score(
     context_dir: str,
     warehouse: Warehouse,
-    read_raw: Callable[[], DataFrame],
+    read_raw: Callable[[], Source],
     read_models: Callable[[], DataFrame],
     run: StreamRun,
 ) -> StreamingQuery:
     """Load and score each sample of the context feed once, however late or often it arrives.
 
-    A sample's raw row must have landed before its context does. The raw table and the models are
-    read anew for every micro-batch. An estimate is stamped with its sample's arrival time.
+    The raw table and the models are read anew for every micro-batch. A sample that lacks its raw
+    row or a sound model waits in the ``pending_table``, and is tried again with every micro-batch
+    and whenever the stream starts. An estimate is stamped with its sample's arrival time.
     """
-
-    def load_and_score(context: DataFrame, _epoch: int) -> None:
-        raw = read_raw()
-        span = append_context(warehouse, raw, context, dict.fromkeys(CONTEXT_TARGETS))
-        if model := newest_sound_model(read_models()):
-            samples = context.distinct().join(serving_values(span.restrict(raw)), "id")
+    spark, pending = warehouse.spark, pending_table(warehouse)
+
+    def load_and_score(arrived: DataFrame, _epoch: int | None = None) -> None:
+        context = arrived.unionByName(pending.read()).distinct()
+        span = IdSpan.of(context)
+        # One listing serves all steps, so that they agree on which raw rows have landed.
+        raw = span.restrict(read_raw())
+        append_context(warehouse, raw, context)
+        values = serving_values(raw)
+        if model := deployed_model(read_models()):
+            samples = context.join(values, "id")
             due = unscored(warehouse.predictions, samples, span, F.col("arrived_ts"))
             append_estimates(warehouse.predictions, due, raw, model)
-
-    feed = read_deliveries(warehouse.spark, context_dir, schemas.CONTEXT_FEED)
+        finished = values if model else values.where("raman_spec_recorded != 1")
+        waiting = context.join(finished, "id", "left_anti")
+        pending.rewrite({*pending.partitions(), *map(str, pending.partitions_of(waiting))}, waiting)
+
+    pending.recover()
+    if _can_proceed(pending.read(), read_raw):
+        with transient_scratch(spark):
+            load_and_score(empty_frame(spark, schemas.CONTEXT_FEED))
+    feed = read_deliveries(spark, context_dir, schemas.CONTEXT_FEED, run.batch_bytes)
     return run.start(feed, load_and_score)
 
 
-def feature_table(spark: SparkSession, folder: str) -> Table:
-    """One row per id with what each serving table has said about it so far.
+def _can_proceed(waiting: DataFrame, read_raw: Callable[[], Source]) -> bool:
+    """Whether any waiting sample has a raw row by now."""
+    span = IdSpan.of(waiting)
+    return bool(span.n_rows) and not waiting.join(span.restrict(read_raw()), "id", "semi").isEmpty()
 
-    ``whole_features`` picks out the ids that all three have reached.
-    """
+
+def feature_table(spark: SparkSession, folder: str) -> Table:
+    """What each serving table has said about each id so far. Read it with ``current_features``."""
     served = [*schemas.SAMPLE_TABLE, *schemas.RAMAN_TABLE, *schemas.PREDICTION_TABLE]
     types = {field.name: field.dataType for field in served}
     schema = schemas.struct(**types, raman_ts=schemas.TIMESTAMP)
     return Table(spark, folder, schema, by_key_range("id", schemas.ID_RANGE_BITS), sort_by=["id"])
 
 
+def current_features(table: Table) -> DataFrame:
+    """One row for each id of a ``feature_table`` that all three streams have reached."""
+    return whole_features(merge_feature_parts(table.read()))
+
+
 def start_feature_view(
     sample_dir: str, raman_dir: str, prediction_dir: str, table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Upsert the rows of three streams by id into a ``feature_table``.
 
     An id's rows can be any time apart, so they wait for each other in the table itself and not in
-    the state of a stream join. Only the id ranges that a micro-batch touches are rewritten.
+    the state of a stream join. A micro-batch only appends its own changes. They are merged when
+    the table is read, and for good when a folder has gathered many files.
     """
 
-    def upsert(parts: DataFrame, _epoch: int) -> None:
-        table.recover()
-        ranges = table.partitions_of(parts)
-        table.rewrite(ranges, merge_feature_parts(table.read_partitions(ranges).unionByName(parts)))
+    def upsert(parts: DataFrame, epoch: int) -> None:
+        table.append(merge_feature_parts(parts))
+        if (epoch + 1) % COMPACTION_INTERVAL == 0:
+            table.compact(merge_feature_parts, min_files=COMPACTION_INTERVAL)
 
     parts = feature_parts(
-        read_deliveries(table.spark, sample_dir, schemas.SAMPLE_TABLE),
-        read_deliveries(table.spark, raman_dir, schemas.RAMAN_TABLE),
-        read_deliveries(table.spark, prediction_dir, schemas.PREDICTION_TABLE),
+        read_deliveries(table.spark, sample_dir, schemas.SAMPLE_TABLE, run.batch_bytes),
+        read_deliveries(table.spark, raman_dir, schemas.RAMAN_TABLE, run.batch_bytes),
+        read_deliveries(table.spark, prediction_dir, schemas.PREDICTION_TABLE, run.batch_bytes),
     )
     return run.start(parts, upsert)

@@ -47,9 +47,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory, data_root) -> dict[str, str]:
-    """Snapshot folders by name: a realistic one, one full of odd rows, and one without rows."""
+    """Snapshots by name: realistic, realistic with nulls and repeats, made of odd rows, empty."""
     return {
         "plant": str(data_root / "sf0.01"),
+        "untidy": str(data_root / ("odd" if (data_root / "odd").exists() else "sf0.001")),
         "odd": plant.write_snapshot(tmp_path_factory.mktemp("odd"), **plant.odd_tables()),
         "empty": plant.write_snapshot(tmp_path_factory.mktemp("empty")),
     }

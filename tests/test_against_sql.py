@@ -26,7 +26,7 @@ def started(request, submit):
             submit(item.callspec.params["query"], item.callspec.params["snapshot"])
 
 
-@pytest.mark.parametrize("snapshot", ["plant", "odd", "empty"])
+@pytest.mark.parametrize("snapshot", ["plant", "untidy", "odd", "empty"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_matches_its_sql(submit, snapshots, query, sql, snapshot):
     expected = run_sql(sql, snapshots[snapshot])

@@ -31,9 +31,9 @@ QUERIES = [
 
 
 @pytest.fixture(scope="module", autouse=True)
-def started(submit, snapshots):
+def started(submit):
     for query in QUERIES:
-        for name in snapshots:
+        for name in ("plant", "odd", "empty"):
             submit(query, name)
 
 
@@ -123,18 +123,18 @@ def test_clusters_are_settled_and_near_the_best(result_of, archive):
     assert_good_clusters(result_of(exploration.cluster_spectra), archive)
 
 
-def test_clusters_started_from_a_sample_do_not_depend_on_the_layout(spark, snapshots):
+def test_clusters_from_few_seeds_do_not_depend_on_the_layout(spark, snapshots):
     rows = spark.read.parquet(f"{snapshots['plant']}/spectra.parquet")
     layouts = rows, rows.repartition(5)
-    one, other = (cluster_spectra(layout, sample_size=120).toArrow() for layout in layouts)
+    one, other = (cluster_spectra(layout, oversampling=12).toArrow() for layout in layouts)
     assert_same_rows(one, other)
     assert_good_clusters(one.to_pandas(), Archive.read(snapshots["plant"]))
 
 
-def test_rare_spectra_outside_the_sample_get_clusters_but_copies_do_not(spark):
+def test_rare_spectra_get_clusters_but_copies_do_not(spark):
     kinds = [plant.spectrum(level, level) for level in (1, 9, 20)]
     rows, _ = archived(spark, [(1, kinds[0])] * 20 + [(1, kinds[1]), (1, kinds[2])])
-    result = rows_of(cluster_spectra(rows, sample_size=1), "id", "cluster_no", "distance")
+    result = rows_of(cluster_spectra(rows, oversampling=1), "id", "cluster_no", "distance")
     assert [row[1] for row in result] == [1] * 20 + [2, 3]
     assert max(row[2] for row in result) < 1e-9
 
@@ -185,6 +185,20 @@ def test_neighbours_are_found_across_many_cells_beside_a_long_frozen_batch(spark
     assert_close_neighbours(similar_spectra(rows, cell_size=150).toArrow().to_pandas(), archive)
 
 
+def test_curves_are_added_until_a_hundred_small_cells_are_good_enough(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/spectra.parquet")
+    archive = Archive.read(f"{data_root}/sf0.1")
+    assert len(archive) >= 100 * 30
+    result = similar_spectra(rows, cell_size=30).toArrow().to_pandas()
+    found = result.sort_values(["id", "neighbor_rank"]).distance.to_numpy().reshape(-1, 5)
+
+    points, batches = archive.x, archive.rows.batch_number.to_numpy()
+    lengths = np.square(points).sum(axis=1)
+    squares = (lengths[:, None] + lengths - 2 * points @ points.T).clip(0)
+    squares[batches[:, None] == batches] = np.inf
+    assert np.mean(found <= 1.2 * np.sqrt(np.sort(squares)[:, :5]) + 1e-6) >= 0.95
+
+
 def test_fewer_than_five_foreign_spectra_are_all_returned(spark):
     rows, archive = archived(spark, [(int(n < 2), plant.spectrum(n, n)) for n in range(80)])
     result = similar_spectra(rows, cell_size=30).toArrow().to_pandas()

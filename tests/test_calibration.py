@@ -7,6 +7,7 @@ import pytest
 
 from batchspectra.operators import prediction, relational
 from batchspectra.plans import calibration, calibration_sql, export_sql, spectra_sql, streams
+from batchspectra.plans.shared_sql import RECORDED, estimates
 from batchspectra.schemas import CHANNELS
 from tests.compare import assert_same_rows, run_sql
 from tests.textbook import Archive, Nipals, is_holdout, preprocess, rms, standardized, zero_filled
@@ -133,10 +134,26 @@ def leading(archive: Archive) -> Archive:
     return archive[archive.rows.batch_number.between(1, 30)]
 
 
-def model_of_export(data_dir):
+def calibration_set_of_export(data_dir) -> Archive:
     statements = export_sql.RANGE_CUT, export_sql.ASSIGN_ROW_IDS, export_sql.CSV_TO_PARQUET
     spectra, ids, samples = (run_sql(sql, data_dir).to_pandas() for sql in statements)
-    used = leading(recorded(spectra.merge(ids)[["id", "intensities"]], samples))
+    samples = samples.drop(columns="intensities")
+    return leading(recorded(spectra.merge(ids)[["id", "intensities"]], samples))
+
+
+def deployed_settings(data_dir):
+    training, holdout = calibration_set_of_export(data_dir).split()
+    scored = recorded_raw_rows(data_dir)
+    for name, start, window in (("standard", 0, 15), ("narrow", 700, 31)):
+        x, held, new = (preprocess(part.raw[:, start:], window) for part in (training, holdout, scored))
+        models = {k: Nipals(x, training.y, k) for k in COMPONENTS}
+        error, best = min((rms(models[k].predict(held) - holdout.y), k) for k in COMPONENTS)
+        for sample_id, *values in zip(scored.rows.id, scored.y, models[best].predict(new)):
+            yield name, sample_id, 1400 - start, window, best, error, *values
+
+
+def model_of_export(data_dir):
+    used = calibration_set_of_export(data_dir)
     best, model, error = used.best_fit()
     for row in zip(used.rows.id, is_holdout(used.rows.id), used.y, model.predict(used.x)):
         yield *row, best, error
@@ -170,17 +187,23 @@ BRUTE_FORCE = {
     calibration.pls_outlier_scores: outlier_scores,
     calibration.pls_trimmed_refit: trimmed,
     calibration.train_and_save_model: model_of_export,
+    calibration.train_and_deploy_settings: deployed_settings,
     calibration.train_from_raw_rows: model_of_raw_rows,
     calibration.train_then_score_campaign: campaign,
     streams.stream_update_model: streamed_fit,
 }
-QUERIES = [*BRUTE_FORCE, calibration.elastic_net_fit, streams.stream_score_with_retraining]
+QUERIES = [
+    *BRUTE_FORCE,
+    calibration.elastic_net_fit,
+    calibration.score_with_any_estimator,
+    streams.stream_score_with_retraining,
+]
 
 
 @pytest.fixture(scope="module", autouse=True)
-def started(submit, snapshots):
+def started(submit):
     for query in QUERIES:
-        for snapshot in snapshots:
+        for snapshot in ("plant", "odd", "empty"):
             submit(query, snapshot)
 
 
@@ -222,6 +245,18 @@ def test_coordinate_descent_cannot_improve_the_elastic_net(submit, snapshots, sn
     assert result.intercept.to_numpy() == pytest.approx(archive.y.mean())
 
 
+@pytest.mark.parametrize("snapshot", ["plant", "untidy"])
+def test_the_network_is_accurate_beside_the_linear_model(submit, snapshots, snapshot):
+    result = submit(calibration.score_with_any_estimator, snapshot).result()
+    linear = f"SELECT id, predicted AS predicted_linear FROM {estimates(RECORDED)}"
+    assert_same_rows(result.select(["id", "predicted_linear"]), run_sql(linear, snapshots[snapshot]))
+
+    rows = result.to_pandas()
+    baseline = (rows.measured - Archive.read(snapshots[snapshot]).labelled().y.mean()).abs().mean()
+    assert np.isfinite(rows.predicted_nonlinear).all()
+    assert (rows.predicted_nonlinear - rows.measured).abs().mean() < 0.3 * baseline
+
+
 def test_models_beyond_one_pass_are_compared_in_further_passes(spark, snapshots, monkeypatch):
     monkeypatch.setattr(prediction, "_MODELS_PER_PASS", 1)
     result = calibration.compare_saved_models(spark, snapshots["odd"]).toArrow()

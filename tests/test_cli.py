@@ -14,7 +14,7 @@ from batchspectra.sources.lake import Lake
 from batchspectra.sources.warehouse import Warehouse
 from tests import plant
 from tests.compare import rows_of
-from tests.textbook import Archive, rms
+from tests.textbook import Archive, Nipals, is_holdout, preprocess, rms
 
 # 35 batches of two samples each.
 LEVELS = [number * 7 % 40 for number in range(70)]
@@ -111,3 +111,22 @@ def test_a_monitor_follows_the_tables_that_a_stream_fills(spark, root, feeds, ex
     folders = {"source": folder / "t_raman_prediction.parquet", "target": tmp_path / "monitor"}
     run("monitor", kind="window-accuracy", **folders, checkpoint=tmp_path / "watch")
     assert sorted(pd.read_parquet(tmp_path / "monitor/summary").n) == [10, 60]
+
+
+def test_a_narrow_model_is_trained_from_the_files_and_scores_named_tables(spark, root, feeds, tmp_path):
+    run("train", export=root / "export", models=tmp_path / "models", channels="2088:1389", window=31)
+    tables = {"warehouse": tmp_path / "warehouse", "dataset": "narrow_plant"}
+    run("view", **tables)
+    run("cycle", **feeds, **tables, models=tmp_path / "models", run_time="2025-03-11T00:04")
+
+    x, y = preprocess(np.array(COUNTS)[:, 2426 - 2088 : 2426 - 1388], 31), np.array(LEVELS)
+    held = is_holdout(range(1, 71))
+    fits = (Nipals(x[~held], y[~held], k).predict(x) for k in range(1, 6))
+    expected = min(fits, key=lambda predicted: rms((predicted - y)[held]))
+    served = rows_of(spark.table("narrow_plant.feature_view"), "id", PREDICTED)
+    np.testing.assert_allclose(served, list(enumerate(expected, 1)))
+
+
+def test_a_mistyped_model_folder_stops_the_cycle(root, feeds):
+    with pytest.raises(FileNotFoundError):
+        run("cycle", **feeds, warehouse=root / "warehouse", models=root / "modles", run_time=NEXT_RUN)

@@ -30,7 +30,7 @@ JOBS = {
     "repair": lambda w, s: loading.repair(w, *feeds(s), at()),
     "backlog": lambda w, s: scoring.score_backlog(w, *archive(s), at(180)),
     "upsert": lambda w, s: maintenance.upsert_samples(w, *feeds(s)),
-    "compact": lambda w, s: maintenance.compact_samples(w),
+    "compact": lambda w, s: maintenance.compact(w),
     "rescore": lambda w, s: maintenance.rescore(w, *archive(s), at(180)),
 }
 

@@ -2,21 +2,20 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from batchspectra.jobs.ingest import land_lines
+from batchspectra.models.moments import Moments
 from batchspectra.operators import batches, trends
-from batchspectra.operators.export_lines import with_status
 from batchspectra.operators.relational import IdSpan
+from batchspectra.operators.summaries import heavy_groups
+from batchspectra.operators.validation import local_against_global
 from batchspectra.plans import batches as batch_queries
 from batchspectra.plans import calibration, dashboard, spectra, tables
 from batchspectra.sources.frames import small_frame
-from batchspectra.sources.lake import Lake
+from batchspectra.sources.scratch import stage
 from batchspectra.sources.snapshot import Snapshot
-from tests import plant
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -61,20 +60,21 @@ def test_the_worst_estimates_are_limited_before_the_shuffle(spark, snapshots, pl
     assert "5, Partial" in plan_of(dashboard.worst_predictions(spark, snapshots["odd"]))
 
 
-def test_an_increment_opens_only_its_own_folders_of_the_raw_table(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    lines = plant.frame(spark, "export_lines", plant.export_file("a", [plant.export_line()] * 4))
-    land_lines(with_status(lines), lake, after_id=2**22 - 3)
-    # Made-up damage, which a scan of the earlier ids would trip over.
-    (tmp_path / "raw" / "id_range=0" / "damaged.parquet").write_text("not Parquet")
-    assert rows_of(IdSpan(1, [(2**22, 2**22)]).restrict(lake.raw()), "id") == [(2**22,)]
-
-
-def test_rows_with_a_spectrum_are_landed_together(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    texts = [plant.export_line(counts=[7] * 1750), plant.export_line()] * 3
-    land_lines(with_status(plant.frame(spark, "export_lines", plant.export_file("a", texts))), lake)
-    assert pq.read_table(lake.raw_dir, columns=["id"])["id"].to_pylist() == [2, 4, 6, 1, 3, 5]
+def test_short_batches_cross_one_exchange_and_scans_keep_their_splits(spark, snapshots, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4000)
+    plan = plan_of(calibration.pls_per_batch(session, snapshots["odd"]))
+    assert (plan.count("hashpartitioning"), plan.count("Coalesce")) == (1, 0)
+
+
+def test_only_a_long_batch_is_merged_in_a_tree(spark, snapshots, submit, plan_of, monkeypatch):
+    expected = submit(calibration.pls_per_batch, "odd").result()
+    rows = stage(Snapshot(spark, snapshots["odd"]).spectra()).repartition(8)
+    monkeypatch.setattr(Moments, "FAN_IN", 2)
+    assert heavy_groups(rows, "batch_number", Moments) == [10]
+    result = local_against_global(rows)
+    assert "lane" in plan_of(result)
+    assert_same_rows(result.toArrow(), expected)
 
 
 @pytest.mark.parametrize("query", [dashboard.residual_cusum, spectra.spectral_change])

@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchspectra.functions.filters import Preprocessing
+from batchspectra.jobs.loading import create_feature_view
+from batchspectra.jobs.maintenance import compact
 from batchspectra.models.calibration import Calibration
+from batchspectra.plans.dashboard import feature_view
 from batchspectra.session import derived_session
 from batchspectra.sources import model_store
 from batchspectra.sources.export_files import locate_lines, read_csv, scan_export
-from batchspectra.sources.lake import Lake
+from batchspectra.sources.lake import Lake, read_folder
 from batchspectra.sources.scratch import scratch_folder, stage, transient_scratch
 from batchspectra.sources.tables import Table
-from batchspectra.sources.warehouse import Warehouse
+from batchspectra.sources.warehouse import TABLE_NAMES, Warehouse
 from tests import plant
 from tests.compare import rows_of
 from tests.plant import at
@@ -77,8 +80,8 @@ def test_an_absent_table_is_empty_and_any_file_format_works(table, tmp_path):
 
 
 def test_a_rewrite_can_empty_a_partition_and_leaves_the_others(table):
-    table.rewrite(["2025-03-10"], table.read().limit(0), label="7")
-    assert (ids(table.read()), table.last_label()) == (list(range(6, 12)), "7")
+    table.rewrite(["2025-03-10"], table.read().limit(0))
+    assert ids(table.read()) == list(range(6, 12))
     assert not list(Path(table.path).glob("_journal/*"))
 
 
@@ -97,6 +100,59 @@ def test_a_rewrite_stopped_after_dropping_the_old_rows_is_finished_once(table, m
     assert ids(table.read()) == [0, 5, 10, 99]
 
 
+def test_stopped_rewrites_leave_one_journal_which_the_next_removes(table, monkeypatch):
+    def stop(*_):
+        raise ConnectionError
+
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Table, "_apply", stop)
+            table.compact()
+        table.recover()
+    assert len(list(Path(table.path).glob("_journal/*"))) == 1
+    table.compact()
+    assert (ids(table.read()), list(Path(table.path).glob("_journal/*"))) == (list(range(12)), [])
+
+
+def test_a_glob_reads_its_matches_and_a_required_input_must_exist(spark, table):
+    assert ids(read_folder(spark, f"{table.path}/*-11/part-*", table.schema)) == list(range(6, 12))
+    assert ids(read_folder(spark, f"{table.path}/*-12/part-*", table.schema)) == []
+    with pytest.raises(FileNotFoundError):
+        model_store.read_models(spark, f"{table.path}-mistyped", required=True)
+
+
+def test_named_tables_take_options_and_their_view_follows_every_change(spark, tmp_path):
+    def append(*sample_ids):
+        rows = [{"id": n, "sample_ts": at(1440 * n), "scored_ts": at()} for n in sample_ids]
+        for target, name in TABLE_NAMES.items():
+            warehouse.tables[target].append(plant.frame(spark, name, rows))
+
+    names = {target: f"{target}_v2" for target in TABLE_NAMES}
+    options = {"read_options": {"mergeSchema": "false"}, "write_options": {"compression": "zlib"}}
+    warehouse = Warehouse(spark, f"{tmp_path}/it's", "orc", "plant_one", names, **options)
+    view = create_feature_view(warehouse)
+    assert ids(spark.table(view)) == []
+    append(1, 2, 2)
+    assert (ids(spark.table(view)), ids(spark.table("plant_one.raman_v2"))) == ([1, 2], [1, 2, 2])
+    assert list(tmp_path.glob("*/raman_v2.orc/sample_date=*/*.zlib.orc"))
+
+    compact(warehouse, "raman")
+    assert ids(spark.table("plant_one.raman_v2")) == [1, 2]
+    registered_again = Warehouse(spark, warehouse.folder, "orc", "plant_two", names)
+    assert ids(registered_again.raman.read_period(at(2000), None)) == [2]
+
+
+def test_the_view_of_a_folder_shows_rows_appended_after_its_creation(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for sample_id in (1, 2):
+        row = {"id": sample_id, "sample_ts": at(1440 * sample_id), "scored_ts": at()}
+        for target, name in TABLE_NAMES.items():
+            warehouse.tables[target].append(plant.frame(spark, name, [row]))
+        if sample_id == 1:
+            feature_view(spark, str(tmp_path), name="growing")
+    assert ids(spark.table("growing")) == [1, 2]
+
+
 def test_a_warehouse_can_be_queried_by_name(table):
     session = table.spark.newSession()
     Warehouse(session, str(Path(table.path).parent)).create_views()

@@ -3,14 +3,14 @@
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from batchspectra.operators.serving import whole_features
 from batchspectra.plans import export_sql, streams_sql
-from batchspectra.schemas import PREDICTED, RAMAN_TABLE
+from batchspectra.schemas import PREDICTED, RAMAN_TABLE, RAW_PROCESS
 from batchspectra.sources.lake import Lake, read_folder
 from batchspectra.sources.model_store import newest_sound_model, read_models
 from batchspectra.sources.snapshot import Snapshot
@@ -24,6 +24,7 @@ from tests.plant import at
 from tests.textbook import Archive, is_holdout
 
 TABLES = plant.odd_tables()
+LANDED_PROCESS_VALUES = f"SELECT {', '.join(RAW_PROCESS.names)} FROM ({export_sql.CSV_TO_PARQUET})"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def features(snapshot, folder):
     inboxes = [f"{folder}/{name}" for name in names]
     deliveries = {name: overlapping(name) for name in names}
     deliver(folder, lambda run: serving.start_feature_view(*inboxes, table, run), **deliveries)
-    return whole_features(table.read())
+    return serving.current_features(table)
 
 
 def loaded_and_scored(snapshot, folder):
@@ -106,14 +107,15 @@ def landed(snapshot, folder):
 def arrival_lag(snapshot, folder):
     table = lag.lag_table(snapshot.spark, f"{folder}/out")
     rows = sorted(TABLES["sample_context"], key=lambda row: row["arrived_ts"])
-    inbox, feed = f"{folder}/sample_context", [rows[:70], rows[70:]]
+    # The newest arrivals are delivered first, days ahead of the oldest.
+    inbox, feed = f"{folder}/sample_context", [rows[100:], rows[50:100], rows[:50]]
     deliver(folder, lambda run: lag.start_lag_monitor(inbox, table, run), sample_context=feed)
     return table.read()
 
 
 SCENARIOS = {
     "load_and_score": (loaded_and_scored, streams_sql.STREAM_LOAD_AND_SCORE),
-    "ingest": (landed, f"SELECT * EXCLUDE (file_name) FROM ({export_sql.CSV_TO_PARQUET})"),
+    "ingest": (landed, LANDED_PROCESS_VALUES),
     "segment": (segmented, streams_sql.STREAM_SEGMENT_BATCHES),
     "features": (features, streams_sql.STREAM_FEATURE_VIEW),
     "lag": (arrival_lag, streams_sql.STREAM_ARRIVAL_LAG),
@@ -145,31 +147,71 @@ def test_final_tables_match_sql_over_all_rows(outcomes, snapshots, name):
     assert_same_rows(outcomes[name].result(), run_sql(SCENARIOS[name][1], snapshots["odd"]))
 
 
-def test_a_monitor_stopped_between_summary_and_ledger_counts_nothing_twice(
-    spark, tmp_path, monkeypatch
+@pytest.mark.parametrize("checkpoint", ["first", "new"])
+@pytest.mark.parametrize("stopped_at", ["append", "rewrite", None])
+def test_a_monitor_counts_each_reading_once_after_a_stop_and_under_a_new_checkpoint(
+    spark, tmp_path, monkeypatch, stopped_at, checkpoint
 ):
     def flagged(*minutes):
         return [{"id": m, "batch_number": 1, "sample_ts": at(m), "fault_flag": 1} for m in minutes]
 
-    def run():
+    def run(name):
         folders = f"{tmp_path}/inbox", f"{tmp_path}/out"
-        monitor.start(spark, *folders, StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
+        monitor.start(spark, *folders, StreamRun(f"{tmp_path}/{name}")).awaitTermination()
 
     def stop(*_, **__):
         raise ConnectionError("stopped on purpose")
 
     monitor = monitors.FAULT_EPISODES
     plant.write_rows(tmp_path / "inbox" / "0.parquet", "t_raman_context", flagged(0, 10, 16))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, "append", stop)
-        run()
+    if stopped_at:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Table, stopped_at, stop)
+            run("first")
+    else:
+        run("first")
+        monitor.compact(spark, f"{tmp_path}/out")
     plant.write_rows(tmp_path / "inbox" / "1.parquet", "t_raman_context", flagged(5, 16))
-    run()
+    run(checkpoint)
 
     episodes = rows_of(monitor.table(spark, f"{tmp_path}/out").read())
     assert episodes == [(1, at(0), at(10), 3), (1, at(16), at(16), 1)]
 
 
+def test_a_sample_whose_raw_row_or_model_comes_late_is_scored_once(spark, tmp_path):
+    def run(raw_ids, models):
+        raw = plant.frame(spark, "raw_samples", [{"id": n, "raman_recorded": 1} for n in raw_ids])
+        inputs = warehouse, lambda: raw, lambda: plant.frame(spark, "saved_models", models)
+        stream_run = StreamRun(f"{tmp_path}/checkpoint")
+        serving.start_load_and_score(f"{tmp_path}/inbox", *inputs, stream_run).awaitTermination()
+        tables = warehouse.samples, warehouse.predictions, serving.pending_table(warehouse)
+        return [[n for (n,) in rows_of(table.read(), "id")] for table in tables]
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    feed = [{"id": n, "batch_number": 1, "sample_ts": at(n), "arrived_ts": at(n)} for n in (1, 2, 3)]
+    plant.write_rows(tmp_path / "inbox" / "0.parquet", "sample_context", feed)
+    assert run([1], []) == [[1], [], [1, 2, 3]]
+    assert run([1, 2], [plant.saved_model(1)]) == [[1, 2], [1, 2], [3]]
+
+
+def test_a_backlog_is_drained_in_small_batches_that_rewrite_nothing(spark, tmp_path, monkeypatch):
+    def drain(*sample_ids):
+        for name, n in product(names, sample_ids):
+            row = {"id": n, "sample_ts": at(), "scored_ts": at()}
+            plant.write_rows(tmp_path / name / f"{n}.parquet", name, [row])
+        run = StreamRun(f"{tmp_path}/checkpoint", batch_bytes=1)
+        inboxes = (f"{tmp_path}/{name}" for name in names)
+        serving.start_feature_view(*inboxes, table, run).awaitTermination()
+        return table.files()
+
+    monkeypatch.setattr(serving, "COMPACTION_INTERVAL", 5)
+    names = ["t_sample_context", "t_raman_context", "t_raman_prediction"]
+    table = serving.feature_table(spark, f"{tmp_path}/out")
+    after_three, after_four, after_five = drain(1, 2, 3), drain(4), drain(5)
+    assert (len(after_three), after_three < after_four, len(after_five)) == (3, True, 1)
+    assert rows_of(serving.current_features(table), "id") == [(n,) for n in range(1, 6)]
+
+
 def test_a_stream_with_an_interval_keeps_running_between_deliveries(spark, tmp_path):
     inbox, sizes = tmp_path / "inbox", {}
     inbox.mkdir()
