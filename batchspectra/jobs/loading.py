@@ -70,6 +70,8 @@ def stored_versions(table: Table, rows: DataFrame, span: IdSpan) -> DataFrame:
 
     The table's id index names the dates to open, so the cost doesn't grow with the history.
     """
+    if not span.n_rows:
+        return table.read_partitions([])
     index = table.id_index()
     blocks = [block for block in index.partitions() if span.reaches(block, INDEX_BITS)]
     entries = span.restrict(index.read_partitions(blocks)).join(rows, "id", "left_semi")

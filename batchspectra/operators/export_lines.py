@@ -13,7 +13,15 @@ from pyspark.sql.types import StructType
 from batchspectra.functions.scalars import finite_or_null
 from batchspectra.operators.ordered import before, so_far
 from batchspectra.operators.relational import union_all
-from batchspectra.schemas import CHANNELS, EXPORT, EXPORT_HEADERS, LONG, QUARANTINE, channel_columns
+from batchspectra.schemas import (
+    CHANNELS,
+    EXPORT,
+    EXPORT_CHANNELS,
+    EXPORT_HEADERS,
+    LONG,
+    QUARANTINE,
+    channel_columns,
+)
 from batchspectra.session import task_count
 
 FILE_ORDER = ("file_name", "line_no")

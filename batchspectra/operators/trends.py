@@ -75,7 +75,7 @@ def residual_cusum(
     rows = _charted(steps, in_chunk)
 
     ends = rows.groupBy(*keys).agg(
-        *latest_values("id", ["total_high", "total_low", "cusum_high", "cusum_low"])
+        *map(F.expr, latest_values("id", ["total_high", "total_low", "cusum_high", "cusum_low"]))
     )
     chunk_steps = ends.selectExpr(
         *keys,
@@ -123,7 +123,7 @@ def batch_summary(samples: DataFrame, predictions: DataFrame) -> DataFrame:
     latest = (
         union_all([samples, scored_ids])
         .groupBy("id")
-        .agg(*latest_values("sample_ts", values), F.max("scored").alias("scored"))
+        .agg(*map(F.expr, latest_values("sample_ts", values)), F.max("scored").alias("scored"))
         .where(F.col("sample_ts").isNotNull())
     )
 
