@@ -101,10 +101,7 @@ class _Search:
         texts = self.corpus.texts.join(stage(self._not_isolated(copies)), "doc_id", "left_semi")
         as_lists = partial(_set_lists, size=self.shingle_words)
         sets = stage(map_rows(texts, ["text"], as_lists, "shingles array<long>", ["doc_id"]))
-        # Near copies compress so well that their file size says nothing about a broadcast's size.
-        join = MetricJoin(
-            sets.hint("merge"), self.threshold, spanning, self.task_load, self.corpus.n_partitions
-        )
+        join = MetricJoin(sets, self.threshold, spanning, self.task_load, self.corpus.n_partitions)
         return join.links(stage(self._hub_regions(sets)))
 
     def _not_isolated(self, copies: DataFrame) -> DataFrame:

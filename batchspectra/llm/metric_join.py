@@ -80,6 +80,13 @@ class MetricJoin:
     def _n_blocks(self, load: Column) -> Column:
         return F.ceil(2 * load / self.task_load)
 
+    def _with_sets(self, members: DataFrame) -> DataFrame:
+        """Add the ``shingles``. Where the members are few, only their own sets are shuffled."""
+        members = stage(members)
+        own = self.sets.join(members, "doc_id", "left_semi")
+        # Near copies compress so well that their file size says nothing about a broadcast's size.
+        return members.join(own.hint("merge"), "doc_id")
+
     def _divide(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members of the regions' cells, and the links of the regions' pivots."""
         members = members.withColumn("n_blocks", self._n_blocks(F.col("region_load")))
@@ -91,7 +98,7 @@ class MetricJoin:
         )
         points = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
         points = points.select(pivots.columns).withColumn("is_pivot", F.lit(False))
-        rows = points.union(pivots.withColumn("is_pivot", F.lit(True))).join(self.sets, "doc_id")
+        rows = self._with_sets(points.union(pivots.withColumn("is_pivot", F.lit(True))))
 
         blocks = rows.repartition(self.n_partitions, "region", "block").groupBy("region", "block")
         fields = (
@@ -120,7 +127,7 @@ class MetricJoin:
         return members.select(tile.alias("region"), "doc_id", "typicality", "settled")
 
     def _join_leaves(self, members: DataFrame) -> DataFrame:
-        rows = members.join(self.sets, "doc_id").repartition(self.n_partitions, "region")
+        rows = self._with_sets(members).repartition(self.n_partitions, "region")
         rows = rows.sortWithinPartitions("region", F.desc("typicality"), "doc_id")
         join = partial(_join_regions, threshold=self.threshold, spanning=self.spanning)
         rows = rows.select("region", "doc_id", "settled", "shingles")
