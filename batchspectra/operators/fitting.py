@@ -88,7 +88,11 @@ def choose_pls(
 
 
 def fit_network(
-    spectra: DataFrame, n_components: int = 8, n_units: int = 48, ridge: float = 1e-3, seed: int = 1
+    spectra: DataFrame,
+    n_components: int = MAX_COMPONENTS,
+    n_units: int = 48,
+    ridge: float = 1e-3,
+    seed: int = 1,
 ) -> Network | None:
     """A non-linear regressor of all labelled spectra; None if there are none."""
     if not (fit := fit_pls(spectra, n_components)):
