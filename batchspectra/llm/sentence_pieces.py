@@ -19,6 +19,9 @@ from batchspectra.sources.files import Location
 SPACE_MARK = "\u2581"
 UNKNOWN_TEXT = " \u2047 "
 
+# Encoding needs some fifty times its text in working memory, so it takes small slices.
+_SLICE_BYTES = 512 << 10
+
 
 def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns, the ``ids`` of each ``text``, ``n_tokens`` and ``round_trip``.
@@ -38,7 +41,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_
         return arrays.list_array(ids, offsets), np.diff(offsets), is_same
 
     fields = "ids array<int>, n_tokens long, round_trip boolean"
-    return map_rows(docs, ["text"], encode, fields, keep)
+    return map_rows(docs, ["text"], encode, fields, keep, _SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -71,7 +74,7 @@ class PieceCodec:
         self.drops_space = self.trims_spaces or self.normalize("a").startswith(SPACE_MARK)
         self.space_id = model.ids_of(Kind.NORMAL).get(SPACE_MARK)
         self.segmenter = Segmenter(model)
-        self.cache = WordCache(self._encode_words)
+        self.cache = WordCache()
         # A text can be cut before any character whose first byte follows the last in no piece.
         data, offsets = arrays.byte_view(pa.array(model.ids_of(Kind.NORMAL).keys(), pa.string()))
         self.divides = np.arange(1 << 16) & 0xC0 != 0x80
@@ -85,7 +88,8 @@ class PieceCodec:
         """The ids of the texts, end to end, and the texts' offsets."""
         raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
         data, offsets = arrays.byte_view(pa.array(map(self.normalize, raw), pa.large_binary()))
-        ids, offsets = self.cache.encode(data, offsets, self.divides.take(byte_pairs(data)))
+        divides = self.divides.take(byte_pairs(data))
+        ids, offsets = self.cache.encode(data, offsets, divides, self._encode_words)
         if len(self.byte_ids):
             return ids, offsets
         # Without byte pieces, a run of unknown characters is one unknown piece.

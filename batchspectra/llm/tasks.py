@@ -53,12 +53,12 @@ def _input_bytes(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], sizes: Callable = _input_bytes
+    batches: Iterable[pa.RecordBatch], sizes: Callable = _input_bytes, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows in slices whose sizes add up to about ``SLICE_BYTES``. A row is never divided."""
+    """The rows in slices whose sizes add up to about ``limit``. A row is never divided."""
     for batch in batches:
         starts = arrays.offsets_of(sizes(batch))[:-1]
-        for first, last in pairwise(arrays.run_offsets(starts // SLICE_BYTES)):
+        for first, last in pairwise(arrays.run_offsets(starts // limit)):
             yield batch.slice(first, last - first)
 
 
@@ -92,7 +92,12 @@ def flat_map(rows: DataFrame, kernel: Callable, fields: str, cut: Callable = sli
 
 
 def map_rows(
-    rows: DataFrame, inputs: Sequence[str], kernel: Callable, fields: str, keep: Sequence[str]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    kernel: Callable,
+    fields: str,
+    keep: Sequence[str],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of each row, then the ``fields`` that ``kernel`` makes of its inputs."""
     made = StructType.fromDDL(fields)
@@ -101,7 +106,7 @@ def map_rows(
     rows = rows.select(*map(named, dict.fromkeys([*inputs, *keep])))
 
     def run(batches):
-        for part in slices(batches):
+        for part in slices(batches, limit=slice_bytes):
             columns = list(kernel(*(part[name] for name in inputs)))
             results = pa.record_batch(columns, made_schema.names).cast(made_schema)
             carried = [part[name] for name in keep]

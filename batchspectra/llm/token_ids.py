@@ -38,7 +38,7 @@ class TextEncoder:
         self.divides = divides.ravel()
         for token in self.tokenizer.get_added_tokens_decoder().values():
             self.divides[byte_pairs(np.frombuffer(token.content.encode(), np.uint8))] = False
-        self.cache = WordCache(self._encode_words)
+        self.cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and the texts' offsets. A null text has none."""
@@ -46,7 +46,7 @@ class TextEncoder:
         divides = self.divides.take(byte_pairs(data))
         after_wide = np.flatnonzero(divides[1:] & (data[1:-1] >= 0x80))
         divides[after_wide[np.isin(data[after_wide], _IN_WIDE_SPACES)] + 1] = False
-        return self.cache.encode(data, offsets, divides)
+        return self.cache.encode(data, offsets, divides, self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [

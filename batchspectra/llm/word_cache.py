@@ -19,21 +19,22 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
 class WordCache:
     """An open-addressed table of words' ids. Once full it takes no more; frequent words come early.
 
-    ``encode_words`` takes distinct words, and returns their int32 ids end to end, with offsets.
     A word is known by its 64-bit hash, so a new one passes for a known one with a chance of 1e-13.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode_words = encode_words
+    def __init__(self):
         self.keys = np.zeros(N_SLOTS, np.uint64)
         self.starts, self.lengths = np.zeros((2, N_SLOTS), np.int32)
         self.ids = np.zeros(_IDS_PER_SLOT * N_SLOTS, np.int32)
         self.n_words = self.n_ids = 0
 
     def encode(
-        self, data: np.ndarray, offsets: np.ndarray, divides: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, divides: np.ndarray, encode_words: Callable
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of texts, given which of their ``byte_pairs`` no token can span."""
+        """The ids and offsets of texts, given which of their ``byte_pairs`` no token can span.
+
+        ``encode_words`` takes new words, and returns their int32 ids end to end, with offsets.
+        """
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = divides
         is_cut[offsets] = True
@@ -47,7 +48,7 @@ class WordCache:
             _, firsts, numbers = np.unique(keys[missing], return_index=True, return_inverse=True)
             new, text = missing[firsts], data.tobytes()
             bounds = zip(cuts[new].tolist(), cuts[new + 1].tolist())
-            encoded = self.encode_words([text[a:b].decode(errors="replace") for a, b in bounds])
+            encoded = encode_words([text[a:b].decode(errors="replace") for a, b in bounds])
             places = self._add(keys[new], slots[new], *encoded)
             starts[missing], lengths[missing] = places[numbers], np.diff(places)[numbers]
         ids = self.ids[arrays.ranges(starts, lengths)]
