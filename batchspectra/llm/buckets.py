@@ -46,7 +46,7 @@ class Buckets:
         return flat_map(texts, lambda ids, own: self.pack(*emit(ids.to_numpy(), own)), self.fields)
 
     def reduce(self, packed: DataFrame, kernel: Callable, fields: str) -> DataFrame:
-        """Call ``kernel`` with each bucket's records; it returns the columns named in ``fields``."""
+        """Call ``kernel`` with each bucket's records; it returns the columns of ``fields``."""
         names = StructType.fromDDL(fields).names
 
         def unpack(bucket: pa.Table) -> pa.Table:

@@ -73,8 +73,9 @@ def similar_pairs(
     search = _Search(Corpus.of(docs), shingle_words, threshold, task_load)
 
     def pairs() -> DataFrame:
-        ends = {"doc_id": F.least("doc_id", "other_id"), "other_id": F.greatest("doc_id", "other_id")}
-        return search.links(search.copies(), spanning=False).withColumns(ends).distinct()
+        ends = "doc_id", "other_id"
+        ordered = {"doc_id": F.least(*ends), "other_id": F.greatest(*ends)}
+        return search.links(search.copies(), spanning=False).withColumns(ordered).distinct()
 
     return run_phases(docs.sparkSession, pairs)
 
@@ -108,7 +109,8 @@ class _Search:
         """The representatives that share enough shingles with the whole corpus to have a link."""
         by_shingle = Buckets(self.corpus, "u4", "i8")
         by_document = Buckets(self.corpus, "i8", "u4")
-        holders = by_shingle.fill(self.corpus.texts, partial(_first_holders, size=self.shingle_words))
+        first_holders = partial(_first_holders, size=self.shingle_words)
+        holders = by_shingle.fill(self.corpus.texts, first_holders)
         sole_holders = by_shingle.reduce(
             holders, lambda *records: by_document.pack(*_sole_holders(*records)), by_document.fields
         )
@@ -116,7 +118,8 @@ class _Search:
         rows = copies.where("doc_id = representative_id AND n_shingles > 0")
         rows = rows.join(private, "doc_id", "left").fillna({"n_private": 0})
         least, whole = self.threshold.as_integer_ratio()
-        return rows.where(f"(n_shingles - n_private) * {whole} >= n_shingles * {least}").select("doc_id")
+        shares_enough = f"(n_shingles - n_private) * {whole} >= n_shingles * {least}"
+        return rows.where(shares_enough).select("doc_id")
 
     def _hub_regions(self, sets: DataFrame) -> DataFrame:
         """``region, doc_id, n_shingles, typicality``, such that any linked pair shares a region.

@@ -69,7 +69,9 @@ def main_text(html: str) -> str:
     return "\n".join(page.blocks())
 
 
-def composite_density(chars: int, tags: int, link_chars: int, links: int, page_share: float) -> float:
+def composite_density(
+    chars: int, tags: int, link_chars: int, links: int, page_share: float
+) -> float:
     """Characters per tag, times a logarithm that grows as the share of links falls.
 
     ``page_share`` is the share of link text in the whole page. Counts of 0 are taken as 1.

@@ -158,7 +158,8 @@ def _place(block: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     linked = voronoi.are_linked(shared, united, threshold) & (doc_ids[pivots, None] != doc_ids)
     settled = np.vstack([linked & spanning, np.zeros(len(block), bool)])
     # A pivot has met every member of its region, so it goes to no cell.
-    held = voronoi.cells(1 - shared / united, pivots, threshold) & ~np.isin(doc_ids, doc_ids[pivots])
+    is_pivot = np.isin(doc_ids, doc_ids[pivots])
+    held = voronoi.cells(1 - shared / united, pivots, threshold) & ~is_pivot
 
     def lists(mask: np.ndarray, **fields: np.ndarray) -> pa.Array:
         chosen = [np.broadcast_to(values, mask.shape).T[mask.T] for values in fields.values()]
@@ -171,7 +172,10 @@ def _place(block: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     return placed.append_column("cells", in_cells).append_column("links", links).slice(len(pivots))
 
 
-def _join_regions(regions, doc_ids, settled, shingles, threshold: Fraction, spanning: bool) -> tuple:
+def _join_regions(
+    regions, doc_ids, settled, shingles, threshold: Fraction, spanning: bool
+) -> tuple:
+    """The columns of the links within each of some whole regions."""
     shingles, offsets = arrays.list_view(shingles)
     doc_ids, settled, shingles = (np.asarray(column) for column in (doc_ids, settled, shingles))
     links = [np.zeros((4, 0), np.int64)]

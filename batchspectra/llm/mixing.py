@@ -50,10 +50,9 @@ def plan_mix(
         sources = sources.withColumnRenamed("source", "name")
         rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
         rows = _draw(stage(_with_rank_key(rows, seed)), n_bins=math.isqrt(sized.count()) + 1)
-        return rows.withColumn("n_copies", F.expr("if(size > 0, n_whole + int(drawn), 0)")).selectExpr(
-            *("doc_id", "size", "source_size", "target", "n_copies * size AS taken"),
-            *("source", "n_copies"),
-        )
+        rows = rows.withColumn("n_copies", F.expr("if(size > 0, n_whole + int(drawn), 0)"))
+        rows = rows.withColumn("taken", F.col("n_copies") * F.col("size"))
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "n_copies")
 
     return run_phases(docs.sparkSession, plan)
 

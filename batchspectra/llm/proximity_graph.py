@@ -43,7 +43,9 @@ class Graph:
         self.edges = np.vstack([edges, np.full_like(edges[:1], self.blank)])
         self.batch_size = int(np.clip(_VALUES_AT_ONCE // edges[0].size // points[0].size, 16, 512))
 
-    def search(self, queries: np.ndarray, width: int, n_known: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, width: int, n_known: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``width`` best nodes found by inner product, and all nodes expanded.
 
         A beam entry is one integer: the order of its score, its node, and an "expanded" bit.
@@ -102,7 +104,7 @@ class Graph:
                 active = active[n_taken[active] < limit]
 
     def link_back(self, nodes: np.ndarray, limit: int, alpha: float) -> None:
-        """Add the reverse of the new nodes' edges, and prune each node that has no room for them."""
+        """Add the reverse of the new nodes' edges, and prune each node that then has too many."""
         sources, targets = np.repeat(nodes, self.edges.shape[1]), self.edges[nodes].ravel()
         order = np.argsort(targets, kind="stable")[: np.count_nonzero(targets != self.blank)]
         offsets = arrays.run_offsets(targets[order])
@@ -160,7 +162,9 @@ def build_edges(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     return np.column_stack([graph.edges[:n], successors])
 
 
-def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+def beam_search(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     """For each query, ``width`` nodes, best first; ``len(vectors)`` fills the unused places."""
     graph = Graph(vectors, edges)
     batches = np.split(queries, range(graph.batch_size, len(queries), graph.batch_size))

@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The file's address. TOKENIZER_DIR is a folder of this machine, whatever Spark's default is."""
+    """The file's address. TOKENIZER_DIR is a local folder, whatever Spark's file system is."""
     return f"{tokenizer_dir or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 

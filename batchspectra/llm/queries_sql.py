@@ -13,7 +13,8 @@ def _words(text: str) -> str:
     return rf"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 
 
-_DOCUMENTS = "(SELECT doc_id, max(text) AS text FROM documents WHERE doc_id IS NOT NULL GROUP BY ALL)"
+_DOCUMENTS = """(
+    SELECT doc_id, max(text) AS text FROM documents WHERE doc_id IS NOT NULL GROUP BY doc_id)"""
 _PLACED = "(SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs)"
 
 URL_FILTER = f"""

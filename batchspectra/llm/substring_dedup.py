@@ -72,7 +72,7 @@ def _earlier_passages(corpus: Corpus, k: int) -> DataFrame:
 
 
 def repeated_edges(corpus: Corpus, k: int) -> DataFrame:
-    """``doc_id, source_id, position``: a document uses the edge at this coordinate of an earlier one.
+    """``doc_id, source_id, position``: a document uses the edge at this earlier coordinate.
 
     An edge is identified by its bucket and an independent 64-bit fingerprint, so the chance that
     it meets a false twin stays near 1e-13 however large the corpus is.

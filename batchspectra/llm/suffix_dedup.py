@@ -97,7 +97,7 @@ def _repeated_spans(
 
 def _segments_with_shared_anchor(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
     """The place, bytes and digest of each segment whose anchor is picked at two places or more."""
-    place = f"key {texts.schema['key'].dataType.simpleString()}, anchor long, origin long, size long"
+    place = f"key {dict(texts.dtypes)['key']}, anchor long, origin long, size long"
     cut = partial(_cut_into_segments, length=length, anchor_size=anchor_size)
     segments = stage(flat_map(texts, cut, f"{place}, n_picks long"))
     picks = segments.groupBy("anchor").agg(F.sum("n_picks").alias("n_picks"))

@@ -81,7 +81,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 
 def flat_map(rows: DataFrame, kernel: Callable, fields: str, cut: Callable = slices) -> DataFrame:
-    """Call ``kernel`` with the columns of each slice; it returns the columns named in ``fields``."""
+    """Call ``kernel`` with the columns of each slice; it returns the columns of ``fields``."""
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(batches):

@@ -6,7 +6,7 @@ A store is a folder with these files, all little-endian:
   end in order of N, the shards hold all documents in ascending ``doc_id`` order.
 - ``index-N.mph``: for the keys that hash to N, their number (8 bytes), the pilots of their perfect
   hash, and one ``RECORD`` in each key's slot.
-- ``store.json``: the id type and the numbers of files. It is written last, and marks the store whole.
+- ``store.json``: the id type and the numbers of files. Written last, it marks the store whole.
 
 Tasks write the files under a temporary name and then move them into place, so a lost or repeated
 task leaves no half-written file. The folder can be on any file system that Arrow supports.
@@ -54,7 +54,9 @@ _HEADER_BYTES = 8
 _DESCRIPTION = "store.json"
 
 
-def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> "TokenStore":
+def write_token_store(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
+) -> "TokenStore":
     """Encode every whole text, append ``end_id`` to each, and write a store to a new folder.
 
     A null or empty text is stored as the end id alone. Rows without an id are left out, and of
@@ -88,7 +90,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store. Shards are numbered below ``n_shards``; one without documents has no file."""
+    """A written store. Shards are numbered below ``n_shards``; an empty one has no file."""
 
     uri: str
     id_type: str
@@ -136,7 +138,8 @@ class TokenStore:
             wrap = arrays.binary_array if packed else arrays.list_array
             return doc_ids, starts, lengths, wrap(ids, bounds)
 
-        fields = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+        payload = "binary" if packed else "array<int>"
+        fields = f"doc_id long, start long, n_tokens long, ids {payload}"
         by_payload = partial(slices, sizes=lambda batch: 4 * batch["n_tokens"].to_numpy())
         return flat_map(places.sortWithinPartitions("offset"), read, fields, by_payload)
 
@@ -183,10 +186,9 @@ class TokenStore:
     def _read_ids(self, shard: int, offsets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The ids of some documents of a shard; documents that are adjacent take one read."""
         runs = pairwise(arrays.run_offsets(offsets - bounds[:-1]))
+        reads = ((offsets[first], bounds[last] - bounds[first]) for first, last in runs)
         with self.reading(shard_name(shard)) as file:
-            return np.concatenate(
-                [_read_items(file, self.id_type, offsets[a], bounds[b] - bounds[a]) for a, b in runs]
-            )
+            return np.concatenate([_read_items(file, self.id_type, *read) for read in reads])
 
 
 def shard_name(number: int) -> str:
@@ -221,7 +223,8 @@ def _write_shards(store: TokenStore, texts: DataFrame, encoder: Callable, end_id
                 file.write(np.insert(ids.astype(store.id_type), offsets[1:], end_id))
                 offsets = n_written + offsets + np.arange(len(offsets))
                 n_written = offsets[-1]
-                columns = [part["doc_id"], np.full(len(part), shard), offsets[:-1], np.diff(offsets)]
+                shards = np.full(len(part), shard)
+                columns = [part["doc_id"], shards, offsets[:-1], np.diff(offsets)]
                 yield pa.record_batch(columns, ["doc_id", "shard", "offset", "n_tokens"])
 
     ordered = texts.repartitionByRange(store.n_shards, "doc_id").sortWithinPartitions("doc_id")

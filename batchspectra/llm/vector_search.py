@@ -33,7 +33,7 @@ class VectorIndex:
     """Two tables, which can be saved and read back like any others.
 
     ``nodes`` has one row for each distinct vector: ``dimension, shard, slot, node_id, embedding``
-    and ``edges``, the slots of its neighbours. ``copies`` gives the ``node_id`` of every ``vec_id``.
+    and ``edges``, the slots of its neighbours. ``copies`` maps each ``vec_id`` to its ``node_id``.
     """
 
     nodes: DataFrame
@@ -46,7 +46,7 @@ class VectorIndex:
         settings: GraphSettings = GraphSettings(),
         shard_values: int = SHARD_VALUES,
     ) -> "VectorIndex":
-        """Index every row of ``vec_id, embedding``. Nothing is sampled, and equal vectors share a node.
+        """Index every row of ``vec_id, embedding``. Equal vectors share a node.
 
         Vectors that are null, empty, zero or hold a null or non-finite component take no part, nor
         do rows without an id. Of rows that share an id, the greatest vector stands. Vectors of
@@ -58,18 +58,19 @@ class VectorIndex:
             F.min("vec_id").alias("node_id"), F.first("embedding").alias("embedding")
         )
         distinct = stage(distinct)
-        copies = rows.select("digest", "vec_id").join(distinct.select("digest", "node_id"), "digest")
+        copies = rows.join(distinct, "digest").select("vec_id", "node_id")
 
         def connect(shard: pa.Table) -> pa.Table:
             shard = shard.take(np.argsort(arrays.mix(shard["node_id"].to_numpy())))
             edges = build_edges(_matrix(shard["embedding"]), settings)
             lists = arrays.list_array(edges.ravel(), np.arange(len(shard) + 1) * edges.shape[1])
-            return shard.append_column("slot", [np.arange(len(shard))]).append_column("edges", lists)
+            shard = shard.append_column("slot", [np.arange(len(shard))])
+            return shard.append_column("edges", lists)
 
         shards = _deal(distinct, _part_counts(distinct, shard_values), "node_id", "shard")
         shards = shards.select("dimension", "shard", "node_id", "embedding")
         shards = _grouped(shards, _n_partitions(distinct), "shard")
-        return cls(stage(shards.applyInArrow(connect, _NODE_FIELDS)), stage(copies.drop("digest")))
+        return cls(stage(shards.applyInArrow(connect, _NODE_FIELDS)), stage(copies))
 
     def search(self, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query, nearest first.
@@ -139,7 +140,10 @@ def _part_counts(rows: DataFrame, part_values: int) -> DataFrame:
 
 
 def _deal(rows: DataFrame, counts: DataFrame, key: str, part: str) -> DataFrame:
-    """Give each row one of its vector length's parts. There are few lengths, so they are broadcast."""
+    """Give each row one of its vector length's parts.
+
+    It takes n * n / 2 components to have n different lengths, which bounds the broadcast.
+    """
     rows = rows.join(F.broadcast(counts), "dimension")
     return rows.withColumn(part, F.pmod(F.xxhash64(key), "n_parts")).drop("n_parts")
 
@@ -151,12 +155,12 @@ def _copy(rows: DataFrame, counts: DataFrame, part: str) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, n_partitions: int, *parts: str):
-    """Groups in a stated number of tasks, since their cost is in computing and not in their size."""
+    """Groups in a stated number of tasks, since they cost far more than their size suggests."""
     return rows.repartition(n_partitions, "dimension", *parts).groupBy("dimension", *parts)
 
 
 def _first(rows: DataFrame, n: int, group: str, *order: str | Column) -> DataFrame:
-    """The first rows of each group with their ``rank``. Spark cuts each group before the shuffle."""
+    """The first rows of each group with their ``rank``. Spark cuts groups before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
@@ -180,5 +184,6 @@ def _search_shard(shard: pa.Table, block: pa.Table, n: int, propose: Callable) -
             for own, other in zip(queries.T, vectors.T):
                 scores += own[rows] * other[slots]
             best = np.lexsort((node_ids[slots], -scores, rows))[places < n]
-            parts.append((part["query_id"].to_numpy()[rows[best]], node_ids[slots[best]], scores[best]))
+            query_ids = part["query_id"].to_numpy()[rows[best]]
+            parts.append((query_ids, node_ids[slots[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*parts))), ["query_id", "node_id", "score"])

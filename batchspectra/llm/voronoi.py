@@ -100,7 +100,7 @@ def join_region(
 
 
 def _choose_pivots(members: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
-    """The first members that still have pairs to decide; pairs within one class need no decision."""
+    """The first members that still have pairs to decide; a pair within one class needs none."""
     if classes is not None and len(members) > 1:
         labels, sizes = np.unique(classes[members], return_counts=True)
         if sizes.max() > 1:
@@ -109,7 +109,7 @@ def _choose_pivots(members: np.ndarray, classes: np.ndarray | None) -> np.ndarra
 
 
 def _unite(classes: np.ndarray, pivot: int, partners: np.ndarray) -> np.ndarray:
-    """Merge the partners' classes into the pivot's, and return one partner for each merged class."""
+    """Merge the partners' classes into the pivot's, and return one partner of each."""
     labels, firsts = np.unique(classes[partners], return_index=True)
     is_new = labels != classes[pivot]
     classes[arrays.find(labels, classes) >= 0] = classes[pivot]

@@ -16,9 +16,10 @@ def tokenizer_dir() -> Path:
 @pytest.fixture(scope="session")
 def corpora(spark, tmp_path_factory, data_root) -> dict[str, str]:
     """Folders of tables by name: a realistic one, one full of odd rows, and one without rows."""
+    odd_labels = [(0, 1), (0, 0), (1, None), (None, 1), (10**9, 0)]
     odd = {
         "documents": made_up.odd_documents(),
-        "labels": [(0, 1), (0, 0), (1, None), (None, 1), (10**9, 0), *((n, 1) for n in range(2, 40))],
+        "labels": [*odd_labels, *((n, 1) for n in range(2, 40))],
         "pages": made_up.odd_pages(),
         "embeddings": made_up.odd_embeddings(),
     }
@@ -32,7 +33,12 @@ def corpora(spark, tmp_path_factory, data_root) -> dict[str, str]:
 @pytest.fixture(scope="session")
 def stored(corpora):
     """The rows of one table of a corpus, as dictionaries."""
-    return cache(lambda corpus, table: pq.read_table(f"{corpora[corpus]}/{table}.parquet").to_pylist())
+
+    @cache
+    def read(corpus: str, table: str) -> list[dict]:
+        return pq.read_table(f"{corpora[corpus]}/{table}.parquet").to_pylist()
+
+    return read
 
 
 @pytest.fixture(scope="session")

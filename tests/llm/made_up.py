@@ -77,7 +77,8 @@ def odd_documents() -> list[tuple]:
     ]
     texts = [" ".join(words) for words in word_lists]
     texts += [None, None, "", "", " \t\n", "x" * 3000, "y" * 200, "z" * 201, "\0 a\0 \U0001f600"]
-    texts += ["\n\t ".join(original), " ".join(original).upper(), "\xa0".join(passage), "A b", "a B"]
+    texts += ["\n\t ".join(original), " ".join(original).upper(), "\xa0".join(passage)]
+    texts += ["A b", "a B"]
     texts += ["one line\n\none line\n \n \none line \none line\r\n# $1 <&> a\x1cb c\vd\fe"]
     ids = pick.sample([-(2**62), -7, *range(len(texts) - 4), 2**40, 2**62], len(texts))
     sources = ["web", "web", "web", "Books", "é", "code", "", None]

@@ -171,7 +171,8 @@ def test_windows_lose_no_link_between_cells(threshold):
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(1).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 900)), (7, 7), (-2, -1), (-1, -2)]
+    star = [(500, n) for n in range(100, 900)]
+    links = [*zip(chain, chain[1:]), *star, (7, 7), (-2, -1), (-1, -2)]
     roots = brute_force.components({node for link in links for node in link}, links)
     found = smallest_reachable(small_frame(spark, "a long, b long", links))
     assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)

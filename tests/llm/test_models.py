@@ -42,7 +42,8 @@ def test_trees_without_two_classes_answer_one_way(labels, is_kept):
 
 
 def test_the_quality_model_is_accurate_on_held_out_labels(spark, data_root):
-    docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    docs = read_table(spark, f"{data_root}/sf0.1", "documents")
+    labels = read_table(spark, f"{data_root}/sf0.1", "labels")
     model = fit_quality_model(docs, labels.where("doc_id % 3 > 0"), max_examples=2000)
     judged = judge_quality(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id")
     accuracy, share_good, good_kept = judged.selectExpr(

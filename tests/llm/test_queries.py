@@ -65,7 +65,9 @@ def test_deduplication_matches_brute_force(result, docs, query, definition):
     assert sorted(result(query)) == definition(brute_force.texts_by_id(docs))
 
 
-@pytest.mark.parametrize("query", [queries.url_filter, queries.substring_dedup, queries.jaccard_join])
+@pytest.mark.parametrize(
+    "query", [queries.url_filter, queries.substring_dedup, queries.jaccard_join]
+)
 def test_query_matches_its_sql(start, corpora, corpus, query):
     with duckdb.connect() as connection:
         for table in ("documents", "pages"):

@@ -25,8 +25,10 @@ SQUEEZING_SPACES = b"\x1a\x02\x20\x01"
 WITHOUT_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
 FRAGMENTS = [
-    *"the in er tion é ß 語 ла a e t s n 1 23 . , - = * ' 's 'll <|endoftext|> <s> \U0001f600".split(),
-    *(" ", " ", " ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\u2003", "\x85", "\x1c", "\0", "\u2581"),
+    *"the in er tion é ß 語 ла a e t s n 1 23".split(),
+    *". , - = * ' 's 'll <|endoftext|> <s> \U0001f600".split(),
+    *(" ", " ", " ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\u2003"),
+    *("\x85", "\x1c", "\0", "\u2581"),
 ]
 
 
@@ -78,7 +80,7 @@ def test_odd_ids_decode_to_defined_texts(spark, tokenizer_dir):
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_by_words_with_a_full_cache_changes_no_id(tokenizer_dir, jumbles, monkeypatch, name):
+def test_a_full_word_cache_changes_no_id(tokenizer_dir, jumbles, monkeypatch, name):
     monkeypatch.setattr(word_cache, "N_SLOTS", 2048)
     definition = (tokenizer_dir / name).read_text()
     encoder, library = TextEncoder(definition), Tokenizer.from_str(definition)
@@ -128,7 +130,9 @@ def test_stored_keys_are_found_and_absent_ones_are_not(spark, written):
     assert rows_of(store.fetch(keys), "doc_id", "ids") == [(n, ids[n]) for n in (9, 16, 2500)]
 
 
-def test_a_store_is_never_overwritten_nor_opened_unfinished(spark, written, tokenizer_dir, tmp_path):
+def test_a_store_is_never_overwritten_nor_opened_unfinished(
+    spark, written, tokenizer_dir, tmp_path
+):
     docs, path = frame(spark, "documents", []), str(tokenizer_dir / BYTE_TOKENIZER)
     with pytest.raises(FileExistsError):
         write_token_store(docs, str(written[0]), path, 2)
