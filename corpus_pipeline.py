@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the 13-word windows that an earlier document has; a document that loses all words goes."""
+    """Cut the 13-word windows that an earlier document has; one that loses all its words goes."""
     rows = _with_neutral_names(docs)
     cut = remove_repeated_passages(rows, k=13, keep=rows.columns)
     cut = cut.where("n_removed = 0 OR n_removed < n_words").select(rows.columns).toDF(*docs.columns)
@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until sources weigh 5, 2 and 1 in turn. Copies keep their id."""
+    """Repeat or drop documents until sources weigh 5, 2 and 1 in turn. Copies keep their id."""
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
