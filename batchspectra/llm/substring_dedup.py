@@ -53,18 +53,20 @@ def remove_repeated_passages(
     if k < 2:
         raise ValueError("an edge needs at least two words")
     corpus = Corpus.of(docs, keep)
-    passages = run_phases(docs.sparkSession, lambda: _earlier_passages(corpus, k))
-    column = free_name(corpus.rows, "passages")
-    # Repeated text compresses so well that its file size says nothing about a broadcast's size.
-    rows = corpus.rows.join(passages.toDF("doc_id", column).hint("merge"), "doc_id", "left")
+    walks = run_phases(docs.sparkSession, lambda: shared_walks(stage(repeated_edges(corpus, k))))
+    # Spelling and cutting both take all of these columns, so Spark shuffles the texts only once.
+    rows = corpus.rows.repartition(corpus.n_partitions, "doc_id")
+    column = free_name(rows, "passages")
+    passages = _earlier_passages(walks, rows, k).toDF("doc_id", column)
+    # Repeated text compresses so well that its stored size says nothing about a broadcast's size.
+    rows = rows.join(passages.hint("merge"), "doc_id", "left")
     fields = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
     return map_rows(rows, ["text", column], partial(_cut_passages, k=k), fields, keep)
 
 
-def _earlier_passages(corpus: Corpus, k: int) -> DataFrame:
+def _earlier_passages(walks: DataFrame, docs: DataFrame, k: int) -> DataFrame:
     """For each document that repeats anything, the passages of earlier ones that it follows."""
-    walks = stage(shared_walks(stage(repeated_edges(corpus, k))))
-    tiles = spell_unitigs(unitigs(walks), corpus.texts, k)
+    tiles = spell_unitigs(unitigs(walks), docs, k)
     on_walk = F.filter("unitigs", lambda u: (u.start >= F.col("start")) & (u.start < F.col("end")))
     paths = walks.join(tiles, ["source_id", "tile"]).select("doc_id", on_walk.alias("path"))
     passage = F.concat_ws(" ", F.col("path")[0]["first_node"], "path.added_words")
@@ -155,7 +157,8 @@ def spell_unitigs(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """For each tile of a source, its unitigs in order: the first node, and one word per edge."""
     unitig = pa.struct({"start": pa.int64(), "first_node": pa.binary(), "added_words": pa.binary()})
 
-    def spell(source_ids, source_texts, bounds):
+    def spell(*columns):
+        source_ids, source_texts, *_, bounds = columns
         ids, tiles, spelled = [], [], []
         sources = (source_ids, source_texts.cast(pa.binary()), bounds)
         for source_id, text, own in zip(*(column.to_pylist() for column in sources)):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -16,6 +17,7 @@ from batchspectra.llm.corpus import Corpus
 from batchspectra.llm.jaccard_join import similar_pairs, similarity_classes
 from batchspectra.llm.suffix_array import permuted_common_prefixes, suffix_array
 from batchspectra.sources.frames import small_frame
+from batchspectra.sources.scratch import stage
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import edited, frame, prose
@@ -105,6 +107,15 @@ def test_removal_keeps_the_layout_and_the_columns_that_are_asked_for(spark):
     ]
 
 
+def test_spelling_and_cutting_share_one_shuffle_of_the_texts(spark, capsys):
+    docs = frame(spark, "documents", [(1, "a b c", "en"), (2, "a b c d", "en")])
+    rows = substring_dedup.remove_repeated_passages(stage(docs), 3, ["doc_id", "lang"])
+    rows.collect()
+    rows.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+, lang", final_plan)
+
+
 def test_a_passage_that_a_hash_collision_proposed_removes_nothing():
     texts, passages = pa.array(["a b c d", "a b x d"]), pa.array([["a b x d"], ["a b c d"]])
     assert substring_dedup._cut_passages(texts, passages, k=3)[0] == texts
