@@ -2,26 +2,21 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchspectra.llm.corpus import unique_documents
 from batchspectra.llm.phases import run_phases
-from batchspectra.llm.tasks import free_name, map_rows, named
+from batchspectra.llm.tasks import map_rows, named
 from batchspectra.llm.words import Words
 from batchspectra.sources.scratch import stage
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: Sequence[float] | Mapping[str | None, float],
-    share: float = 1.0,
-    max_copies: int = 3,
-    priority: Callable[[Column], Column] = F.log1p,
-    seed: int = 0,
-) -> DataFrame:
-    """Decide how many copies of each document bring every ``source`` to its target in words.
+@dataclass(frozen=True)
+class Mixture:
+    """A recipe for repeating and dropping documents until every ``source`` has its target in words.
 
     ``weights`` names the sources (others weigh 0), or is a list that is dealt out in turn to the
     sources in code point order, null last. The sources divide ``share`` of all words by weight. No
@@ -33,37 +28,83 @@ def plan_mix(
     random odds over inclusion odds, and taken while that brings the source nearer to its target,
     which it so misses by at most half a document. The randomness is a hash of the id and ``seed``.
 
-    Returns ``doc_id, size, source_size, target, taken, source, n_copies``. A null source is a
-    source of its own. A null or wordless text has size 0 and gets no copy. Ties go to the smaller
-    id. Rows without an id are left out, and of rows that share an id the greatest text stands. No
-    documents give no rows.
+    A null source is a source of its own. A null or wordless text has size 0 and gets no copy, and
+    texts of any length count whole. Ties go to the smaller id. Rows without an id are left out,
+    and of rows that share an id the greatest text stands. No documents give no rows.
     """
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(values) < 0 or share < 0 or max_copies < 1:
-        raise ValueError("weights and share cannot be negative, and max_copies must be positive")
-
-    def plan() -> DataFrame:
-        rows = unique_documents(docs, ["source"])
-        sized = stage(map_rows(rows, ["text"], _count_words, "size long", ["doc_id", "source"]))
-        sized = sized.withColumn("priority", priority(F.col("size")))
-        sources = stage(_source_targets(sized, weights, share, max_copies))
-        sources = sources.withColumnRenamed("source", "name")
-        rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-        rows = _draw(stage(_with_rank_key(rows, seed)), n_bins=math.isqrt(sized.count()) + 1)
-        rows = rows.withColumn("n_copies", F.expr("if(size > 0, n_whole + int(drawn), 0)"))
-        rows = rows.withColumn("taken", F.col("n_copies") * F.col("size"))
-        return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "n_copies")
-
-    return run_phases(docs.sparkSession, plan)
-
-
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with all their columns, each as often as ``plan_mix`` decided."""
-    counter = free_name(docs, "n_copies")
-    copies = plan.where("n_copies > 0").select("doc_id", F.col("n_copies").alias(counter))
-    rows = unique_documents(docs, docs.columns).join(copies, "doc_id")
-    rows = rows.withColumn(counter, F.explode(F.sequence(F.lit(1), counter)))
-    return rows.select(*map(named, docs.columns))
+
+    weights: Sequence[float] | Mapping[str | None, float]
+    share: float = 1.0
+    max_copies: int = 3
+    priority: Callable[[Column], Column] = F.log1p
+    seed: int = 0
+
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=-1) < 0 or self.share < 0 or self.max_copies < 1:
+            raise ValueError("weights and share cannot be negative, nor max_copies below 1")
+
+    def plan(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, size, source_size, target, taken, source, n_copies`` of every document."""
+
+        def decide() -> DataFrame:
+            sized = _sizes(unique_documents(docs, ["source"]))
+            rows = self._with_copies(sized, stage(self._quotas(sized)))
+            taken = (F.col("n_copies") * F.col("size")).alias("taken")
+            return rows.select(
+                "doc_id", "size", "source_size", "target", taken, "source", "n_copies"
+            )
+
+        return run_phases(docs.sparkSession, decide)
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The documents with all their columns, each as often as ``plan`` says.
+
+        A document needs only its source's quota to know its copies, so no text is joined by id.
+        """
+        rows = unique_documents(docs, docs.columns)
+        quotas = run_phases(docs.sparkSession, lambda: self._quotas(_sizes(rows)))
+        whole = F.struct(*map(named, docs.columns)).alias("whole")
+        rows = rows.select("doc_id", "source", "text", whole)
+        rows = self._with_copies(_with_size(rows, "whole"), quotas)
+        return rows.selectExpr("inline(array_repeat(whole, int(n_copies)))")
+
+    def _quotas(self, sized: DataFrame) -> DataFrame:
+        """One row for each source: its target, its whole copies and the last rank drawn."""
+        weighed = sized.withColumn("priority", self.priority(F.col("size")))
+        targets = stage(_source_targets(weighed, self.weights, self.share, self.max_copies))
+        contenders = stage(self._ranked(sized, targets).where("size > 0 AND remainder > 0"))
+        cutoffs = _last_drawn(contenders, n_bins=math.isqrt(contenders.count()) + 1)
+        return targets.join(cutoffs, "source_number", "left")
+
+    def _ranked(self, sized: DataFrame, targets: DataFrame) -> DataFrame:
+        """Add the source's target, and ``rank``, which rises with Pareto's ranking variable Q.
+
+        Q is the odds of a uniform number over the odds of inclusion, and 0 for a certain document.
+        The rank's ``key`` is the probability whose odds are Q times the source's average inclusion
+        odds, which spreads it about evenly over [0, 1].
+        """
+        targets = targets.withColumnRenamed("source", "name")
+        rows = sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 12) + 0.5) / 2**52
+        claim = F.col("remainder") * self.priority(F.col("size"))
+        inclusion = F.least(F.try_divide(claim, "priority_mass"), F.lit(1.0))
+        ranking = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
+        odds = ranking * F.expr("try_divide(remainder, source_size - remainder)")
+        key = F.coalesce(odds / (1 + odds), F.lit(1.0)).alias("key")
+        return rows.withColumn("rank", F.struct(key, "doc_id"))
+
+    def _with_copies(self, sized: DataFrame, quotas: DataFrame) -> DataFrame:
+        n_copies = F.expr("if(size > 0, n_whole + if(rank <= last_drawn, 1, 0), 0)")
+        return self._ranked(sized, quotas).withColumn("n_copies", n_copies)
+
+
+def _with_size(rows: DataFrame, *carried: str) -> DataFrame:
+    return map_rows(rows, ["text"], _count_words, "size long", ["doc_id", "source", *carried])
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return stage(_with_size(rows))
 
 
 def _count_words(texts) -> tuple:
@@ -105,35 +146,19 @@ def _source_targets(sized: DataFrame, weights, share: float, max_copies: int) ->
     )
 
 
-def _with_rank_key(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``rank_key``, which rises with Pareto's ranking variable Q and is about even on [0, 1].
-
-    Q is the odds of a uniform number over the odds of inclusion. The key is the probability whose
-    odds are Q times the source's average inclusion odds. A certain document has Q = 0.
-    """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    inclusion = F.least(F.expr("try_divide(remainder * priority, priority_mass)"), F.lit(1.0))
-    ranking = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
-    odds = ranking * F.expr("try_divide(remainder, source_size - remainder)")
-    rows = rows.withColumn("rank_key", F.coalesce(odds / (1 + odds), F.lit(1.0)))
-    return rows.drop("name", "priority", "priority_mass")
-
-
-def _draw(rows: DataFrame, n_bins: int) -> DataFrame:
-    """Add ``drawn``: whether a document is among the lowest ranks that fill its source's remainder.
+def _last_drawn(contenders: DataFrame, n_bins: int) -> DataFrame:
+    """For each source, the highest of the lowest ranks that fill its remainder.
 
     The running total of sizes is taken within bins of the key and then across the bins' totals, so
     even the largest source is never sorted in one task.
     """
-    rows = rows.withColumn("bin", F.floor(F.col("rank_key") * n_bins))
-    contenders = rows.where("size > 0 AND remainder > 0")
+    contenders = contenders.withColumn("bin", F.floor(F.col("rank.key") * n_bins))
     bins = contenders.groupBy("source_number", "bin").agg(F.sum("size").alias("bin_size"))
     through_bin = F.sum("bin_size").over(Window.partitionBy("source_number").orderBy("bin"))
     bins = bins.select("source_number", "bin", (through_bin - F.col("bin_size")).alias("before"))
 
-    in_bin = Window.partitionBy("source_number", "bin").orderBy("rank_key", "doc_id")
+    in_bin = Window.partitionBy("source_number", "bin").orderBy("rank")
     midpoint = F.col("before") + F.sum("size").over(in_bin) - F.col("size") / 2
-    ranked = contenders.join(bins, ["source_number", "bin"])
-    ranked = ranked.withColumn("drawn", midpoint < F.col("remainder")).drop("before")
-    others = rows.where("size = 0 OR remainder <= 0").withColumn("drawn", F.lit(False))
-    return ranked.unionByName(others)
+    placed = contenders.join(bins, ["source_number", "bin"]).withColumn("midpoint", midpoint)
+    drawn = placed.where("midpoint < remainder")
+    return drawn.groupBy("source_number").agg(F.max("rank").alias("last_drawn"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchspectra.llm.jaccard_join import similarity_classes
 from batchspectra.llm.main_text import extract_main_text
-from batchspectra.llm.mixing import plan_mix
+from batchspectra.llm.mixing import Mixture
 from batchspectra.llm.quality import fit_quality_model, judge_quality
 from batchspectra.llm.sentence_pieces import encode_pieces
 from batchspectra.llm.substring_dedup import remove_repeated_passages
@@ -106,4 +106,4 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when its sources weigh 5, 2 and 1 in turn."""
-    return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return Mixture(SOURCE_WEIGHTS).plan(read_table(spark, data_dir, "documents"))

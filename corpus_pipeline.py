@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchspectra.llm.corpus import unique_documents
 from batchspectra.llm.jaccard_join import similarity_classes
-from batchspectra.llm.mixing import apply_mix, plan_mix
+from batchspectra.llm.mixing import Mixture
 from batchspectra.llm.quality import fit_quality_model, judge_quality
 from batchspectra.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, tokenizer_file
 from batchspectra.llm.sentence_pieces import encode_pieces
@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until sources weigh 5, 2 and 1 in turn. Copies keep their id."""
-    return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
+    return Mixture(SOURCE_WEIGHTS).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

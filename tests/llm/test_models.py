@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchspectra.llm.boosting import Boosting
-from batchspectra.llm.mixing import apply_mix, plan_mix
+from batchspectra.llm.mixing import Mixture
 from batchspectra.llm.proximity_graph import Graph, GraphSettings, beam_search, build_edges
 from batchspectra.llm.quality import fit_quality_model, judge_quality
 from batchspectra.llm.queries import read_table
@@ -92,11 +92,11 @@ def test_inclusion_follows_priority_whatever_the_layout(spark):
     docs = spark.range(9000).selectExpr(
         "id AS doc_id", "repeat('word ', int(id % 3 + 1)) AS text", "'web' AS source"
     )
-    one, other = (
-        plan_mix(layout, [1], share=1.35, priority=lambda size: size)
-        for layout in (docs, docs.repartition(5))
-    )
+    mixture = Mixture([1], share=1.35, priority=lambda size: size)
+    one, other = mixture.plan(docs), mixture.plan(docs.repartition(5))
     assert rows_of(one) == rows_of(other)
+    applied = mixture.apply(docs).groupBy("doc_id").count()
+    assert rows_of(applied) == rows_of(one, "doc_id", "n_copies")
     rates = rows_of(one.groupBy("size").agg(F.avg("n_copies") - 1))
     np.testing.assert_allclose(rates, [(1, 0.15), (2, 0.3), (3, 0.45)], atol=0.02)
     assert abs(one.agg(F.sum("taken")).first()[0] - 1.35 * 18_000) <= 1.5
@@ -105,7 +105,8 @@ def test_inclusion_follows_priority_whatever_the_layout(spark):
 def test_named_weights_caps_and_copies(spark):
     rows = [(1, "a b", None, "small"), (2, "c " * 8, None, None), (3, "d " * 10, None, "unnamed")]
     docs = frame(spark, "documents", rows).withColumnRenamed("lang", "n_copies")
-    plan = plan_mix(docs, {"small": 9, None: 1}, max_copies=2)
+    mixture = Mixture({"small": 9, None: 1}, max_copies=2)
+    plan = mixture.plan(docs)
     assert rows_of(plan, "doc_id", "target", "n_copies") == [(1, 4, 2), (2, 16, 2), (3, 0, 0)]
-    mixed = apply_mix(docs, plan)
+    mixed = mixture.apply(docs)
     assert (mixed.columns, rows_of(mixed, "doc_id")) == (docs.columns, [(1,), (1,), (2,), (2,)])
