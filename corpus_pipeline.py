@@ -33,7 +33,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents linked at 0.8 on five-word shingles."""
     classes = similarity_classes(docs, shingle_words=5, threshold=0.8)
-    later = classes.where("doc_id != component_id").select("doc_id")
+    # As a table of their own, the ids have a true size by which Spark can choose the join.
+    later = stage(classes.where("doc_id != component_id").select("doc_id"))
     kept = unique_documents(docs, docs.columns).join(later, "doc_id", "left_anti")
     return kept.select(*map(named, docs.columns))
 
