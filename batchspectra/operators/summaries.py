@@ -14,7 +14,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -120,6 +120,25 @@ class Summaries:
         )
         return replace(self, partials=merged, lanes=fewer).narrowed(lanes)
 
+    def where(self, condition: Column) -> "Summaries":
+        """The groups whose keys meet a condition."""
+        return replace(self, partials=self.partials.where(condition))
+
+    def regrouped(self, **keys: Column) -> "Summaries":
+        """These summaries under new keys, made of the old ones. Those that share keys will merge.
+
+        A key that explodes an array copies a summary to several groups, or to none.
+        """
+        columns = (key.alias(name) for name, key in keys.items())
+        partials = self.partials.select(*columns, "lane", "summary")
+        partials = partials.withColumns({name: F.col(name).cast("long") for name in keys})
+        return Summaries(partials, self.kind, tuple(keys), max(self.lanes, 2))
+
+    def union(self, *others: "Summaries") -> "Summaries":
+        """The groups of all these summaries, which have the same key columns."""
+        partials = reduce(DataFrame.unionByName, (part.partials for part in (self, *others)))
+        return replace(self, partials=partials, lanes=max(part.lanes for part in (self, *others)))
+
     def of_light_groups(self) -> "Summaries":
         """The same summaries, of groups that are not ``heavy_groups`` and so need no tree."""
         return replace(self, lanes=min(self.lanes, self.kind.FAN_IN))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from batchspectra.functions.blocks import spectra_of
 from batchspectra.functions.filters import Preprocessing
 from batchspectra.functions.scalars import is_holdout
-from batchspectra.functions.times import utc_date
 from batchspectra.models.moments import Moments
 from batchspectra.models.pls import PlsFit, best_candidate
 from batchspectra.operators.fitting import HOLDOUT, TRAINING, labelled_moments, split_moments
@@ -58,26 +57,6 @@ def cross_validate(spectra: DataFrame, n_folds: int = 5) -> DataFrame:
     return folds.narrowed().apply([], finish, schema)
 
 
-def walk_forward(spectra: DataFrame) -> DataFrame:
-    """Each day's error under a model of all earlier days, and under the first day's model."""
-
-    def finish(_, days):
-        history = frozen = None
-        for (day,), moments in days:
-            if history:
-                model = PlsFit(history).calibration()
-                frozen = frozen or model
-                errors = model.errors(moments).rmse, frozen.errors(moments).rmse
-                yield day, history.n, moments.n, *errors
-            history = history.merge(moments) if history else moments
-
-    days = labelled_moments(spectra, day=F.unix_date(utc_date("sample_ts")))
-    schema = (
-        "sample_date date, n_train long, n_test long, retrained_rmse double, frozen_rmse double"
-    )
-    return days.narrowed().apply([], finish, schema)
-
-
 def local_against_global(spectra: DataFrame) -> DataFrame:
     """Per batch, the holdout error of its own model and of the plant-wide one.
 

@@ -10,7 +10,7 @@ from batchspectra.functions.scalars import finite_or_null, finite_or_zero, is_ho
 from batchspectra.jobs import scoring, training
 from batchspectra.models.calibration import Calibration
 from batchspectra.models.elastic_net import fit_elastic_net
-from batchspectra.operators import fitting, prediction, validation
+from batchspectra.operators import backtests, fitting, prediction, validation
 from batchspectra.operators.accuracy import error_metrics, error_sums
 from batchspectra.operators.batches import LeadingBatches
 from batchspectra.operators.prediction import predict
@@ -85,7 +85,13 @@ def pls_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pls_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest daily retraining against a model that is trained once."""
-    return validation.walk_forward(Snapshot(spark, data_dir).spectra())
+    return backtests.walk_forward(Snapshot(spark, data_dir).spectra())
+
+
+def pls_backtest_with_lab_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest nightly retraining on just the lab values that had been released by each night."""
+    snapshot = Snapshot(spark, data_dir)
+    return backtests.walk_forward_as_delivered(snapshot.spectra(), snapshot.spectra_arrivals())
 
 
 def pls_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +174,9 @@ def train_and_deploy_settings(
 
     scoring.write_estimates(Snapshot(spark, data_dir).raw_samples(), models, f"{folder}/estimates")
     estimates = spark.read.parquet(f"{folder}/estimates")
-    fields = "setting string, n_channels int, window_size int, n_components int, holdout_rmse double"
+    fields = (
+        "setting string, n_channels int, window_size int, n_components int, holdout_rmse double"
+    )
     described = small_frame(spark, fields, facts)
     return (
         estimates.withColumn("measured", finite_or_zero(TARGET))

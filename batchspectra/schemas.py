@@ -123,6 +123,7 @@ SPECTRA = struct(
     fault_flag=LONG,
     intensities=DOUBLES,
 )
+SPECTRA_ARRIVALS = struct(id=LONG, arrived_ts=TIMESTAMP, lab_arrived_ts=TIMESTAMP)
 MODELS = struct(
     model_id=LONG,
     n_components=INT,

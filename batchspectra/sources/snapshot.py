@@ -56,6 +56,10 @@ class Snapshot:
         """The archive of raw spectra."""
         return self._scan("spectra", schemas.SPECTRA)
 
+    def spectra_arrivals(self) -> DataFrame:
+        """When each archived spectrum, and its lab value, was delivered."""
+        return self._scan("spectra_arrivals", schemas.SPECTRA_ARRIVALS)
+
     def models(self) -> DataFrame:
         """The saved calibrations."""
         return self._scan("saved_models", schemas.MODELS)

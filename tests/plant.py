@@ -26,6 +26,7 @@ TABLES = {
     "t_raman_context": schemas.RAMAN_TABLE,
     "t_raman_prediction": schemas.PREDICTION_TABLE,
     "spectra": schemas.SPECTRA,
+    "spectra_arrivals": schemas.SPECTRA_ARRIVALS,
     "saved_models": schemas.MODELS[:7],
 }
 
@@ -156,6 +157,15 @@ def _odd_spectra(ids: list[int], pick: random.Random) -> list[dict]:
     return rows
 
 
+def _odd_arrivals(spectra: list[dict], pick: random.Random) -> list[dict]:
+    rows = [{"id": -99, "arrived_ts": at(-9000), "lab_arrived_ts": at(-9000)}]
+    for row in spectra:
+        times = [row["sample_ts"] + timedelta(hours=delay) for delay in (0, 0, 0, 1, 30)]
+        own = {"arrived_ts": pick.choice(times), "lab_arrived_ts": pick.choice([*times, None])}
+        rows += [{"id": row["id"], **own}] * pick.choice([0, 1, 1, 1, 2])
+    return rows
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """Tables with missing and infinite values, repeats, ties, id gaps and times on the bounds."""
     pick = random.Random(7)
@@ -228,4 +238,5 @@ def odd_tables() -> dict[str, list[dict]]:
         "spectra": _odd_spectra(ids[::3], pick),
         "saved_models": models,
     }
-    return {name: pick.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: pick.sample(rows, len(rows)) for name, rows in tables.items()}
+    return shuffled | {"spectra_arrivals": _odd_arrivals(tables["spectra"], pick)}

@@ -68,6 +68,17 @@ def daily_errors(data_dir):
         yield day, len(history), len(test), *errors
 
 
+def daily_errors_as_delivered(data_dir):
+    archive = Archive.read(data_dir).labelled()
+    arrivals = pd.read_parquet(f"{data_dir}/spectra_arrivals.parquet").dropna().drop_duplicates()
+    known = archive.rows.id.map(arrivals.set_index("id").max(axis=1)).dt.floor("D")
+    days, first = archive.rows.sample_ts.dt.floor("D"), archive[known == known.min()]
+    for day in set(days[days > known.min()]):
+        history, test = archive[known < day], archive[days == day]
+        errors = (rms(test.errors(rows.fit())) for rows in (history, first))
+        yield day.date(), len(history), len(test), *errors
+
+
 def batch_errors(data_dir):
     training, holdout = Archive.read(data_dir).labelled().split()
     plant_wide = training.fit()
@@ -181,6 +192,7 @@ BRUTE_FORCE = {
     calibration.publish_best_model: stored_model,
     calibration.pls_cross_validate: fold_errors,
     calibration.pls_walk_forward: daily_errors,
+    calibration.pls_backtest_with_lab_delays: daily_errors_as_delivered,
     calibration.pls_per_batch: batch_errors,
     calibration.preprocessing_search: setting_errors,
     calibration.pls_channel_importance: importances,
