@@ -71,7 +71,7 @@ def land_lines(
 
     text = F.col("line_text") if cells is None else cells.alias("line_text")
     id_range = F.shiftright("id", ID_RANGE_BITS).alias(ID_RANGE)
-    has_spectrum = [cell_value("raman_recorded", schema)] if "raman_recorded" in schema.names else []
+    has_spectrum = [cell_value(name, schema) for name in schema.names if name == "raman_recorded"]
     # Lines are put in their final order while they are still text, which is cheaper to sort.
     lines = export.good_lines(after_id).select("id", "file_name", id_range, text)
     lines = lines.sortWithinPartitions(ID_RANGE, *has_spectrum, "id")

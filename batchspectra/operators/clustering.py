@@ -72,7 +72,8 @@ def _draw_seeds(rows: DataFrame, points: Points, per_round: int, seed: int) -> n
         draw = F.xxhash64(F.lit(seed), F.lit(turn), "id")
         uniform = (F.shiftrightunsigned(draw, 11) + 1) / 2.0**53
         rated = _assign(rows, points, seeds, seeds)
-        drawn = fetch_top(rows, rated.withColumn("score", F.col("distance") ** 2 / uniform), per_round)
+        rated = rated.withColumn("score", F.col("distance") ** 2 / uniform)
+        drawn = fetch_top(rows, rated, per_round)
         seeds = np.vstack([seeds, points(drawn)])
     return seeds
 

@@ -61,10 +61,10 @@ class Layouts:
         """The accepted files' lines with their ``status``, and where each column's cell is."""
         files = self._files.select("file_name", F.xxhash64("header").alias("layout"))
         schema = small_frame(scanned.sparkSession, "at int, name string", enumerate(self.headers))
-        cells = self._distinct.select("header", F.posexplode(F.split("header", ",")).alias("cell", "name"))
-        entries = F.sort_array(F.collect_list(F.struct("at", "cell"))).alias("places")
-        places = cells.join(schema, "name").groupBy(F.xxhash64("header").alias("layout")).agg(entries)
         layouts = self._distinct.select("header", F.xxhash64("header").alias("layout"))
+        cells = layouts.select("layout", F.posexplode(F.split("header", ",")).alias("cell", "name"))
+        entries = F.sort_array(F.collect_list(F.struct("at", "cell"))).alias("places")
+        places = cells.join(schema, "name").groupBy("layout").agg(entries)
         layouts = stage(layouts.join(places, "layout"))
 
         lines = scanned.withColumn("file_name", file_name_of(F.col("file_path")))

@@ -52,12 +52,13 @@ class CountedExport:
 def first_lines(scanned: DataFrame) -> DataFrame:
     """``file_name`` and ``header``, the first line that isn't blank, of each file that has one."""
     lines = scanned.withColumn("serial", F.monotonically_increasing_id())
-    splits = lines.where(F.trim("line_text") != "").groupBy(*SPLIT).agg(F.min("serial").alias("at"))
-    first = F.min(F.struct(*_split_order(), "at")).alias("first")
+    place, filled = [*SPLIT, "serial"], lines.where(F.trim("line_text") != "")
+    splits = filled.groupBy(*SPLIT).agg(F.min("serial").alias("serial"))
+    first = F.min(F.struct(*_split_order(), "serial")).alias("first")
     files = splits.groupBy(_file_name().alias("file_name")).agg(first)
-    files = stage(files.selectExpr("file_name", *(f"first.{n}" for n in SPLIT), "first.at AS serial"))
+    files = stage(files.select("file_name", *(f"first.{name}" for name in place)))
     n_files = files.count()
-    found = lines.join(F.broadcast(files) if fits_broadcast(n_files, 256) else files, files.columns[1:])
+    found = lines.join(F.broadcast(files) if fits_broadcast(n_files, 256) else files, place)
     headers = stage(found.select("file_name", F.col("line_text").alias("header")))
     if headers.count() != n_files:
         raise RuntimeError(_CHANGED)
@@ -73,7 +74,7 @@ def _file_name() -> Column:
 
 
 def _split_order() -> list[Column | str]:
-    """The order of one file's splits. Of a file stored in parts, a longer part number comes later."""
+    """The order of one file's splits. If it is stored in parts, longer numbers come later."""
     return [F.length("file_path"), *SPLIT]
 
 

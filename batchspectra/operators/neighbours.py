@@ -113,7 +113,8 @@ def _fit_curves(rows: DataFrame, mean: np.ndarray) -> Curves:
 
 def _true_distances(rows: DataFrame, n_probes: int, k: int, seed: int) -> DataFrame:
     """``id, neighbor_rank, true_distance`` for random probes, each measured against every row."""
-    chosen = fetch_top(rows, rows.select("id", F.xxhash64(F.lit(seed), "id").alias("score")), n_probes)
+    draws = rows.select("id", F.xxhash64(F.lit(seed), "id").alias("score"))
+    chosen = fetch_top(rows, draws, n_probes)
     probes, probe_ids = features_of(chosen), values_of(chosen, "id")
     probe_batches = values_of(chosen, "batch_number")[:, None]
 
@@ -126,7 +127,7 @@ def _true_distances(rows: DataFrame, n_probes: int, k: int, seed: int) -> DataFr
             squares = np.column_stack([squared_distances(probes, points[at]) for at in found.T])
             squares[np.take_along_axis(is_own, found, axis=1)] = np.inf
             least = np.sort(np.hstack([least, squares]))[:, :k]
-        yield pa.record_batch([probe_ids.repeat(k), np.sqrt(least).ravel()], ["id", "true_distance"])
+        yield pa.record_batch({"id": probe_ids.repeat(k), "true_distance": np.sqrt(least).ravel()})
 
     measured = rows.mapInArrow(measure, "id long, true_distance double")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("true_distance"))

@@ -14,7 +14,7 @@ from batchspectra.sources.warehouse import TABLE_NAMES
 
 def feature_view(spark: SparkSession, data_dir: str, name: str = "feature_view") -> DataFrame:
     """Join the three serving tables, one row per id, under a named view that stays current."""
-    tables = (identifier("parquet", f"{data_dir}/{table}.parquet") for table in TABLE_NAMES.values())
+    tables = (identifier("parquet", f"{data_dir}/{own}.parquet") for own in TABLE_NAMES.values())
     query = feature_query(*tables)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(name)} AS {query}")
     # Another thread may give the name to other tables at any time.

@@ -126,7 +126,7 @@ def resume_after_outage(
 def serve_named_tables(
     spark: SparkSession, data_dir: str, run_time: datetime = NIGHTLY_RUN
 ) -> DataFrame:
-    """Summarize one view over named tables per batch, before and after a catch-up appends to them."""
+    """Summarize one view over named tables per batch, before and after a catch-up run."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = named_copy(snapshot)
     view = loading.create_feature_view(warehouse)

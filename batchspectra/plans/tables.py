@@ -20,7 +20,7 @@ from batchspectra.sources.warehouse import Warehouse
 
 
 def raw_rows_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide raw rows as CSV under the plant's headers, and read every column back typed."""
+    """Write the wide raw rows as CSV under the plant's headers, and read all columns back typed."""
     raw, folder = Snapshot(spark, data_dir).raw_samples(), scratch_folder(spark, "csv")
     headers = {name: header for header, name in RAW_NAMES.items()}
     headed = raw.toDF(*(headers.get(name, name) for name in raw.columns))

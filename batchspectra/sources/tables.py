@@ -168,7 +168,7 @@ class Table:
         """Rewrite, through ``merge``, the partitions that have at least ``min_files`` files."""
         self.recover()
         folders = {value: self._folder() / self._folder_name(value) for value in self.partitions()}
-        due = [value for value in folders if not min_files or len(folders[value].names()) >= min_files]
+        due = [value for value, folder in folders.items() if len(folder.names()) >= min_files]
         self.rewrite(due, merge(self.read_partitions(due)))
         index, built = self._index()
         if built.exists():

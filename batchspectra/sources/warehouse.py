@@ -43,7 +43,8 @@ class Warehouse:
             layout |= {"read_options": read_options or {}, "write_options": write_options or {}}
             if dataset is None:
                 return Table(spark, path, schema, **layout)
-            named = NamedTable(spark, path, schema, name=identifier(dataset, names[target]), **layout)
+            name = identifier(dataset, names[target])
+            named = NamedTable(spark, path, schema, name=name, **layout)
             if Location(spark, path).exists():
                 named.create()
             return named

@@ -82,7 +82,8 @@ class Monitor:
 
         stream = read_deliveries(spark, source_dir, self.source_schema, run.batch_bytes)
         slot = F.unix_seconds(floor_to("sample_ts", SLOT))
-        return run.start(conform(self.summarize(stream).withColumn("slot", slot), readings.schema), fold)
+        slotted = self.summarize(stream).withColumn("slot", slot)
+        return run.start(conform(slotted, readings.schema), fold)
 
     def compact(self, spark: SparkSession, folder: str) -> None:
         """Merge the small files of the working tables, while the stream is not running."""
@@ -92,7 +93,8 @@ class Monitor:
 
     def _working_tables(self, spark: SparkSession, folder: str) -> tuple[Table, Table]:
         of_slot = StructType([*struct(slot=LONG), *self.schema])
-        of_reading = StructType([*(self.source_schema[name] for name in self.reading_key), *of_slot])
+        key = (self.source_schema[name] for name in self.reading_key)
+        of_reading = StructType([*key, *of_slot])
         return (
             Table(spark, f"{folder}/readings", of_reading, sort_by=["slot"]),
             Table(spark, f"{folder}/slots", of_slot, self.partitioning),
@@ -101,7 +103,8 @@ class Monitor:
     def _fullest(self, slots: DataFrame) -> DataFrame:
         """The current version of each group's slot, which is the one with the most readings."""
         figures = [name for name in self.schema.names if name not in (self.group, self.size)]
-        return slots.groupBy(self.group, "slot").agg(*map(F.expr, latest_values(self.size, figures)))
+        fullest = map(F.expr, latest_values(self.size, figures))
+        return slots.groupBy(self.group, "slot").agg(*fullest)
 
 
 def _window_errors(predictions: DataFrame) -> DataFrame:

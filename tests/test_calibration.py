@@ -156,7 +156,8 @@ def deployed_settings(data_dir):
     training, holdout = calibration_set_of_export(data_dir).split()
     scored = recorded_raw_rows(data_dir)
     for name, start, window in (("standard", 0, 15), ("narrow", 700, 31)):
-        x, held, new = (preprocess(part.raw[:, start:], window) for part in (training, holdout, scored))
+        parts = training, holdout, scored
+        x, held, new = (preprocess(part.raw[:, start:], window) for part in parts)
         models = {k: Nipals(x, training.y, k) for k in COMPONENTS}
         error, best = min((rms(models[k].predict(held) - holdout.y), k) for k in COMPONENTS)
         for sample_id, *values in zip(scored.rows.id, scored.y, models[best].predict(new)):
@@ -261,7 +262,8 @@ def test_coordinate_descent_cannot_improve_the_elastic_net(submit, snapshots, sn
 def test_the_network_is_accurate_beside_the_linear_model(submit, snapshots, snapshot):
     result = submit(calibration.score_with_any_estimator, snapshot).result()
     linear = f"SELECT id, predicted AS predicted_linear FROM {estimates(RECORDED)}"
-    assert_same_rows(result.select(["id", "predicted_linear"]), run_sql(linear, snapshots[snapshot]))
+    expected = run_sql(linear, snapshots[snapshot])
+    assert_same_rows(result.select(["id", "predicted_linear"]), expected)
 
     rows = result.to_pandas()
     baseline = (rows.measured - Archive.read(snapshots[snapshot]).labelled().y.mean()).abs().mean()

@@ -113,8 +113,11 @@ def test_a_monitor_follows_the_tables_that_a_stream_fills(spark, root, feeds, ex
     assert sorted(pd.read_parquet(tmp_path / "monitor/summary").n) == [10, 60]
 
 
-def test_a_narrow_model_is_trained_from_the_files_and_scores_named_tables(spark, root, feeds, tmp_path):
-    run("train", export=root / "export", models=tmp_path / "models", channels="2088:1389", window=31)
+def test_a_narrow_model_is_trained_from_the_files_and_scores_named_tables(
+    spark, root, feeds, tmp_path
+):
+    settings = {"channels": "2088:1389", "window": 31}
+    run("train", export=root / "export", models=tmp_path / "models", **settings)
     tables = {"warehouse": tmp_path / "warehouse", "dataset": "narrow_plant"}
     run("view", **tables)
     run("cycle", **feeds, **tables, models=tmp_path / "models", run_time="2025-03-11T00:04")

@@ -28,12 +28,14 @@ def damage(folder: Path | str) -> None:
 
 
 def stamped(spark, table: str, times: dict):
-    stamps = ({"id": n, "sample_ts": ts, "arrived_ts": ts, "scored_ts": ts} for n, ts in times.items())
+    clocks = "sample_ts", "arrived_ts", "scored_ts"
+    stamps = ({"id": n} | dict.fromkeys(clocks, ts) for n, ts in times.items())
     return plant.frame(spark, table, stamps)
 
 
 def raw_rows(spark, sample_ids):
-    return plant.frame(spark, "raw_samples", [{"id": n} for n in sample_ids]).drop(*plant.RAW_COLUMNS)
+    rows = plant.frame(spark, "raw_samples", [{"id": n} for n in sample_ids])
+    return rows.drop(*plant.RAW_COLUMNS)
 
 
 def test_only_the_due_spectra_of_a_hundred_open_batches_are_read_and_scored(spark, tmp_path):
@@ -80,7 +82,9 @@ def test_a_load_opens_no_unrelated_date_yet_finds_an_id_under_an_old_one(spark,
         assert rows_of(loaded, "id", "sample_ts") == [(1, at(-4 * DAY)), (3, at(-1))]
 
 
-def test_a_load_that_committed_only_its_latest_rows_is_completed_later(spark, tmp_path, monkeypatch):
+def test_a_load_that_committed_only_its_latest_rows_is_completed_later(
+    spark, tmp_path, monkeypatch
+):
     def commit_part_and_stop(table, rows, options, add=Table._add):
         is_index = "stored_in" in rows.columns
         add(table, rows if is_index else rows.where("id = 3"), options)

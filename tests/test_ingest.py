@@ -34,7 +34,9 @@ def write_files(folder, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(7000, 2**20), (20_000, 0), (2**27, 2**20)])
+@pytest.mark.parametrize(
+    ("split_bytes", "broadcast_bytes"), [(7000, 2**20), (20_000, 0), (2**27, 2**20)]
+)
 def test_ids_and_line_numbers_do_not_depend_on_the_splits(
     spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes
 ):
@@ -64,7 +66,8 @@ def test_no_exchange_carries_the_text(spark, tmp_path, monkeypatch, capsys):
     ingest.land_export(export, lake, check_headers=True)
 
     exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
-    assert exchanged and not [columns for columns in exchanged if re.search("line_text|value", columns)]
+    assert exchanged
+    assert not [columns for columns in exchanged if re.search("line_text|value", columns)]
     # The rows with a spectrum are stored together.
     assert pq.read_table(lake.raw_dir, columns=["id"])["id"].to_pylist() == [2, 4, 6, 1, 3, 5]
 
