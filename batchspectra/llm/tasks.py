@@ -17,6 +17,7 @@ from batchspectra.session import task_count
 
 SLICE_BYTES = 2 << 20
 PARTITION_BYTES = 256 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def named(name: str) -> Column:
@@ -80,6 +81,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of two slices, unless the session has a batch limit of its own.
+
+    By default a batch holds up to 64 MB of text, outside the heap and once more in Python. The
+    limit is read when the plan runs, so it stays set on the session; it changes no result.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def flat_map(rows: DataFrame, kernel: Callable, fields: str, cut: Callable = slices) -> DataFrame:
     """Call ``kernel`` with the columns of each slice; it returns the columns of ``fields``."""
     schema = to_arrow_schema(StructType.fromDDL(fields))
@@ -88,7 +100,7 @@ def flat_map(rows: DataFrame, kernel: Callable, fields: str, cut: Callable = sli
         for part in cut(batches):
             yield pa.record_batch(list(kernel(*part.columns)), schema.names).cast(schema)
 
-    return rows.mapInArrow(run, fields)
+    return map_batches(rows, run, fields)
 
 
 def map_rows(
@@ -112,7 +124,7 @@ def map_rows(
             carried = [part[name] for name in keep]
             yield pa.record_batch(carried + results.columns, keep + made_schema.names)
 
-    return rows.mapInArrow(run, StructType([rows.schema[name] for name in keep] + made.fields))
+    return map_batches(rows, run, StructType([rows.schema[name] for name in keep] + made.fields))
 
 
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
