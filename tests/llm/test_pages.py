@@ -26,14 +26,16 @@ ONE, TWO, THREE = filler("first", 60), "Short.", filler("third", 45)
 HEADLINE, BODY = "<h1>Headline</h1>", tagged("p", ONE, TWO, THREE)
 LINKS = tagged("ul", tagged("li", *[tagged("a href='/x'", "Some other page")] * 6))
 NOTICE, REMARK = filler("notice", 18), tagged("p", filler("remark", 150))
+FRAGMENTS = "< > </ <p> </p> <div> </div> <a\thref> <li> <nav> & ' = x \n".split(" ")
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOTICE}</header><nav>{LINKS}</nav><main><article>
-        <header>{HEADLINE}</header>{BODY}<aside>{NOTICE}</aside><footer>By someone</footer></article>
-        <section id=comments>{tagged("article", REMARK, REMARK)}</section></main>
+        <header>{HEADLINE}</header>{BODY}<aside>{NOTICE}</aside><footer>By someone</footer>
+        </article><section id=comments>{tagged("article", REMARK, REMARK)}</section></main>
         <form><p>{NOTICE}</p><input></form><footer>{NOTICE}</footer>""",
     "named divisions": f"""<div class="cookieBanner">{NOTICE}</div><div class="page has-sidebar">
-        <div class=post>{HEADLINE}<div class=entry>{tagged("p", ONE)}<div class=ad-slot>{NOTICE}</div>
+        <div class=post>{HEADLINE}<div class=entry>{tagged("p", ONE)}
+        <div class=ad-slot>{NOTICE}</div>
         {tagged("p", TWO, THREE)}</div><div class=comment-list>{REMARK * 3}</div></div>
         <div id=sidebar>{REMARK}</div></div>""",
     "nameless divisions": tagged("div", LINKS, NOTICE, HEADLINE + BODY + LINKS, LINKS + NOTICE),
@@ -49,7 +51,8 @@ LAYOUTS = {
     "wrapped in a form": f"<form>{LINKS}<div>{HEADLINE}{BODY}</div></form>",
     "unclosed tags": f"{LINKS}<DIV><H1>Headline</H2><P><B>{ONE}<P>{TWO}</I><P>{THREE}",
     "hidden parts": f"""{HEADLINE}<p hidden>{NOTICE}</p><div style="display: none">{REMARK}</div>
-        <script>var end = "</p>";</script><!-- <p>{NOTICE}</p> --><style>p > a {{}}</style>{BODY}""",
+        <script>var end = "</p>";</script><!-- <p>{NOTICE}</p> -->
+        <style>p > a {{}}</style>{BODY}""",
 }
 
 
@@ -62,7 +65,10 @@ def test_the_article_is_found_in_any_layout(layout):
     ("page", "text"),
     [
         ("<p> a \n\t b&#32;&amp;lt; &eacute;&#x41;&nbsp;</p>", "a b &lt; éA\xa0"),
-        ("<p>in<i>line</i> <a href='a>b'>link</a>, 1 < 2 and more</p>", "inline link, 1 < 2 and more"),
+        (
+            "<p>in<i>line</i> <a href='a>b'>link</a>, 1 < 2 and more</p>",
+            "inline link, 1 < 2 and more",
+        ),
         ("<article><ul><li>a<li>b</ul><pre>c\n  d</pre></article>", "a\nb\nc d"),
         ("<title>Title</title>bare text<p title='cut", "bare text"),
         ("<nav>menu</nav><footer>footer</footer>", ""),
@@ -77,7 +83,7 @@ def test_markup_references_and_white_space(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <a\thref> <li> <nav> & ' = x \n".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_gives_trimmed_blocks(soup):
     blocks = main_text("".join(soup)).splitlines()
     assert all(block and block == " ".join(block.split()) for block in blocks)
