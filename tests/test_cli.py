@@ -123,8 +123,10 @@ def test_a_narrow_model_is_trained_from_the_files_and_scores_named_tables(
     run("cycle", **feeds, **tables, models=tmp_path / "models", run_time="2025-03-11T00:04")
 
     x, y = preprocess(np.array(COUNTS)[:, 2426 - 2088 : 2426 - 1388], 31), np.array(LEVELS)
-    held = is_holdout(range(1, 71))
-    fits = (Nipals(x[~held], y[~held], k).predict(x) for k in range(1, 6))
+    in_first_30_batches = np.arange(1, 71) <= 60
+    held = in_first_30_batches & is_holdout(range(1, 71))
+    fitted = in_first_30_batches & ~held
+    fits = (Nipals(x[fitted], y[fitted], k).predict(x) for k in range(1, 6))
     expected = min(fits, key=lambda predicted: rms((predicted - y)[held]))
     served = rows_of(spark.table("narrow_plant.feature_view"), "id", PREDICTED)
     np.testing.assert_allclose(served, list(enumerate(expected, 1)))
