@@ -1,13 +1,20 @@
 """A shuffle for one small record per word of a corpus.
 
-As Spark rows, such records would cost several times their size. Here a task packs all records
-that go to one hash bucket into a single row, with one binary column per field. The number of
-buckets grows with the corpus, so a bucket's size does not, as long as tasks pre-aggregate or salt
-their frequent keys.
+As Spark rows, such records would cost several times their size. Here a task packs all records of a
+slice that go to one hash bucket into a single row, with one binary column per field. The number of
+buckets grows with the corpus, so a bucket's size does not.
+
+A very large corpus has so many buckets that a slice has only a record or two for each, and so many
+slices that a frequent key fills its bucket even if each slice sends it once. Its records therefore
+travel in two hops. Slices pack them by *relay*, a run of adjacent buckets. A relay is read in lanes
+of about one bucket's size, which thin out frequent keys once more and pack the rest by bucket.
 """
 
+# Tasks get this class by value, and would get the classes in its annotations along with it.
+from __future__ import annotations
+
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +27,34 @@ from batchspectra.llm.corpus import Corpus
 from batchspectra.llm.tasks import flat_map
 
 TEXT_BYTES_PER_BUCKET = 5 << 20
+# So many buckets take 80 GB of text, and a slice has about 20 records for each.
+MAX_DIRECT_BUCKETS = 1 << 14
 
 
 class Buckets:
-    """The buckets for a corpus's records, whose fields have the given NumPy types."""
+    """The buckets for a corpus's records, whose fields have the given NumPy types.
+
+    In a lane, ``thin`` takes the records' buckets and fields, and returns the routes and fields of
+    those that travel on. Without it, all do.
+    """
 
-    def __init__(self, corpus: Corpus, *dtypes: str):
-        self.n_partitions = corpus.n_partitions
+    def __init__(self, corpus: Corpus, *dtypes: str, thin: Callable | None = None):
+        self.n_partitions, self.thin = corpus.n_partitions, thin
         per_partition = math.ceil(corpus.n_bytes / self.n_partitions / TEXT_BYTES_PER_BUCKET)
         self.count = self.n_partitions * max(per_partition, 1)
+        self.per_relay = math.isqrt(self.count) if self.count > MAX_DIRECT_BUCKETS else 1
         self.dtypes = {f"field_{number}": dtype for number, dtype in enumerate(dtypes)}
-        self.fields = ", ".join(["bucket long", *(f"{name} binary" for name in self.dtypes)])
+        place = {"place": np.min_scalar_type(self.per_relay)} if self.per_relay > 1 else {}
+        self.first_hop_dtypes = self.dtypes | place
+        self.fields = _packed_fields(self.first_hop_dtypes)
 
     def pack(self, routes: np.ndarray, *columns: np.ndarray) -> Iterator:
         """The columns of ``fields`` for some records. Equal routing hashes share a bucket."""
-        buckets = (routes % self.count).astype(np.min_scalar_type(self.count))
-        order = np.argsort(buckets, kind="stable")
-        offsets = arrays.run_offsets(buckets[order])
-        yield buckets[order[offsets[:-1]]].astype(np.int64)
-        for column, dtype in zip(columns, self.dtypes.values(), strict=True):
-            yield arrays.binary_array(column.astype(dtype, copy=False)[order], offsets)
+        targets = routes % self.count
+        if self.per_relay > 1:
+            targets, places = np.divmod(targets, self.per_relay)
+            columns = *columns, places
+        return self._pack(targets, columns, self.first_hop_dtypes)
 
     def fill(self, texts: DataFrame, emit: Callable) -> DataFrame:
         """Pack the routing hashes and the records that ``emit(doc_ids, texts)`` returns."""
@@ -47,16 +62,48 @@ class Buckets:
 
     def reduce(self, packed: DataFrame, kernel: Callable, fields: str) -> DataFrame:
         """Call ``kernel`` with each bucket's records; it returns the columns of ``fields``."""
+        if self.per_relay > 1:
+            packed = self._relay(packed)
+        return self._gather(packed, self.dtypes, lambda _, *columns: kernel(*columns), fields)
+
+    def _relay(self, packed: DataFrame) -> DataFrame:
+        """Turn rows packed by relay into rows packed by bucket."""
+
+        def forward(lane: int, *columns: np.ndarray) -> Iterator:
+            *columns, places = columns
+            routes = places.astype(np.uint64) + (lane - lane % self.per_relay)
+            if self.thin:
+                routes, *columns = self.thin(routes, *columns)
+            return self._pack(routes % self.count, columns, self.dtypes)
+
+        draw = F.pmod(F.xxhash64(*self.dtypes), F.lit(self.per_relay))
+        lanes = packed.withColumn("target", F.col("target") * self.per_relay + draw)
+        return self._gather(lanes, self.first_hop_dtypes, forward, _packed_fields(self.dtypes))
+
+    def _pack(self, targets: np.ndarray, columns: Iterable[np.ndarray], dtypes: dict) -> Iterator:
+        targets = targets.astype(np.min_scalar_type(self.count))
+        order = np.argsort(targets, kind="stable")
+        offsets = arrays.run_offsets(targets[order])
+        yield targets[order[offsets[:-1]]].astype(np.int64)
+        for column, dtype in zip(columns, dtypes.values(), strict=True):
+            yield arrays.binary_array(column.astype(dtype, copy=False)[order], offsets)
+
+    def _gather(self, packed: DataFrame, dtypes: dict, kernel: Callable, fields: str) -> DataFrame:
+        """Call ``kernel`` with each target's number and records."""
         names = StructType.fromDDL(fields).names
 
-        def unpack(bucket: pa.Table) -> pa.Table:
+        def unpack(rows: pa.Table) -> pa.Table:
             columns = (
-                arrays.byte_view(bucket[name].combine_chunks())[0].view(dtype)
-                for name, dtype in self.dtypes.items()
+                arrays.byte_view(rows[name].combine_chunks())[0].view(dtype)
+                for name, dtype in dtypes.items()
             )
-            return pa.table(list(kernel(*columns)), names)
+            return pa.table(list(kernel(rows["target"][0].as_py(), *columns)), names)
 
-        # Hashing so few buckets again would give some tasks twice the share of others.
-        dealt = packed.withColumn("task", (F.col("bucket") % self.n_partitions).cast("int"))
+        # Hashing so few targets again would give some tasks twice the share of others.
+        dealt = packed.withColumn("task", (F.col("target") % self.n_partitions).cast("int"))
         dealt = dealt.repartitionById(self.n_partitions, "task")
-        return dealt.groupBy("task", "bucket").applyInArrow(unpack, fields)
+        return dealt.groupBy("task", "target").applyInArrow(unpack, fields)
+
+
+def _packed_fields(names: Iterable[str]) -> str:
+    return ", ".join(["target long", *(f"{name} binary" for name in names)])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchspectra.llm.tasks import named, partitions_for
+from batchspectra.sources.scratch import stage
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -28,9 +29,22 @@ def unique_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return one_row_per_id(docs.select(*columns), "doc_id", "text")
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The rows, such that every pass and every retry of a task reads them in the same order.
+
+    A scan does that as it is. Rows that come out of a shuffle arrive in any order, so they are
+    staged, which also spares each later pass the work of making them.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return stage(rows) if "Exchange " in plan else rows
+
+
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with unique ids, and the totals from which their shuffles are sized."""
+    """Documents with unique ids, and the totals from which their shuffles are sized.
+
+    Tasks salt hot keys by what else is in their slice, so a repeated task must see the same slices.
+    """
 
     rows: DataFrame
     n_documents: int
@@ -38,7 +52,7 @@ class Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame, keep: Sequence[str] = ()) -> "Corpus":
-        rows = unique_documents(docs, keep)
+        rows = repeatable(unique_documents(docs, keep))
         n_documents, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         return cls(rows, n_documents, n_bytes or 0)
 

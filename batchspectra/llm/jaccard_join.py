@@ -107,7 +107,7 @@ class _Search:
 
     def _not_isolated(self, copies: DataFrame) -> DataFrame:
         """The representatives that share enough shingles with the whole corpus to have a link."""
-        by_shingle = Buckets(self.corpus, "u4", "i8")
+        by_shingle = Buckets(self.corpus, "u4", "i8", thin=_two_holders)
         by_document = Buckets(self.corpus, "i8", "u4")
         first_holders = partial(_first_holders, size=self.shingle_words)
         holders = by_shingle.fill(self.corpus.texts, first_holders)
@@ -185,13 +185,24 @@ def _first_holders(doc_ids: np.ndarray, texts: pa.Array, size: int) -> tuple[np.
     Half the hash is enough here: a collision only keeps a document in the search.
     """
     hashes, offsets = _shingles(texts, size)
-    order = arrays.hash_order(hashes)
-    ordered = hashes[order]
-    surplus = order[2:][ordered[2:] == ordered[:-2]]
+    surplus = _beyond_two(hashes)
     hashes = np.delete(hashes, surplus)
     return hashes, hashes >> 32, np.delete(np.repeat(doc_ids, np.diff(offsets)), surplus)
 
 
+def _two_holders(buckets, fingerprints, doc_ids) -> tuple[np.ndarray, ...]:
+    """Of the holders that many slices send, keep two for each shingle."""
+    surplus = _beyond_two(fingerprints.astype(np.uint64) << 32 | buckets)
+    return tuple(np.delete(column, surplus) for column in (buckets, fingerprints, doc_ids))
+
+
+def _beyond_two(hashes: np.ndarray) -> np.ndarray:
+    """The positions of each hash after its second."""
+    order = arrays.hash_order(hashes)
+    ordered = hashes[order]
+    return order[2:][ordered[2:] == ordered[:-2]]
+
+
 def _sole_holders(fingerprints: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """How many of a bucket's shingles each document has to itself, routed by document."""
     order = arrays.hash_order(fingerprints.astype(np.uint64) << 32)

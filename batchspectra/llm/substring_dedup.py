@@ -32,7 +32,7 @@ from batchspectra.sources.scratch import stage
 
 # Paths are also cut every so many edges, which bounds the rows that a very long source makes.
 TILE_EDGES = 1024
-# An edge is salted if more documents than this use it within one slice of a task.
+# An edge is salted if more documents than this use it within one slice, or one lane of a relay.
 HOT_EDGE_DOCUMENTS = 4
 
 
@@ -79,38 +79,50 @@ def repeated_edges(corpus: Corpus, k: int) -> DataFrame:
     An edge is identified by its bucket and an independent 64-bit fingerprint, so the chance that
     it meets a false twin stays near 1e-13 however large the corpus is.
     """
-    buckets = Buckets(corpus, "u8", "i8", "u2", "u2")
+    buckets = Buckets(corpus, "u8", "i8", "u2", "u2", thin=_salt_across_slices)
     uses = buckets.fill(corpus.texts, partial(_first_uses, k=k))
     return buckets.reduce(uses, _later_uses, "doc_id long, source_id long, position long")
 
 
 def _first_uses(doc_ids: np.ndarray, texts: pa.Array, k: int) -> tuple[np.ndarray, ...]:
-    """One record for each document and distinct edge, at its first position.
-
-    Of a hot edge, only the slice's earliest use goes to the edge's own bucket. The others go to a
-    salted bucket with a copy of that use, which becomes their source.
-    """
+    """One record for each document and distinct edge, at its first position."""
     by_id = np.argsort(doc_ids)
     doc_ids, words = doc_ids[by_id], Words(texts.take(by_id))
     rows, firsts = words.windows(k)
-    hashes = words.hashes()
+    hashes, users = words.hashes(), doc_ids[rows]
     edges, routes = (window_hashes(hashes, k, seed)[firsts] for seed in (0, 1))
 
     uses = arrays.hash_order(edges)
     uses = uses[arrays.opens_run(edges[uses], rows[uses])]
+    sent, routes = _salt_hot_edges(uses, edges, users, routes)
+    positions = firsts[sent] - words.offsets[rows[sent]]
+    # The upper half of a position is nearly always 0, and costs nothing as a field of its own.
+    return routes, edges[sent], users[sent], positions >> 16, positions & 0xFFFF
+
+
+def _salt_across_slices(buckets, edges, doc_ids, upper, lower) -> tuple[np.ndarray, ...]:
+    """Salt the edges that many slices send to the same bucket."""
+    keys, by_id = edges + arrays.mix(buckets), np.argsort(doc_ids)
+    sent, routes = _salt_hot_edges(by_id[arrays.hash_order(keys[by_id])], keys, doc_ids, buckets)
+    return routes, edges[sent], doc_ids[sent], upper[sent], lower[sent]
+
+
+def _salt_hot_edges(uses, edges, users, routes) -> tuple[np.ndarray, np.ndarray]:
+    """The uses to send and their routes, from the ``uses`` in order of edge and then of user.
+
+    Of a hot edge, only the earliest use keeps its route. The others go to a salted bucket with a
+    copy of that use, which becomes their source.
+    """
     offsets = arrays.run_offsets(edges[uses])
     n_users = np.diff(offsets)
     hot = np.flatnonzero(n_users > HOT_EDGE_DOCUMENTS)
     earliest, salted = uses[offsets[hot]], uses[arrays.ranges(offsets[hot], n_users[hot])]
-    salts = np.repeat(arrays.mix(doc_ids[rows[earliest]]), n_users[hot])
+    salts = np.repeat(arrays.mix(users[earliest]), n_users[hot])
 
     is_plain = np.zeros(len(edges), bool)
     is_plain[uses], is_plain[salted], is_plain[earliest] = True, False, True
     sent = np.concatenate([np.flatnonzero(is_plain), salted])
-    routes = np.concatenate([routes[is_plain], routes[salted] ^ salts])
-    positions = firsts[sent] - words.offsets[rows[sent]]
-    # The upper half of a position is nearly always 0, and costs nothing as a field of its own.
-    return routes, edges[sent], doc_ids[rows[sent]], positions >> 16, positions & 0xFFFF
+    return sent, np.concatenate([routes[is_plain], routes[salted] ^ salts])
 
 
 def _later_uses(edges, doc_ids, upper, lower) -> tuple[np.ndarray, ...]:
