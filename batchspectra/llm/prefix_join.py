@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchspectra.llm.tasks import map_rows
-from batchspectra.session import task_count
+from batchspectra.llm.tasks import map_rows, partitions_for
 from batchspectra.sources.scratch import stage
 
 SAMPLES_PER_RANGE = 32
+# What sorting a row costs besides its string.
+_ROW_BYTES = 48
 
 
 def prefix_join(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -29,11 +30,7 @@ def prefix_join(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     points = keys.toDF("key").withColumn("is_key", F.lit(True))
     events = points.union(prefixes.toDF("key").withColumn("is_key", F.lit(False)))
     events = stage(events.dropna().withColumn("key", F.col("key").cast("binary")).distinct())
-
-    n_ranges = task_count(keys.sparkSession)
-    sample = events.orderBy(F.xxhash64("key")).limit(n_ranges * SAMPLES_PER_RANGE).collect()
-    step = max(len(sample) // n_ranges, 1)
-    bounds = sorted(bytes(row.key) for row in sample)[step::step]
+    bounds = _range_bounds(events)
 
     def overlapped(strings: pa.Array, are_keys: pa.Array) -> Iterator[tuple[int, ...]]:
         return zip(*map(partial(_ranges_of, bounds), strings.to_pylist(), are_keys.to_pylist()))
@@ -45,6 +42,15 @@ def prefix_join(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     return matches.selectExpr("string(key) AS key", "string(prefix) AS prefix")
 
 
+def _range_bounds(events: DataFrame) -> list[bytes]:
+    """Strings that cut the order into ranges of about equal size, each small enough for a task."""
+    (n_bytes,) = events.agg(F.sum(F.length("key") + _ROW_BYTES)).first()
+    n_ranges = partitions_for(events.sparkSession, n_bytes or 0)
+    sample = events.orderBy(F.xxhash64("key")).limit(n_ranges * SAMPLES_PER_RANGE).collect()
+    step = max(len(sample) // n_ranges, 1)
+    return sorted(bytes(row.key) for row in sample)[step::step]
+
+
 def _ranges_of(bounds: list[bytes], string: bytes, is_key: bool) -> tuple[int, int]:
     """The first and last range that a key, or a prefix's interval, lies in."""
     first = bisect_right(bounds, string)

@@ -5,7 +5,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from batchspectra.llm import tasks
 from batchspectra.llm.main_text import composite_density, extract_main_text, main_text
 from batchspectra.llm.prefix_join import prefix_join
 from batchspectra.llm.url_filter import RULE_FIELDS, judge_urls
@@ -113,6 +115,14 @@ def test_nested_prefixes_are_matched_across_many_ranges(spark):
     assert rows_of(matches) == sorted({(k, p) for k in keys for p in prefixes if k.startswith(p)})
 
 
+def test_more_strings_get_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "PARTITION_BYTES", 10_000)
+    keys = spark.range(1000, 3000).selectExpr("string(id)")
+    matches = prefix_join(keys, spark.range(10).selectExpr("string(id)"))
+    sizes = [n for _, n in rows_of(matches.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2000 and len(sizes) >= 10 and max(sizes) < 400
+
+
 def test_the_longest_of_many_nested_rules_wins(spark):
     pick = random.Random(1)
 
