@@ -74,6 +74,11 @@ class Graph:
             reached = self.edges[expanded[-1][rows]]
         return (beams & _LOW_HALF) >> 1, np.column_stack(expanded)
 
+    def beam_search(self, queries: np.ndarray, width: int) -> np.ndarray:
+        """For each query, ``width`` nodes, best first; the blank fills the unused places."""
+        batches = np.split(queries, range(self.batch_size, len(queries), self.batch_size))
+        return np.vstack([self.search(batch, width, self.blank)[0] for batch in batches])
+
     def prune(self, nodes: np.ndarray, candidates: np.ndarray, limit: int, alpha: float) -> None:
         """Give each node at most ``limit`` edges, chosen among its distinct candidates.
 
@@ -160,12 +165,3 @@ def build_edges(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     successors = np.roll(np.arange(n, dtype=np.int32), -1)
     successors[(graph.edges[:n] == successors[:, None]).any(axis=1)] = n
     return np.column_stack([graph.edges[:n], successors])
-
-
-def beam_search(
-    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
-) -> np.ndarray:
-    """For each query, ``width`` nodes, best first; ``len(vectors)`` fills the unused places."""
-    graph = Graph(vectors, edges)
-    batches = np.split(queries, range(graph.batch_size, len(queries), graph.batch_size))
-    return np.vstack([graph.search(batch, width, len(vectors))[0] for batch in batches])

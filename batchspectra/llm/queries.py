@@ -80,7 +80,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+    index, queries = VectorIndex.build(vectors), vectors.where("vec_id % 20 = 0")
+    return index.search(queries, k=20, beam=index.fit_beam(queries, k=20))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

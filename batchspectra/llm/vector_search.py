@@ -2,10 +2,15 @@
 
 Vectors are dealt to shards by hash, which no cluster of similar vectors can unbalance. Each shard
 gets its own graph, every block of queries searches every shard, and the best results are merged.
+
+A graph that is twice as large takes far less than twice as long to search, so shards grow with the
+table until they fill a task. Larger graphs need wider beams; ``fit_beam`` measures how wide.
 """
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +19,18 @@ from pyspark.sql import functions as F
 
 from batchspectra.llm import arrays
 from batchspectra.llm.corpus import one_row_per_id
-from batchspectra.llm.proximity_graph import GraphSettings, beam_search, build_edges
+from batchspectra.llm.proximity_graph import Graph, GraphSettings, build_edges
 from batchspectra.llm.tasks import partitions_for
 from batchspectra.sources.scratch import stage
 
-# The vector components in one shard, and in one block of queries. They bound a task's memory.
-SHARD_VALUES = 1 << 19
-BLOCK_VALUES = 1 << 18
+# The most vector components in one shard, and in one block of queries. They bound a task's memory.
+SHARD_VALUES = 1 << 22
+BLOCK_VALUES = 1 << 21
+BEAMS = (128, 256, 512, 1024, 2048)
+# So many components stay in one part. Four times as many make two parts, and so on.
+_ONE_PART_VALUES = 1 << 16
+# A short vector's edges and results weigh more than its components, so it counts as this long.
+_LEAST_LENGTH = 64
 _QUERIES_AT_ONCE = 256
 _FOUND_FIELDS = "query_id long, node_id long, score double"
 _NODE_FIELDS = (
@@ -72,29 +82,43 @@ class VectorIndex:
         shards = _grouped(shards, _n_partitions(distinct), "shard")
         return cls(stage(shards.applyInArrow(connect, _NODE_FIELDS)), stage(copies))
 
-    def search(self, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = BEAMS[0]) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query, nearest first.
 
         Queries are rows of ``vec_id, embedding`` under the same rules as the indexed ones, and a
         query never finds its own id. Scores are exact inner products in double precision, and
         ties go to the smaller id. A wider ``beam`` finds more of the true nearest.
         """
-
-        def propose(shard: pa.Table, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
-            return beam_search(vectors, _matrix(shard["edges"]), block, max(beam, k + 1))
-
-        return self._nearest(queries, k, propose)
+        return self._nearest(queries, k, partial(_graph_proposer, width=max(beam, k + 1)))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """The true result of ``search``, by brute force, for measuring its recall."""
-
-        def propose(shard: pa.Table, vectors: np.ndarray, block: np.ndarray) -> np.ndarray:
-            by_id = np.argsort(shard["node_id"].to_numpy())
-            return by_id[np.argsort(-block @ vectors[by_id].T, kind="stable")[:, : 2 * k + 1]]
-
-        return self._nearest(queries, k, propose)
-
-    def _nearest(self, queries: DataFrame, k: int, propose: Callable) -> DataFrame:
+        return self._nearest(queries, k, partial(_exact_proposer, width=2 * k + 1))
+
+    def fit_beam(
+        self,
+        queries: DataFrame,
+        k: int,
+        min_recall: float = 0.95,
+        max_probes: int = 256,
+        beams: tuple[int, ...] = BEAMS,
+    ) -> int:
+        """The first of ``beams`` with which ``search`` reaches ``min_recall`` on this index.
+
+        Recall is measured against brute force over all rows, for at most ``max_probes`` of the
+        queries, chosen by a hash of their ids. If no beam is wide enough, the last is returned with
+        a warning. Without queries or without indexed vectors, the first will do.
+        """
+        probes = stage(_usable(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_probes))
+        exact = stage(self.exact_search(probes, k))
+        for beam in beams:
+            reached = recall(self.search(probes, k, beam), exact)
+            if reached >= min_recall:
+                return beam
+        warnings.warn(f"the widest beam, {beam}, has a recall of {reached:.3f}", stacklevel=2)
+        return beam
+
+    def _nearest(self, queries: DataFrame, k: int, proposer: Callable) -> DataFrame:
         queries = stage(_usable(queries).withColumnRenamed("vec_id", "query_id"))
         n_blocks = _part_counts(queries, BLOCK_VALUES)
         n_shards = self.nodes.groupBy("dimension").agg((F.max("shard") + 1).alias("n_parts"))
@@ -103,7 +127,7 @@ class VectorIndex:
 
         # One more than k is kept until the end, since the query's own row may be among them.
         def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(shard, block, k + 1, propose)
+            return _search_shard(shard, block, k + 1, proposer)
 
         n_tasks = _n_partitions(self.nodes) * (n_blocks.agg(F.max("n_parts")).first()[0] or 1)
         shards, blocks = (_grouped(rows, n_tasks, "shard", "block") for rows in (shards, blocks))
@@ -135,8 +159,13 @@ def _n_partitions(rows: DataFrame) -> int:
 
 
 def _part_counts(rows: DataFrame, part_values: int) -> DataFrame:
-    """For each vector length, the ``n_parts`` that hold about ``part_values`` components each."""
-    return rows.groupBy("dimension").agg(F.ceil(F.sum("dimension") / part_values).alias("n_parts"))
+    """For each vector length, its ``n_parts``.
+
+    Parts grow alike in number and in size until each holds about ``part_values`` components.
+    """
+    values = F.sum(F.greatest("dimension", F.lit(_LEAST_LENGTH)))
+    n_parts = F.ceil(F.greatest(F.sqrt(values / _ONE_PART_VALUES), values / part_values))
+    return rows.groupBy("dimension").agg(n_parts.alias("n_parts"))
 
 
 def _deal(rows: DataFrame, counts: DataFrame, key: str, part: str) -> DataFrame:
@@ -169,15 +198,31 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, n: int, propose: Callable) -> pa.Table:
+def _graph_proposer(shard: pa.Table, vectors: np.ndarray, width: int) -> Callable:
+    """A function that gives each query the slots that a beam search of the shard ends with."""
+    return partial(Graph(vectors, _matrix(shard["edges"])).beam_search, width=width)
+
+
+def _exact_proposer(shard: pa.Table, vectors: np.ndarray, width: int) -> Callable:
+    """A function that gives each query the shard's truly best slots, ties to the smaller id."""
+    node_ids = shard["node_id"].to_numpy()
+
+    def best(query: np.ndarray) -> np.ndarray:
+        return np.lexsort((node_ids, -(vectors @ query)))[:width].copy()
+
+    return lambda queries: np.vstack(list(map(best, queries)))
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, n: int, proposer: Callable) -> pa.Table:
     """The best ``n`` of the nodes proposed for each query, by exact score."""
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
         vectors, node_ids = _matrix(shard["embedding"]), shard["node_id"].to_numpy()
+        propose = proposer(shard, vectors)
         for first in range(0, len(block), _QUERIES_AT_ONCE):
             part = block.slice(first, _QUERIES_AT_ONCE)
             queries = _matrix(part["embedding"])
-            proposed = propose(shard, vectors, queries)
+            proposed = propose(queries)
             rows, places = np.nonzero(proposed < len(vectors))
             slots, scores = proposed[rows, places], np.zeros(len(rows))
             # Summing from left to right gives a pair the same score in whichever task it is met.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from batchspectra.llm.boosting import Boosting
 from batchspectra.llm.mixing import Mixture
-from batchspectra.llm.proximity_graph import Graph, GraphSettings, beam_search, build_edges
+from batchspectra.llm.proximity_graph import Graph, GraphSettings, build_edges
 from batchspectra.llm.quality import fit_quality_model, judge_quality
 from batchspectra.llm.queries import read_table
 from batchspectra.llm.vector_search import VectorIndex, recall
@@ -72,7 +72,7 @@ def test_a_graph_finds_the_largest_inner_products(kind):
         vectors *= noise.lognormal(0, 0.5, (3100, 1))
     queries, vectors = vectors[:100], vectors[100:]
     edges = build_edges(vectors, GraphSettings())
-    found, true = beam_search(vectors, edges, queries, 128), np.argsort(-queries @ vectors.T)
+    found, true = Graph(vectors, edges).beam_search(queries, 128), np.argsort(-queries @ vectors.T)
     assert np.mean([np.isin(best[:20], own) for own, best in zip(found, true)]) > 0.95
     assert all(len(set(own[own < 3000])) == np.sum(own < 3000) for own in edges)
 
@@ -88,6 +88,17 @@ def test_a_sharded_index_holds_every_row_and_measures_its_recall(spark, corpora,
     assert recall(exact.where("rank <= 5"), exact) == 0.25
 
 
+def test_the_beam_is_widened_until_the_measured_recall_is_high_enough(spark, data_root):
+    vectors = read_table(spark, f"{data_root}/sf0.1", "embeddings")
+    index = VectorIndex.build(vectors, GraphSettings(degree=8, beam=16))
+    queries = vectors.where("vec_id % 10 = 0")
+    beam = index.fit_beam(queries, k=10, max_probes=40, beams=(11, 600, 1000))
+    assert beam == 600
+    assert recall(index.search(queries, 10, beam), index.exact_search(queries, 10)) > 0.95
+    with pytest.warns(UserWarning, match="widest beam, 11"):
+        assert index.fit_beam(queries, k=10, max_probes=40, beams=(11,)) == 11
+
+
 def test_inclusion_follows_priority_whatever_the_layout(spark):
     docs = spark.range(9000).selectExpr(
         "id AS doc_id", "repeat('word ', int(id % 3 + 1)) AS text", "'web' AS source"
