@@ -8,6 +8,9 @@ rows that share one also become one, that with the greatest text. Nulls in other
 columns of any name are carried along, texts are never cut short, and no documents give no rows.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from batchspectra.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, to
 from batchspectra.llm.sentence_pieces import encode_pieces
 from batchspectra.llm.substring_dedup import remove_repeated_passages
 from batchspectra.llm.tasks import named
-from batchspectra.sources.scratch import stage
+from batchspectra.sources.files import Location
+from batchspectra.sources.scratch import scratch_folder, stage, transient_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +72,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The results stay in ``work_dir``, by default a new scratch folder, each with a receipt that is
+    written after it. A run that is given the folder of a stopped one goes on after the last receipt.
+    A folder whose results were made from another table is refused.
+    """
+    work = Location(spark, work_dir or scratch_folder(spark, "pipeline"))
+    made_from = Location(spark, f"{sf_dir}/documents.parquet").qualified_uri()
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        receipt = work / f"{name}.json"
+        if not receipt.exists():
+            # Each attempt has a folder of its own, so a half-written one is never in the way.
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with transient_scratch(spark):
+                apply(spark, docs, sf_dir).write.parquet((work / attempt).uri)
+            draft = work / attempt / "_receipt"
+            draft.write_text(json.dumps({"input": made_from, "output": attempt}))
+            draft.move_to(receipt)
+        finished = json.loads(receipt.read_text())
+        if finished["input"] != made_from:
+            raise ValueError(f"{receipt.uri} is for {finished['input']}, not for {made_from}")
+        made_from = finished["output"]
+        docs = spark.read.parquet((work / made_from).uri)
     return docs
 
 

@@ -65,6 +65,28 @@ def test_a_run_is_its_stages_in_turn(histories, start):
     assert whole.sort_by("doc_id") == histories["crawl"].result()[-1].sort_by("doc_id")
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpora, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_even(spark, docs, folder):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, folder):
+        calls.append("small")
+        is_first = calls.count("small") == 1
+        return docs.where("assert_true(doc_id < 0) IS NULL" if is_first else "doc_id < 5")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("small", fail_once)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, corpora["crawl"], str(tmp_path))
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, corpora["crawl"], str(tmp_path))
+        assert (rows_of(result, "doc_id"), calls) == ([(0,), (2,), (4,)], ["even", *["small"] * 2])
+    with pytest.raises(ValueError, match="not for"):
+        corpus_pipeline.run(spark, corpora["odd"], str(tmp_path))
+
+
 def test_a_job_leaves_only_its_result_which_outlives_all_shuffle_output(spark):
     session, staged = spark.newSession(), []
     for key in PHASE_SETTINGS:
