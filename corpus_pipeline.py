@@ -76,8 +76,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
 
     The results stay in ``work_dir``, by default a new scratch folder, each with a receipt that is
-    written after it. A run that is given the folder of a stopped one goes on after the last receipt.
-    A folder whose results were made from another table is refused.
+    written after it. A run that is given the folder of a stopped one goes on after the last
+    receipt. A folder whose results were made from a table at another path is refused.
     """
     work = Location(spark, work_dir or scratch_folder(spark, "pipeline"))
     made_from = Location(spark, f"{sf_dir}/documents.parquet").qualified_uri()
