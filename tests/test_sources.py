@@ -1,5 +1,7 @@
 """Tables, export files, saved models and scratch folders."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -215,7 +217,21 @@ def test_a_derived_session_keeps_the_callers_settings_and_does_not_change_them(s
     assert [s.conf.get("spark.sql.shuffle.partitions") for s in (own, derived)] == ["3", "2"]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_session_without_a_shared_folder_gets_one_until_python_exits():
+    script = """
+from types import SimpleNamespace
+from batchspectra.sources.scratch import scratch_folder
+context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+folder = scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
+print(open(folder.removeprefix("file:"), "x").name, end="")
+"""
+    root = Path(__file__).parents[1]
+    made = Path(subprocess.check_output([sys.executable, "-c", script], cwd=root, text=True))
+    assert made.parents[1].exists() and not made.parent.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
