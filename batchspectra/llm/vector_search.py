@@ -3,8 +3,9 @@
 Vectors are dealt to shards by hash, which no cluster of similar vectors can unbalance. Each shard
 gets its own graph, every block of queries searches every shard, and the best results are merged.
 
-A graph that is twice as large takes far less than twice as long to search, so shards grow with the
-table until they fill a task. Larger graphs need wider beams; ``fit_beam`` measures how wide.
+Shards grow with the table until they fill a task, so that a query is copied to fewer of them. For
+vectors of low intrinsic dimension, a large graph costs little more to search than a small one. For
+vectors without structure it needs a wider beam, which undoes that gain; ``fit_beam`` finds out.
 """
 
 import warnings
