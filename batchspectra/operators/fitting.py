@@ -45,12 +45,13 @@ def labelled_moments(
     spectra: DataFrame,
     vectors: Vectors = features_and_target,
     n_channels: int = N_CHANNELS,
+    task_bytes: int | None = None,
     **keys: Column,
 ) -> Summaries:
     """The moments of the labelled spectra, for each combination of the given key expressions."""
     key_columns = (key.cast("long").alias(name) for name, key in keys.items())
     rows = labelled(spectra, n_channels).select("intensities", TARGET, *key_columns)
-    return summarize(rows, Moments, vectors, list(keys))
+    return summarize(rows, Moments, vectors, list(keys), task_bytes=task_bytes)
 
 
 def split_moments(

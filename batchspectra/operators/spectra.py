@@ -16,6 +16,7 @@ from batchspectra.functions.blocks import in_blocks, spectra_of, to_arrow, value
 from batchspectra.functions.filters import STANDARD_PREPROCESSING
 from batchspectra.functions.scalars import finite_or_zero, is_finite
 from batchspectra.schemas import CHANNELS, N_CHANNELS, channel_columns
+from batchspectra.session import map_batches
 from batchspectra.sources.frames import as_schema
 from batchspectra.sources.scratch import stage
 
@@ -110,7 +111,7 @@ def map_spectra(
             computed = map(to_arrow, compute(block))
             yield pa.record_batch([*(block[name] for name in keep), *computed], names=names)
 
-    return rows.mapInArrow(map_partition, schema)
+    return map_batches(rows, map_partition, schema)
 
 
 def fetch_top(spectra: DataFrame, scores: DataFrame, count: int) -> pa.Table:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from batchspectra.functions.blocks import in_blocks, values_of
 from batchspectra.models.moments import Moments, Spread
-from batchspectra.session import partition_count
+from batchspectra.session import BATCH_BYTES, map_batches, partition_count
 from batchspectra.sources.frames import as_schema
 
 Key = tuple[int, ...]
@@ -29,7 +29,6 @@ Entries = Iterable[tuple[Key, Summary]]
 Vectors = Callable[[pa.RecordBatch], np.ndarray]
 
 _TASK_BYTES = 256 * 1024 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
 
 
 def summarize(
@@ -38,14 +37,16 @@ def summarize(
     vectors: Vectors,
     keys: Sequence[str] = (),
     label: Callable[[np.ndarray], Sequence[np.ndarray]] | None = None,
+    task_bytes: int | None = None,
 ) -> "Summaries":
     """Summarize ``vectors(block)`` for each combination of the integer columns ``keys``.
 
     With ``label``, the keys are not columns but are computed from the vectors. Without key columns,
     ``vectors`` may leave rows out. Every column of ``rows`` is sent to Python, so select only those
-    that are needed.
+    that are needed. A task that holds more than ``task_bytes`` of summaries passes some on early.
     """
     names = [*keys, "lane"]
+    limit = _TASK_BYTES if task_bytes is None else task_bytes
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Entries:
         lane = TaskContext.get().partitionId()
@@ -58,13 +59,12 @@ def summarize(
             for group, members in _groups(columns):
                 key, part = (*group, lane), kind.of(matrix[members])
                 held[key] = held[key].merge(part) if key in held else part
-            if sum(summary.nbytes for summary in held.values()) > _TASK_BYTES:
-                yield from held.items()
-                held = {}
-        yield from held.items()
+            if sum(summary.nbytes for summary in held.values()) > limit:
+                yield from _release(held, limit // 2)
+        yield from _release(held, 0)
 
     schema = ", ".join([*(f"{name} long" for name in names), "summary binary"])
-    partials = rows.mapInArrow(lambda batches: _encode(reduce_partition(batches), names), schema)
+    partials = map_batches(rows, lambda batches: _encode(reduce_partition(batches), names), schema)
     return Summaries(partials, kind, tuple(keys), partition_count(rows))
 
 
@@ -109,14 +109,15 @@ class Summaries:
             return self
         kind, names = self.kind, [*self.keys, "lane"]
         fewer = math.ceil(self.lanes / kind.FAN_IN)
-        merged = (
+        in_order = (
             self.partials.withColumn("lane", F.col("lane") % fewer)
             .repartition(*names)
             .sortWithinPartitions(*names)
-            .mapInArrow(
-                lambda batches: _encode(_merge_runs(_decode(batches, kind, names)), names),
-                self.partials.schema,
-            )
+        )
+        merged = map_batches(
+            in_order,
+            lambda batches: _encode(_merge_runs(_decode(batches, kind, names)), names),
+            self.partials.schema,
         )
         return replace(self, partials=merged, lanes=fewer).narrowed(lanes)
 
@@ -174,9 +175,8 @@ class Summaries:
 
         partials = self.narrowed(kind.FAN_IN).partials
         together = partials.repartition(*by) if by else partials.repartition(1)
-        return together.sortWithinPartitions(*keys, "lane").mapInArrow(
-            finish_partition, result_schema
-        )
+        in_order = together.sortWithinPartitions(*keys, "lane")
+        return map_batches(in_order, finish_partition, result_schema)
 
 
 def _groups(columns: Sequence[np.ndarray]) -> Iterator[tuple[Key, np.ndarray | slice]]:
@@ -191,6 +191,19 @@ def _groups(columns: Sequence[np.ndarray]) -> Iterator[tuple[Key, np.ndarray | s
         yield tuple(table[members[0]].tolist()), members
 
 
+def _release(held: dict[Key, Summary], kept_bytes: int) -> Entries:
+    """Take summaries out until at most ``kept_bytes`` are left, so each is freed once it is sent.
+
+    Those of the fewest rows go first, which lets a hot group go on merging in its task.
+    """
+    size = sum(summary.nbytes for summary in held.values())
+    for key in sorted(held, key=lambda key: held[key].n):
+        if size <= kept_bytes:
+            return
+        size -= held[key].nbytes
+        yield key, held.pop(key)
+
+
 def _merge_runs(entries: Entries) -> Entries:
     """Merge neighbouring entries with equal keys, holding two summaries at a time."""
     for key, run in groupby(entries, lambda entry: entry[0]):
@@ -203,7 +216,7 @@ def _encode(entries: Entries, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for key, summary in entries:
         rows.append((*key, summary.to_bytes()))
         size += len(rows[-1][-1])
-        if size > _BATCH_BYTES:
+        if size > BATCH_BYTES:
             yield pa.record_batch(list(zip(*rows)), schema=schema)
             rows, size = [], 0
     if rows:

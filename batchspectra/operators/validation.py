@@ -22,6 +22,9 @@ from batchspectra.operators.spectra import with_target
 from batchspectra.operators.summaries import Summaries, heavy_groups
 from batchspectra.sources.frames import empty_frame, small_frame
 
+# Half of this holds the largest summary that one batch can have.
+_SHORT_BATCH_BYTES = 32 * 1024 * 1024
+
 
 def select_components(spectra: DataFrame) -> DataFrame:
     """Training and holdout error for each number of components, with the best one marked."""
@@ -78,13 +81,14 @@ def local_against_global(spectra: DataFrame) -> DataFrame:
             errors = local.errors(holdout).rmse, plant_wide.errors(holdout).rmse
             yield *batch, local.n_rows, holdout.n, *errors
 
-    def sides_of(rows: DataFrame) -> Summaries:
-        return labelled_moments(rows, batch_number=F.col("batch_number"), side=is_holdout())
+    def sides_of(rows: DataFrame, task_bytes: int | None = None) -> Summaries:
+        keys = {"batch_number": F.col("batch_number"), "side": is_holdout()}
+        return labelled_moments(rows, task_bytes=task_bytes, **keys)
 
     # A short batch's summary is no smaller than its rows, so it goes straight to its task.
     long_batches = heavy_groups(spectra.select("batch_number"), "batch_number", Moments)
     is_long = F.col("batch_number").isin(long_batches)
-    parts = [sides_of(spectra.where(~is_long)).of_light_groups()]
+    parts = [sides_of(spectra.where(~is_long), _SHORT_BATCH_BYTES).of_light_groups()]
     if long_batches:
         parts.append(sides_of(spectra.where(is_long)))
     return union_all(part.apply(["batch_number"], finish, schema) for part in parts)

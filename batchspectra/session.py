@@ -6,6 +6,7 @@ from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only, never results."""
@@ -36,6 +40,17 @@ def partition_count(rows: DataFrame) -> int:
     return max(rows.rdd.getNumPartitions(), 1)
 
 
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of ``BATCH_BYTES``, unless the session has a limit of its own.
+
+    By default a batch grows with its task's input up to 64 MB, and a Python worker holds several.
+    The limit is read when the plan runs, so it stays set on the session.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply an action to a few independent items at once, so that their jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

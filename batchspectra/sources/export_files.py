@@ -14,6 +14,10 @@ from batchspectra.sources.scratch import stage
 _PARTS_FOLDER = r"/file=([^/]*)\.parts/[^/]+$"
 SPLIT = ["file_path", "split_start"]
 
+_TASK_BYTES = 48 * 1024 * 1024
+# What a sort holds for a line besides its text.
+_LINE_OVERHEAD = 128
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Well-formed headed CSV files as one table, typed by ``schema`` or by one pass over all rows.
@@ -72,12 +76,17 @@ def write_export(lines: DataFrame, folder: str, subfolder: str | None = None) ->
 
     Files are written in parts, so a large one is shared among tasks. ``subfolder`` names a column
     by which whole files are sorted into subfolders.
+
+    The number of tasks follows the size of the text. Spark would go by its compressed size, and
+    lines of mostly empty cells compress to almost nothing.
     """
+    size = F.coalesce(F.octet_length("line_text"), F.lit(0)) + _LINE_OVERHEAD
+    n_tasks = (lines.agg(F.sum(size)).first()[0] or 0) // _TASK_BYTES + 1
     order = ["file_name", "line_no"]
     folders = [subfolder, "file"] if subfolder else ["file"]
     encoded = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
     (
-        lines.repartitionByRange(*order)
+        lines.repartitionByRange(n_tasks, *order)
         .withColumn("file", F.concat(F.translate(encoded, "%", "~"), F.lit(".parts")))
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line_text")

@@ -4,6 +4,7 @@ Plain files have no transactions, so a table must have one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ from batchspectra.sources.scratch import cached
 # An id index has one folder for each 2 ** 26 consecutive ids.
 INDEX_BITS = 26
 _INDEX_SCHEMA = struct(id=LONG, stored_in=STRING)
+_INDEX_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,9 @@ class Table:
 
     ``cluster_by`` spreads each partition over files by ranges of those columns; ``sort_by`` only
     orders the rows inside each file. Both let later scans skip data by its statistics.
+
+    Spark sizes a write's tasks by compressed bytes, which gives one task too many rows if they
+    compress very well. With ``task_rows``, rows are counted first and a task sorts about that many.
     """
 
     spark: SparkSession
@@ -68,6 +73,7 @@ class Table:
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    task_rows: int | None = None
 
     def exists(self) -> bool:
         return self._folder().exists()
@@ -223,7 +229,8 @@ class Table:
         """The id index, and the file whose presence says that it has been built."""
         folder = self._folder() / "_index"
         ranges = Partitioning("id_range", LongType(), lambda: F.shiftright("id", INDEX_BITS))
-        index = Table(self.spark, f"{folder.uri}/ids", _INDEX_SCHEMA, ranges, sort_by=["id"])
+        layout = {"sort_by": ["id"], "task_rows": _INDEX_TASK_ROWS}
+        index = Table(self.spark, f"{folder.uri}/ids", _INDEX_SCHEMA, ranges, **layout)
         return index, folder / "built"
 
     def _index_entries(self, rows: DataFrame) -> DataFrame:
@@ -265,10 +272,11 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Either shuffle splits a large partition over many tasks and merges small ones."""
         rows = self._partitioned(rows)
-        if self.cluster_by:
+        if self.cluster_by or self.task_rows:
+            tasks = [max(math.ceil(rows.count() / self.task_rows), 1)] if self.task_rows else []
             # The task that a row comes from breaks ties, so even copies of one row are spread.
             rows = rows.withColumn("_origin", F.spark_partition_id())
-            rows = rows.repartitionByRange(*self._order(), "_origin").drop("_origin")
+            rows = rows.repartitionByRange(*tasks, *self._order(), "_origin").drop("_origin")
         else:
             rows = rows.hint("rebalance", self.partitioning.name)
         return rows.sortWithinPartitions(*self._order())
