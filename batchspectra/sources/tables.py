@@ -26,7 +26,9 @@ from batchspectra.sources.scratch import cached
 # An id index has one folder for each 2 ** 26 consecutive ids.
 INDEX_BITS = 26
 _INDEX_SCHEMA = struct(id=LONG, stored_in=STRING)
-_INDEX_TASK_ROWS = 1_000_000
+
+# Sorting this many rows of a serving table takes about 32 MB.
+TASK_ROWS = 300_000
 
 
 @dataclass(frozen=True)
@@ -148,8 +150,8 @@ class Table:
             self._add(self._laid_out(rows), attempt)
 
     def restore(self, rows: DataFrame) -> None:
-        """Create the table from a copy of its rows, which keep their order and aren't shuffled."""
-        self._writer(self._partitioned(rows)).save(self.path)
+        """Create the table, in its declared layout, from a copy of its rows."""
+        self._writer(self._laid_out(rows)).save(self.path)
 
     def rewrite(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``. They may be read from this table.
@@ -229,7 +231,7 @@ class Table:
         """The id index, and the file whose presence says that it has been built."""
         folder = self._folder() / "_index"
         ranges = Partitioning("id_range", LongType(), lambda: F.shiftright("id", INDEX_BITS))
-        layout = {"sort_by": ["id"], "task_rows": _INDEX_TASK_ROWS}
+        layout = {"sort_by": ["id"], "task_rows": self.task_rows or TASK_ROWS}
         index = Table(self.spark, f"{folder.uri}/ids", _INDEX_SCHEMA, ranges, **layout)
         return index, folder / "built"
 

@@ -9,7 +9,7 @@ from batchspectra import schemas
 from batchspectra.session import side_by_side
 from batchspectra.sources.files import Location
 from batchspectra.sources.named_tables import NamedTable, identifier, literal
-from batchspectra.sources.tables import Table
+from batchspectra.sources.tables import TASK_ROWS, Table
 
 CONTEXT_TARGETS = ("sample", "raman")
 TABLE_NAMES = {
@@ -25,6 +25,8 @@ class Warehouse:
     By default they are named as in a snapshot, so the reports and audits also run on a live
     warehouse. With ``dataset``, they are tables of that database in the session's catalog, which is
     created if it is absent, and all jobs read and append to them by name.
+
+    However many rows are written at once, each task sorts about ``task_rows`` of them.
     """
 
     def __init__(
@@ -36,11 +38,13 @@ class Warehouse:
         names: Mapping[str, str] = TABLE_NAMES,
         read_options: Mapping[str, str] | None = None,
         write_options: Mapping[str, str] | None = None,
+        task_rows: int = TASK_ROWS,
     ):
         def table(target: str, schema: StructType, cluster_by: Sequence[str] = ()) -> Table:
             path = f"{folder}/{names[target]}.{file_format}"
             layout = {"cluster_by": cluster_by, "sort_by": ["id"], "file_format": file_format}
             layout |= {"read_options": read_options or {}, "write_options": write_options or {}}
+            layout |= {"task_rows": task_rows}
             if dataset is None:
                 return Table(spark, path, schema, **layout)
             name = identifier(dataset, names[target])
