@@ -1,11 +1,15 @@
 """What a task holds at once doesn't follow the size of its input. All rows here are made up."""
 
+from collections import Counter
+
 import pytest
 
-from batchspectra.functions.blocks import in_blocks
+from batchspectra.functions.blocks import in_blocks, spectra_of
+from batchspectra.models.moments import Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
 from tests import plant
+from tests.compare import rows_of
 from tests.plant import at
 
 N_SPECTRA = 900
@@ -47,3 +51,17 @@ def run_in_small_batches(spark, archive, monkeypatch):
 
 def test_a_sparse_fit_takes_its_spectra_in_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(calibration.elastic_net_fit)) == 1400
+
+
+def test_local_fits_take_their_spectra_in_small_batches(run_in_small_batches):
+    assert len(run_in_small_batches(calibration.pls_per_batch)) == 3
+
+
+def test_a_full_task_passes_on_its_small_groups_and_keeps_merging_the_hot_one(spark):
+    rows = spark.range(0, 6000, 1, 1).selectExpr(
+        "if(id % 2 = 0, 0, id % 200) AS batch_number", "array(double(id)) AS intensities"
+    )
+    spreads = summaries.summarize(rows, Spread, spectra_of, ["batch_number"], task_bytes=800)
+    n_parts = Counter(batch for (batch,) in rows_of(spreads.partials, "batch_number"))
+    assert (n_parts[0], max(n_parts.values())) == (1, 6)
+    assert sum(spread.n for spread in spreads.collect(max_groups=101).values()) == 6000
