@@ -8,6 +8,7 @@ from batchspectra.functions.blocks import in_blocks, spectra_of
 from batchspectra.models.moments import Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
+from batchspectra.plans import spectra as spectra_queries
 from tests import plant
 from tests.compare import rows_of
 from tests.plant import at
@@ -65,3 +66,7 @@ def test_a_full_task_passes_on_its_small_groups_and_keeps_merging_the_hot_one(sp
     n_parts = Counter(batch for (batch,) in rows_of(spreads.partials, "batch_number"))
     assert (n_parts[0], max(n_parts.values())) == (1, 6)
     assert sum(spread.n for spread in spreads.collect(max_groups=101).values()) == 6000
+
+
+def test_screening_takes_its_spectra_in_small_batches(run_in_small_batches):
+    assert len(run_in_small_batches(spectra_queries.spectrum_quality)) == N_SPECTRA
