@@ -70,3 +70,7 @@ def test_a_full_task_passes_on_its_small_groups_and_keeps_merging_the_hot_one(sp
 
 def test_screening_takes_its_spectra_in_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(spectra_queries.spectrum_quality)) == N_SPECTRA
+
+
+def test_any_estimator_is_trained_and_applied_in_small_batches(run_in_small_batches):
+    assert len(run_in_small_batches(calibration.score_with_any_estimator)) == N_SPECTRA
