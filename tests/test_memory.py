@@ -74,3 +74,7 @@ def test_screening_takes_its_spectra_in_small_batches(run_in_small_batches):
 
 def test_any_estimator_is_trained_and_applied_in_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(calibration.score_with_any_estimator)) == N_SPECTRA
+
+
+def test_the_best_model_is_chosen_from_small_batches(run_in_small_batches):
+    assert len(run_in_small_batches(calibration.publish_best_model)) == 1
