@@ -78,3 +78,7 @@ def test_any_estimator_is_trained_and_applied_in_small_batches(run_in_small_batc
 
 def test_the_best_model_is_chosen_from_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(calibration.publish_best_model)) == 1
+
+
+def test_the_scaler_is_fitted_and_applied_in_small_batches(run_in_small_batches):
+    assert len(run_in_small_batches(spectra_queries.standardize_spectra)) == N_SPECTRA * 1400
