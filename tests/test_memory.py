@@ -1,14 +1,18 @@
 """What a task holds at once doesn't follow the size of its input. All rows here are made up."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import in_blocks, spectra_of
 from batchspectra.models.moments import Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
 from batchspectra.plans import spectra as spectra_queries
+from batchspectra.sources.warehouse import Warehouse
 from tests import plant
 from tests.compare import rows_of
 from tests.plant import at
@@ -82,3 +86,24 @@ def test_the_best_model_is_chosen_from_small_batches(run_in_small_batches):
 
 def test_the_scaler_is_fitted_and_applied_in_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(spectra_queries.standardize_spectra)) == N_SPECTRA * 1400
+
+
+def samples(spark, table: str, n_rows: int, **values):
+    """Rows of a table that differ only in their ids, which count from 0."""
+    one = plant.frame(spark, table, [{"sample_ts": at(-1), "arrived_ts": at(-1), **values}])
+    return spark.range(0, n_rows, 1, 1).crossJoin(F.broadcast(one.drop("id")))
+
+
+def most_rows_of_a_task(folder: Path) -> int:
+    """The files that one task wrote are named alike up to the first dot."""
+    written = Counter()
+    for file in folder.rglob("part-*.parquet"):
+        written[file.name.partition(".")[0]] += pq.read_metadata(file).num_rows
+    return max(written.values())
+
+
+def test_a_long_history_is_copied_and_indexed_by_several_tasks(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).samples
+    table.restore(samples(spark, "t_sample_context", 700_000))
+    assert (table.read().count(), table.id_index().read().count()) == (700_000, 700_000)
+    assert most_rows_of_a_task(tmp_path) < 350_000
