@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import in_blocks, spectra_of
+from batchspectra.jobs import loading
 from batchspectra.models.moments import Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
 from batchspectra.plans import spectra as spectra_queries
+from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import Warehouse
 from tests import plant
 from tests.compare import rows_of
@@ -107,3 +109,16 @@ def test_a_long_history_is_copied_and_indexed_by_several_tasks(spark, tmp_path):
     table.restore(samples(spark, "t_sample_context", 700_000))
     assert (table.read().count(), table.id_index().read().count()) == (700_000, 700_000)
     assert most_rows_of_a_task(tmp_path) < 350_000
+
+
+@pytest.fixture
+def feeds(spark, archive):
+    """The archive's process values, and a context for all of them."""
+    return Snapshot(spark, archive).process_values(), samples(spark, "sample_context", N_SPECTRA)
+
+
+def test_a_large_increment_is_shared_among_tasks(spark, feeds, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), task_rows=200)
+    loading.load_increment(warehouse, *feeds, at())
+    assert (warehouse.samples.read().count(), warehouse.raman.read().count()) == (N_SPECTRA,) * 2
+    assert most_rows_of_a_task(tmp_path) < 300
