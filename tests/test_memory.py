@@ -122,3 +122,11 @@ def test_a_large_increment_is_shared_among_tasks(spark, feeds, tmp_path):
     loading.load_increment(warehouse, *feeds, at())
     assert (warehouse.samples.read().count(), warehouse.raman.read().count()) == (N_SPECTRA,) * 2
     assert most_rows_of_a_task(tmp_path) < 300
+
+
+def test_a_large_repair_is_shared_among_tasks(spark, feeds, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), task_rows=200)
+    warehouse.raman.restore(samples(spark, "t_raman_context", 100))
+    loading.repair(warehouse, *feeds, at())
+    assert rows_of(warehouse.raman.read(), "id") == list(zip(range(N_SPECTRA)))
+    assert most_rows_of_a_task(tmp_path) < 300
