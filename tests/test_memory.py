@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import in_blocks, spectra_of
-from batchspectra.jobs import loading
+from batchspectra.jobs import loading, scoring
 from batchspectra.models.moments import Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
@@ -130,3 +130,13 @@ def test_a_large_repair_is_shared_among_tasks(spark, feeds, tmp_path):
     loading.repair(warehouse, *feeds, at())
     assert rows_of(warehouse.raman.read(), "id") == list(zip(range(N_SPECTRA)))
     assert most_rows_of_a_task(tmp_path) < 300
+
+
+def test_the_backlog_of_an_outage_is_shared_among_tasks(spark, archive, tmp_path):
+    snapshot, warehouse = Snapshot(spark, archive), Warehouse(spark, str(tmp_path), task_rows=200)
+    for table in warehouse.tables.values():
+        table.create()
+    inputs = snapshot.raw_samples(), samples(spark, "sample_context", N_SPECTRA), snapshot.models()
+    scoring.run_cycle(warehouse, *inputs, at(180), catch_up=True)
+    assert warehouse.predictions.read().count() == N_SPECTRA
+    assert most_rows_of_a_task(tmp_path) < 300
