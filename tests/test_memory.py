@@ -140,3 +140,10 @@ def test_the_backlog_of_an_outage_is_shared_among_tasks(spark, archive, tmp_path
     scoring.run_cycle(warehouse, *inputs, at(180), catch_up=True)
     assert warehouse.predictions.read().count() == N_SPECTRA
     assert most_rows_of_a_task(tmp_path) < 300
+
+
+def test_a_named_table_is_filled_by_several_tasks(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), dataset="plant_three", task_rows=200).raman
+    table.restore(samples(spark, "t_raman_context", 900))
+    assert spark.table(table.name).count() == 900
+    assert most_rows_of_a_task(tmp_path) < 300
