@@ -164,7 +164,7 @@ class Table:
             return
         self.recover()
         journal = self._journal()
-        self._overwrite(self._laid_out(rows), journal.uri, "static")
+        self._replace_folder(self._partitioned(rows), journal.uri)
         (journal / "_partitions").write_text(json.dumps(sorted(map(str, partitions))))
         (journal / "_ready").write_text()
         self._apply(journal)
@@ -210,21 +210,24 @@ class Table:
     def _add(self, rows: DataFrame, options: Mapping[str, str]) -> None:
         self._writer(rows).options(**options).mode("append").save(self.path)
 
-    def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
-        self._writer(rows).option("partitionOverwriteMode", mode).mode("overwrite").save(path)
+    def _replace_folder(self, rows: DataFrame, path: str) -> None:
+        """Write without subfolders, which needs no sort."""
+        writer = rows.write.format(self.file_format).options(**self.write_options)
+        writer.mode("overwrite").save(path)
 
     def _apply(self, journal: Location) -> None:
         rows = self._scan(journal.uri)
         index, built = self._index()
         if built.exists():
             index.append(self._index_entries(rows))
-        self._overwrite(rows.sortWithinPartitions(*self._order()), self.path, "dynamic")
 
         # A dynamic overwrite passes over the partitions that are left without any row.
         partitions = json.loads((journal / "_partitions").read_text())
-        for folder in set(map(self._folder_name, partitions)) - set(journal.names()):
-            nothing = empty_frame(self.spark, self.schema).write.format(self.file_format)
-            nothing.options(**self.write_options).mode("overwrite").save(f"{self.path}/{folder}")
+        for value in set(partitions) - set(map(str, self.partitions_of(rows))):
+            nothing = empty_frame(self.spark, self.schema)
+            self._replace_folder(nothing, f"{self.path}/{self._folder_name(value)}")
+        writer = self._writer(self._laid_out(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
         (journal / "_ready").move_to(journal / "_applied")
 
     def _index(self) -> tuple["Table", Location]:

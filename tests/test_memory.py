@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import in_blocks, spectra_of
-from batchspectra.jobs import loading, scoring
+from batchspectra.jobs import loading, maintenance, scoring
 from batchspectra.models.moments import Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
 from batchspectra.plans import spectra as spectra_queries
+from batchspectra.schemas import MEASURED
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import Warehouse
 from tests import plant
@@ -147,3 +148,12 @@ def test_a_named_table_is_filled_by_several_tasks(spark, tmp_path):
     table.restore(samples(spark, "t_raman_context", 900))
     assert spark.table(table.name).count() == 900
     assert most_rows_of_a_task(tmp_path) < 300
+
+
+def test_a_merge_that_restates_a_whole_date_is_shared_among_tasks(spark, feeds, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), task_rows=200)
+    warehouse.samples.restore(samples(spark, "t_sample_context", 2000, **{MEASURED: -1.0}))
+    maintenance.upsert_samples(warehouse, *feeds)
+    expected = [(n, n % 30 if n < N_SPECTRA else -1) for n in range(2000)]
+    assert rows_of(warehouse.samples.read(), "id", MEASURED) == expected
+    assert most_rows_of_a_task(tmp_path) < 300
