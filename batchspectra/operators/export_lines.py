@@ -176,9 +176,9 @@ def assign_row_ids(lines: DataFrame, after_id: int = 0) -> DataFrame:
 def parse_samples(good: DataFrame, *keep: str, schema: StructType = EXPORT) -> DataFrame:
     """The ``keep`` columns of good lines, followed by every cell under the declared schema."""
     bare = F.replace(F.replace("line_text", F.lit(" ")), F.lit("NaN"))
-    cells = F.inline(F.array(F.from_csv("bare", schema.json())))
-    # With the kept columns already in place, each wide row is assembled only once.
-    return good.select(*keep, bare.alias("bare")).select(*keep, cells)
+    # Unlike ``inline``, projections keep a known order, so a write needn't sort the wide rows.
+    parsed = good.select(*keep, F.from_csv(bare, schema.json()).alias("cells"))
+    return parsed.select(*keep, "cells.*")
 
 
 def _typed(cell: Column, data_type: str) -> Column:

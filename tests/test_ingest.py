@@ -72,6 +72,18 @@ def test_no_exchange_carries_the_text(spark, tmp_path, monkeypatch, capsys):
     assert pq.read_table(lake.raw_dir, columns=["id"])["id"].to_pylist() == [2, 4, 6, 1, 3, 5]
 
 
+def test_typed_rows_keep_an_order_that_spares_the_writer_a_sort(spark, tmp_path, monkeypatch):
+    def note_order_and_write(writer, path, write=DataFrameWriter.parquet, **options):
+        plan = writer._df._jdf.queryExecution().optimizedPlan()
+        orders[path] = plan.outputOrdering().mkString(", ")
+        write(writer, path, **options)
+
+    orders, lake = {}, Lake(spark, f"{tmp_path}/lake")
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_order_and_write)
+    ingest.land_export(write_files(tmp_path / "csv", {"a.csv": [plant.export_line()] * 3}), lake)
+    assert orders[lake.raw_dir].startswith("id_range")
+
+
 def test_an_increment_opens_only_its_own_folders_of_the_raw_table(spark, tmp_path):
     lake = Lake(spark, f"{tmp_path}/lake")
     export = write_files(tmp_path / "csv", {"a.csv": [plant.export_line()] * 4})
