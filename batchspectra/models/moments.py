@@ -4,7 +4,7 @@ Both kinds hold centred sums and merge by the pairwise update of Chan, Golub and
 they stay accurate over any number of rows, and a constant column has a spread of exactly 0.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar, Self
@@ -13,6 +13,8 @@ import numpy as np
 
 MIN_DEVIATION = 1e-9
 
+_STRIP_ROWS = 128
+
 
 def scaling_stds(deviations: np.ndarray) -> np.ndarray:
     """Divisors for standardizing. A constant column gets 1, so it becomes zeros."""
@@ -128,7 +130,12 @@ class Moments:
         """The centred sum of squares of this linear combination of the columns."""
         if self.triangle is None:
             return float(np.square(self._factor @ weights).sum())
-        return max(float(weights @ self._scatter @ weights), 0.0)
+        total = sum(np.square(factor @ weights).sum() for factor in self.factors)
+        for low, high, strip in _unpacked_strips(self.triangle, len(self.mean)):
+            # An entry below the diagonal stands for its mirror image too.
+            doubled = 2 * (strip @ weights[:high])
+            total += weights[low:high] @ (doubled - strip.diagonal(low) * weights[low:high])
+        return max(float(total), 0.0)
 
     @property
     def deviations(self) -> np.ndarray:
@@ -172,9 +179,12 @@ class Moments:
 
     @cached_property
     def _scatter(self) -> np.ndarray:
-        lower = np.tri(len(self.mean), dtype=bool)
-        matrix = np.empty(lower.shape)
-        matrix[lower] = matrix.T[lower] = self._folded().triangle
+        matrix = np.empty((len(self.mean),) * 2)
+        for low, high, strip in _unpacked_strips(self.triangle, len(self.mean)):
+            if self.factors:
+                strip += self._factor[:, low:high].T @ self._factor[:, :high]
+            _, lower = _strip_layout(low, high)
+            matrix[low:high, :high][lower] = matrix.T[low:high, :high][lower] = strip[lower]
         return matrix
 
     def _folded(self) -> Self:
@@ -191,3 +201,23 @@ class Moments:
 
 def _pack(symmetric: np.ndarray) -> np.ndarray:
     return symmetric[np.tri(len(symmetric), dtype=bool)]
+
+
+def _strips(width: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of a matrix's rows. Working by these needs no temporary of its whole size."""
+    return ((low, min(low + _STRIP_ROWS, width)) for low in range(0, width, _STRIP_ROWS))
+
+
+def _strip_layout(low: int, high: int) -> tuple[slice, np.ndarray]:
+    """Where a triangle holds a strip, and which entries of its first ``high`` columns those are."""
+    place = slice(low * (low + 1) // 2, high * (high + 1) // 2)
+    return place, np.tri(high - low, high, low, dtype=bool)
+
+
+def _unpacked_strips(triangle: np.ndarray, width: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each strip's bounds and first ``high`` columns, with zeros above the diagonal."""
+    for low, high in _strips(width):
+        place, lower = _strip_layout(low, high)
+        strip = np.zeros(lower.shape)
+        strip[lower] = triangle[place]
+        yield low, high, strip

@@ -217,10 +217,19 @@ def _encode(entries: Entries, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
         rows.append((*key, summary.to_bytes()))
         size += len(rows[-1][-1])
         if size > BATCH_BYTES:
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            yield _as_batch(rows, schema)
             rows, size = [], 0
     if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
+        yield _as_batch(rows, schema)
+
+
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Arrow borrows the summaries' bytes. A copy would stay in its memory pool once it is sent."""
+    *keys, summaries = zip(*rows)
+    offsets = np.cumsum([0, *map(len, summaries)], dtype=np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(summaries))]
+    column = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+    return pa.record_batch([*keys, column], schema=schema)
 
 
 def _decode(

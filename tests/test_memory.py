@@ -1,15 +1,18 @@
 """What a task holds at once doesn't follow the size of its input. All rows here are made up."""
 
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from batchspectra.functions.blocks import in_blocks, spectra_of
 from batchspectra.jobs import loading, maintenance, scoring
-from batchspectra.models.moments import Spread
+from batchspectra.models.moments import Moments, Spread
 from batchspectra.operators import spectra, summaries
 from batchspectra.plans import calibration
 from batchspectra.plans import spectra as spectra_queries
@@ -75,6 +78,43 @@ def test_a_full_task_passes_on_its_small_groups_and_keeps_merging_the_hot_one(sp
     assert sum(spread.n for spread in spreads.collect(max_groups=101).values()) == 6000
 
 
+def with_peak_bytes(compute):
+    """A function's result, and the most memory that it held at once."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture
+def long_batch():
+    """Centred rows, and their moments, of which some are packed and some are still rows."""
+    rows = np.random.default_rng(1).normal(size=(1000, 1401))
+    return rows - rows.mean(axis=0), Moments.of(rows[:800]).merge(Moments.of(rows[800:]))
+
+
+def test_a_long_batch_is_judged_without_unpacking_its_moments(long_batch):
+    (rows, moments), weights = long_batch, np.linspace(-1, 2, 1401)
+    squares, peak = with_peak_bytes(lambda: moments.sum_of_squares(weights))
+    assert squares == pytest.approx(np.square(rows @ weights).sum(), rel=1e-12)
+    assert peak < 5_000_000
+
+
+def test_a_long_batch_is_fitted_with_one_square_matrix(long_batch):
+    (rows, moments), weights = long_batch, np.linspace(-1, 2, 1401)
+    image, peak = with_peak_bytes(lambda: moments.times(weights))
+    assert image == pytest.approx(rows.T @ (rows @ weights), abs=1e-9)
+    assert peak < 25_000_000
+
+
+def test_summaries_are_sent_without_a_copy_in_the_arrow_pool(long_batch):
+    (_, moments), in_use = long_batch, pa.total_allocated_bytes()
+    (batch,) = summaries._encode([((7,), moments)], ["batch_number"])
+    assert pa.total_allocated_bytes() - in_use < 100_000
+    assert batch.to_pylist() == [{"batch_number": 7, "summary": moments.to_bytes()}]
+
+
 def test_screening_takes_its_spectra_in_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(spectra_queries.spectrum_quality)) == N_SPECTRA
 
