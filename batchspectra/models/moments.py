@@ -162,7 +162,7 @@ class Moments:
     def to_bytes(self) -> bytes:
         packed = self.triangle is not None
         body = self._folded().triangle if packed else self._factor.ravel()
-        return np.concatenate([[self.n, len(self.mean), packed], self.mean, body]).tobytes()
+        return b"".join([np.concatenate([[self.n, len(self.mean), packed], self.mean]), body])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Self:
@@ -190,7 +190,11 @@ class Moments:
     def _folded(self) -> Self:
         if not self.factors:
             return self
-        triangle = _pack(self._factor.T @ self._factor)
+        width, rows = len(self.mean), self._factor
+        triangle = np.empty(width * (width + 1) // 2)
+        for low, high in _strips(width):
+            place, lower = _strip_layout(low, high)
+            triangle[place] = (rows[:, low:high].T @ rows[:, :high])[lower]
         if self.triangle is not None:
             triangle += self.triangle
         return Moments(self.n, self.mean, (), triangle)

@@ -127,6 +127,14 @@ def test_the_best_model_is_chosen_from_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(calibration.publish_best_model)) == 1
 
 
+def test_moments_are_packed_and_sent_without_a_square_matrix(long_batch):
+    rows, moments = long_batch
+    sent, peak = with_peak_bytes(moments.to_bytes)
+    scatter = Moments.from_bytes(sent).times(np.eye(1401))
+    np.testing.assert_allclose(scatter, rows.T @ rows, rtol=0, atol=1e-9)
+    assert peak < 20_000_000
+
+
 def test_the_scaler_is_fitted_and_applied_in_small_batches(run_in_small_batches):
     assert len(run_in_small_batches(spectra_queries.standardize_spectra)) == N_SPECTRA * 1400
 
