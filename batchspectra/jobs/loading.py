@@ -4,6 +4,7 @@ Each table has its own mark and takes only the ids that it lacks. A job that sto
 its two writes, is therefore run again as it is.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from datetime import datetime, timedelta
@@ -23,7 +24,7 @@ from batchspectra.functions.times import (
 )
 from batchspectra.operators.relational import IdSpan, stack_targets
 from batchspectra.operators.serving import feature_query, serving_rows
-from batchspectra.session import side_by_side
+from batchspectra.session import derived_session, side_by_side
 from batchspectra.sources.lake import Source, open_partitions
 from batchspectra.sources.named_tables import identifier
 from batchspectra.sources.scratch import cached
@@ -135,6 +136,26 @@ def create_feature_view(warehouse: Warehouse, name: str = "feature_view") -> str
     return view
 
 
+def read_feature_view(warehouse: Warehouse, view: str) -> DataFrame:
+    """Read the view by name, in tasks that each merge about ``task_rows`` rows of its tables.
+
+    A task holds every id that it merges. The view's text cannot fix a number of tasks, since the
+    tables keep growing, so once they outgrow one task, each read gets a session that is sized by
+    the rows they have by then. Call this again after an append.
+    """
+    spark, tables = warehouse.spark, warehouse.tables.values()
+    tasks = math.ceil(sum(table.read().count() / table.task_rows for table in tables))
+    if tasks <= 1:
+        return spark.table(view)
+    settings = {
+        # No file has more rows than the task that wrote it, so a scan task takes only one file.
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.shuffle.partitions": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return derived_session(spark, settings).table(view)
+
+
 def backfill(
     warehouse: Warehouse,
     raw: Source,

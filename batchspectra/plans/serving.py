@@ -16,7 +16,7 @@ from batchspectra.jobs import loading, maintenance, scoring
 from batchspectra.operators.relational import stack_targets, union_all
 from batchspectra.operators.serving import FEATURE_COLUMNS
 from batchspectra.schemas import MEASURED, PREDICTED, PREDICTION_TABLE
-from batchspectra.sources.scratch import scratch_folder, stage
+from batchspectra.sources.scratch import scratch_folder
 from batchspectra.sources.snapshot import Snapshot
 from batchspectra.sources.warehouse import CONTEXT_TARGETS, Warehouse
 
@@ -130,20 +130,24 @@ def serve_named_tables(
     snapshot = Snapshot(spark, data_dir)
     warehouse = named_copy(snapshot)
     view = loading.create_feature_view(warehouse)
+    summaries = scratch_folder(spark, "summaries")
 
-    def summary(stage_name: str) -> DataFrame:
-        return spark.table(view).groupBy(F.lit(stage_name).alias("stage"), "batch_number").agg(
+    def summarize(stage: str) -> None:
+        features = loading.read_feature_view(warehouse, view)
+        summary = features.groupBy(F.lit(stage).alias("stage"), "batch_number").agg(
             F.count("*").alias("n_samples"),
             F.max("sample_ts").alias("last_ts"),
             F.count_if(F.col("fault_flag") == 1).alias("n_flagged"),
             sum_or_zero(finite_or_null(MEASURED)).alias("measured_sum"),
             sum_or_zero(finite_or_null(PREDICTED)).alias("predicted_sum"),
         )
+        summary.write.mode("append").parquet(summaries)
 
-    before = stage(summary("before"))
+    summarize("before")
     inputs = snapshot.raw_samples(), snapshot.context_feed(), snapshot.models()
     scoring.run_cycle(warehouse, *inputs, run_time, catch_up=True)
-    return before.union(summary("after"))
+    summarize("after")
+    return spark.read.parquet(summaries)
 
 
 def repair_missed_rows(

@@ -2,6 +2,7 @@
 
 import tracemalloc
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +15,12 @@ from batchspectra.functions.blocks import in_blocks, spectra_of
 from batchspectra.jobs import loading, maintenance, scoring
 from batchspectra.models.moments import Moments, Spread
 from batchspectra.operators import spectra, summaries
-from batchspectra.plans import calibration
+from batchspectra.operators.serving import feature_query
+from batchspectra.plans import calibration, serving
 from batchspectra.plans import spectra as spectra_queries
 from batchspectra.schemas import MEASURED
 from batchspectra.sources.snapshot import Snapshot
-from batchspectra.sources.warehouse import Warehouse
+from batchspectra.sources.warehouse import TABLE_NAMES, Warehouse
 from tests import plant
 from tests.compare import rows_of
 from tests.plant import at
@@ -198,6 +200,33 @@ def test_a_named_table_is_filled_by_several_tasks(spark, tmp_path):
     assert most_rows_of_a_task(tmp_path) < 300
 
 
+def with_task_as_batch(source: str) -> str:
+    return f"(SELECT * EXCEPT (batch_number), spark_partition_id() AS batch_number FROM {source})"
+
+
+def view_by_scan_task(sample_table: str, *others: str) -> str:
+    return feature_query(with_task_as_batch(sample_table), *others)
+
+
+def view_by_merge_task(*tables: str) -> str:
+    return with_task_as_batch(f"({feature_query(*tables)})")
+
+
+@pytest.mark.parametrize("view_by_task", [view_by_scan_task, view_by_merge_task])
+def test_the_view_of_a_long_history_is_shared_among_tasks(
+    spark, tmp_path, monkeypatch, view_by_task
+):
+    history = [{"id": n, "sample_ts": at(-1), "scored_ts": at()} for n in range(2400)]
+    snapshot = plant.write_snapshot(tmp_path, **dict.fromkeys(TABLE_NAMES.values(), history))
+    monkeypatch.setattr(serving, "Warehouse", partial(Warehouse, task_rows=200))
+    monkeypatch.setattr(loading, "feature_query", view_by_task)
+    per_task = rows_of(serving.serve_named_tables(spark, snapshot), "stage", "n_samples")
+    for stage in ("before", "after"):
+        sizes = [n_ids for name, n_ids in per_task if name == stage]
+        assert sum(sizes) == 2400
+        assert max(sizes) < 300
+
+
 def test_a_merge_that_restates_a_whole_date_is_shared_among_tasks(spark, feeds, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), task_rows=200)
     warehouse.samples.restore(samples(spark, "t_sample_context", 2000, **{MEASURED: -1.0}))
