@@ -19,7 +19,7 @@ from batchspectra.operators.export_lines import (
     tally_lines,
     with_status,
 )
-from batchspectra.operators.export_splits import CountedExport, first_lines
+from batchspectra.operators.export_splits import CountedExport, Outline, first_lines
 from batchspectra.operators.spectra import fill_missing_channels, pack_channels, recorded
 from batchspectra.schemas import (
     DOUBLE,
@@ -57,16 +57,18 @@ def land_lines(
     after_id: int = 0,
     schema: StructType = EXPORT,
     cells: Column | None = None,
+    outline: Outline | None = None,
 ) -> int:
     """Make the good lines the lake's raw rows, quarantine the malformed, and count the landed.
 
     ``checked`` is a ``scan_export`` with statuses. Lines are numbered, typed and written by the
     task that reads them; ``cells`` is their text in the order of ``schema``, if that differs.
+    Give the ``outline`` that the lines came from, if there is one, to make counting them cheaper.
 
     Raw rows go into subfolders by id range, so a later load opens only those of its increment. The
     minority that has a spectrum is stored together, so scoring and training skip the other rows.
     """
-    export = CountedExport(checked)
+    export = CountedExport(checked, outline)
     export.malformed_lines().write.mode("overwrite").parquet(lake.quarantine_dir)
 
     text = F.col("line_text") if cells is None else cells.alias("line_text")
@@ -109,12 +111,13 @@ def land_by_header(export_dir: str, lake: Lake, line_ending: str | None = None)
     the same ids. Returns the layouts, whose ``headers`` and ``schema`` describe the raw table.
     """
     with transient_scratch(lake.spark):
-        scanned = scan_export(lake.spark, export_dir, line_ending)
-        layouts = Layouts(first_lines(scanned))
+        outline = Outline(scan_export(lake.spark, export_dir, line_ending))
+        layouts = Layouts(first_lines(outline.openings))
         layouts.refusals.write.mode("overwrite").parquet(lake.refusal_dir)
         if n_refused := lake.refusals().count():
             log.warning("%d files were refused; see %s", n_refused, lake.refusal_dir)
-        land_lines(layouts.with_status(scanned), lake, 0, layouts.schema, layouts.in_table_order())
+        checked = layouts.with_status(outline.lines)
+        land_lines(checked, lake, 0, layouts.schema, layouts.in_table_order(), outline)
     return layouts
 
 

@@ -22,7 +22,7 @@ from batchspectra.schemas import DOUBLE, EXPORT_HEADERS, ID_RANGE, RAW_NAMES
 from batchspectra.session import task_count
 from batchspectra.sources.export_files import SPLIT, file_name_of
 from batchspectra.sources.frames import small_frame
-from batchspectra.sources.scratch import stage
+from batchspectra.sources.scratch import stage, stage_with_totals
 
 MAX_COLUMNS = 20_000
 _ORDINARY_CELL = rf" *+(?:{ORDINARY_NUMBER}|NaN)?+ *+"
@@ -46,7 +46,9 @@ class Layouts:
         )
         self.refusals = headers.select("file_name", reason.alias("reason")).dropna()
         self._files = headers.where(reason.isNull())
-        self._distinct = stage(self._files.groupBy("header").count())
+        self._distinct, self._n_layouts, self._n_accepted = stage_with_totals(
+            self._files.groupBy("header").count(), F.count("*"), F.sum("count")
+        )
         columns = self._distinct.select(F.explode(names), "count").groupBy("col").sum("count")
         n_files = dict(columns.limit(MAX_COLUMNS + 1).collect())
         if len(n_files) > MAX_COLUMNS:
@@ -69,7 +71,7 @@ class Layouts:
 
         lines = scanned.withColumn("file_name", file_name_of(F.col("file_path")))
         layout_bytes = 64 * len(self.schema)
-        if fits_broadcast(files.count(), 128) and fits_broadcast(layouts.count(), layout_bytes):
+        if fits_broadcast(self._n_accepted, 128) and fits_broadcast(self._n_layouts, layout_bytes):
             lines = lines.join(F.broadcast(files), "file_name").join(F.broadcast(layouts), "layout")
         else:
             # Shuffled lines must be put back into an order that both passes of a landing share.

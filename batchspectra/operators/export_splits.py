@@ -12,20 +12,54 @@ from batchspectra.operators.export_lines import MALFORMED
 from batchspectra.operators.relational import fits_broadcast
 from batchspectra.schemas import QUARANTINE
 from batchspectra.sources.export_files import SPLIT, file_name_of
-from batchspectra.sources.scratch import stage
+from batchspectra.sources.scratch import stage, stage_with_totals
 
 # A serial number holds its task's number above this many bits.
 _SERIAL_BITS = 33
 _CHANGED = "the export or its splits changed between passes; set spark.sql.files.minPartitionNum"
 
 
+class Outline:
+    """What one scan tells of each split of a ``scan_export``: where it ends, and how it opens.
+
+    ``lines`` is the scan with each line's place in it. ``openings`` has the columns of a scan, but
+    only the first line of each split that isn't blank. Every file's header is among those.
+    """
+
+    def __init__(self, scanned: DataFrame):
+        self.lines = scanned.withColumn("place", F.monotonically_increasing_id())
+        filled_place = F.when(F.trim("line_text") != "", F.col("place"))
+        splits = self.lines.groupBy(*SPLIT).agg(
+            # Without an object aggregate like ``mode``, Spark sorts all lines to pick a string.
+            F.mode(_split_key()).alias("split"),
+            F.min_by("line_text", filled_place).alias("line_text"),
+            F.min("place").alias("first_place"),
+            F.max("place").alias("last_place"),
+        )
+        self._splits, self._n_splits = stage_with_totals(splits, F.count("*"))
+        self.openings = self._splits.select(*SPLIT, "line_text").dropna()
+
+    def without_inner_good_lines(self, checked: DataFrame) -> DataFrame:
+        """Of ``lines`` with a status, at least those that aren't good or are at a split's end."""
+        if not fits_broadcast(self._n_splits):
+            return checked
+        ends = F.broadcast(self._splits.select("split", "first_place", "last_place"))
+        at_end = F.col("place").isin(F.col("first_place"), F.col("last_place"))
+        placed = checked.withColumn("split", _split_key()).join(ends, "split", "left")
+        return placed.where(at_end | (F.col("status") != "good"))
+
+
 class CountedExport:
-    """The lines of ``scan_export`` with a ``status``, after the first pass."""
+    """The lines of ``scan_export`` with a ``status``, after the first pass.
+
+    If they are the lines of an ``outline``, the good ones needn't be noted one by one.
+    """
 
-    def __init__(self, checked: DataFrame):
+    def __init__(self, checked: DataFrame, outline: Outline | None = None):
         self._lines = checked.withColumn("serial", F.monotonically_increasing_id())
+        noted = outline.without_inner_good_lines(self._lines) if outline else self._lines
         malformed = F.when(F.col("status").isin(*MALFORMED), F.col("line_text")).alias("line_text")
-        self._notes = stage(self._lines.select(*SPLIT, "serial", "status", malformed))
+        self._notes = stage(noted.select(*SPLIT, "serial", "status", malformed))
         splits = stage(_split_offsets(self._notes))
         n_splits, n_good = splits.agg(F.count("*"), F.sum("n_good")).first()
         self.n_good = n_good or 0
@@ -56,11 +90,12 @@ def first_lines(scanned: DataFrame) -> DataFrame:
     splits = filled.groupBy(*SPLIT).agg(F.min("serial").alias("serial"))
     first = F.min(F.struct(*_split_order(), "serial")).alias("first")
     files = splits.groupBy(_file_name().alias("file_name")).agg(first)
-    files = stage(files.select("file_name", *(f"first.{name}" for name in place)))
-    n_files = files.count()
+    files = files.select("file_name", *(f"first.{name}" for name in place))
+    files, n_files = stage_with_totals(files, F.count("*"))
     found = lines.join(F.broadcast(files) if fits_broadcast(n_files, 256) else files, place)
-    headers = stage(found.select("file_name", F.col("line_text").alias("header")))
-    if headers.count() != n_files:
+    headers = found.select("file_name", F.col("line_text").alias("header"))
+    headers, n_headers = stage_with_totals(headers, F.count("*"))
+    if n_headers != n_files:
         raise RuntimeError(_CHANGED)
     return headers
 
@@ -79,9 +114,10 @@ def _split_order() -> list[Column | str]:
 
 
 def _split_offsets(notes: DataFrame) -> DataFrame:
+    n_lines = F.max("serial") - F.min("serial") + 1
     splits = notes.groupBy(*SPLIT).agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("status") == "good").alias("n_good"),
+        n_lines.alias("n_lines"),
+        (n_lines - F.count_if(F.col("status") != "good")).alias("n_good"),
         F.min("serial").alias("first_serial"),
         F.max("serial").alias("last_serial"),
     )

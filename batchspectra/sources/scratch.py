@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from batchspectra.sources.files import Location
 
@@ -51,6 +51,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The staged rows, then these counts or sums, which are taken while the rows are written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *totals))
+    return staged, *(total or 0 for total in observation.get.values())
+
+
 @contextmanager
 def transient_scratch(spark: SparkSession) -> Iterator[None]:
     """Gather the block's scratch tables in one new folder, and remove that folder afterwards.

@@ -1,7 +1,9 @@
 """Landing CSV files. All lines here, the corrupted ones too, are made up."""
 
 import re
+from typing import NamedTuple
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from batchspectra.jobs import ingest
 from batchspectra.operators import relational
 from batchspectra.operators.export_lines import with_status
+from batchspectra.operators.export_splits import Outline
 from batchspectra.operators.relational import IdSpan
 from batchspectra.schemas import MEASURED
 from batchspectra.sources.export_files import scan_export
@@ -34,6 +37,33 @@ def write_files(folder, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
+def lake_with_splits(spark, folder, split_bytes: int) -> Lake:
+    lake = Lake(spark.newSession(), f"{folder}/lake")
+    lake.spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    lake.spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    return lake
+
+
+class Write(NamedTuple):
+    path: str
+    plan: str
+    n_rows: int
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[Write]:
+    """The Parquet tables that are written during a test, scratch tables included."""
+    noted = []
+
+    def write_and_note(writer, path, write=DataFrameWriter.parquet, **options):
+        write(writer, path, **options)
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        noted.append(Write(path, plan, ds.dataset(path).count_rows()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return noted
+
+
 @pytest.mark.parametrize(
     ("split_bytes", "broadcast_bytes"), [(7000, 2**20), (20_000, 0), (2**27, 2**20)]
 )
@@ -127,3 +157,53 @@ def test_files_of_any_layout_land_in_one_table(spark, tmp_path, monkeypatch, bro
     ]
     reasons = ["empty_name", "repeated_name", "no_time_column"]
     assert rows_of(lake.refusals()) == list(zip(["3.csv", "4.csv", "5.csv"], reasons))
+
+
+def test_headers_take_one_scan_after_which_good_lines_need_no_notes(spark, tmp_path, writes):
+    files = {"a.csv": ["Time (h),pH", *["0.2,7"] * 500, "cut"], "b.csv": ["Time (h)", *"1" * 500]}
+    ingest.land_by_header(write_files(tmp_path / "csv", files), Lake(spark, f"{tmp_path}/lake"))
+
+    scans = [write for write in writes if "FileScan text" in write.plan]
+    assert [write.n_rows for write in scans] == [2, 4, 1000]
+    assert "Sort" not in scans[0].plan
+
+
+@pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(25, 2**20), (40, 0), (2**27, 2**20)])
+def test_odd_files_land_by_header_whatever_the_splits(
+    spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes
+):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    files = {
+        "a.csv": [*["  "] * 30, "pH,Time (h)", *["7,1"] * 20, "", "pH,Time (h)", "cut", ",2"],
+        "b.csv": [],
+        "c.csv": ["", " ", ""],
+        "d.csv": [*["1,1"] * 12, "Time (h),pH", "3,7"],
+        "e.csv": ["Time (h),689"],
+        "f.csv": ["Time (h)", "4", "pH,Time (h)", "5"],
+    }
+    lake = lake_with_splits(spark, tmp_path, split_bytes)
+    layouts = ingest.land_by_header(write_files(tmp_path / "csv", files), lake)
+
+    assert dict(zip(layouts.headers, layouts.n_files)) == {"Time (h)": 3, "pH": 1, "689": 1}
+    assert rows_of(lake.raw(), "id", "time_h") == list(enumerate([*[1] * 20, 2, 4, 5], 1))
+    assert rows_of(lake.quarantine(), "file_name", "line_no", "status", "line_text") == [
+        ("a.csv", 54, "too_few_cells", "cut"),
+        ("f.csv", 3, "too_many_cells", "pH,Time (h)"),
+    ]
+    assert rows_of(lake.refusals()) == [("d.csv", "repeated_name")]
+
+
+@pytest.mark.parametrize("files", [{}, {"a.csv": []}, {"a.csv": ["", " "]}, {"a.csv": ["pH", "7"]}])
+def test_an_export_without_an_accepted_header_lands_nothing(spark, tmp_path, files):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    assert ingest.land_by_header(write_files(tmp_path / "csv", files), lake).headers == []
+    assert rows_of(lake.process_values()) == rows_of(lake.quarantine()) == []
+
+
+def test_an_outline_of_other_splits_stops_the_landing(spark, tmp_path):
+    lake = lake_with_splits(spark, tmp_path, 2**27)
+    export = write_files(tmp_path / "csv", {"a.csv": [plant.export_line()] * 30})
+    outline = Outline(scan_export(lake.spark, export))
+    lake.spark.conf.set("spark.sql.files.maxPartitionBytes", 7000)
+    with pytest.raises(Exception, match="changed between passes"):
+        ingest.land_lines(with_status(outline.lines), lake, outline=outline)
