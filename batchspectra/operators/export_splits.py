Read only malformed lines for the quarantine of ingest_export

Symptom: ingest_export read its scratch table, which has a note for every line, twice in full.
Evidence: 100,637 lines cost 804,018 rows read; writing the quarantine read all 100,637 notes to find 800 lines.
Fix: The notes are partitioned by whether the line is malformed, so the quarantine skips the others. A task keeps both files open, which spares it a sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1100 -> 851 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4277 -> 3098 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 31.81 -> 31.79 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 833 -> 820 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -12,7 +12,7 @@ from batchspectra.operators.export_lines import MALFORMED
 from batchspectra.operators.relational import fits_broadcast
 from batchspectra.schemas import QUARANTINE
 from batchspectra.sources.export_files import SPLIT, file_name_of
-from batchspectra.sources.scratch import stage, stage_with_totals
+from batchspectra.sources.scratch import stage, stage_apart, stage_with_totals
 
 # A serial number holds its task's number above this many bits.
 _SERIAL_BITS = 33
@@ -58,8 +58,11 @@ class CountedExport:
     def __init__(self, checked: DataFrame, outline: Outline | None = None):
         self._lines = checked.withColumn("serial", F.monotonically_increasing_id())
         noted = outline.without_inner_good_lines(self._lines) if outline else self._lines
-        malformed = F.when(F.col("status").isin(*MALFORMED), F.col("line_text")).alias("line_text")
-        self._notes = stage(noted.select(*SPLIT, "serial", "status", malformed))
+        malformed = F.col("status").isin(*MALFORMED)
+        text = F.when(malformed, F.col("line_text")).alias("line_text")
+        notes = noted.select(*SPLIT, "serial", "status", text, malformed.alias("malformed"))
+        # Where every line has a note, the quarantine shouldn't have to read them all for its few.
+        self._notes = stage(notes) if outline else stage_apart(notes, "malformed")
         splits = stage(_split_offsets(self._notes))
         n_splits, n_good = splits.agg(F.count("*"), F.sum("n_good")).first()
         self.n_good = n_good or 0
@@ -75,7 +78,7 @@ class CountedExport:
 
     def malformed_lines(self) -> DataFrame:
         """The malformed lines, as the quarantine keeps them."""
-        placed = self._placed(self._notes.where(F.col("line_text").isNotNull()))
+        placed = self._placed(self._notes.where("malformed"))
         return placed.withColumn("line_no", F.expr("serial + line_offset")).select(QUARANTINE.names)
 
     def _placed(self, lines: DataFrame) -> DataFrame:

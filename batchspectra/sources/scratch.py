@@ -15,7 +15,9 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from batchspectra.session import derived_session
 from batchspectra.sources.files import Location
+from batchspectra.sources.frames import empty_frame
 
 _transient_root: ContextVar[str | None] = ContextVar("transient_root", default=None)
 
@@ -58,6 +60,17 @@ def stage_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, *tup
     return staged, *(total or 0 for total in observation.get.values())
 
 
+def stage_apart(rows: DataFrame, flag: str) -> DataFrame:
+    """Like ``stage``, but partitioned by a boolean column, so that a filter on it skips files."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    # A task that may have more files open than the flag has values needn't sort its rows by it.
+    session = derived_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"})
+    # A union runs in the session of its first frame.
+    empty_frame(session, rows.schema).union(rows).write.partitionBy(flag).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def transient_scratch(spark: SparkSession) -> Iterator[None]:
     """Gather the block's scratch tables in one new folder, and remove that folder afterwards.

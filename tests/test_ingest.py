@@ -2,6 +2,7 @@
 
 import re
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrameWriter
 from batchspectra.jobs import ingest
 from batchspectra.operators import relational
 from batchspectra.operators.export_lines import with_status
-from batchspectra.operators.export_splits import Outline
+from batchspectra.operators.export_splits import CountedExport, Outline
 from batchspectra.operators.relational import IdSpan
 from batchspectra.schemas import MEASURED
 from batchspectra.sources.export_files import scan_export
 from batchspectra.sources.lake import Lake
+from batchspectra.sources.scratch import stage_apart
 from batchspectra.sources.warehouse import Warehouse
 from tests import plant
 from tests.compare import rows_of
@@ -207,3 +209,52 @@ def test_an_outline_of_other_splits_stops_the_landing(spark, tmp_path):
     lake.spark.conf.set("spark.sql.files.maxPartitionBytes", 7000)
     with pytest.raises(Exception, match="changed between passes"):
         ingest.land_lines(with_status(outline.lines), lake, outline=outline)
+
+
+def test_the_quarantine_reads_only_the_notes_of_malformed_lines(spark, tmp_path):
+    export = write_files(tmp_path / "csv", {"a.csv": [*[plant.export_line()] * 20, "cut"] * 2})
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    malformed = CountedExport(with_status(scan_export(session, export))).malformed_lines()
+
+    assert sorted(row.line_no for row in malformed.collect()) == [21, 42]
+    scan_of_notes = malformed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan_of_notes.metrics().apply("numOutputRows").value() == 2
+
+
+def test_rows_are_staged_apart_without_a_sort(spark, monkeypatch):
+    def note_plan_and_write(writer, path, write=DataFrameWriter.parquet):
+        state = writer._df.sparkSession._jsparkSession.sessionState()
+        command = writer._jwrite.format("parquet").saveCommand(spark._jvm.scala.Some(path))
+        only_plan = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+        plans.append(state.executePlan(command, only_plan).optimizedPlan().toString())
+        write(writer, path)
+
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    rows = spark.range(0, 9, 1, 1).selectExpr("id", "array(true, false, null)[id % 3] AS flag")
+    staged = stage_apart(rows, "flag")
+
+    assert rows_of(staged) == rows_of(rows)
+    assert [pq.read_metadata(urlparse(uri).path).num_rows for uri in staged.inputFiles()] == [3] * 3
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert rows_of(stage_apart(rows.limit(0), "flag").where("flag")) == []
+
+
+@pytest.mark.parametrize("split_bytes", [7000, 2**27])
+def test_odd_files_land_by_position_whatever_the_splits(spark, tmp_path, split_bytes):
+    files = {
+        "a.csv": ["cut", "cut"],
+        "b.csv": [],
+        "c.csv": ["", " ", plant.HEADER],
+        "d.csv": [plant.HEADER, *[plant.export_line()] * 5, "," * 1762, "," * 1761],
+    }
+    lake = lake_with_splits(spark, tmp_path, split_bytes)
+    ingest.land_export(write_files(tmp_path / "csv", files), lake)
+
+    assert rows_of(lake.process_values(), "id", "time_h") == list(enumerate([*[0.4] * 5, None], 1))
+    assert rows_of(lake.quarantine(), "file_name", "line_no", "status", "line_text") == [
+        ("a.csv", 1, "too_few_cells", "cut"),
+        ("a.csv", 2, "too_few_cells", "cut"),
+        ("d.csv", 7, "too_many_cells", "," * 1762),
+    ]
