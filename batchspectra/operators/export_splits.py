@@ -63,9 +63,8 @@ class CountedExport:
         notes = noted.select(*SPLIT, "serial", "status", text, malformed.alias("malformed"))
         # Where every line has a note, the quarantine shouldn't have to read them all for its few.
         self._notes = stage(notes) if outline else stage_apart(notes, "malformed")
-        splits = stage(_split_offsets(self._notes))
-        n_splits, n_good = splits.agg(F.count("*"), F.sum("n_good")).first()
-        self.n_good = n_good or 0
+        splits = _split_offsets(self._notes)
+        splits, n_splits, self.n_good = stage_with_totals(splits, F.count("*"), F.sum("n_good"))
         self._splits = F.broadcast(splits) if fits_broadcast(n_splits) else splits
 
     def good_lines(self, after_id: int = 0) -> DataFrame:

@@ -19,6 +19,8 @@ from batchspectra.sources.export_files import scan_export
 from batchspectra.sources.lake import Lake
 from batchspectra.sources.scratch import stage_apart
 from batchspectra.sources.warehouse import Warehouse
+from batchspectra.streaming.ingest import start_ingest
+from batchspectra.streaming.runner import StreamRun
 from tests import plant
 from tests.compare import rows_of
 
@@ -258,3 +260,21 @@ def test_odd_files_land_by_position_whatever_the_splits(spark, tmp_path, split_b
         ("a.csv", 2, "too_few_cells", "cut"),
         ("d.csv", 7, "too_many_cells", "," * 1762),
     ]
+
+
+def test_a_stream_carries_its_ids_on_without_a_job_that_only_counts(spark, tmp_path, monkeypatch):
+    def note_and_collect(rows, collect=type(spark.range(0)).collect):
+        collected.append(rows.columns)
+        return collect(rows)
+
+    collected, lake, line = [], Lake(spark, f"{tmp_path}/lake"), plant.export_line()
+    monkeypatch.setattr(type(spark.range(0)), "collect", note_and_collect)
+    export = write_files(tmp_path / "csv", {})
+    for number, lines in enumerate([[plant.HEADER, line, line], [], ["", "cut"], [line]]):
+        write_files(tmp_path / "csv" / str(number), {f"{number}.csv": lines})
+        start_ingest(export, lake, StreamRun(f"{tmp_path}/checkpoint")).awaitTermination()
+
+    landed = rows_of(lake.process_values(), "id", "file_name")
+    assert landed == [(1, "0.csv"), (2, "0.csv"), (3, "3.csv")]
+    assert rows_of(lake.quarantine(), "file_name", "line_no") == [("2.csv", 2)]
+    assert collected == []
